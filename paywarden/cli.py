@@ -19,7 +19,7 @@ from paywarden.model.features import row_is_test, with_amount_label
 from paywarden.model.training import train_and_save
 from paywarden.operators.intake import as_submissions
 from paywarden.reports.dashboard import count_alerts, find_alerts
-from paywarden.schemas import REQUEST_SCHEMA
+from paywarden.schemas import ARCHIVE_FIELDS, REQUEST_SCHEMA, schema_of
 from paywarden.session import build_session
 from paywarden.sources.dated import DatedTable
 from paywarden.sources.tables import stream_files
@@ -102,7 +102,8 @@ def _compact(spark: SparkSession, archive: str, compacted: str) -> DataFrame:
 
 def _train(spark: SparkSession, archive: str, model: str) -> DataFrame:
     """Train, evaluate and save the model on an archive or a snapshot."""
-    split = with_amount_label(spark.read.parquet(archive).withColumn("is_test", row_is_test()))
+    history = spark.read.schema(schema_of(ARCHIVE_FIELDS)).parquet(archive)
+    split = with_amount_label(history.withColumn("is_test", row_is_test()))
     return train_and_save(split, model).summary()
 
 

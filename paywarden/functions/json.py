@@ -1,7 +1,8 @@
 """Strict reading and exact writing of JSON objects.
 
-Typed fields are parsed as variants, which remember whether a value was a string or a number. Parsing
-straight into the target type would read "48,75" as 4875 and `true` as the text "true".
+Spark's reader is forgiving: it ignores what follows the object, reads the amount "48,75" as 4875 and reads
+`true` as the text "true". So a payload is first parsed into raw values, which are then checked for their
+form. The few values that this leaves in doubt are parsed a second time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,10 +16,11 @@ from paywarden.schemas import Field
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+    "columnNameOfCorruptRecord": "_damage",
 }
-_JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-_DIGITS_BEYOND_BIGINT = r"\A-?\d{19,}\z"
+_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
+# How Spark spells an array, object, infinity, boolean or fraction that it is asked to read as text.
+_MAYBE_NOT_TEXT = r'\A([\[{"]|true\z|false\z|-?\d+\.)'
 
 
 def to_json_object(fields: Sequence[Field]) -> Column:
@@ -27,58 +29,57 @@ def to_json_object(fields: Sequence[Field]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": ISO_INSTANT_FORMAT})
 
 
-def parse_framed(payload: Column, types: Mapping[str, str]) -> Column:
-    """Parse `payload` as the middle of a three-element array, for `framed_object` to unpack.
+def parse_object(payload: Column, types: Mapping[str, str]) -> Column:
+    """The members of `payload` that `types` names, as a struct. Check it with `is_one_object`."""
+    members = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return F.from_json(payload, f"{members}, _damage string", _STANDARD_JSON)
 
-    Spark stops reading after the first complete value, so `{"id":1} junk` would pass on its own. Between
-    two seals that hold the payload's checksum, whatever follows the object damages the array.
+
+def is_one_object(parsed: Column, payload: Column) -> Column:
+    """Whether `payload`, `parsed` into strings and variants, is one well-formed object and nothing more.
+
+    Nothing can follow the object if the first closing brace ends the payload. Otherwise the payload is put
+    in an array ahead of a seal that holds its checksum, and whatever follows the object displaces the seal.
     """
-    seal = F.concat(F.lit('{"_seal":'), _checksum(payload), F.lit("}"))
-    framed = F.concat(F.lit('{"items":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
-    members = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
-    return F.from_json(framed, f"items array<struct<{members}, _seal: string>>, damage string", _STANDARD_JSON)
+    ends_at_first_brace = F.octet_length(F.substring_index(payload, "}", 1)) + 1 == F.octet_length(payload)
+    checksum = F.xxhash64(payload).cast("string")
+    framed = F.concat(F.lit("["), payload, F.lit(',{"seal":'), checksum, F.lit("}]"))
+    is_sealed = F.get(F.from_json(framed, "array<struct<seal: string>>"), 1)["seal"].eqNullSafe(checksum)
+    return parsed.isNotNull() & parsed["_damage"].isNull() & (ends_at_first_brace | is_sealed)
 
 
-def framed_object(frame: Column, payload: Column) -> Column:
-    """The struct inside a frame from `parse_framed`, or null unless the payload was exactly one object."""
-    items = frame["items"]
-    sealed = [F.get(items, place)["_seal"] == _checksum(payload) for place in (0, 2)]
-    return F.when(frame["damage"].isNull() & (F.size(items) == 3) & sealed[0] & sealed[1], F.get(items, 1))
+def bare_number(variant: Column) -> Column:
+    """The value as a double if it was an unquoted number, else null."""
+    kind = F.schema_of_variant(variant)
+    return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), variant.cast("string").try_cast("double"))
 
 
-def is_bare_number(kind: Column) -> Column:
-    """Whether a variant of this `kind`, as named by `schema_of_variant`, was an unquoted number."""
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+def raw_type(field: Field) -> str:
+    """What to parse `field` as for `typed_value`. Read as a string, an amount would pass through a double."""
+    return "variant" if field.type.startswith("decimal") else "string"
 
 
-def typed_value(field: Field, kind: Column, text: Column, payload: Column) -> Column:
-    """The value of `field`, given the `kind` and `text` of its variant. Null if it has the wrong form."""
+def typed_value(field: Field, raw: Column, payload: Column) -> Column:
+    """The value of `field`, given its `raw` value. Null if that has the wrong form."""
+    text = raw.cast("string")
     if field.type == "string":
-        return _text(kind, text)
+        is_string = F.schema_of_variant(_member(payload, field.name, "variant")) == "STRING"
+        return F.when(~text.rlike(_MAYBE_NOT_TEXT) | is_string, text)
     if field.type == "timestamp":
-        return F.when(kind.isin("STRING", "BIGINT"), parse_instant(text))
+        return parse_instant(text)
     if field.type == "double":
-        return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
-    return F.when(text.rlike(_JSON_NUMBER), _money(field, kind, text, payload))
-
-
-def _checksum(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
-
-
-def _text(kind: Column, text: Column) -> Column:
-    long_whole_number = kind.startswith("DECIMAL") & text.rlike(_DIGITS_BEYOND_BIGINT)
-    return F.when(kind.isin("STRING", "BIGINT") | long_whole_number, text)
-
-
-def _money(field: Field, kind: Column, text: Column, payload: Column) -> Column:
-    # A variant holds a number with an exponent as a double, so those few are read again digit by digit.
-    exact = F.from_json(payload, f"`{field.name}` {field.type}")[field.name]
-    # Extreme exponents are settled by size alone: scaling 1e-999999999 as a decimal fails the task.
+        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Extreme exponents are settled by size alone: scaling 1e-999999999 as a decimal would fail the task.
     size = F.abs(text.try_cast("double"))
-    return (
+    amount = (
         F.when(size < 1e-9, F.lit(0).cast(field.type))
-        .when(size > 1e38, F.lit(None))
-        .when(kind == "DOUBLE", exact)
+        .when(size > 1e38, None)
+        # A variant keeps every digit, unless the number has an exponent or is very long.
+        .when(F.schema_of_variant(raw) == "DOUBLE", _member(payload, field.name, field.type))
         .otherwise(text.try_cast(field.type))
     )
+    return F.when(text.rlike(_NUMBER), amount)
+
+
+def _member(payload: Column, name: str, kind: str) -> Column:
+    return F.from_json(payload, f"`{name}` {kind}")[name]

@@ -4,12 +4,13 @@ Decoding never drops a row and never fails on bad input: it keeps the input's co
 columns and says in `reject_reason` what is wrong, so that one bad message cannot stop a job.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.functions.json import framed_object, is_bare_number, parse_framed, to_json_object, typed_value
+from paywarden.functions.json import bare_number, is_one_object, parse_object, raw_type, to_json_object, typed_value
 from paywarden.schemas import ALERT_FIELDS, ARCHIVE_FIELDS, MESSAGE_POSITION, TRANSACTION_FIELDS, Field
 
 MALFORMED = "MALFORMED"
@@ -20,24 +21,8 @@ NO_AMOUNT = "NO_AMOUNT"
 
 def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Decode `payload` strictly. A MALFORMED payload or one with a BAD_FIELD gives only null fields."""
-    parsed = _with_object(messages, {field.name: "variant" for field in fields})
-    variants = {field.column: F.col("_object")[field.name] for field in fields}
-    unpacked = parsed.select(
-        *messages.columns,
-        F.col("_object").isNull().alias("_malformed"),
-        *[F.schema_of_variant(value).alias(f"_kind_{column}") for column, value in variants.items()],
-        *[value.cast("string").alias(f"_text_{column}") for column, value in variants.items()],
-    )
-    payload = F.col("payload")
-    typed = unpacked.withColumns(
-        {f.column: typed_value(f, F.col(f"_kind_{f.column}"), F.col(f"_text_{f.column}"), payload) for f in fields}
-    )
-    reason = F.when(F.col("_malformed"), MALFORMED)
-    for column in variants:
-        reason = reason.when(F.isnotnull(f"_text_{column}") & F.isnull(column), BAD_FIELD)
-    valid = F.isnull("reject_reason")
-    record = [F.when(valid, F.col(column)).alias(column) for column in variants]
-    return typed.withColumn("reject_reason", reason).select(*messages.columns, _sealed(*record, "reject_reason"))
+    *steps, record = _strict_decoding(tuple(fields))
+    return reduce(lambda rows, step: rows.withColumns(step), steps, messages).select(*messages.columns, record)
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
@@ -54,14 +39,12 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
 
 def decode_for_archive(messages: DataFrame, fields: Sequence[Field] = ARCHIVE_FIELDS) -> DataFrame:
     """Decode leniently: each field stands alone, nothing is rejected, and only bare numbers are amounts."""
+    payload, parsed = F.col("payload"), F.col("_parsed")
     types = {field.name: "variant" if field.type == "double" else "string" for field in fields}
-    record = []
-    for field in fields:
-        value = F.col("_object")[field.name]
-        if field.type == "double":
-            value = F.when(is_bare_number(F.schema_of_variant(value)), value.cast("string").try_cast("double"))
-        record.append(value.alias(field.column))
-    return _with_object(messages, types).select(*messages.columns, _sealed(*record))
+    raw = messages.withColumn("_parsed", parse_object(payload, types))
+    raw = raw.withColumn("_parsed", F.when(is_one_object(parsed, payload), parsed))
+    record = [(bare_number(parsed[f.name]) if f.type == "double" else parsed[f.name]).alias(f.column) for f in fields]
+    return raw.select(*messages.columns, _once(*record))
 
 
 def unscorable_reason() -> Column:
@@ -99,13 +82,22 @@ def _encode(rows: DataFrame, fields: Sequence[Field], key: Column) -> DataFrame:
     return rows.select(*MESSAGE_POSITION, "arrived_at", key.alias("msg_key"), to_json_object(fields).alias("payload"))
 
 
-def _with_object(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    payload = F.col("payload")
-    framed = messages.withColumn("_frame", parse_framed(payload, types))
-    return framed.withColumn("_object", framed_object(F.col("_frame"), payload))
+@cache
+def _strict_decoding(fields: tuple[Field, ...]) -> tuple[dict, dict, dict, Column]:
+    """The expressions that parse, type, judge and yield a record. A stream needs them for every batch."""
+    payload, parsed = F.col("payload"), F.col("_parsed")
+    typed = {"_is_object": is_one_object(parsed, payload)}
+    reason = F.when(~F.col("_is_object"), MALFORMED)
+    for field in fields:
+        typed[field.column] = typed_value(field, parsed[field.name], payload)
+        typed[f"_has_{field.column}"] = parsed[field.name].cast("string").isNotNull()
+        reason = reason.when(F.col(f"_has_{field.column}") & F.isnull(field.column), BAD_FIELD)
+    record = [F.when(F.isnull("reject_reason"), F.col(field.column)).alias(field.column) for field in fields]
+    parse = parse_object(payload, {field.name: raw_type(field) for field in fields})
+    return {"_parsed": parse}, typed, {"reject_reason": reason}, _once(*record, "reject_reason")
 
 
-def _sealed(*columns: Column | str) -> Column:
+def _once(*columns: Column | str) -> Column:
     """Yield `columns` through a one-row generator, which later filters cannot be pushed through.
 
     A pushed filter would get its own copy of the JSON parse for every mention of a decoded column.

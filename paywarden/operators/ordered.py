@@ -6,7 +6,7 @@ pre-aggregated row per piece. Without heavy groups the plan is just the plain wi
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -132,6 +132,15 @@ class OrderedGroups:
         """Add the column HEAVY, which says whether the row's group is cut."""
         return self._with_cuts(rows).select(*rows.columns, F.isnotnull(CUTS).alias(HEAVY))
 
+    def echoed(self, shifts: Sequence[int]) -> "OrderedGroups":
+        """The groups for when each row appears again with each of `shifts` added to its first order column."""
+
+        def shifted(by: int) -> Column:
+            return F.transform(CUTS, lambda cut: cut.withField("by_0", cut["by_0"] + by))
+
+        cuts = self.cuts.withColumn(CUTS, F.sort_array(F.concat(CUTS, *map(shifted, shifts))))
+        return replace(self, cuts=cuts, most_cuts=self.most_cuts * (1 + len(shifts)))
+
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.cuts), F.xxhash64(*self.keys) == F.col(GROUP), "left")
 

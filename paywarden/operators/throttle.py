@@ -68,15 +68,17 @@ def _fold_in_turns(packs: DataFrame, keys: Sequence[str], wait: timedelta) -> Da
     """
     spark = packs.sparkSession
     packs = materialize(packs)
-    later_packs = packs.where(F.isnotnull("begins_after"))
+    # Spelled out as text, a null key joins like any other.
+    key = F.to_json(F.struct(*keys)).alias("_key")
+    later_packs = packs.where(F.isnotnull("begins_after")).select("*", key)
     turns = AppendTable(temporary_folder(spark, "throttle"))
     turns.append(_fold(packs.where(F.isnull("begins_after")), keys, wait, due=F.lit(None)), 0)
     for turn in count(1):
         latest = turns.read(spark, range(turn - 1, turn))
-        waits = LookupTable.of(latest.groupBy(*keys).agg((F.max("_at") + micros(wait)).alias("due")))
+        waits = LookupTable.of(latest.groupBy(key).agg((F.max("_at") + micros(wait)).alias("due")))
         if waits.size == 0:
             break
         due = F.col("due")
-        reached = waits.join_to(later_packs, keys).where((F.col("begins_after") < due) & (due <= F.col("ends_at")))
+        reached = waits.join_to(later_packs, ["_key"]).where((F.col("begins_after") < due) & (due <= F.col("ends_at")))
         turns.append(_fold(reached, keys, wait, due), turn)
     return turns.read(spark)

@@ -24,7 +24,7 @@ from paywarden.sources.scratch import materialize
 SPANS_PER_SLAB = 15
 
 CLOCK = "_clock"
-_AT = "_at"
+_TICK = "_tick"
 _SLAB = "_slab"
 _LEAD_IN = "_lead_in"
 _DELAY = "_delay"
@@ -88,16 +88,18 @@ class Timeline:
         """Order each key's `rows` by `clock_us`, in microseconds, and then by `ties`.
 
         `reach` is how far back any figure looks, if that is limited. `costly` says that the rows are dearer
-        to compute twice than to store. Rows whose ties are all null come first at their clock; they count
-        for other rows, but their own figures are undefined.
+        to compute twice than to store.
         """
-        rows = rows.withColumns({CLOCK: clock_us, _AT: clock_us})
+        # A microsecond has two ticks: rows leave on the first and enter on the second.
+        rows = rows.withColumn(CLOCK, clock_us).withColumn(_TICK, 2 * F.col(CLOCK) + 1)
         if reach is not None:
             own = period_number(F.col(CLOCK), reach * SPANS_PER_SLAB)
             last_reached = period_number(F.col(CLOCK) + (micros(reach) - 1), reach * SPANS_PER_SLAB)
             slabs = F.when(own == last_reached, F.array(own)).otherwise(F.array(own, last_reached))
-            rows, keys = rows.select("*", F.posexplode(slabs).alias(_LEAD_IN, _SLAB)), [*keys, _SLAB]
-        return cls(rows, OrderedGroups.of(rows, keys, [_AT, *ties]), costly)
+            rows = rows.select("*", F.posexplode(slabs).alias(_LEAD_IN, _SLAB))
+            # The slab goes first: numbers sort faster than ids, which mostly begin alike.
+            keys = [_SLAB, *keys]
+        return cls(rows, OrderedGroups.of(rows, keys, [_TICK, *ties]), costly)
 
     def add(self, **figures: Trailing | Running) -> "Timeline":
         """Add a column for each of `figures`."""
@@ -121,7 +123,7 @@ class Timeline:
         rows = self.laid_out
         if _SLAB in self.groups.keys:
             rows = rows.where(F.col(_LEAD_IN) == 0)
-        return rows.drop(CLOCK, _AT, _SLAB, _LEAD_IN, _SEEN_BEFORE, _SEEN_NEXT)
+        return rows.drop(CLOCK, _TICK, _SLAB, _LEAD_IN, _SEEN_BEFORE, _SEEN_NEXT)
 
     def _input(self, groups: OrderedGroups) -> DataFrame:
         return materialize(self.laid_out) if self.costly and groups.is_cut else self.laid_out
@@ -133,7 +135,7 @@ def _add(rows: DataFrame, groups: OrderedGroups, figures: Mapping[str, Trailing
     columns = [*rows.columns, *running]
     has_departures = groups.is_cut and bool(sums)
     if has_departures:
-        rows, sums = _with_departures(rows, groups, sums)
+        rows, groups, sums = _with_departures(rows, groups, sums)
     running |= {f"_entered_{name}": running_sum(figure.enters) for name, figure in sums.items()}
     running |= {f"_left_{name}": _expired(figure) for name, figure in sums.items()}
     result = groups.add(rows, **running)
@@ -148,28 +150,30 @@ def _add(rows: DataFrame, groups: OrderedGroups, figures: Mapping[str, Trailing
 
 def _expired(figure: Trailing) -> Running:
     """What the rows of the same piece have taken out by now."""
-    frame = (Window.unboundedPreceding, -micros(figure.span))
-    return Running(lambda rows: F.sum(figure.leaves).over(rows.orderBy(_AT).rangeBetween(*frame)))
+    frame = (Window.unboundedPreceding, -2 * micros(figure.span))
+    return Running(lambda rows: F.sum(figure.leaves).over(rows.orderBy(_TICK).rangeBetween(*frame)))
 
 
 def _with_departures(
     rows: DataFrame, groups: OrderedGroups, sums: Mapping[str, Trailing]
-) -> tuple[DataFrame, dict[str, Trailing]]:
+) -> tuple[DataFrame, OrderedGroups, dict[str, Trailing]]:
     """Follow each row of a heavy group with a narrow row per span that takes its share out again.
 
-    A row may leave in another piece than it entered. Its departure is sorted into that piece, ahead of the
-    rows with the same clock, and the trailing sum becomes one running sum.
+    A row may leave in another piece than it entered. Its departure is sorted into that piece, and the
+    trailing sum becomes one running sum. Departures hold nothing but their place in the order.
     """
-    delays = sorted({micros(figure.span) for figure in sums.values()})
-    steps = F.when(F.col(HEAVY), F.lit([0, *delays])).otherwise(F.lit([0]))
+    delays = {figure.span: 2 * micros(figure.span) - 1 for figure in sums.values()}
+    steps = F.when(F.col(HEAVY), F.lit([0, *delays.values()])).otherwise(F.lit([0]))
     arrives = F.col(_DELAY) == 0
-    columns = [name if name in groups.keys else F.when(arrives, F.col(name)).alias(name) for name in rows.drop(_AT).columns]
+    columns = {name: F.when(arrives, F.col(name)) for name in rows.drop(*groups.keys, *groups.order).columns}
     for name, figure in sums.items():
-        change = F.when(arrives, figure.enters).when(F.col(_DELAY) == micros(figure.span), -figure.leaves)
-        columns += [change.alias(f"_enters_{name}"), F.when(~F.col(HEAVY), figure.leaves).alias(f"_leaves_{name}")]
+        departs = F.col(_DELAY) == delays[figure.span]
+        columns[f"_enters_{name}"] = F.when(arrives, figure.enters).when(departs, -figure.leaves)
+        columns[f"_leaves_{name}"] = F.when(~F.col(HEAVY), figure.leaves)
     stepped = groups.mark_heavy(rows).withColumn(_DELAY, F.explode(steps))
-    stepped = stepped.select(*columns, (F.col(_AT) + F.col(_DELAY)).alias(_AT), _DELAY)
-    return stepped, {
+    stepped = stepped.withColumns({**columns, _TICK: F.col(_TICK) + F.col(_DELAY)}).drop(HEAVY)
+    restated = {
         name: replace(figure, enters=F.col(f"_enters_{name}"), leaves=F.col(f"_leaves_{name}"))
         for name, figure in sums.items()
     }
+    return stepped, groups.echoed(list(delays.values())), restated

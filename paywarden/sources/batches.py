@@ -21,11 +21,13 @@ class AppendTable:
 
     path: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch. A complete earlier attempt is kept, and an incomplete one is written anew."""
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Add a batch, replacing an incomplete earlier attempt. Return False if a complete one is there."""
         folder = f"{self.path}/batch_id={batch_id}"
-        if not files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(folder)
+        if files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+            return False
+        rows.write.mode("overwrite").parquet(folder)
+        return True
 
     def read(self, spark: SparkSession, batches: range | None = None) -> DataFrame:
         """The rows of `batches`, by default of all of them."""
@@ -54,16 +56,17 @@ class VersionedTable:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(slots[max(versions)])
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make `rows` the table's content as of `batch_id`, unless that batch is already in."""
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Make `rows` the table's content as of `batch_id`. Return False if that batch is already in."""
         spark = rows.sparkSession
         slots = self._slots(spark)
         if slots and batch_id <= max(slots):
-            return
+            return False
         unused = [slot for slot in self._slot_paths() if slot not in slots.values()]
         slot = unused[0] if unused else slots[min(slots)]
         rows.write.mode("overwrite").parquet(slot)
         files.touch(spark, f"{slot}/_version-{batch_id}")
+        return True
 
     def _slot_paths(self) -> list[str]:
         return [f"{self.path}/slot-{number}" for number in range(KEPT_VERSIONS)]

@@ -16,7 +16,7 @@ from paywarden.schemas import ALERT_COLUMNS, MESSAGE_POSITION, TRANSACTION_FIELD
 from paywarden.session import concurrently
 from paywarden.sources.batches import AppendTable, VersionedTable
 from paywarden.sources.cache import cached
-from paywarden.streaming.runner import StreamJob
+from paywarden.streaming.runner import StreamJob, drain
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,8 @@ class LiveCounters(StreamJob):
         return count_alerts(accepted(decode_alerts(stream)))
 
     def process(self, counters: DataFrame, batch_id: int) -> None:
-        self.output.write(counters, batch_id)
+        if not self.output.write(counters, batch_id):
+            drain(counters)
 
 
 @dataclass(frozen=True)

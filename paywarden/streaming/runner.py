@@ -53,6 +53,11 @@ def start_files(
     return _start(stream.sparkSession, writer, f"{path}/_checkpoint", every)
 
 
+def drain(rows: DataFrame) -> None:
+    """Compute a repeated micro-batch whose output is already written. Spark saves its state only then."""
+    rows.write.format("noop").mode("overwrite").save()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all `queries` have ended. If one fails, the others are stopped and its error is raised."""
     try:

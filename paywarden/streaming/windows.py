@@ -21,7 +21,7 @@ from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators.codec import accepted, decode_alerts
 from paywarden.operators.rules import WINDOW_RULES, alert_score, row_per_hit, rule_hits, scorable
 from paywarden.sources.batches import AppendTable
-from paywarden.streaming.runner import StreamJob, start_files
+from paywarden.streaming.runner import StreamJob, drain, start_files
 
 # Watermarks move in whole milliseconds.
 _WATERMARK_STEP = timedelta(milliseconds=1)
@@ -55,7 +55,8 @@ class WindowedJob(StreamJob):
         return self.closed.read(spark).unionByName(self.report(self.open_windows(spark)))
 
     def process(self, windows: DataFrame, batch_id: int) -> None:
-        self.closed.append(self.report(windows), batch_id)
+        if not self.closed.append(self.report(windows), batch_id):
+            drain(windows)
 
 
 @dataclass(frozen=True)
