@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.jobs.archive import compact, write_snapshot
 from paywarden.model.features import row_is_test, with_amount_label
-from paywarden.model.training import train_and_save
+from paywarden.model.registry import ModelRegistry
+from paywarden.model.training import retrain, train_and_save
 from paywarden.operators.intake import as_submissions
 from paywarden.reports.dashboard import count_alerts, find_alerts
 from paywarden.schemas import ARCHIVE_FIELDS, REQUEST_SCHEMA, schema_of
@@ -29,6 +30,7 @@ from paywarden.streaming.archiver import COMMIT_INTERVAL, start_archiver
 from paywarden.streaming.detector import Detector
 from paywarden.streaming.intake import Intake
 from paywarden.streaming.runner import wait_for
+from paywarden.streaming.scoring import NewestModelScorer
 
 ONCE = "once"
 DEFAULTS = {
@@ -42,6 +44,9 @@ DEFAULTS = {
     "compacted": "paywarden-data/compacted",
     "snapshot": "paywarden-data/snapshot",
     "model": "paywarden-data/model",
+    "labels": "paywarden-data/labels",
+    "registry": "paywarden-data/models",
+    "scorer_folder": "paywarden-data/scorer",
     "every": "1",
     "commit_every": str(COMMIT_INTERVAL.seconds),
     "grace": "60",
@@ -107,6 +112,17 @@ def _train(spark: SparkSession, archive: str, model: str) -> DataFrame:
     return train_and_save(split, model).summary()
 
 
+def _retrain(spark: SparkSession, archive: str, labels: str, registry: str) -> None:
+    """Publish a new model version from the archive and the labels so far. Run it on a schedule."""
+    retrain(DatedTable(spark, archive).read(), spark.read.parquet(labels), ModelRegistry(spark, registry))
+
+
+def _predict(spark: SparkSession, transaction_topic: str, registry: str, scorer_folder: str, every: str) -> None:
+    """Score the transaction topic with whichever published model is newest."""
+    scorer = NewestModelScorer(scorer_folder, ModelRegistry(spark, registry))
+    wait_for(scorer.start(open_topic(transaction_topic).stream(spark), _pause(every)))
+
+
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "intake": _intake,
     "detect": _detect,
@@ -117,12 +133,14 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "snapshot": _snapshot,
     "compact": _compact,
     "train": _train,
+    "retrain": _retrain,
+    "predict": _predict,
 }
 
 
 def usage() -> str:
     """The known jobs and their settings."""
-    lines = [f"  {name} {' '.join(f'[{s}]' for s in _settings(name))}\n      {job.__doc__}" for name, job in JOBS.items()]
+    lines = [f"  {name} [{'] ['.join(_settings(name))}]\n      {job.__doc__}" for name, job in JOBS.items()]
     return "\n".join(["known jobs:", *lines, f"Intervals are in seconds; '{ONCE}' catches up and stops."])
 
 

@@ -8,25 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.functions.text import has_text
-from paywarden.functions.times import DAY, midnight, utc_date
+from paywarden.functions.times import utc_date
+from paywarden.operators.days import arrived_on, spanning
 from paywarden.operators.skew import LookupTable
-from paywarden.schemas import TRANSACTION_COLUMNS, TRANSACTION_FIELDS, schema_of
+from paywarden.schemas import EVENT_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_FIELDS, schema_of
 from paywarden.session import concurrently
 from paywarden.sources.dated import DatedTable
+from paywarden.sources.scratch import materialize
 
 _ENTRY_SCHEMA = (
     f"{schema_of(TRANSACTION_FIELDS)}, last_seq bigint, last_arrived_at timestamp,"
     " first_arrived_at timestamp, deliveries bigint, first_day date"
 )
-_REJECT_SCHEMA = f"seq bigint, arrived_at timestamp, {schema_of(TRANSACTION_FIELDS)}, arrival_date date"
+_REJECT_SCHEMA = f"{EVENT_SCHEMA}, arrival_date date"
 
 
 @dataclass(frozen=True)
 class Ledger:
     """A ledger under `folder`.
 
-    Entries are filed by the day of their first arrival. Retries follow soon after, so a merge reads only
-    the ids of older days and rewrites only the few days that it changes.
+    Entries are filed by the day of their first arrival. A merge reads the ids of all days, but rewrites
+    only the days that it changes, which for retries are the latest.
     """
 
     spark: SparkSession
@@ -47,18 +49,24 @@ class Ledger:
         days = sorted(set(days) - self.entries.finished_days())
         if not days:
             return
-        arrived = F.col("arrived_at")
-        in_range = transactions.where((arrived >= midnight(days[0])) & (arrived < midnight(days[-1]) + DAY))
-        batch = in_range.withColumn("arrival_date", utc_date(arrived)).where(F.col("arrival_date").isin(days))
+        batch = arrived_on(spanning(transactions, days), days)
         changes, _ = concurrently(
             self.spark,
-            lambda: LookupTable.of(_combined(_as_entries(batch.where(has_text("txn_id"))))),
+            lambda: materialize(_combined(_as_entries(batch.where(has_text("txn_id"))))),
             lambda: self.rejects.overwrite_days(batch.where(~has_text("txn_id"))),
         )
-        known = changes.join_to(self.entries.read().select("txn_id", "first_day"), ["txn_id"], "semi")
-        touched = {*days, *(day for (day,) in known.select("first_day").distinct().collect())}
-        merged = _combined(self.entries.read(touched).unionByName(changes.rows))
-        self.entries.rewrite_days(merged.hint("rebalance", "first_day"), touched, finishes=days)
+        entries = self.entries
+        if not entries.days():
+            entries.rewrite_days(entries.evenly_sized(changes), days, finishes=days)
+            return
+        known = LookupTable.of(entries.read().select("txn_id", "first_day").join(changes, "txn_id", "semi"))
+        touched = {*days, *(day for (day,) in known.rows.select("first_day").distinct().collect())}
+        stored = entries.read(touched)
+        updated = _combined(known.join_to(stored.unionByName(changes), ["txn_id"], "semi"))
+        inserted, unchanged = (known.join_to(rows, ["txn_id"], "anti") for rows in (changes, stored))
+        # Unchanged entries go straight from their old files to the new ones.
+        merged = unchanged.unionByName(entries.evenly_sized(inserted.unionByName(updated)))
+        entries.rewrite_days(merged, touched, finishes=days)
 
 
 def _as_entries(arrivals: DataFrame) -> DataFrame:

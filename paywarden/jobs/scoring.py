@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.functions.money import exact_amount
-from paywarden.functions.times import DAY, midnight, parse_instant, utc_date
+from paywarden.functions.times import parse_instant
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
-from paywarden.operators.codec import decode_transactions, unscorable_reason
+from paywarden.operators.codec import decode_transactions, slimmed
+from paywarden.operators.days import arrived_on, spanning
 from paywarden.operators.rules import alert_total, row_per_hit, rule_hits, score, unscorable, with_window_totals
-from paywarden.schemas import ALERT_FIELDS, schema_of
+from paywarden.schemas import ALERT_SCHEMA
 from paywarden.session import concurrently
 from paywarden.sources.dated import DatedTable
 
@@ -21,34 +22,28 @@ def sort_messages(messages: DataFrame, path: str) -> DataFrame:
 
     Only rejected messages keep their payload. The result is both folders as read back.
     """
-    is_rejected = F.isnotnull("reject_reason")
-    outcome = {
-        "payload": F.when(is_rejected, F.col("payload")),
-        "status": F.when(is_rejected, "rejected").otherwise("accepted"),
-    }
-    decoded = decode_transactions(messages).withColumns(outcome)
-    decoded.write.mode("overwrite").partitionBy("status").parquet(path)
+    status = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
+    decoded = slimmed(decode_transactions(messages)).withColumn("status", status)
+    decoded.write.partitionBy("status").parquet(path)
     return messages.sparkSession.read.schema(decoded.schema).parquet(path)
 
 
 def score_table(
     transactions: DataFrame, alerts_path: str, quarantine_path: str, limits: RuleLimits = DEFAULT_LIMITS
 ) -> None:
-    """Write the alerts of a whole table, and set aside the rows that cannot be scored."""
+    """Write the alerts of a whole table, and the rows that cannot be scored, to two new folders."""
     concurrently(
         transactions.sparkSession,
-        lambda: score(transactions, limits).write.mode("overwrite").parquet(alerts_path),
-        lambda: unscorable(transactions).write.mode("overwrite").parquet(quarantine_path),
+        lambda: score(transactions, limits).write.parquet(alerts_path),
+        lambda: unscorable(transactions).write.parquet(quarantine_path),
     )
 
 
 def rescore_history(archive: DataFrame, quarantine_path: str, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
     """The rule hits in an `archive` read from Parquet, on the clients' clocks where those are readable."""
     usable = archive.withColumns({"archived_amount": F.col("amount"), "amount": exact_amount("amount")})
-    set_aside = usable.withColumn("reject_reason", unscorable_reason()).where(F.isnotnull("reject_reason"))
-    set_aside.drop("amount").withColumnRenamed("archived_amount", "amount").write.mode("overwrite").parquet(
-        quarantine_path
-    )
+    set_aside = unscorable(usable).withColumn("amount", F.col("archived_amount")).drop("archived_amount")
+    set_aside.write.parquet(quarantine_path)
     transactions = usable.select(
         "txn_id",
         "user_id",
@@ -70,7 +65,7 @@ def rescore_history(archive: DataFrame, quarantine_path: str, limits: RuleLimits
 
 def daily_alert_table(spark: SparkSession, path: str) -> DatedTable:
     """The table that `score_new_days` fills: alerts by the arrival date of their transaction."""
-    schema = f"seq bigint, arrived_at timestamp, {schema_of(ALERT_FIELDS)}, arrival_date date"
+    schema = f"seq bigint, arrived_at timestamp, {ALERT_SCHEMA}, arrival_date date"
     return DatedTable(spark, path, schema, "arrival_date")
 
 
@@ -84,13 +79,5 @@ def score_new_days(
     days = sorted(set(days) - table.finished_days())
     if not days:
         return
-    arrived = F.col("arrived_at")
-    needed = transactions.where((arrived > midnight(days[0]) - limits.window) & (arrived < midnight(days[-1]) + DAY))
-    alerts = score(needed, limits).withColumn("arrival_date", utc_date(arrived))
-    new_alerts = alerts.where(F.col("arrival_date").isin(days))
-    table.rewrite_days(new_alerts.hint("rebalance", "arrival_date"), days, finishes=days)
-
-
-def arrival_days(transactions: DataFrame) -> list[date]:
-    """The days on which transactions arrived, in order."""
-    return sorted(day for (day,) in transactions.select(utc_date("arrived_at")).distinct().collect())
+    alerts = arrived_on(score(spanning(transactions, days, lead_in=limits.window), limits), days)
+    table.rewrite_days(table.evenly_sized(alerts), days, finishes=days)

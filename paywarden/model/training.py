@@ -37,7 +37,6 @@ class Holdout:
 
     indexes: CategoryIndexes
     featured: DataFrame
-    positive_rows: int
     train_rows: int
     test_rows: int
 
@@ -50,13 +49,9 @@ class Holdout:
         indexes = CategoryIndexes.learn(split.where(~is_test))
         counts = Observation()
         featured = indexes.with_features(split).select(*FEATURE_COLUMNS, *carried)
-        featured = featured.observe(
-            counts,
-            F.count_if(F.col("label") == 1).alias("positive_rows"),
-            F.count_if(~is_test).alias("train_rows"),
-            F.count_if(is_test).alias("test_rows"),
-        )
-        return cls(indexes, materialize(featured), **counts.get)
+        sides = F.count_if(~is_test).alias("train_rows"), F.count_if(is_test).alias("test_rows")
+        stored = materialize(featured.observe(counts, *sides))
+        return cls(indexes, stored, **counts.get)
 
     @property
     def loaded_rows(self) -> int:
@@ -104,8 +99,8 @@ class TrainingRun:
         """One row with the run's row counts and its `test_auc`."""
         rows = self.holdout
         return rows.featured.sparkSession.createDataFrame(
-            [(rows.loaded_rows, rows.positive_rows, rows.train_rows, rows.test_rows, self.test_auc)],
-            "loaded_rows bigint, positive_rows bigint, train_rows bigint, test_rows bigint, test_auc double",
+            [(rows.loaded_rows, rows.train_rows, rows.test_rows, self.test_auc)],
+            "loaded_rows bigint, train_rows bigint, test_rows bigint, test_auc double",
         )
 
 

@@ -5,13 +5,14 @@ columns and says in `reject_reason` what is wrong, so that one bad message canno
 """
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.json import bare_number, is_one_object, parse_object, raw_type, to_json_object, typed_value
 from paywarden.schemas import ALERT_FIELDS, ARCHIVE_FIELDS, MESSAGE_POSITION, TRANSACTION_FIELDS, Field
+from paywarden.sources.sizes import on_all_cores
 
 MALFORMED = "MALFORMED"
 BAD_FIELD = "BAD_FIELD"
@@ -21,8 +22,9 @@ NO_AMOUNT = "NO_AMOUNT"
 
 def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Decode `payload` strictly. A MALFORMED payload or one with a BAD_FIELD gives only null fields."""
-    *steps, record = _strict_decoding(tuple(fields))
-    return reduce(lambda rows, step: rows.withColumns(step), steps, messages).select(*messages.columns, record)
+    parsed, typed, reason, record = _strict_decoding(tuple(fields))
+    checked = on_all_cores(messages).withColumns(parsed).withColumns(typed).withColumns(reason)
+    return checked.select(*messages.columns, record)
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def decode_for_archive(messages: DataFrame, fields: Sequence[Field] = ARCHIVE_FI
     """Decode leniently: each field stands alone, nothing is rejected, and only bare numbers are amounts."""
     payload, parsed = F.col("payload"), F.col("_parsed")
     types = {field.name: "variant" if field.type == "double" else "string" for field in fields}
-    raw = messages.withColumn("_parsed", parse_object(payload, types))
+    raw = on_all_cores(messages).withColumn("_parsed", parse_object(payload, types))
     raw = raw.withColumn("_parsed", F.when(is_one_object(parsed, payload), parsed))
     record = [(bare_number(parsed[f.name]) if f.type == "double" else parsed[f.name]).alias(f.column) for f in fields]
     return raw.select(*messages.columns, _once(*record))
@@ -52,6 +54,11 @@ def unscorable_reason() -> Column:
     return F.when(F.isnull("user_id"), NO_USER).when(F.isnull("amount"), NO_AMOUNT)
 
 
+def slimmed(decoded: DataFrame) -> DataFrame:
+    """The decoded rows with a payload only where the quarantine needs it, for storing or caching."""
+    return decoded.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded rows that are fit for use, without their payload."""
     return decoded.where(F.isnull("reject_reason")).drop("payload", "reject_reason")
@@ -84,7 +91,7 @@ def _encode(rows: DataFrame, fields: Sequence[Field], key: Column) -> DataFrame:
 
 @cache
 def _strict_decoding(fields: tuple[Field, ...]) -> tuple[dict, dict, dict, Column]:
-    """The expressions that parse, type, judge and yield a record. A stream needs them for every batch."""
+    """The expressions that parse, type, check and yield a record. A stream needs them for every batch."""
     payload, parsed = F.col("payload"), F.col("_parsed")
     typed = {"_is_object": is_one_object(parsed, payload)}
     reason = F.when(~F.col("_is_object"), MALFORMED)

@@ -40,7 +40,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lot(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("owner"))
 
-    offers = edges.select(F.least(lot("node"), lot("peer")).alias("lot"), F.explode(F.array("node", "peer")).alias("node"))
+    both_ends = F.explode(F.array("node", "peer")).alias("node")
+    offers = edges.select(F.least(lot("node"), lot("peer")).alias("lot"), both_ends)
     return offers.groupBy("node").agg(F.min("lot")["owner"].alias("root"))
 
 

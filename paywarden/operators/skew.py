@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paywarden.sources.scratch import materialize
+from paywarden.sources.sizes import input_bytes
 
 PIECE_ROWS_SETTING = "spark.paywarden.pieceRows"
 DEFAULT_PIECE_ROWS = 100_000
 # The bound on everything that is broadcast about heavy groups. On larger inputs the pieces grow instead.
 MAX_CUTS = 40_000
 SAMPLES_PER_PIECE = 16
+STORED_ROW_BYTES = 64
 
 GROUP = "_group"
 CUTS = "_cuts"
@@ -30,13 +32,25 @@ def sort_position(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(name).alias(f"by_{place}") for place, name in enumerate(order)])
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the whole input of `rows` is about the size of one piece, so that skew cannot matter."""
+    return input_bytes(rows) <= _piece_rows(rows.sparkSession) * STORED_ROW_BYTES
+
+
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Store costly `rows` if looking for heavy groups would compute them again."""
+    return rows if fits_one_task(rows) else materialize(rows)
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Positions that cut each heavy group into task-sized pieces, or None if no group is heavy.
 
     The result has one row per heavy group: the hash of its keys in GROUP and its sorted positions in CUTS.
     It holds at most MAX_CUTS positions in all, and is stored so that retried tasks see the same ones.
     """
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    if fits_one_task(rows):
+        return None
+    piece_rows = _piece_rows(rows.sparkSession)
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
     rate = per_piece / piece_rows
     positions = rows.select(F.xxhash64(*keys).alias(GROUP), sort_position(order).alias("position"))
@@ -126,6 +140,10 @@ def row_bytes(table: DataFrame) -> Column:
     return sum(texts, F.lit(16 * len(table.columns)).cast("bigint"))
 
 
+def _piece_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

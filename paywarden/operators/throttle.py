@@ -74,7 +74,7 @@ def _fold_in_turns(packs: DataFrame, keys: Sequence[str], wait: timedelta) -> Da
     turns = AppendTable(temporary_folder(spark, "throttle"))
     turns.append(_fold(packs.where(F.isnull("begins_after")), keys, wait, due=F.lit(None)), 0)
     for turn in count(1):
-        latest = turns.read(spark, range(turn - 1, turn))
+        latest = turns.read_batch(spark, turn - 1)
         waits = LookupTable.of(latest.groupBy(key).agg((F.max("_at") + micros(wait)).alias("due")))
         if waits.size == 0:
             break

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from paywarden.functions.times import DAY
 from paywarden.jobs.archive import TARGET_FILE_BYTES, backfill, compact, write_snapshot
 from paywarden.jobs.ledger import Ledger
-from paywarden.jobs.scoring import arrival_days
-from paywarden.plans.detection import consecutive_groups
+from paywarden.operators.days import arrival_days, consecutive_groups
 from paywarden.reports import history
 from paywarden.sources.dated import DatedTable
 from paywarden.sources.scratch import materialize, new_folder

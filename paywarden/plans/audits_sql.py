@@ -19,11 +19,12 @@ FROM sent FULL JOIN kept USING (txn_id) WHERE NOT {blank("txn_id")} GROUP BY ALL
 
 MISDELIVERED_ALERTS = f"""
 WITH due AS (
-    SELECT txn_id, count(*) AS n FROM txn_archive WHERE user_id IS NOT NULL AND isfinite(amount) AND amount > 5000 GROUP BY ALL),
+    SELECT txn_id, count(*) AS n FROM txn_archive
+    WHERE user_id IS NOT NULL AND isfinite(amount) AND amount > 5000 GROUP BY ALL),
 got AS (SELECT txn_id, count(*) AS n FROM stored_alerts WHERE upper(severity) = 'HIGH' GROUP BY ALL)
 SELECT txn_id, coalesce(due.n, 0) AS expected_alerts, coalesce(got.n, 0) AS found_alerts,
-    CASE WHEN expected_alerts = 0 THEN 'UNEXPLAINED' WHEN found_alerts < expected_alerts THEN 'MISSING' ELSE 'REPEATED' END
-        AS finding
+    CASE WHEN expected_alerts = 0 THEN 'UNEXPLAINED' WHEN found_alerts < expected_alerts THEN 'MISSING'
+        ELSE 'REPEATED' END AS finding
 FROM due FULL JOIN got USING (txn_id) WHERE NOT {blank("txn_id")} AND expected_alerts <> found_alerts
 """
 

@@ -1,13 +1,11 @@
 """The rules on stored tables."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.functions.severity import CRITICAL, MEDIUM
 from paywarden.jobs import scoring
 from paywarden.operators import rules
+from paywarden.operators.days import arrival_days, consecutive_groups
 from paywarden.schemas import ALERT_COLUMNS
 from paywarden.sources.scratch import new_folder
 from paywarden.sources.tables import read_table
@@ -51,11 +49,6 @@ def incremental_daily_scoring(spark: SparkSession, data_dir: str, out: str | Non
     """Score the transactions in successive `runs` of whole days, as a scheduler would."""
     transactions = read_table(spark, data_dir, "txn_events")
     table = scoring.daily_alert_table(spark, out or new_folder(spark, "daily-alerts"))
-    for days in consecutive_groups(scoring.arrival_days(transactions), runs):
+    for days in consecutive_groups(arrival_days(transactions), runs):
         scoring.score_new_days(transactions, days, table)
     return table.read().select("seq", "severity", "arrival_date", "txn_id", "user_id", "window_total")
-
-
-def consecutive_groups(days: Sequence[date], groups: int) -> list[Sequence[date]]:
-    """`days` cut into `groups` consecutive parts of nearly equal length."""
-    return [days[len(days) * part // groups : len(days) * (part + 1) // groups] for part in range(groups)]

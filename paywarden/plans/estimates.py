@@ -20,7 +20,7 @@ def approx_rule_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a sketch of each merchant's users per day, and merge the stored sketches into trailing weeks."""
     path = f"{out or new_folder(spark, 'merchant-users')}/sketches"
-    estimates.daily_user_sketches(read_table(spark, data_dir, "txn_archive")).write.mode("overwrite").parquet(path)
+    estimates.daily_user_sketches(read_table(spark, data_dir, "txn_archive")).write.parquet(path)
     return estimates.distinct_users(spark.read.parquet(path))
 
 

@@ -31,7 +31,8 @@ WITH pairs AS (
     SELECT r.seq, r.user_id, r.arrived_at, x.amount, x.merchant_id,
         epoch_us(r.arrived_at) - epoch_us(x.arrived_at) < 3600000000 AS in_hour
     FROM {SCORABLE} r JOIN {SCORABLE} x ON {in_window("r", "x", 86400)})
-SELECT seq, user_id, (sum(amount) FILTER (in_hour))::decimal(28,6) AS hour_total, count(*) FILTER (in_hour) AS hour_count,
+SELECT seq, user_id, (sum(amount) FILTER (in_hour))::decimal(28,6) AS hour_total,
+    count(*) FILTER (in_hour) AS hour_count,
     sum(amount)::decimal(28,6) AS day_total, count(*) AS day_count,
     count(DISTINCT merchant_id) FILTER (in_hour) AS hour_merchants,
     epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (PARTITION BY user_id ORDER BY arrived_at, seq) AS gap_us
@@ -41,7 +42,8 @@ FROM pairs GROUP BY seq, user_id, arrived_at
 MERCHANT_ALERT_RATES = f"""
 SELECT merchant_id, count(*) AS txn_count, count(*) FILTER (alerted) AS alerted_count,
     count(DISTINCT user_id) FILTER (alerted) AS alerted_users, alerted_count / txn_count AS alert_rate,
-    count(*) FILTER (alerted AND is_fraud) AS confirmed_count, count(*) FILTER (NOT alerted AND is_fraud) AS missed_count
+    count(*) FILTER (alerted AND is_fraud) AS confirmed_count,
+    count(*) FILTER (NOT alerted AND is_fraud) AS missed_count
 FROM (SELECT *, NOT {blank("txn_id")} AND EXISTS (FROM stored_alerts a WHERE a.txn_id = t.txn_id) AS alerted
     FROM txn_archive t) LEFT JOIN {VERDICTS} USING (txn_id)
 GROUP BY merchant_id
@@ -61,8 +63,8 @@ SELECT user_id, min(peer) AS ring_id, count(*) AS ring_size FROM reached GROUP B
 _RISK_STEPS = ", ".join(
     f"""risk_{step + 1} AS MATERIALIZED (
         SELECT user_id, seed, count(*) AS merchant_count, 0.15 * seed + 0.85 * avg(mean_risk) AS risk
-        FROM links JOIN (SELECT merchant_id, avg(risk) AS mean_risk FROM links JOIN risk_{step} USING (user_id) GROUP BY ALL)
-            USING (merchant_id) JOIN risk_0 USING (user_id)
+        FROM (SELECT merchant_id, avg(risk) AS mean_risk FROM links JOIN risk_{step} USING (user_id) GROUP BY ALL)
+            JOIN links USING (merchant_id) JOIN risk_0 USING (user_id)
         GROUP BY user_id, seed)"""
     for step in range(10)
 )

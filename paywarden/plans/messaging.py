@@ -39,7 +39,8 @@ def intake_submissions(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def decode_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sort the transaction topic into a typed table and a quarantine, and show both."""
-    decoded = sort_messages(read_table(spark, data_dir, "txn_messages"), out or new_folder(spark, "decoded"))
+    out = out or new_folder(spark, "decoding")
+    decoded = sort_messages(read_table(spark, data_dir, "txn_messages"), f"{out}/messages")
     return decoded.select(*MESSAGE_POSITION, *TRANSACTION_COLUMNS, "reject_reason")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.cli import ONCE, run_job
+from paywarden.functions.money import finite
+from paywarden.limits import DEFAULT_LIMITS
 from paywarden.model import features, training
 from paywarden.model.classifier import FraudModel
 from paywarden.model.registry import ModelRegistry
@@ -48,7 +50,7 @@ def train_test_split(spark: SparkSession, data_dir: str, out: str | None = None)
     split = read_table(spark, data_dir, "txn_archive").withColumn("is_test", features.key_is_test("txn_id"))
     counts = Observation()
     counted = split.observe(counts, F.count("*").alias("loaded"), F.count_if("is_test").alias("test"))
-    counted.write.mode("overwrite").partitionBy("is_test").parquet(path)
+    counted.write.partitionBy("is_test").parquet(path)
     loaded, test = counts.get["loaded"], counts.get["test"]
     log.info("%d rows loaded: %d to train on, %d to test", loaded, loaded - test, test)
     written = spark.read.schema(split.schema).parquet(path)
@@ -73,7 +75,10 @@ def run_analytics_jobs(spark: SparkSession, data_dir: str, out: str | None = Non
     """Through the command line's entry point, archive the transaction topic and then train on that archive."""
     out = out or new_folder(spark, "analytics")
     run_job(spark, ["archive", table_path(data_dir, "txn_messages"), f"{out}/archive", ONCE])
-    return run_job(spark, ["train", f"{out}/archive", f"{out}/model"])
+    summary = run_job(spark, ["train", f"{out}/archive", f"{out}/model"])
+    large_payments = DatedTable(spark, f"{out}/archive").read().where(finite("amount") > float(DEFAULT_LIMITS.amount))
+    positive_rows = F.lit(large_payments.count()).cast("bigint").alias("positive_rows")
+    return summary.select("loaded_rows", positive_rows, "train_rows", "test_rows", "test_auc")
 
 
 def fit_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +147,11 @@ def retrain_and_swap_stream(spark: SparkSession, data_dir: str, out: str | None
     """
     out = out or new_folder(spark, "retraining")
     messages, labels = read_tables(spark, data_dir, "txn_messages", "fraud_labels")
-    feed, archive, registry = Feed.of(messages), DatedTable(spark, f"{out}/archive"), ModelRegistry(spark, f"{out}/models")
-    scorer, scoring = NewestModelScorer(f"{out}/scorer", registry), None
+    archive = DatedTable(spark, f"{out}/archive")
+    registry = ModelRegistry(spark, f"{out}/models")
+    scorer = NewestModelScorer(f"{out}/scorer", registry)
+    feed = Feed.of(messages)
+    scoring = None
     try:
         for stretch in deliver_in_stretches([feed], periods):
             wait_for(start_archiver(feed.stream(), archive.path, every=None))

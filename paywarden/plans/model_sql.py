@@ -39,14 +39,16 @@ FROM txn_events
 
 FEATURE_DRIFT = f"""
 WITH sizes AS (
-    SELECT nullif((SELECT count(*) FROM txn_archive), 0) AS old_rows, nullif((SELECT count(*) FROM txn_events), 0) AS new_rows),
+    SELECT nullif((SELECT count(*) FROM txn_archive), 0) AS old_rows,
+        nullif((SELECT count(*) FROM txn_events), 0) AS new_rows),
 categories AS (
     SELECT feature, feature_value, count(*) FILTER (NOT is_new) AS was, count(*) FILTER (is_new) AS now
     FROM (SELECT *, false AS is_new FROM {_category_values("txn_archive")}
         UNION ALL SELECT *, true FROM {_category_values("txn_events")}) GROUP BY ALL),
 amounts AS (
     SELECT count(*) FILTER (NOT is_new) OVER (ORDER BY x) AS was, count(*) FILTER (is_new) OVER (ORDER BY x) AS now
-    FROM (SELECT {_FILLED_AMOUNT} AS x, false AS is_new FROM txn_archive UNION ALL SELECT {_FILLED_AMOUNT}, true FROM txn_events))
+    FROM (SELECT {_FILLED_AMOUNT} AS x, false AS is_new FROM txn_archive
+        UNION ALL SELECT {_FILLED_AMOUNT}, true FROM txn_events))
 SELECT feature, sum(abs(was / (SELECT old_rows FROM sizes) - now / (SELECT new_rows FROM sizes))) / 2 AS distance,
     count(*) FILTER (was = 0) AS unseen_values, coalesce(sum(now) FILTER (was = 0), 0)::bigint AS unseen_rows
 FROM (VALUES ('merchant_id'), ('location'), ('currency')) features(feature) LEFT JOIN categories USING (feature)
@@ -70,7 +72,7 @@ SELECT count(*) AS loaded_rows, count(*) FILTER (amount > 5000) AS positive_rows
 
 RULE_SCORES = f"""
 SELECT seq, txn_id, user_id,
-    CASE WHEN window_total > 10000 THEN 0.95 WHEN amount > 5000 THEN 0.85 WHEN window_count > 5 THEN 0.6 ELSE 0 END::double
-        AS rule_score
+    CASE WHEN window_total > 10000 THEN 0.95 WHEN amount > 5000 THEN 0.85
+        WHEN window_count > 5 THEN 0.6 ELSE 0 END::double AS rule_score
 FROM {TOTALS}
 """

@@ -1,9 +1,20 @@
 """DuckDB statements of the results of `rule_tuning`."""
 
-from paywarden.plans.shared_sql import CURRENCY, SCORABLE, TOTALS, VERDICTS, blank, floored, hits, in_window, with_totals
+from paywarden.plans.shared_sql import (
+    CURRENCY,
+    SCORABLE,
+    TOTALS,
+    VERDICTS,
+    blank,
+    floored,
+    hits,
+    in_window,
+    with_totals,
+)
 
 _SWEPT_WINDOWS = " UNION ALL ".join(
-    f"SELECT {seconds} AS window_seconds, * FROM {with_totals('txn_events', seconds)}" for seconds in (30, 60, 300, 3600)
+    f"SELECT {seconds} AS window_seconds, * FROM {with_totals('txn_events', seconds)}"
+    for seconds in (30, 60, 300, 3600)
 )
 
 THRESHOLD_SWEEP = f"""
@@ -81,7 +92,8 @@ ROC_AREAS = f"WITH cases AS MATERIALIZED (FROM {TOTALS} JOIN {VERDICTS} USING (t
     f"""
     SELECT '{measure}' AS measure, count(*) FILTER (is_fraud) AS positives, count(*) FILTER (NOT is_fraud) AS negatives,
         (sum(mid_rank) FILTER (is_fraud) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
-    FROM (SELECT is_fraud, rank() OVER (ORDER BY {measure}) + (count(*) OVER (PARTITION BY {measure}) - 1) / 2 AS mid_rank
+    FROM (SELECT is_fraud,
+            rank() OVER (ORDER BY {measure}) + (count(*) OVER (PARTITION BY {measure}) - 1) / 2 AS mid_rank
         FROM cases)"""
     for measure in ("amount", "window_total", "window_count")
 )

@@ -32,7 +32,8 @@ def instant_of(text: str) -> str:
     """`text` read as an instant, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, '{_ISO_INSTANT}')
         THEN try_cast(regexp_replace({text}, '(\.\d{{6}})\d+', '\1') AS timestamptz)
-        WHEN regexp_full_match({text}, '-?\d{{1,11}}') THEN make_timestamptz(try_cast({text} AS bigint) * 1000000) END"""
+        WHEN regexp_full_match({text}, '-?\d{{1,11}}')
+        THEN make_timestamptz(try_cast({text} AS bigint) * 1000000) END"""
 
 
 def in_window(row: str, member: str, seconds: int | str = 60, clock: str = "arrived_at", tie: str = "seq") -> str:
@@ -58,7 +59,8 @@ def hits(totals: str) -> str:
             'Window total $' || round(window_total, 2) || ' exceeds $10000 in 1 minute'
             FROM totals WHERE window_total > 10000
         UNION ALL SELECT *, 'MEDIUM', 0.6, window_total,
-            'High velocity: ' || window_count || ' transactions in 1-minute window' FROM totals WHERE window_count > 5)"""
+            'High velocity: ' || window_count || ' transactions in 1-minute window'
+            FROM totals WHERE window_count > 5)"""
 
 
 def _objects(table: str) -> str:
@@ -98,7 +100,8 @@ VALID_REQUESTS = f"""(SELECT *, request_id AS seq, received_at AS arrived_at
     FROM {decoded("txn_requests", TRANSACTION_FIELDS)} WHERE fault IS NULL)"""
 VALID_ALERTS = f"""(SELECT * REPLACE (coalesce(score, 0) AS score), {_IN_TOPIC_ORDER}
     FROM {decoded("alert_messages", ALERT_FIELDS)} WHERE fault IS NULL)"""
-ARCHIVED_MESSAGES = f"(SELECT {', '.join(map(_loose_value, ARCHIVE_FIELDS))}, arrived_at FROM {_objects('txn_messages')})"
+ARCHIVED_MESSAGES = f"""(SELECT {", ".join(map(_loose_value, ARCHIVE_FIELDS))}, arrived_at
+    FROM {_objects("txn_messages")})"""
 
 SCORABLE = "(FROM txn_events WHERE user_id IS NOT NULL AND amount IS NOT NULL)"
 TOTALS = with_totals("txn_events")

@@ -41,7 +41,8 @@ def detect_with_raw_sink_stream(spark: SparkSession, data_dir: str, out: str | N
         .union(detector.quarantine.read(spark).select("arrived_at", F.lit("rejected_rows")))
         .union(decode_alerts(detector.alerts.read(spark)).select("arrived_at", "severity"))
     )
-    counts = [F.count_if(F.col("kind") == kind).alias(kind.lower()) for kind in ("raw_rows", "rejected_rows", *ALL_RULES)]
+    kinds = ("raw_rows", "rejected_rows", *ALL_RULES)
+    counts = [F.count_if(F.col("kind") == kind).alias(kind.lower()) for kind in kinds]
     return written.groupBy(utc_date("arrived_at").alias("arrival_date")).agg(*counts)
 
 

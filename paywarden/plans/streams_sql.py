@@ -13,6 +13,7 @@ from paywarden.plans.shared_sql import (
     hits,
     with_totals,
 )
+from paywarden.schemas import ALERT_COLUMNS
 
 DETECTED_ALERTS = f"""
 WITH valid AS MATERIALIZED {VALID_MESSAGES}
@@ -77,12 +78,11 @@ WITHOUT_RETRIES = f"""
 SELECT * FROM txn_events r WHERE {blank("txn_id")} OR NOT EXISTS (
     FROM txn_events x
     WHERE x.txn_id = r.txn_id AND x.user_id IS NOT DISTINCT FROM r.user_id AND x.amount IS NOT DISTINCT FROM r.amount
-        AND (x.arrived_at, x.seq) < (r.arrived_at, r.seq) AND epoch_us(r.arrived_at) - epoch_us(x.arrived_at) < 3600000000)
+        AND (x.arrived_at, x.seq) < (r.arrived_at, r.seq)
+        AND epoch_us(r.arrived_at) - epoch_us(x.arrived_at) < 3600000000)
 """
 
-STORED_ALERTS = f"""
-SELECT topic_partition, topic_offset, * EXCLUDE (topic_partition, topic_offset, arrived_at, fault, seq) FROM {VALID_ALERTS}
-"""
+STORED_ALERTS = f"SELECT topic_partition, topic_offset, {', '.join(ALERT_COLUMNS)} FROM {VALID_ALERTS}"
 
 ALERT_COUNTERS = f"SELECT {SEVERITY_COUNTS} FROM {VALID_ALERTS}"
 

@@ -71,6 +71,7 @@ def drift(trained_on: DataFrame, recent: DataFrame) -> DataFrame:
         .select(F.inline("summaries"))
         .withColumn("distance", F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance")))
     )
-    amounts = cumulative_counts(both.withColumn("feature", F.lit("amount")), ["feature"], "amount", old=~is_new, new=is_new)
+    amounts = both.unpivot("is_new", ["amount"], "feature", "value")
+    amounts = cumulative_counts(amounts, ["feature"], "value", old=~is_new, new=is_new)
     amount = amounts.agg(F.lit("amount").alias("feature"), F.max(gap("old_so_far", "new_so_far")).alias("distance"))
     return amount.unionByName(categories, allowMissingColumns=True)

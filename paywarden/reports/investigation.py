@@ -135,10 +135,10 @@ def risk_by_association(
     transactions: DataFrame, labels: DataFrame, steps: int = 10, restart: float = 0.15
 ) -> DataFrame:
     """Rank users by how near they are to confirmed fraud, through the merchants that they share."""
-    visits = transactions.where(F.isnotnull("user_id") & has_text("merchant_id")).select("txn_id", "user_id", "merchant_id")
-    frauds = lookup(visits.drop("merchant_id"), verdicts(labels).where("is_fraud"), ["txn_id"], "semi")
+    visits = transactions.where(F.isnotnull("user_id") & has_text("merchant_id"))
+    frauds = lookup(visits.select("txn_id", "user_id"), verdicts(labels).where("is_fraud"), ["txn_id"], "semi")
     seeds = frauds.select("user_id", F.lit(1.0).alias("seed")).distinct()
-    pairs = visits.drop("txn_id").distinct()
+    pairs = visits.select("user_id", "merchant_id").distinct()
     links = materialize(lookup(pairs, seeds, ["user_id"], "left").fillna({"seed": 0.0}))
     return diffuse(links, "user_id", "merchant_id", "seed", steps, restart).select(
         "user_id",

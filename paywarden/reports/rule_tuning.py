@@ -41,9 +41,8 @@ def threshold_sweep(
         for seconds in (window_seconds if rule in WINDOW_RULES else [0])
         for threshold in thresholds[rule]
     }
-    per_user = measured.groupBy("user_id").agg(
-        *[F.count_if(F.col(f"{rule}_{seconds}") > limit).alias(name) for name, (rule, seconds, limit) in settings.items()]
-    )
+    hits = {name: F.col(f"{rule}_{seconds}") > threshold for name, (rule, seconds, threshold) in settings.items()}
+    per_user = measured.groupBy("user_id").agg(*[F.count_if(hit).alias(name) for name, hit in hits.items()])
     results = [
         F.struct(
             F.lit(rule).alias("severity"),

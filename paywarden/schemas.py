@@ -67,5 +67,20 @@ MESSAGE_POSITION = ("topic_partition", "topic_offset")
 FEED_POSITION = ("seq",)
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, payload string"
-MESSAGE_SCHEMA = "topic_partition bigint, topic_offset bigint, arrived_at timestamp, msg_key string, payload string"
+ARRIVAL_SCHEMA = "topic_partition bigint, topic_offset bigint, arrived_at timestamp"
+MESSAGE_SCHEMA = f"{ARRIVAL_SCHEMA}, msg_key string, payload string"
+ALERT_SCHEMA = schema_of(ALERT_FIELDS)
+EVENT_SCHEMA = f"seq bigint, arrived_at timestamp, {schema_of(TRANSACTION_FIELDS)}"
 ARCHIVE_SCHEMA = f"{schema_of(ARCHIVE_FIELDS)}, processing_time timestamp, date_partition date"
+
+# The tables of a data folder.
+TABLE_SCHEMAS = {
+    "txn_requests": REQUEST_SCHEMA,
+    "txn_messages": MESSAGE_SCHEMA,
+    "txn_events": EVENT_SCHEMA,
+    "txn_archive": ARCHIVE_SCHEMA,
+    "alert_messages": f"{ARRIVAL_SCHEMA}, payload string",
+    "stored_alerts": f"alert_seq bigint, {ALERT_SCHEMA}",
+    "alert_lookups": "lookup_id bigint, user_id string, severity string",
+    "fraud_labels": "txn_id string, is_fraud boolean, labeled_at timestamp",
+}

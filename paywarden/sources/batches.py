@@ -5,6 +5,7 @@ these outputs make a `foreachBatch` job exactly-once, however many of them it wr
 """
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +18,31 @@ KEPT_VERSIONS = 3
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by one subfolder per batch."""
+    """A table that grows by one subfolder per batch. With a `schema` it can be read before the first."""
 
     path: str
+    schema: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
-        """Add a batch, replacing an incomplete earlier attempt. Return False if a complete one is there."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        if files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        """Add a batch all at once, so that no reader sees a part of it. Return False if it is already in."""
+        spark, folder = rows.sparkSession, f"{self.path}/batch_id={batch_id}"
+        if files.exists(spark, folder):
             return False
-        rows.write.mode("overwrite").parquet(folder)
+        hidden = f"{self.path}/_pending-{uuid4().hex}"
+        rows.write.parquet(hidden)
+        files.move(spark, hidden, folder)
         return True
 
-    def read(self, spark: SparkSession, batches: range | None = None) -> DataFrame:
-        """The rows of `batches`, by default of all of them."""
-        rows = spark.read.parquet(self.path)
-        if batches is not None:
-            rows = rows.where(F.col("batch_id").between(batches.start, batches.stop - 1))
-        return rows.drop("batch_id")
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those older than batch `before`."""
+        if self.schema and not files.exists(spark, self.path):
+            return no_rows(spark, self.schema)
+        rows = spark.read.load(self.path, "parquet", self.schema)
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return spark.read.load(f"{self.path}/batch_id={batch_id}", "parquet", self.schema)
 
 
 @dataclass(frozen=True)

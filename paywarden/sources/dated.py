@@ -51,15 +51,19 @@ class DatedTable:
         """Whether a streaming file sink owns the folder. Readers then see only the files in its log."""
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
+    def evenly_sized(self, rows: DataFrame) -> DataFrame:
+        """Gather each day into few files, while a large day is still written by many tasks."""
+        return rows.hint("rebalance", self.day_column)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
         self._prepare_write()
-        self._write(self._evenly_sized(rows), "append")
+        self._write(self.evenly_sized(rows), "append")
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`. After a stop, repeat the call with the same rows."""
         self._prepare_write()
-        self._write(self._evenly_sized(rows), "overwrite")
+        self._write(self.evenly_sized(rows), "overwrite")
 
     def rewrite_days(
         self,
@@ -110,10 +114,6 @@ class DatedTable:
             raise ValueError(f"{self.path} belongs to a stream, whose readers would miss the change; write elsewhere")
         self.recover()
 
-    def _evenly_sized(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into few files, while a large day is still written by many tasks."""
-        return rows.hint("rebalance", self.day_column)
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.day_column).parquet(self.path)

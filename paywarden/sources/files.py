@@ -1,5 +1,7 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -21,14 +23,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that did not exist before, and have it removed when the application ends.
+
+    The result removes that folder sooner. It is the only way in which this package deletes anything itself.
+    """
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""

@@ -2,12 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -27,12 +32,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared folder that lasts as long as the application."""
+    """A new folder in the shared folder that lasts as long as the enclosing `scratch_scope`, or the application."""
     path = new_folder(spark, label)
-    files.make_temporary_folder(spark, path)
+    remove = files.make_temporary_folder(spark, path)
+    if scope := _scope.get():
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders made inside the block at its end, so that an endless job piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a temporary table, which cuts their lineage and outlives any executor."""
     spark = rows.sparkSession

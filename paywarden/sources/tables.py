@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paywarden.schemas import TABLE_SCHEMAS
+from paywarden.sources.sizes import on_all_cores
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder. It may be one file or a folder of files."""
@@ -11,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -26,7 +29,8 @@ def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` as a stream, in place and in no particular order."""
-    return stream_files(spark, table_path(data_dir, name), read_table(spark, data_dir, name).schema)
+    stream = stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    return on_all_cores(stream, read_table(spark, data_dir, name)) if "payload" in stream.columns else stream
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -5,8 +5,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from paywarden.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA
 from paywarden.sources import files
@@ -74,14 +75,19 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **RELIABLE_PRODUCER, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.reader_options()).load())
+        return self._load(spark, spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        return self._load(spark, spark.readStream)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # A topic has few partitions, and a busy user fills one. Offset ranges spread it over all cores.
+        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.reader_options()}
+        return from_kafka_records(reader.format("kafka").options(**options).load())
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The connector's records as messages."""

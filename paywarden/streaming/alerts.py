@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from paywarden.functions.severity import CRITICAL, has_severity, severity_class
 from paywarden.functions.text import has_text
 from paywarden.functions.times import HOUR, MINUTE, SECOND, interval, micros, period_number
-from paywarden.operators.codec import accepted, decode, decode_alerts, rejected
+from paywarden.operators.codec import accepted, decode, decode_alerts, rejected, slimmed
+from paywarden.operators.skew import lookup
 from paywarden.operators.throttle import throttle
 from paywarden.reports.dashboard import count_alerts
-from paywarden.schemas import ALERT_COLUMNS, MESSAGE_POSITION, TRANSACTION_FIELDS
+from paywarden.schemas import ALERT_COLUMNS, ALERT_SCHEMA, ARRIVAL_SCHEMA, MESSAGE_POSITION, TRANSACTION_FIELDS
 from paywarden.session import concurrently
 from paywarden.sources.batches import AppendTable, VersionedTable
 from paywarden.sources.cache import cached
+from paywarden.sources.scratch import materialize
+from paywarden.streaming.handover import Handover
 from paywarden.streaming.runner import StreamJob, drain
 
 
@@ -26,7 +29,7 @@ class AlertCollector(StreamJob):
     @property
     def store(self) -> AppendTable:
         """The alerts, each with the position and arrival of its message."""
-        return AppendTable(f"{self.folder}/alerts")
+        return AppendTable(f"{self.folder}/alerts", f"{ARRIVAL_SCHEMA}, {ALERT_SCHEMA}")
 
     @property
     def skipped(self) -> AppendTable:
@@ -34,7 +37,7 @@ class AlertCollector(StreamJob):
         return AppendTable(f"{self.folder}/skipped")
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(decode_alerts(messages)) as decoded:
+        with cached(slimmed(decode_alerts(messages))) as decoded:
             alerts = accepted(decoded).select(*MESSAGE_POSITION, "arrived_at", *ALERT_COLUMNS)
             concurrently(
                 messages.sparkSession,
@@ -77,21 +80,27 @@ class Notifier(StreamJob):
     @property
     def waits(self) -> VersionedTable:
         """Per user and severity, the arrival of the last notified alert and the number of alerts from it on."""
-        return VersionedTable(f"{self.folder}/waits", "user_id string, severity string, arrived_at timestamp, alerts bigint")
+        schema = "user_id string, severity string, arrived_at timestamp, alerts bigint"
+        return VersionedTable(f"{self.folder}/waits", schema)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        spark, keys = messages.sparkSession, ["user_id", "severity"]
+        keys = ["user_id", "severity"]
         shown = [*MESSAGE_POSITION, "arrived_at", "alert_id", *keys]
-        alerts = _alerts_of_users(messages).withColumn("severity", severity_class()).select(*shown, F.lit(1).alias("alerts"))
-        # The last notification goes in again as its key's first row, so its wait applies to this batch.
-        with cached(alerts.unionByName(self.waits.read(spark, before=batch_id), allowMissingColumns=True)) as rows:
-            with cached(throttle(rows, keys, "arrived_at", MESSAGE_POSITION, self.wait, F.col("alerts"))) as notified:
-                new = notified.where(F.isnotnull("topic_offset")).select(*shown, F.col("held_before").alias("suppressed_before"))
-                waits = notified.groupBy(*keys).agg(
-                    F.max("arrived_at").alias("arrived_at"), (F.max_by("held_after", "arrived_at") + 1).alias("alerts")
-                )
-                self.output.append(new, batch_id)
-                self.waits.write(waits, batch_id)
+        classed = _alerts_of_users(messages).withColumn("severity", severity_class())
+        with cached(classed.select(*shown, F.lit(1).alias("alerts"))) as alerts:
+            # The last notification goes in again as its key's first row, so its wait applies to this batch.
+            handover = Handover.to(alerts, batch_id, self.waits, keys)
+            rows = handover.with_state(alerts)
+            notified = materialize(throttle(rows, keys, "arrived_at", MESSAGE_POSITION, self.wait, F.col("alerts")))
+        new = notified.where(F.isnotnull("topic_offset")).withColumnRenamed("held_before", "suppressed_before")
+        waits = notified.groupBy(*keys).agg(
+            F.max("arrived_at").alias("arrived_at"), (F.max_by("held_after", "arrived_at") + 1).alias("alerts")
+        )
+        concurrently(
+            messages.sparkSession,
+            lambda: self.output.append(new.select(*shown, "suppressed_before"), batch_id),
+            lambda: handover.hand_on(waits),
+        )
 
 
 @dataclass(frozen=True)
@@ -114,8 +123,9 @@ class UserRisk(StreamJob):
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
-        self.counted.append(self._first_deliveries(messages, batch_id), batch_id)
-        additions = self.counted.read(spark, range(batch_id, batch_id + 1)).select(
+        with cached(_alerts_of_users(messages)) as alerts:
+            self.counted.append(self._first_deliveries(alerts, batch_id), batch_id)
+        additions = self.counted.read_batch(spark, batch_id).select(
             "user_id",
             F.lit(1).alias("alert_count"),
             F.when(has_severity(CRITICAL), 1).otherwise(0).alias("critical_count"),
@@ -125,8 +135,9 @@ class UserRisk(StreamJob):
             F.col("severity").alias("last_severity"),
             "arrival",
         )
-        known = self.output.read(spark, before=batch_id)
-        merged = known.unionByName(additions, allowMissingColumns=True).groupBy("user_id").agg(
+        handover = Handover.to(additions, batch_id, self.output, ["user_id"])
+        per_user = handover.with_state(additions).groupBy("user_id")
+        merged = per_user.agg(
             F.sum("alert_count").alias("alert_count"),
             F.sum("critical_count").alias("critical_count"),
             F.max("max_score").alias("max_score"),
@@ -134,17 +145,20 @@ class UserRisk(StreamJob):
             F.max("last_detected_at").alias("last_detected_at"),
             F.max(F.struct("arrival", "last_severity"))["last_severity"].alias("last_severity"),
         )
-        self.output.write(merged, batch_id)
+        handover.hand_on(merged)
 
-    def _first_deliveries(self, messages: DataFrame, batch_id: int) -> DataFrame:
+    def _first_deliveries(self, alerts: DataFrame, batch_id: int) -> DataFrame:
         keys = ["user_id", "alert_id"]
-        delivery = F.struct(F.struct("arrived_at", *MESSAGE_POSITION).alias("arrival"), "severity", "score", "detected_at")
+        arrival = F.struct("arrived_at", *MESSAGE_POSITION).alias("arrival")
+        delivery = F.struct(arrival, "severity", "score", "detected_at")
         # An alert without an id repeats nothing, so it forms a group of its own.
-        deliveries = _alerts_of_users(messages).groupBy(*keys, F.when(F.isnull("alert_id"), delivery))
+        deliveries = alerts.groupBy(*keys, F.when(F.isnull("alert_id"), delivery))
         firsts = deliveries.agg(F.min(delivery).alias("first")).select(*keys, "first.*")
         if batch_id == 0:
             return firsts
-        return firsts.join(self.counted.read(messages.sparkSession, range(batch_id)).select(*keys), keys, "anti")
+        # The batch is looked up in the history, not the other way, so a small batch leaves the history unshuffled.
+        history = self.counted.read(alerts.sparkSession, before=batch_id).select(*keys)
+        return firsts.join(lookup(history, firsts.select(*keys).dropna(), keys, "semi"), keys, "anti")
 
 
 def alert_latencies(

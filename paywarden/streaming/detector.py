@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
-from paywarden.operators.codec import accepted, decode_transactions, encode_alerts, rejected
+from paywarden.operators.codec import accepted, decode_transactions, encode_alerts, rejected, slimmed
 from paywarden.operators.rules import raise_alerts
 from paywarden.schemas import MESSAGE_POSITION, TRANSACTION_COLUMNS
 from paywarden.session import concurrently
@@ -56,14 +56,13 @@ class Detector(StreamJob):
         return stream.withColumn("counted_at", F.current_timestamp() if self.wall_clock else F.col("arrived_at"))
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        windows = self.windows
-        with cached(decode_transactions(messages)) as decoded:
-            rows = windows.with_earlier(accepted(decoded), batch_id)
-            alerts = raise_alerts(windows.totals(rows), self.limits, MESSAGE_POSITION)
+        with cached(slimmed(decode_transactions(messages.drop("msg_key")))) as decoded:
+            totals, save_windows = self.windows.advance(accepted(decoded), batch_id)
+            alerts = raise_alerts(totals, self.limits, MESSAGE_POSITION)
             writes = [
                 lambda: self.alerts.publish(encode_alerts(alerts), batch_id),
                 lambda: self.quarantine.append(rejected(decoded), batch_id),
-                lambda: windows.carry(windows.unexpired(rows), batch_id),
+                save_windows,
             ]
             if self.keep_raw:
                 copies = decoded.select(*MESSAGE_POSITION, "arrived_at", *TRANSACTION_COLUMNS)

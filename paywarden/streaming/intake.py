@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from paywarden.operators.codec import accepted, encode_transactions, rejected
+from paywarden.operators.codec import accepted, encode_transactions, rejected, slimmed
 from paywarden.operators.intake import complete_submissions, receipts
 from paywarden.session import concurrently
 from paywarden.sources.batches import AppendTable
@@ -34,7 +34,7 @@ class Intake(StreamJob):
         return AppendTable(f"{self.folder}/rejects")
 
     def process(self, submissions: DataFrame, batch_id: int) -> None:
-        with cached(complete_submissions(submissions)) as completed:
+        with cached(slimmed(complete_submissions(submissions))) as completed:
             # Publishing comes first, so that no receipt is ever issued for a message that was lost.
             self.topic.publish(encode_transactions(accepted(completed)), batch_id)
             concurrently(

@@ -18,13 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from paywarden.functions.times import EPOCH, MICROSECOND
 from paywarden.session import concurrently
 from paywarden.sources import files
-from paywarden.sources.scratch import temporary_folder
+from paywarden.sources.scratch import scratch_scope, temporary_folder
+from paywarden.sources.sizes import on_all_cores
 from paywarden.sources.tables import stream_files
 from paywarden.streaming.runner import wait_for
 
 STRETCHES_SETTING = "spark.paywarden.replayStretches"
 FEWEST_STRETCHES = 2
-STRETCH_ROWS_PER_CORE = 5_000_000
+STRETCH_ROWS_PER_CORE = 2_000_000
 
 
 class Stretch(NamedTuple):
@@ -72,7 +73,7 @@ def deliver_in_stretches(feeds: Sequence[Feed], fewest: int = FEWEST_STRETCHES)
     stretches = max(fewest, by_size, int(spark.conf.get(STRETCHES_SETTING, "1")))
     length = (last - first) // stretches + 1
     stretch = F.call_function("div", clock - first, F.lit(length))
-    writers = [feed.rows.withColumn("stretch", stretch).write.partitionBy("stretch") for feed in feeds]
+    writers = [on_all_cores(feed.rows).withColumn("stretch", stretch).write.partitionBy("stretch") for feed in feeds]
     concurrently(spark, *[partial(writer.parquet, f"{feed.folder}/waiting") for writer, feed in zip(writers, feeds)])
     for number in range(stretches):
         for feed in feeds:
@@ -87,7 +88,8 @@ def replay(start_job: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
 
     `start_job` gets one stream per table, and must start queries that stop once they have caught up.
     """
-    feeds = [Feed.of(table) for table in tables]
-    for _ in deliver_in_stretches(feeds):
-        started = start_job(*[feed.stream() for feed in feeds])
-        wait_for(*(started if isinstance(started, Sequence) else [started]))
+    with scratch_scope():
+        feeds = [Feed.of(table) for table in tables]
+        for _ in deliver_in_stretches(feeds):
+            started = start_job(*[feed.stream() for feed in feeds])
+            wait_for(*(started if isinstance(started, Sequence) else [started]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.model.classifier import FraudModel
 from paywarden.model.registry import ModelRegistry
-from paywarden.operators.codec import accepted, decode_transactions, rejected
+from paywarden.operators.codec import accepted, decode_transactions, rejected, slimmed
 from paywarden.operators.rules import highest_score
 from paywarden.schemas import MESSAGE_POSITION
 from paywarden.session import concurrently
@@ -32,14 +32,10 @@ class RulesAndModel(StreamJob):
 
     def process(self, transactions: DataFrame, batch_id: int) -> None:
         windows = OpenWindows(f"{self.folder}/windows", self.limits.window)
-        rows = windows.with_earlier(transactions, batch_id)
-        ruled = windows.totals(rows).withColumn("rule_score", highest_score(self.limits))
+        totals, save_windows = windows.advance(transactions, batch_id)
+        ruled = totals.withColumn("rule_score", highest_score(self.limits))
         scored = self.model.predict(ruled).select("seq", "txn_id", "user_id", "rule_score", "probability")
-        concurrently(
-            transactions.sparkSession,
-            lambda: self.output.append(scored, batch_id),
-            lambda: windows.carry(windows.unexpired(rows), batch_id),
-        )
+        concurrently(transactions.sparkSession, lambda: self.output.append(scored, batch_id), save_windows)
 
 
 @dataclass(frozen=True)
@@ -61,10 +57,9 @@ class NewestModelScorer(StreamJob):
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         version, model = self._newest()
-        with cached(decode_transactions(messages)) as decoded:
-            scored = model.predict(accepted(decoded)).select(
-                *MESSAGE_POSITION, "txn_id", "user_id", F.lit(version).alias("model_version"), "probability", "prediction"
-            )
+        with cached(slimmed(decode_transactions(messages))) as decoded:
+            scored = model.predict(accepted(decoded)).withColumn("model_version", F.lit(version))
+            scored = scored.select(*MESSAGE_POSITION, "txn_id", "user_id", "model_version", "probability", "prediction")
             concurrently(
                 messages.sparkSession,
                 lambda: self.output.append(scored, batch_id),

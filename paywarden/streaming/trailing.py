@@ -1,11 +1,6 @@
-"""Trailing windows and retry memory that reach across micro-batches.
+"""Trailing windows and retry memory that reach across micro-batches."""
 
-Keyed state would send all of a busy user's rows through one Python task. Instead, what the next batch needs
-is carried over as a small table, and each batch runs the same window operators as the batch jobs. So streams
-and tables give the same results, and busy keys are spread in the same way.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -24,6 +19,7 @@ from paywarden.schemas import AMOUNT, FEED_POSITION, TOTAL
 from paywarden.session import concurrently
 from paywarden.sources.batches import AppendTable, VersionedTable
 from paywarden.sources.cache import cached
+from paywarden.streaming.handover import Handover, is_recent
 from paywarden.streaming.runner import StreamJob
 
 
@@ -46,27 +42,34 @@ class OpenWindows:
         """The stored spending."""
         return VersionedTable(self.path, f"user_id string, {self.clock} timestamp, spend {TOTAL}, payments bigint")
 
-    def with_earlier(self, transactions: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's scorable transactions, marked `is_new`, together with the spending carried into it."""
-        new = scorable(transactions).withColumns({"spend": F.col("amount"), "payments": F.lit(1), "is_new": F.lit(True)})
-        return new.unionByName(self.table.read(new.sparkSession, before=batch_id), allowMissingColumns=True)
+    def advance(self, transactions: DataFrame, batch_id: int) -> tuple[DataFrame, Callable[[], None]]:
+        """A batch's scorable transactions with their window totals, and the action that saves the windows.
+
+        Spending that no later window can hold is not saved, so idle users drop out.
+        """
+        rows, handover = self.open(transactions, batch_id)
+        unexpired = is_recent(self.clock, self.window + self.grace, transactions)
+        return self.totals(rows), lambda: handover.hand_on(self.per_instant(rows), keep=unexpired)
+
+    def open(self, transactions: DataFrame, batch_id: int) -> tuple[DataFrame, Handover]:
+        """A batch's scorable transactions, marked `is_new`, together with their users' earlier spending."""
+        spending = {"spend": F.col("amount"), "payments": F.lit(1), "is_new": F.lit(True)}
+        new = scorable(transactions).withColumns(spending)
+        handover = Handover.to(new, batch_id, self.table, ["user_id"])
+        return handover.with_state(new), handover
 
     def totals(self, rows: DataFrame) -> DataFrame:
-        """The new ones among rows from `with_earlier`, with `window_total` and `window_count`."""
+        """The new ones among rows from `open`, with `window_total` and `window_count`."""
         timeline = Timeline.of(rows, ["user_id"], F.unix_micros(self.clock), self.ties, self.window).add(
             window_total=trailing_total(F.col("spend"), self.window),
             window_count=trailing_count(self.window, F.col("payments")),
         )
         return timeline.rows().where("is_new").drop("spend", "payments", "is_new")
 
-    def unexpired(self, rows: DataFrame) -> DataFrame:
-        """The rows from `with_earlier` that a later window can still hold. Idle users drop out."""
-        return _recent(rows, self.clock, self.window + self.grace)
-
-    def carry(self, rows: DataFrame, batch_id: int) -> None:
-        """Hand `rows` on to the next batch."""
-        per_instant = rows.groupBy("user_id", self.clock)
-        self.table.write(per_instant.agg(exact_total("spend").alias("spend"), F.sum("payments").alias("payments")), batch_id)
+    def per_instant(self, rows: DataFrame) -> DataFrame:
+        """Rows from `open` in the form in which they are stored."""
+        spending = exact_total("spend").alias("spend"), F.sum("payments").alias("payments")
+        return rows.groupBy("user_id", self.clock).agg(*spending)
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,8 @@ class ClientClockScorer(StreamJob):
 
     def process(self, transactions: DataFrame, batch_id: int) -> None:
         windows, hits = self.windows, rule_hits(self.limits)
-        rows = windows.with_earlier(transactions.select("seq", "arrived_at", "user_id", "amount", "event_time"), batch_id)
+        narrow = transactions.select("seq", "arrived_at", "user_id", "amount", "event_time")
+        rows, handover = windows.open(narrow, batch_id)
         rows = rows.withColumn("own_time", F.coalesce("counted_at", "event_time", "arrived_at")).drop("counted_at")
         # Carried rows have no arrival, so they come first, in the order of their own times, which they keep.
         by_arrival = OrderedGroups.of(rows, ["user_id"], [*windows.ties, "own_time"])
@@ -112,7 +116,7 @@ class ClientClockScorer(StreamJob):
             concurrently(
                 rows.sparkSession,
                 lambda: self.output.append(totals, batch_id),
-                lambda: windows.carry(counted.where(is_open), batch_id),
+                lambda: handover.hand_on(windows.per_instant(counted.where(is_open))),
             )
 
 
@@ -137,18 +141,14 @@ class RetryFilter(StreamJob):
         return VersionedTable(f"{self.folder}/remembered", schema)
 
     def process(self, transactions: DataFrame, batch_id: int) -> None:
-        spark = transactions.sparkSession
-        rows = transactions.unionByName(self.remembered.read(spark, before=batch_id), allowMissingColumns=True)
+        handover = Handover.to(transactions, batch_id, self.remembered, RETRY_KEY)
+        rows = handover.with_state(transactions)
         silence = F.unix_micros("arrived_at") - F.unix_micros("previous_attempt_at")
         is_kept = F.isnotnull("seq") & (silence.isNull() | (silence >= micros(self.memory)))
-        last_arrivals = _recent(rows, "arrived_at", self.memory).groupBy(*RETRY_KEY)
+        unexpired = is_recent("arrived_at", self.memory, transactions)
+        last_arrivals = rows.where(unexpired).groupBy(*RETRY_KEY).agg(F.max("arrived_at").alias("arrived_at"))
         concurrently(
-            spark,
+            transactions.sparkSession,
             lambda: self.output.append(with_previous_attempt(rows).where(is_kept).select(*rows.columns), batch_id),
-            lambda: self.remembered.write(last_arrivals.agg(F.max("arrived_at").alias("arrived_at")), batch_id),
+            lambda: handover.hand_on(last_arrivals, keep=unexpired),
         )
-
-
-def _recent(rows: DataFrame, clock: str, span: timedelta) -> DataFrame:
-    newest = rows.agg(F.max(F.unix_micros(clock))).scalar()
-    return rows.where(F.unix_micros(clock) > newest - micros(span))

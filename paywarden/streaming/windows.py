@@ -110,8 +110,8 @@ class ClientTimeBuckets(WindowedJob):
         set_aside = spark.read.parquet(f"{self.folder}/set_aside").select(
             "user_id", period_start("own_time", self.limits.window).alias("minute_start"), F.lit(1).alias("aside")
         )
-        minutes = super().read(spark).unionByName(set_aside, allowMissingColumns=True).groupBy("user_id", "minute_start")
-        totals = minutes.agg(
+        minutes = super().read(spark).unionByName(set_aside, allowMissingColumns=True)
+        totals = minutes.groupBy("user_id", "minute_start").agg(
             exact_total("window_total").alias("window_total"),
             F.zeroifnull(F.sum("window_count")).alias("window_count"),
             F.count("aside").alias("set_aside_rows"),

@@ -68,12 +68,19 @@ def awkward_tables(seed: int = 7, size: int = 400) -> dict[str, list[dict]]:
             return pick(BROKEN)
         fields = {name: row[column] for name, column in names.items() if row[column] is not None or draw.random() < 0.5}
         as_number = pick([float, float, str])
-        return json.dumps(fields, default=lambda value: as_number(value) if isinstance(value, Decimal) else value.isoformat())
+        return json.dumps(
+            fields, default=lambda value: as_number(value) if isinstance(value, Decimal) else value.isoformat()
+        )
 
     def messages(make, fields) -> list[dict]:
         names = {field.name: field.column for field in fields}
         return [
-            {**row, "topic_partition": row["place"] % 3, "topic_offset": row["place"] // 3, "payload": payload(row, names)}
+            {
+                **row,
+                "topic_partition": row["place"] % 3,
+                "topic_offset": row["place"] // 3,
+                "payload": payload(row, names),
+            }
             for row in numbered(make, "place")
         ]
 
@@ -86,7 +93,9 @@ def awkward_tables(seed: int = 7, size: int = 400) -> dict[str, list[dict]]:
         return {
             **row,
             "amount": pick([None if row["amount"] is None else float(row["amount"])] * 20 + ODD_DOUBLES),
-            "event_time_text": own and pick([own.isoformat()] * 5 + [str(int(own.timestamp())), "2024-02-30T00:00:00Z", "now"]),
+            "event_time_text": own and pick(
+                [own.isoformat()] * 5 + [str(int(own.timestamp())), "2024-02-30T00:00:00Z", "now"]
+            ),
             "processing_time": row["arrived_at"],
             "date_partition": row["arrived_at"].date(),
         }
@@ -107,7 +116,11 @@ def awkward_tables(seed: int = 7, size: int = 400) -> dict[str, list[dict]]:
             for number in range(40)
         ],
         "fraud_labels": [
-            {"txn_id": pick(labelled_ids), "is_fraud": draw.random() < 0.4, "labeled_at": at(86400 * pick([3, 7, 7, 20]))}
+            {
+                "txn_id": pick(labelled_ids),
+                "is_fraud": draw.random() < 0.4,
+                "labeled_at": at(86400 * pick([3, 7, 7, 20])),
+            }
             for _ in range(size // 2)
         ],
     }

@@ -7,10 +7,11 @@ import pytest
 
 from paywarden import build_session
 from paywarden.operators.skew import PIECE_ROWS_SETTING
+from paywarden.schemas import TABLE_SCHEMAS
 from paywarden.session import session_settings
 from paywarden.sources.tables import table_path
 from tests.awkward_tables import awkward_tables
-from tests.support import SCHEMAS, table
+from tests.support import table
 
 
 @pytest.fixture(scope="session")
@@ -50,7 +51,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
-    return _write_tables(spark, tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
+    return _write_tables(spark, tmp_path_factory.mktemp("empty"), {name: [] for name in TABLE_SCHEMAS})
 
 
 def _write_tables(spark, folder: Path, tables: dict[str, list[dict]]) -> str:

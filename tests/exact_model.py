@@ -13,7 +13,9 @@ class ExactModel:
         self.ranks = {}
         for category in CATEGORIES:
             counts = Counter(_known(row[category]) for row in rows)
-            self.ranks[category] = {value: rank for rank, value in enumerate(sorted(counts, key=lambda v: (-counts[v], v)))}
+            self.ranks[category] = {
+                value: rank for rank, value in enumerate(sorted(counts, key=lambda v: (-counts[v], v)))
+            }
         features, labels = self.features(rows), _labels(rows)
         self.mean, self.deviation = features.mean(axis=0), features.std(axis=0, ddof=1)
         self.l1, self.l2 = (np.array([0, 1, 1, 1, 1]) * strength * share for share in (0.8, 0.2))
@@ -45,7 +47,9 @@ class ExactModel:
         step = 1 / (np.linalg.eigvalsh(design.T @ design / len(labels)).max() / 4 + self.l2.max())
         weights = np.zeros(design.shape[1])
         while True:
-            moved = weights - step * (design.T @ (_sigmoid(design @ weights) - labels) / len(labels) + self.l2 * weights)
+            moved = weights - step * (
+                design.T @ (_sigmoid(design @ weights) - labels) / len(labels) + self.l2 * weights
+            )
             moved = np.sign(moved) * np.maximum(np.abs(moved) - step * self.l1, 0)
             if np.abs(moved - weights).max() < 1e-10:
                 return moved

@@ -11,28 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from paywarden.schemas import (
-    ALERT_FIELDS,
-    ARCHIVE_SCHEMA,
-    MESSAGE_SCHEMA,
-    REQUEST_SCHEMA,
-    TRANSACTION_FIELDS,
-    schema_of,
-)
+from paywarden.schemas import TABLE_SCHEMAS
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
-SCHEMAS = {
-    "txn_requests": REQUEST_SCHEMA,
-    "txn_messages": MESSAGE_SCHEMA,
-    "txn_events": f"seq bigint, arrived_at timestamp, {schema_of(TRANSACTION_FIELDS)}",
-    "txn_archive": ARCHIVE_SCHEMA,
-    "alert_messages": MESSAGE_SCHEMA.replace("msg_key string, ", ""),
-    "stored_alerts": f"alert_seq bigint, {schema_of(ALERT_FIELDS)}",
-    "alert_lookups": "lookup_id bigint, user_id string, severity string",
-    "fraud_labels": "txn_id string, is_fraud boolean, labeled_at timestamp",
-}
-
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
@@ -40,10 +22,12 @@ def at(seconds: float) -> datetime:
 
 def table(spark, name: str, rows: list[dict]) -> DataFrame:
     """A table of the kind `name`. Columns that a row leaves out are null."""
-    names = StructType.fromDDL(SCHEMAS[name]).fieldNames()
+    names = StructType.fromDDL(TABLE_SCHEMAS[name]).fieldNames()
     if not rows:
-        return spark.createDataFrame([], SCHEMAS[name])
-    return spark.createDataFrame(pa.table({column: [row.get(column) for row in rows] for column in names}), SCHEMAS[name])
+        return spark.createDataFrame([], TABLE_SCHEMAS[name])
+    return spark.createDataFrame(
+        pa.table({column: [row.get(column) for row in rows] for column in names}), TABLE_SCHEMAS[name]
+    )
 
 
 def event(seq: int, user: str | None, second: float, amount: str | int | None, **others) -> dict:
@@ -67,7 +51,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
@@ -80,7 +64,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert sorted(found.column_names) == sorted(wanted.column_names)
     assert found.num_rows == wanted.num_rows
     exact_first = sorted(found.column_names, key=lambda name: pa.types.is_floating(found[name].type))
-    sides = [sorted(zip(*[side[name].to_pylist() for name in exact_first]), key=_nulls_first) for side in (found, wanted)]
+    sides = [
+        sorted(zip(*[side[name].to_pylist() for name in exact_first]), key=_nulls_first) for side in (found, wanted)
+    ]
     for left, right in zip(*sides):
         assert all(map(_same, left, right)), f"{exact_first}:\n{left}\n{right}"
 

@@ -18,13 +18,17 @@ def test_a_wrong_call_fails_and_lists_the_jobs(arguments, capsys):
 
 
 def test_an_argument_beats_the_environment_which_beats_the_default():
-    environment = {"PAYWARDEN_TRANSACTION_TOPIC": "unused", "PAYWARDEN_ARCHIVE": "/inherited", "PAYWARDEN_COMMIT_EVERY": " "}
+    environment = {
+        "PAYWARDEN_TRANSACTION_TOPIC": "unused", "PAYWARDEN_ARCHIVE": "/inherited", "PAYWARDEN_COMMIT_EVERY": " "
+    }
     settings = {"transaction_topic": "/given", "archive": "/inherited", "commit_every": "30"}
     assert cli.resolve(["archive", "/given"], environment) == ("archive", settings)
 
 
 def test_a_submission_reaches_the_dashboard(spark, tmp_path, monkeypatch):
-    for setting in ("requests", "transaction_topic", "alert_topic", "intake_folder", "detector_folder", "collector_folder"):
+    for setting in (
+        "requests", "transaction_topic", "alert_topic", "intake_folder", "detector_folder", "collector_folder"
+    ):
         monkeypatch.setenv(f"PAYWARDEN_{setting.upper()}", f"{tmp_path}/{setting}")
     monkeypatch.setenv("PAYWARDEN_EVERY", cli.ONCE)
     payments = [("ann", 9500), ("ann", 600), ("Ann", 6000), ("bo", 150)]
@@ -51,3 +55,17 @@ def test_a_snapshot_can_be_trained_on(spark, awkward_dir, tmp_path):
     assert summary["train_rows"] + summary["test_rows"] == summary["loaded_rows"] == 400
     assert summary["test_auc"] > 0.8
     assert FraudModel.load(spark, f"{tmp_path}/model").weights.amount_weight > 0
+
+
+def test_an_empty_store_counts_zero(spark, tmp_path):
+    assert tuples(cli.run_job(spark, ["stats", str(tmp_path)])) == [(0, 0, 0, 0)]
+
+
+def test_the_archive_feeds_compaction_retraining_and_prediction(spark, awkward_dir, tmp_path):
+    topic, labels = table_path(awkward_dir, "txn_messages"), table_path(awkward_dir, "fraud_labels")
+    cli.run_job(spark, ["archive", topic, f"{tmp_path}/archive", cli.ONCE])
+    assert tuples(cli.run_job(spark, ["compact", f"{tmp_path}/archive", f"{tmp_path}/compacted"]), "files") == [(1,)]
+    cli.run_job(spark, ["retrain", f"{tmp_path}/compacted", labels, f"{tmp_path}/models"])
+    cli.run_job(spark, ["predict", topic, f"{tmp_path}/models", f"{tmp_path}/scorer", cli.ONCE])
+    scored, set_aside = (spark.read.parquet(f"{tmp_path}/scorer/{name}") for name in ("scores", "quarantine"))
+    assert scored.where("probability BETWEEN 0 AND 1 AND model_version = 1").count() + set_aside.count() == 400

@@ -132,7 +132,9 @@ def test_alerts_without_a_score_have_zero(spark):
 
 
 def test_the_archive_takes_each_field_alone(spark):
-    payloads = [{"id": 7, "amount": "12.5", "timestamp": 1704067200}, {"userId": "u", "amount": 1e13, "timestamp": "now"}]
+    payloads = [
+        {"id": 7, "amount": "12.5", "timestamp": 1704067200}, {"userId": "u", "amount": 1e13, "timestamp": "now"}
+    ]
     quoted, huge, *unreadable = decoded(spark, payloads + MALFORMED, codec.decode_for_archive)
     assert (quoted["txn_id"], quoted["amount"], quoted["event_time_text"]) == ("7", None, "1704067200")
     assert (huge["user_id"], huge["amount"], huge["event_time_text"]) == ("u", 1e13, "now")
@@ -142,13 +144,17 @@ def test_the_archive_takes_each_field_alone(spark):
 _TEXT = st.none() | st.text()
 _AMOUNT = st.none() | st.integers(1 - 10**18, 10**18 - 1).map(lambda millionths: Decimal(millionths).scaleb(-6))
 _TIME = st.none() | st.datetimes(datetime(1700, 1, 1), datetime(2200, 1, 1), timezones=st.just(UTC))
-_TRANSACTION = st.fixed_dictionaries(dict.fromkeys(TRANSACTION_COLUMNS, _TEXT) | {"amount": _AMOUNT, "event_time": _TIME})
+_TRANSACTION = st.fixed_dictionaries(
+    dict.fromkeys(TRANSACTION_COLUMNS, _TEXT) | {"amount": _AMOUNT, "event_time": _TIME}
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(transactions=st.lists(_TRANSACTION, min_size=25, max_size=40))
 def test_encoding_and_decoding_lose_nothing(spark, transactions):
-    rows = table(spark, "txn_events", [{**each, "seq": seq, "arrived_at": START} for seq, each in enumerate(transactions)])
+    rows = table(
+        spark, "txn_events", [{**each, "seq": seq, "arrived_at": START} for seq, each in enumerate(transactions)]
+    )
     messages = codec.encode_transactions(codec.numbered_as_messages(rows, "seq"))
     for row in records(codec.decode(messages, TRANSACTION_FIELDS)):
         original = transactions[row["topic_offset"]]

@@ -38,7 +38,9 @@ def assert_distinct_users(result, visits):
 
 
 def assert_hot_keys(result, pairs):
-    counts = Counter(key for user, merchant in pairs for key in [("user", user), ("merchant", merchant)] if key[1] is not None)
+    counts = Counter(
+        key for user, merchant in pairs for key in [("user", user), ("merchant", merchant)] if key[1] is not None
+    )
     found = {(row["key_kind"], row["key_value"]): row["estimated_rows"] for row in result}
     assert {row["total_rows"] for row in result} == {len(pairs)}
     assert {key for key, count in counts.items() if count >= 0.005 * len(pairs)} <= found.keys()
@@ -57,7 +59,9 @@ def test_amount_quantiles(spark, data_dir):
 
 
 def test_amount_quantiles_of_many_rows(spark):
-    archive = spark.range(400_009).select((F.col("id") * 7919 % 400_009).cast("double").alias("amount"), F.lit("").alias("currency"))
+    archive = spark.range(400_009).select(
+        (F.col("id") * 7919 % 400_009).cast("double").alias("amount"), F.lit("").alias("currency")
+    )
     for share, estimate in tuples(estimates.amount_quantiles(archive), "p", "estimate"):
         assert_quantile(int(estimate), share, range(400_009))
 
@@ -81,7 +85,9 @@ def test_rule_limits_keep_digits_that_a_double_lacks(spark):
 
 
 def test_distinct_users(spark, data_dir):
-    visits = spark.read.parquet(f"{data_dir}/txn_archive.parquet").select("merchant_id", "date_partition", "user_id").dropna()
+    visits = spark.read.parquet(f"{data_dir}/txn_archive.parquet").select(
+        "merchant_id", "date_partition", "user_id"
+    ).dropna()
     assert_distinct_users(records(plans.approx_distinct_users(spark, data_dir)), tuples(visits))
 
 
@@ -91,7 +97,10 @@ def test_distinct_users_of_a_huge_merchant_ignore_repeats_and_order(spark):
         F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 4 * 3).cast("int")).alias("date_partition"),
         (F.col("id") % 90_001).cast("string").alias("user_id"),
     )
-    once, twice = (estimates.distinct_users(estimates.daily_user_sketches(rows)) for rows in (visits, visits.union(visits).repartition(5)))
+    once, twice = (
+        estimates.distinct_users(estimates.daily_user_sketches(rows))
+        for rows in (visits, visits.union(visits).repartition(5))
+    )
     assert_distinct_users(records(once), tuples(visits))
     assert_same_rows(twice.drop("txn_count"), once.drop("txn_count"))
 
@@ -103,7 +112,9 @@ def test_hot_keys(spark, data_dir):
 
 def test_hot_keys_among_more_keys_than_counters(spark):
     slot = F.col("id") % 10_000
-    user = F.when(slot < 50, "on the line").when(slot < 89, "under").when(slot < 3000, "hub").otherwise(F.col("id").cast("string"))
+    user = F.when(slot < 50, "on the line").when(slot < 89, "under").when(slot < 3000, "hub").otherwise(
+        F.col("id").cast("string")
+    )
     rows = spark.range(300_000).select(user.alias("user_id"), F.when(slot < 50, "").alias("merchant_id"))
     assert_hot_keys(records(estimates.hot_keys(rows)), tuples(rows))
 

@@ -34,7 +34,9 @@ def by_amount(rows):
 
 
 def by_verdict(rows, labels):
-    verdicts = {row["txn_id"]: row["is_fraud"] for row in sorted(labels, key=lambda row: (row["labeled_at"], row["is_fraud"]))}
+    verdicts = {
+        row["txn_id"]: row["is_fraud"] for row in sorted(labels, key=lambda row: (row["labeled_at"], row["is_fraud"]))
+    }
     return [{**row, "label": verdicts[row["txn_id"]]} for row in rows if row["txn_id"] in verdicts]
 
 
@@ -43,7 +45,9 @@ def load(spark, data_dir, *names):
 
 
 def small_history(spark, amounts):
-    return table(spark, "txn_archive", [{"txn_id": f"t{place}", "amount": amount} for place, amount in enumerate(amounts)])
+    return table(
+        spark, "txn_archive", [{"txn_id": f"t{place}", "amount": amount} for place, amount in enumerate(amounts)]
+    )
 
 
 def assert_matches_holdout(result, rows):
@@ -59,7 +63,9 @@ def assert_matches_holdout(result, rows):
 
 def test_the_label_is_set_before_amounts_are_filled(spark):
     labelled = features.with_amount_label(small_history(spark, [5000.0, 5000.01, None, math.nan]))
-    assert tuples(labelled, "txn_id", "amount", "label") == [("t0", 5000, 0), ("t1", 5000.01, 1), ("t2", 0, 0), ("t3", 0, 1)]
+    assert tuples(labelled, "txn_id", "amount", "label") == [
+        ("t0", 5000, 0), ("t1", 5000.01, 1), ("t2", 0, 0), ("t3", 0, 1)
+    ]
 
 
 def test_ranks_equal_those_of_mllib(spark, any_layout):
@@ -67,7 +73,8 @@ def test_ranks_equal_those_of_mllib(spark, any_layout):
     asked = table(spark, "txn_archive", [{"merchant_id": name} for name in ["z", "a", "b", "j", "new"]])
     indexer = StringIndexer(inputCol="merchant_id", outputCol="merchant_index", handleInvalid="keep")
     ours = features.CategoryIndexes.learn(seen).with_features(asked)
-    assert tuples(ours, "merchant_id", "merchant_index") == tuples(indexer.fit(seen).transform(asked), "merchant_id", "merchant_index")
+    theirs = indexer.fit(seen).transform(asked)
+    assert tuples(ours, "merchant_id", "merchant_index") == tuples(theirs, "merchant_id", "merchant_index")
 
 
 def test_the_keyed_split_is_fair_and_depends_only_on_the_id(spark, sample_dir):
@@ -105,7 +112,9 @@ def test_training_on_confirmed_outcomes(spark, data_dir):
 
 def test_the_preview_shows_ten_test_rows(spark, awkward_dir):
     shown = tuples(plans.prediction_preview(spark, awkward_dir), "user_id", "amount", "label", "prediction")
-    tested = tuples(plans.train_fraud_model(spark, awkward_dir).where("is_test"), "user_id", "amount", "label", "prediction")
+    tested = tuples(
+        plans.train_fraud_model(spark, awkward_dir).where("is_test"), "user_id", "amount", "label", "prediction"
+    )
     assert len(shown) == 10 and set(shown) <= set(tested)
 
 
@@ -122,7 +131,10 @@ def test_saved_models_predict_like_the_optimum(spark, data_dir, plan):
 def test_tuning_saves_the_strength_with_the_least_loss(spark, data_dir, tmp_path):
     archive, labels = load(spark, data_dir, "txn_archive", "fraud_labels")
     first_day = max(row["date_partition"] for row in archive) - timedelta(days=6)
-    train, validate = ([row for row in by_verdict(archive, labels) if (row["date_partition"] >= first_day) == late] for late in (False, True))
+    train, validate = (
+        [row for row in by_verdict(archive, labels) if (row["date_partition"] >= first_day) == late]
+        for late in (False, True)
+    )
     result = records(plans.tune_model_penalty(spark, data_dir, str(tmp_path)))
     for row in result:
         assert (row["train_rows"], row["validation_rows"]) == (len(train), len(validate))
@@ -130,7 +142,9 @@ def test_tuning_saves_the_strength_with_the_least_loss(spark, data_dir, tmp_path
     (best,) = [row for row in result if row["is_best"]]
     assert best == min(result, key=lambda row: (row["log_loss"], -row["strength"]))
     saved = FraudModel.load(spark, str(tmp_path))
-    judged = features.with_confirmed_label(table(spark, "txn_archive", validate), read_table(spark, data_dir, "fraud_labels"))
+    judged = features.with_confirmed_label(
+        table(spark, "txn_archive", validate), read_table(spark, data_dir, "fraud_labels")
+    )
     assert saved.predict(judged).agg(F.avg(saved.weights.log_loss())).first()[0] == pytest.approx(best["log_loss"])
 
 
@@ -185,5 +199,7 @@ def test_the_running_stream_switches_to_each_new_model(spark, sample_dir, tmp_pa
     assert tuples(scored.select("model_version").distinct()) == [(1,), (2,)]
     for version in (1, 2):
         own = scored.where(F.col("model_version") == version).select(*MESSAGE_POSITION, "probability")
-        expected = ModelRegistry(spark, f"{tmp_path}/models").load(version).predict(messages.join(own, [*MESSAGE_POSITION], "semi"))
+        expected = ModelRegistry(spark, f"{tmp_path}/models").load(version).predict(
+            messages.join(own, [*MESSAGE_POSITION], "semi")
+        )
         assert_same_rows(own, expected.select(*own.columns))

@@ -24,7 +24,13 @@ def rows():
     """Tuples of key, clock, tie, value and colour, in order. Clocks tie often and lie on both sides of 1970."""
     draw = random.Random(3)
     drawn = [
-        (draw.choice(KEYS), draw.randint(-150, 150) // 3 * 3, tie, draw.choice([None, *range(-3, 9)]), draw.choice([*"abc", None]))
+        (
+            draw.choice(KEYS),
+            draw.randint(-150, 150) // 3 * 3,
+            tie,
+            draw.choice([None, *range(-3, 9)]),
+            draw.choice([*"abc", None]),
+        )
         for tie in draw.sample(range(300), 300)
     ]
     return sorted([*drawn, ("alone", 0, 300, None, None)], key=lambda row: row[1:3])
@@ -59,7 +65,9 @@ def test_trailing_figures(frame, rows, any_layout, reach):
     short, long = timedelta(microseconds=3), timedelta(microseconds=9)
     timeline = Timeline.of(frame, ["key"], F.col("clock"), ["tie"], reach).per("colour", alike=trailing_count(long))
     result = timeline.add(
-        total=trailing_total(F.col("value"), long), recent=trailing_count(short), colours=trailing_distinct("colour", long)
+        total=trailing_total(F.col("value"), long),
+        recent=trailing_count(short),
+        colours=trailing_distinct("colour", long),
     )
     expected = []
     for place, (key, clock, tie, _, colour) in enumerate(rows):
@@ -110,7 +118,11 @@ def test_roc_area_counts_every_pair(frame, rows, any_layout):
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     bounds = list(accumulate([0, 600, 200, 2, 2, 3]))
     chain, star, *small = groups = [range(low, high) for low, high in pairwise(bounds)]
-    edges = [*pairwise(chain), *[(leaf, star[0]) for leaf in star], *[pair for group in small for pair in pairwise(group)] * 2]
+    edges = [
+        *pairwise(chain),
+        *[(leaf, star[0]) for leaf in star],
+        *[pair for group in small for pair in pairwise(group)] * 2,
+    ]
     roots = connected_components(spark.createDataFrame([*edges, (-1, -1)], "node bigint, peer bigint"))
     members = roots.groupBy("root").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row["nodes"] for row in records(members)) == [list(group) for group in groups]

@@ -57,7 +57,9 @@ def test_what_an_alert_says(edges):
 
 
 def test_a_large_payment_among_small_ones_raises_one_alert(spark):
-    payments = [event(1, "ann", 0, 100), event(2, "ann", 0, 7500, merchant_id="m", location="there"), event(3, "bo", 0, 200)]
+    payments = [
+        event(1, "ann", 0, 100), event(2, "ann", 0, 7500, merchant_id="m", location="there"), event(3, "bo", 0, 200)
+    ]
     (alert,) = records(score(table(spark, "txn_events", payments)))
     assert (alert["txn_id"], alert["user_id"], alert["merchant_id"], alert["location"]) == ("t2", "ann", "m", "there")
     assert alert["txn_amount"] == alert["window_total"] == 7500
@@ -92,4 +94,6 @@ def test_the_stateless_rule_agrees_with_the_full_scoring(edges):
 
 def test_unscorable_rows_are_quarantined(spark, edges, tmp_path):
     score_table(edges, f"{tmp_path}/alerts", f"{tmp_path}/quarantine")
-    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "seq", "reject_reason") == [(100, "NO_USER"), (101, "NO_AMOUNT")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "seq", "reject_reason") == [
+        (100, "NO_USER"), (101, "NO_AMOUNT")
+    ]

@@ -33,13 +33,21 @@ def largest_group(rows, keys) -> int:
 def flood(spark):
     """A third of the rows share one key and one instant."""
     is_hot = F.col("id") % 3 == 0
-    columns = {"key": F.when(is_hot, -1).otherwise(F.col("id") % 5000), "clock": F.when(is_hot, 0).otherwise(F.col("id"))}
+    columns = {
+        "key": F.when(is_hot, -1).otherwise(F.col("id") % 5000), "clock": F.when(is_hot, 0).otherwise(F.col("id"))
+    }
     with session_settings(spark, {skew.PIECE_ROWS_SETTING: str(PIECE_ROWS)}):
         yield spark.range(ROWS).withColumns(columns)
 
 
 @pytest.mark.parametrize(
-    "plan", [detection.rolling_totals, detection.velocity_alerts, rule_tuning.mixed_currency_alerts, investigation.velocity_profile]
+    "plan",
+    [
+        detection.rolling_totals,
+        detection.velocity_alerts,
+        rule_tuning.mixed_currency_alerts,
+        investigation.velocity_profile,
+    ],
 )
 def test_trailing_windows_take_one_scan_and_one_shuffle(spark, sample_dir, plan):
     text = plan_of(plan(spark, sample_dir))
@@ -66,7 +74,8 @@ def test_the_daily_queue_is_trimmed_before_its_shuffle(spark, sample_dir):
 
 def test_filters_do_not_repeat_the_parse(spark, sample_dir):
     decoded = codec.decode_transactions(read_table(spark, sample_dir, "txn_messages"))
-    assert plan_of(codec.accepted(decoded).where("amount > 1")).count("from_json") == plan_of(decoded).count("from_json")
+    filtered = codec.accepted(decoded).where("amount > 1")
+    assert plan_of(filtered).count("from_json") == plan_of(decoded).count("from_json")
 
 
 def test_a_hot_group_is_cut_into_even_pieces(flood):

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from paywarden.jobs import archive as archive_jobs
 from paywarden.jobs.ledger import Ledger
-from paywarden.jobs.scoring import arrival_days, daily_alert_table, score_new_days
+from paywarden.jobs.scoring import daily_alert_table, score_new_days
+from paywarden.operators.days import arrival_days
 from paywarden.plans import archive, archive_sql, audits, detection, detection_sql, messaging
+from paywarden.session import concurrently
 from paywarden.sources import files
 from paywarden.sources.batches import KEPT_VERSIONS, AppendTable, VersionedTable
 from paywarden.sources.dated import DatedTable
-from paywarden.sources.scratch import shared_folder
+from paywarden.sources.scratch import materialize, scratch_scope, shared_folder
 from paywarden.sources.tables import read_table
 from paywarden.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.support import assert_same_rows, at, message, records, run_sql, table, tuples
@@ -55,7 +57,7 @@ def test_a_repeated_batch_is_written_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         output.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert tuples(output.read(spark)) == [(0,), (1,)]
-    assert tuples(output.read(spark, range(1))) == [(0,)]
+    assert tuples(output.read(spark, before=1)) == [(0,)]
 
 
 def test_a_failed_batch_is_written_anew(spark, tmp_path):
@@ -81,6 +83,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope():
+        (inner,) = concurrently(spark, lambda: materialize(spark.range(1)))
+        assert inner.count() == 1
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (outer, inner)] == [True, False]
+
+
 def test_topic_addresses():
     topic = open_topic("kafka://one:9092,two:9092/payments?maxOffsetsPerTrigger=5")
     assert topic.reader_options() == {
@@ -128,7 +138,9 @@ def test_published_files_hold_each_users_messages_in_order(spark, sample_dir, tm
 
 def test_a_snapshot_replaces_the_last_one(spark, sample_dir, awkward_dir, tmp_path):
     archive.archive_snapshot(spark, sample_dir, str(tmp_path))
-    assert_same_rows(archive.archive_snapshot(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, archive_sql.SNAPSHOT))
+    assert_same_rows(
+        archive.archive_snapshot(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, archive_sql.SNAPSHOT)
+    )
 
 
 def test_a_backfill_touches_only_its_days(spark, fragmented):
@@ -141,7 +153,9 @@ def test_a_backfill_touches_only_its_days(spark, fragmented):
 
 
 def test_reading_a_day_lists_no_other(fragmented):
-    assert {Path(file).parent.name for file in fragmented.read([date(2024, 1, 2)]).inputFiles()} == {"date_partition=2024-01-02"}
+    assert {Path(file).parent.name for file in fragmented.read([date(2024, 1, 2)]).inputFiles()} == {
+        "date_partition=2024-01-02"
+    }
 
 
 def test_compaction_keeps_every_row_and_then_has_nothing_to_do(history, fragmented):

@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from paywarden import RuleLimits
 from paywarden.operators.codec import decode_alerts
 from paywarden.operators.intake import as_submissions
 from paywarden.plans import messaging_sql, streams_sql
 from paywarden.reports.dashboard import count_alerts
+from paywarden.schemas import TABLE_SCHEMAS
 from paywarden.sources.batches import AppendTable, VersionedTable
 from paywarden.sources.dated import DatedTable
 from paywarden.sources.tables import read_table, stream_files, stream_table
@@ -20,12 +22,13 @@ from paywarden.sources.topics import FolderTopic
 from paywarden.streaming.alerts import AlertCollector, LiveCounters, Notifier, UserRisk, alert_latencies
 from paywarden.streaming.archiver import start_archiver
 from paywarden.streaming.detector import Detector
+from paywarden.streaming.handover import Handover
 from paywarden.streaming.replay import Feed, deliver_in_stretches
 from paywarden.streaming.runner import start_files, wait_for
 from paywarden.streaming.services import Services
 from paywarden.streaming.trailing import ClientClockScorer, RetryFilter
 from paywarden.streaming.windows import AlertRates, ClientTimeBuckets, FixedWindowAlerts, UserBursts
-from tests.support import SCHEMAS, assert_same_rows, at, event, message, records, run_sql, table, tuples
+from tests.support import assert_same_rows, at, event, message, records, run_sql, table, tuples
 
 
 class Inbox:
@@ -38,7 +41,7 @@ class Inbox:
     def after(self, rows: list[dict]):
         if rows:
             table(self.spark, self.name, rows).write.mode("append").parquet(str(self.path))
-        return stream_files(self.spark, str(self.path), SCHEMAS[self.name])
+        return stream_files(self.spark, str(self.path), TABLE_SCHEMAS[self.name])
 
 
 @pytest.fixture
@@ -81,8 +84,16 @@ def published(spark, job):
 def test_the_detector_keeps_open_windows_and_forgets_the_rest(spark, folder, transactions):
     job = detector(folder)
     first = [payment(0, 0, "idle", 1), payment(1, 100, "u", 4000), message(2, 100, "{cut"), payment(3, 130, "u", 4000)]
-    feed(job, transactions, first, [message(4, 130, {"amount": 1})], [payment(5, 130, "u", 4000), payment(6, 160, "u", 1)])
-    assert tuples(published(spark, job), "topic_offset", "severity", "window_total", "msg_key") == [(5, "CRITICAL", 12000, None)]
+    feed(
+        job,
+        transactions,
+        first,
+        [message(4, 130, {"amount": 1})],
+        [payment(5, 130, "u", 4000), payment(6, 160, "u", 1)],
+    )
+    assert tuples(published(spark, job), "topic_offset", "severity", "window_total", "msg_key") == [
+        (5, "CRITICAL", 12000, None)
+    ]
     assert tuples(job.quarantine.read(spark), "topic_offset", "payload", "reject_reason") == [
         (2, "{cut", "MALFORMED"),
         (4, '{"amount": 1}', "NO_USER"),
@@ -99,7 +110,11 @@ def test_grace_keeps_the_window_of_a_lagging_partition(spark, folder, transactio
 
 def test_on_the_wall_clock_windows_end_with_real_time(spark, folder, transactions):
     job = detector(folder, limits=RuleLimits(window=timedelta(seconds=1)), wall_clock=True)
-    feed(job, transactions, [payment(offset, offset * 3600, user, 4000) for offset, user in enumerate(["u", "u", "u", "idle"])])
+    feed(
+        job,
+        transactions,
+        [payment(offset, offset * 3600, user, 4000) for offset, user in enumerate(["u", "u", "u", "idle"])],
+    )
     time.sleep(1)
     feed(job, transactions, [payment(4, 2 * 3600, "u", 4000)])
     assert tuples(published(spark, job), "topic_offset", "window_total") == [(2, 12000)]
@@ -111,7 +126,8 @@ def test_a_late_row_counts_at_the_newest_time_and_state_stays_small(spark, folde
     feed(job, events, [event(seq, "u", seq, 4000, event_time=at(own)) for seq, own in enumerate([50, 55, 65])])
     feed(job, events, [event(3, "u", 3, 1, event_time=at(0)), event(4, "u", 4, 2, event_time=at(10**8))])
     feed(job, events, [event(5, "u", 5000, 3)])
-    assert tuples(job.output.read(spark).where("seq > 2"), "seq", "counted_at", "is_late", "window_total", "window_count") == [
+    later = job.output.read(spark).where("seq > 2")
+    assert tuples(later, "seq", "counted_at", "is_late", "window_total", "window_count") == [
         (3, at(65), True, 12001, 4),
         (4, at(10**8), False, 2, 1),
         (5, at(10**8), True, 5, 2),
@@ -146,7 +162,13 @@ def test_a_clock_that_runs_ahead_costs_no_other_row(spark, folder, events):
 
 def test_a_burst_spans_restarts_and_ends_after_a_full_minute(spark, folder, events):
     job = UserBursts(folder)
-    feed(job, events, [event(5, "u", 0.000001, 1), event(1, "other", 60, 1)], [event(2, "u", 60, 2)], [event(3, "u", 120, 4)])
+    feed(
+        job,
+        events,
+        [event(5, "u", 0.000001, 1), event(1, "other", 60, 1)],
+        [event(2, "u", 60, 2)],
+        [event(3, "u", 120, 4)],
+    )
     assert tuples(job.read(spark).where("user_id = 'u'")) == [
         ("u", at(0.000001), 5, at(60), 2, 3, 2),
         ("u", at(120), 3, at(120), 1, 4, 4),
@@ -177,14 +199,21 @@ def test_the_collector_records_what_it_skips(spark, folder, alerts):
 
 @pytest.mark.parametrize("alerts_lead", [True, False])
 def test_latency_pairs_survive_the_lead_of_either_stream(spark, folder, alerts, transactions, alerts_lead):
-    raised = [message(n, second, {"transactionId": "t"}) for n, second in enumerate([99.999999, 100, 3700, 3700.000001])]
+    raised = [
+        message(n, second, {"transactionId": "t"}) for n, second in enumerate([99.999999, 100, 3700, 3700.000001])
+    ]
     sent = [message(0, 100, {"id": "t"})]
     both_move_on = [message(9, 90000, {"transactionId": "t"})], [message(9, 90000, {"id": "other"})]
-    steps = [(raised[:1], []), (raised[1:], []), ([], sent)] if alerts_lead else [([], sent), (raised[:2], []), (raised[2:], [])]
+    alert_steps = [(raised[:2], []), (raised[2:], [])]
+    steps = [*alert_steps, ([], sent)] if alerts_lead else [([], sent), *alert_steps]
     for new_alerts, new_transactions in [*steps, both_move_on]:
-        query = start_files(alert_latencies(alerts.after(new_alerts), transactions.after(new_transactions), lanes=1), folder)
+        query = start_files(
+            alert_latencies(alerts.after(new_alerts), transactions.after(new_transactions), lanes=1), folder
+        )
         wait_for(query)
-    assert tuples(spark.read.parquet(folder), "alert_offset", "latency_us", "is_slow") == [(1, 0, False), (2, 3600 * 10**6, True)]
+    assert tuples(spark.read.parquet(folder), "alert_offset", "latency_us", "is_slow") == [
+        (1, 0, False), (2, 3600 * 10**6, True)
+    ]
     assert query.lastProgress.stateOperators[0].numRowsTotal <= 3
 
 
@@ -200,6 +229,20 @@ def test_the_archiver_files_by_processing_day_and_resumes(spark, folder, transac
     assert Path(folder, "_checkpoint").is_dir()
 
 
+def test_idle_keys_bypass_a_small_batch_and_stay_in_the_state(spark, folder, tmp_path):
+    state = VersionedTable(folder, "key string, seen bigint")
+    state.write(spark.range(5000).selectExpr("nullif(string(id), '0') AS key", "1L AS seen"), 0)
+    spark.createDataFrame([("7", 1), (None, 1), ("new", 1)], state.schema).coalesce(1).write.parquet(
+        f"{tmp_path}/batch"
+    )
+    batch = spark.read.parquet(f"{tmp_path}/batch")
+    handover = Handover.to(batch, 1, state, ["key"])
+    assert tuples(handover.active) == [(None, 1), ("7", 1)]
+    handover.hand_on(handover.with_state(batch).groupBy("key").agg(F.sum("seen").alias("seen")))
+    assert state.read(spark).count() == 5001
+    assert tuples(state.read(spark).where("seen > 1")) == [(None, 2), ("7", 2)]
+
+
 def own_output(spark, job):
     return job.output.read(spark)
 
@@ -217,7 +260,9 @@ def own_output(spark, job):
     ],
     ids=["detector", "client clock", "retries", "bursts", "counters", "notifier", "user risk"],
 )
-def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, awkward_dir, folder, monkeypatch, make_job, source, read, sql):
+def test_a_crash_after_any_write_loses_and_repeats_nothing(
+    spark, awkward_dir, folder, monkeypatch, make_job, source, read, sql
+):
     crashed = set()
 
     def crashing_once(write):
@@ -247,7 +292,9 @@ def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, awkward_dir, f
 
 def test_the_services_run_side_by_side(spark, awkward_dir, folder):
     services = Services(folder, FolderTopic(f"{folder}/transactions"), FolderTopic(f"{folder}/alerts"))
-    queries = services.start(as_submissions(stream_table(spark, awkward_dir, "txn_requests")), timedelta(milliseconds=10))
+    queries = services.start(
+        as_submissions(stream_table(spark, awkward_dir, "txn_requests")), timedelta(milliseconds=10)
+    )
     try:
         for query in queries:
             query.processAllAvailable()
