@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paywarden.model.features import FEATURE_COLUMNS, INPUT_COLUMNS, CategoryIndexes, with_vector
 from paywarden.sources.scratch import materialize
+from paywarden.sources.tables import literal_rows
 
 
 @dataclass(frozen=True)
@@ -112,8 +113,8 @@ class FraudModel:
         The old weights are emptied first and the new ones written last, so a save that stops halfway leaves
         a folder that fails to load instead of one that mixes two models.
         """
-        weights = self.indexes.table.sparkSession.range(1, numPartitions=1).withColumns(self.weights.as_columns())
-        weights = weights.drop("id")
+        schema = ", ".join(f"{field.name} double" for field in fields(Weights))
+        weights = literal_rows(self.indexes.table.sparkSession, [astuple(self.weights)], schema)
         weights.limit(0).write.mode("overwrite").parquet(f"{path}/weights")
         self.indexes.table.write.mode("overwrite").parquet(f"{path}/indexes")
         weights.write.mode("overwrite").parquet(f"{path}/weights")

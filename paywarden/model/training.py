@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from paywarden.functions.money import exact_amount
 from paywarden.functions.times import midnight
 from paywarden.model.classifier import DEFAULT_FIT, FitSettings, FraudModel, Weights
 from paywarden.model.features import (
@@ -24,6 +25,7 @@ from paywarden.operators.distributions import roc_areas
 from paywarden.operators.verdicts import with_verdict
 from paywarden.session import concurrently
 from paywarden.sources.scratch import materialize
+from paywarden.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +100,8 @@ class TrainingRun:
     def summary(self) -> DataFrame:
         """One row with the run's row counts and its `test_auc`."""
         rows = self.holdout
-        return rows.featured.sparkSession.createDataFrame(
+        return literal_rows(
+            rows.featured.sparkSession,
             [(rows.loaded_rows, rows.train_rows, rows.test_rows, self.test_auc)],
             "loaded_rows bigint, train_rows bigint, test_rows bigint, test_auc double",
         )
@@ -124,11 +127,13 @@ def train_and_save(split: DataFrame, model_path: str, settings: FitSettings = DE
 
 
 def retrain(archive: DataFrame, labels: DataFrame, registry: ModelRegistry) -> int:
-    """Publish a model fitted on the whole archive, and return its version.
+    """Publish a model fitted on the archive's scorable rows, and return its version.
 
-    Verdicts take weeks, so a row without one keeps the label from its amount until it gets one.
+    Verdicts take weeks, so a row without one keeps the label from its amount until it gets one. The archive
+    also holds absurd amounts that scoring rejects, and a single one would drown the scale of that feature.
     """
-    judged = with_verdict(with_amount_label(archive.select("txn_id", *INPUT_COLUMNS)), labels, "left")
+    usable = archive.where(F.isnotnull("user_id") & exact_amount("amount").isNotNull())
+    judged = with_verdict(with_amount_label(usable.select("txn_id", *INPUT_COLUMNS)), labels, "left")
     labelled = judged.select(*INPUT_COLUMNS, F.coalesce(F.col("is_fraud").cast("double"), "label").alias("label"))
     version = registry.publish(FraudModel.fit(materialize(labelled)))
     log.info("published model version %d in %s", version, registry.path)
@@ -161,7 +166,8 @@ def tune_penalty(
     best = min(losses, key=lambda strength: (losses[strength], -strength), default=None)
     if best is not None:
         attempts[best][0].save(model_path)
-    return spark.createDataFrame(
+    return literal_rows(
+        spark,
         [(each, holdout.train_rows, holdout.test_rows, losses.get(each), each == best) for each in strengths],
         "strength decimal(4,3), train_rows bigint, validation_rows bigint, log_loss double, is_best boolean",
     )
@@ -188,7 +194,7 @@ def backtest_weekly(archive: DataFrame, labels: DataFrame, settings: FitSettings
         return start, holdout.train_rows, holdout.test_rows, loss
 
     results = concurrently(spark, *[partial(replay_week, start) for start in weeks[1:]])
-    return spark.createDataFrame(results, "week_start date, train_rows bigint, test_rows bigint, log_loss double")
+    return literal_rows(spark, results, "week_start date, train_rows bigint, test_rows bigint, log_loss double")
 
 
 def _confirmed(archive: DataFrame, labels: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from paywarden.sources.sizes import input_bytes
 
 PIECE_ROWS_SETTING = "spark.paywarden.pieceRows"
 DEFAULT_PIECE_ROWS = 100_000
+MOST_TOLERATED_ROWS = 5_000_000
 # The bound on everything that is broadcast about heavy groups. On larger inputs the pieces grow instead.
 MAX_CUTS = 40_000
 SAMPLES_PER_PIECE = 16
@@ -54,10 +55,11 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
     rate = per_piece / piece_rows
     positions = rows.select(F.xxhash64(*keys).alias(GROUP), sort_position(order).alias("position"))
-    sampled, largest = positions.sample(rate, seed=0).groupBy(GROUP).count().agg(F.sum("count"), F.max("count")).first()
+    sizes = positions.sample(rate, seed=0).groupBy(GROUP).count()
+    sampled, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     # Aiming at half the bound leaves room for the luck of the second sample.
-    thinning = max(1.0, (sampled or 0) / (per_piece * MAX_CUTS / 2))
-    if (largest or 0) < 2 * per_piece * thinning:
+    thinning = max(1.0, sampled / (per_piece * MAX_CUTS / 2))
+    if largest < max(2 * per_piece * thinning, rate * _tolerated_rows(rows.sparkSession, sampled / rate)):
         return None
     place = F.row_number().over(Window.partitionBy(GROUP).orderBy("position"))
     sample = positions.sample(rate / thinning, seed=0).withColumn("place", place)
@@ -144,6 +146,13 @@ def _piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
+def _tolerated_rows(spark: SparkSession, all_rows: float) -> float:
+    """A group within one core's fair share holds no stage up, and is left whole unless a piece size is set."""
+    if spark.conf.get(PIECE_ROWS_SETTING, None) is not None:
+        return 0
+    return min(all_rows / spark.sparkContext.defaultParallelism, MOST_TOLERATED_ROWS)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -42,6 +42,9 @@ class Trailing:
     type: str
 
 
+Figure = Trailing | Running
+
+
 def trailing_total(amount: Column, span: timedelta) -> Trailing:
     """The exact sum of the window's amounts."""
     return Trailing(amount, amount, span, TOTAL)
@@ -73,6 +76,7 @@ class Timeline:
 
     laid_out: DataFrame
     groups: OrderedGroups
+    reach: timedelta | None
     costly: bool
 
     @classmethod
@@ -99,37 +103,38 @@ class Timeline:
             rows = rows.select("*", F.posexplode(slabs).alias(_LEAD_IN, _SLAB))
             # The slab goes first: numbers sort faster than ids, which mostly begin alike.
             keys = [_SLAB, *keys]
-        return cls(rows, OrderedGroups.of(rows, keys, [_TICK, *ties]), costly)
+        return cls(rows, OrderedGroups.of(rows, keys, [_TICK, *ties]), reach, costly)
 
-    def add(self, **figures: Trailing | Running) -> "Timeline":
+    def add(self, **figures: Figure) -> "Timeline":
         """Add a column for each of `figures`."""
-        return replace(self, laid_out=_add(self._input(self.groups), self.groups, figures), costly=True)
+        return self._extended(self.laid_out, self.groups, figures)
 
-    def per(self, column: str, **figures: Trailing | Running) -> "Timeline":
+    def per(self, column: str, **figures: Figure) -> "Timeline":
         """Add `figures` that see only the rows with the same value of `column`."""
-        keys = [*self.groups.keys, column]
-        if self.groups.is_cut:
-            finer = OrderedGroups.of(self.laid_out, keys, self.groups.order)
-            rows = self._input(finer)
-        else:
-            # The parts of light groups are light, and one shuffle by the whole groups serves both.
-            finer = OrderedGroups(keys, self.groups.order)
-            rows = self.laid_out.repartition(*self.groups.keys)
+        keys, order = [*self.groups.keys, column], self.groups.order
         figures = {_SEEN_BEFORE: previous(CLOCK), _SEEN_NEXT: following(CLOCK), **figures}
-        return replace(self, laid_out=_add(rows, finer, figures), costly=True)
+        if self.groups.is_cut:
+            return self._extended(self.laid_out, OrderedGroups.of(self.laid_out, keys, order), figures)
+        # The parts of light groups are light, and one shuffle by the whole groups serves both.
+        return self._extended(self.laid_out.repartition(*self.groups.keys), OrderedGroups(keys, order), figures)
 
     def rows(self) -> DataFrame:
         """The original rows with the figures added so far."""
         rows = self.laid_out
-        if _SLAB in self.groups.keys:
+        if self.reach is not None:
             rows = rows.where(F.col(_LEAD_IN) == 0)
         return rows.drop(CLOCK, _TICK, _SLAB, _LEAD_IN, _SEEN_BEFORE, _SEEN_NEXT)
 
-    def _input(self, groups: OrderedGroups) -> DataFrame:
-        return materialize(self.laid_out) if self.costly and groups.is_cut else self.laid_out
+    def _extended(self, rows: DataFrame, groups: OrderedGroups, figures: Mapping[str, Figure]) -> "Timeline":
+        for name, figure in figures.items():
+            if self.reach is not None and isinstance(figure, Trailing) and figure.span > self.reach:
+                raise ValueError(f"{name} looks back {figure.span}, beyond the timeline's reach of {self.reach}")
+        if self.costly and groups.is_cut:
+            rows = materialize(rows)
+        return replace(self, laid_out=_add(rows, groups, figures), costly=True)
 
 
-def _add(rows: DataFrame, groups: OrderedGroups, figures: Mapping[str, Trailing | Running]) -> DataFrame:
+def _add(rows: DataFrame, groups: OrderedGroups, figures: Mapping[str, Figure]) -> DataFrame:
     sums = {name: figure for name, figure in figures.items() if isinstance(figure, Trailing)}
     running = {name: figure for name, figure in figures.items() if name not in sums}
     columns = [*rows.columns, *running]

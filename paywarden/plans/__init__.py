@@ -1,6 +1,6 @@
 """Ready-made runs over a data folder, each a function `(spark, data_dir)` that returns a DataFrame.
 
-A plan only wires tables to jobs and reports. Plans that write take an optional `out` folder, by default a
-new one in the shared folder, and return their result as read back from it. Each `*_sql` module restates its
+A plan only wires tables to jobs and reports. Plans that write take a new folder as `out`, by default
+one in the shared folder, and return their result as read back from it. Each `*_sql` module restates its
 neighbour's results in DuckDB SQL, as an independent check for the tests.
 """

@@ -20,6 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for each expression slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state lives on disk instead of the heap, and a checkpoint uploads only what has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_CONCURRENT_ACTIONS = 4
 

@@ -1,6 +1,9 @@
 """Plain Parquet tables, read whole or as a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paywarden.schemas import TABLE_SCHEMAS
@@ -36,3 +39,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.read.schema(schema).parquet().limit(0)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of figures as a table. Unlike `createDataFrame`, this starts no Python workers."""
+    records = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(records)) if rows else no_rows(spark, schema)

@@ -16,17 +16,6 @@ from paywarden.functions.times import interval
 from paywarden.session import session_settings
 from paywarden.sources.scratch import scratch_scope
 
-# What a stream runs with where the session does not say otherwise.
-STREAM_DEFAULTS = {
-    # State lives on disk instead of the heap, and a checkpoint uploads only what has changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A busy user's rows are merged into sessions before the shuffle, not after it.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -87,8 +76,12 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    # Each state partition costs a commit per batch, and adaptive execution cannot merge idle ones.
-    defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {
+        # A busy user's rows are merged into sessions before the shuffle, not after it.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Each state partition costs a commit per batch, and adaptive execution cannot merge idle ones.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

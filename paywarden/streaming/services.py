@@ -23,6 +23,7 @@ class Services:
     transactions: Topic
     alerts: Topic
     limits: RuleLimits = DEFAULT_LIMITS
+    grace: timedelta = timedelta(minutes=1)
 
     @property
     def intake(self) -> Intake:
@@ -32,7 +33,7 @@ class Services:
     @property
     def detector(self) -> Detector:
         """Reads the transaction topic and publishes to the alert topic."""
-        return Detector(f"{self.folder}/detector", self.alerts, self.limits)
+        return Detector(f"{self.folder}/detector", self.alerts, self.limits, self.grace)
 
     @property
     def collector(self) -> AlertCollector:

@@ -49,7 +49,8 @@ def assert_hot_keys(result, pairs):
 
 
 def test_amount_quantiles(spark, data_dir):
-    sql = f"SELECT {CURRENCY} AS name, list(amount ORDER BY amount) AS amounts FROM txn_archive WHERE isfinite(amount) GROUP BY ALL"
+    sql = f"""SELECT {CURRENCY} AS name, list(amount ORDER BY amount) AS amounts
+        FROM txn_archive WHERE isfinite(amount) GROUP BY ALL"""
     amounts = {row["name"]: row["amounts"] for row in run_sql(data_dir, sql).to_pylist()}
     result = tuples(plans.approx_amount_quantiles(spark, data_dir))
     assert len(result) == 4 * len(amounts)

@@ -15,6 +15,7 @@ from paywarden.model.classifier import FraudModel
 from paywarden.model.registry import ModelRegistry
 from paywarden.model.training import train_and_save
 from paywarden.operators.codec import accepted, decode_transactions
+from paywarden.operators.distributions import roc_areas
 from paywarden.plans import model as plans
 from paywarden.schemas import MESSAGE_POSITION
 from paywarden.sources.tables import read_table
@@ -203,3 +204,13 @@ def test_the_running_stream_switches_to_each_new_model(spark, sample_dir, tmp_pa
             messages.join(own, [*MESSAGE_POSITION], "semi")
         )
         assert_same_rows(own, expected.select(*own.columns))
+    unseen = scored.where("model_version = 2").join(messages, [*MESSAGE_POSITION])
+    assert roc_areas(unseen, ["probability"], F.col("amount") > 5000).first().auc > 0.99
+
+
+def test_one_absurd_amount_still_gives_the_optimum(spark, sample_dir):
+    (archive,) = load(spark, sample_dir, "txn_archive")
+    archive.append({**archive[0], "amount": 4e12})
+    history = features.with_amount_label(table(spark, "txn_archive", archive))
+    found = [probability for (probability,) in tuples(FraudModel.fit(history).predict(history), "probability")]
+    assert np.abs(found - np.sort(ExactModel(by_amount(archive)).probabilities(archive))).max() < CLOSE_PROBABILITY

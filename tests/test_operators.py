@@ -78,6 +78,12 @@ def test_trailing_figures(frame, rows, any_layout, reach):
     assert tuples(result.rows(), "tie", "total", "recent", "colours", "alike") == sorted(expected)
 
 
+def test_a_window_beyond_the_reach_is_refused(frame):
+    timeline = Timeline.of(frame, ["key"], F.col("clock"), ["tie"], reach=timedelta(minutes=1))
+    with pytest.raises(ValueError, match="reach"):
+        timeline.add(hourly=trailing_count(timedelta(hours=1)))
+
+
 @pytest.mark.parametrize("wait", [45, 1000])
 def test_throttle(frame, rows, any_layout, wait):
     expected = []

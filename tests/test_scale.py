@@ -107,6 +107,14 @@ def test_pieces_grow_when_there_would_be_too_many_cuts(flood, monkeypatch):
     assert largest_group(groups.add_by_piece(flood, {"n": running_sum("id")}), groups.piece_keys) < ROWS / 12
 
 
+def test_by_default_a_group_is_cut_only_beyond_a_fair_share(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(3 * cores * 400_000).withColumn("key", F.col("id") % (3 * cores))
+    assert not OrderedGroups.of(even, ["key"], ["id"]).is_cut
+    lopsided = spark.range(21_000_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    assert OrderedGroups.of(lopsided, ["key"], ["id"]).is_cut
+
+
 def test_a_hot_join_key_is_salted(flood):
     salting = skew.Salting.of(flood, ["key"])
     assert largest_group(salting.spread(flood), salting.join_keys) < 3 * PIECE_ROWS
