@@ -78,6 +78,16 @@ class Holdout:
         """The exact area under the ROC curve on the test rows. None unless they hold both labels."""
         return roc_areas(self.predictions(model).where("is_test"), ["margin"], F.col("label") == 1).first().auc
 
+    def calibration(self, model: FraudModel, bands: int = 20) -> DataFrame:
+        """Per band of predicted probability, the test rows' mean prediction beside their real share of fraud."""
+        band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)) / bands
+        tested = self.predictions(model).where("is_test")
+        return tested.groupBy(band.alias("band_start")).agg(
+            F.count("*").alias("test_rows"),
+            F.avg("probability").alias("predicted_rate"),
+            F.avg("label").alias("observed_rate"),
+        )
+
     def test_loss(self, model: FraudModel) -> float | None:
         """The mean log loss on the test rows. None without any, or without both labels in training."""
         if not model.weights.saw_both_labels:

@@ -21,9 +21,12 @@ NO_AMOUNT = "NO_AMOUNT"
 
 
 def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Decode `payload` strictly. A MALFORMED payload or one with a BAD_FIELD gives only null fields."""
-    parsed, typed, reason, record = _strict_decoding(tuple(fields))
-    checked = on_all_cores(messages).withColumns(parsed).withColumns(typed).withColumns(reason)
+    """Decode `payload` strictly. A MALFORMED payload or one with a BAD_FIELD gives only null fields.
+
+    `bad_field` names the first field that has the wrong form.
+    """
+    parsed, typed, faults, record = _strict_decoding(tuple(fields))
+    checked = on_all_cores(messages).withColumns(parsed).withColumns(typed).withColumns(faults)
     return checked.select(*messages.columns, record)
 
 
@@ -61,13 +64,13 @@ def slimmed(decoded: DataFrame) -> DataFrame:
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded rows that are fit for use, without their payload."""
-    return decoded.where(F.isnull("reject_reason")).drop("payload", "reject_reason")
+    return decoded.where(F.isnull("reject_reason")).drop("payload", "reject_reason", "bad_field")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The messages to quarantine, with their position, payload and reason."""
     unfit = decoded.where(F.isnotnull("reject_reason"))
-    return unfit.select(*MESSAGE_POSITION, "arrived_at", "payload", "reject_reason")
+    return unfit.select(*MESSAGE_POSITION, "arrived_at", "payload", "reject_reason", "bad_field")
 
 
 def numbered_as_messages(rows: DataFrame, number: str) -> DataFrame:
@@ -94,14 +97,16 @@ def _strict_decoding(fields: tuple[Field, ...]) -> tuple[dict, dict, dict, Colum
     """The expressions that parse, type, check and yield a record. A stream needs them for every batch."""
     payload, parsed = F.col("payload"), F.col("_parsed")
     typed = {"_is_object": is_one_object(parsed, payload)}
-    reason = F.when(~F.col("_is_object"), MALFORMED)
+    bad_field = F.when(~F.col("_is_object"), None)
     for field in fields:
         typed[field.column] = typed_value(field, parsed[field.name], payload)
         typed[f"_has_{field.column}"] = parsed[field.name].cast("string").isNotNull()
-        reason = reason.when(F.col(f"_has_{field.column}") & F.isnull(field.column), BAD_FIELD)
-    record = [F.when(F.isnull("reject_reason"), F.col(field.column)).alias(field.column) for field in fields]
+        bad_field = bad_field.when(F.col(f"_has_{field.column}") & F.isnull(field.column), field.name)
+    is_valid = F.col("_is_object") & F.isnull("bad_field")
+    reason = F.when(~F.col("_is_object"), MALFORMED).when(~is_valid, BAD_FIELD).alias("reject_reason")
+    record = [F.when(is_valid, F.col(field.column)).alias(field.column) for field in fields]
     parse = parse_object(payload, {field.name: raw_type(field) for field in fields})
-    return {"_parsed": parse}, typed, {"reject_reason": reason}, _once(*record, "reject_reason")
+    return {"_parsed": parse}, typed, {"bad_field": bad_field}, _once(*record, reason, "bad_field")
 
 
 def _once(*columns: Column | str) -> Column:

@@ -1,15 +1,20 @@
 """Confirmed outcomes of transactions, from investigations and chargebacks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.operators.skew import lookup
 
 
-def verdicts(labels: DataFrame) -> DataFrame:
-    """Each labelled id's latest `is_fraud`. Where labels disagree at the same instant, fraud wins."""
+def verdict() -> Column:
+    """The aggregate `is_fraud`: an id's latest label. Where labels disagree at the same instant, fraud wins."""
     last_fraud_label = F.max(F.when(F.col("is_fraud"), F.col("labeled_at")))
-    return labels.groupBy("txn_id").agg(last_fraud_label.eqNullSafe(F.max("labeled_at")).alias("is_fraud"))
+    return last_fraud_label.eqNullSafe(F.max("labeled_at")).alias("is_fraud")
+
+
+def verdicts(labels: DataFrame) -> DataFrame:
+    """The `verdict` of each labelled id."""
+    return labels.groupBy("txn_id").agg(verdict())
 
 
 def with_verdict(transactions: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,7 +1,16 @@
 """DuckDB statements of the results of `audits`."""
 
-from paywarden.plans.shared_sql import ARCHIVED_MESSAGES, VALID_MESSAGES, VALID_REQUESTS, blank, day_of, instant_of
-from paywarden.schemas import ARCHIVE_COLUMNS
+from paywarden.plans.shared_sql import (
+    ARCHIVED_MESSAGES,
+    VALID_MESSAGES,
+    VALID_REQUESTS,
+    VERDICTS,
+    blank,
+    day_of,
+    decoded,
+    instant_of,
+)
+from paywarden.schemas import ALERT_FIELDS, ARCHIVE_COLUMNS, TRANSACTION_FIELDS
 
 UNDELIVERED_REQUESTS = f"""
 SELECT request_id, received_at, txn_id, user_id, amount FROM {VALID_REQUESTS} ANTI JOIN {VALID_MESSAGES} USING (txn_id)
@@ -62,3 +71,44 @@ FROM (SELECT *, epoch_us(arrived_at) - epoch_us(event_time) AS lag_us, max(event
     FROM txn_events)
 GROUP BY arrival_date
 """
+
+REJECTIONS = f"""
+WITH checked AS (
+    SELECT 'requests' AS source, fault AS reject_reason, bad_field,
+        received_at AS arrived_at, 0::bigint AS part, request_id AS place
+    FROM {decoded("txn_requests", TRANSACTION_FIELDS)}
+    UNION ALL SELECT 'transactions',
+        coalesce(fault, CASE WHEN user_id IS NULL THEN 'NO_USER' WHEN amount IS NULL THEN 'NO_AMOUNT' END),
+        bad_field, arrived_at, topic_partition, topic_offset
+    FROM {decoded("txn_messages", TRANSACTION_FIELDS)}
+    UNION ALL SELECT 'alerts', fault, bad_field, arrived_at, topic_partition, topic_offset
+    FROM {decoded("alert_messages", ALERT_FIELDS)})
+SELECT source, reject_reason, bad_field, count(*) AS message_count,
+    min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+    first(part ORDER BY arrived_at, part) AS first_partition,
+    first(place ORDER BY arrived_at, part, place) AS first_offset
+FROM checked WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+PARTITION_HEALTH = """
+WITH messages AS (
+    SELECT 'transactions' AS topic, topic_partition, topic_offset, epoch_us(arrived_at) AS clock FROM txn_messages
+    UNION ALL SELECT 'alerts', topic_partition, topic_offset, epoch_us(arrived_at) FROM alert_messages),
+steps AS (
+    SELECT *, max(clock) OVER by_offset - clock AS behind, topic_offset - lag(topic_offset) OVER by_offset - 1 AS gap
+    FROM messages WINDOW by_offset AS (PARTITION BY topic, topic_partition ORDER BY topic_offset))
+SELECT topic, topic_partition, count(*) AS message_count, coalesce(sum(gap), 0)::bigint AS missing_offsets,
+    count(*) FILTER (behind > 0) AS out_of_order_messages, max(behind) AS max_disorder_us
+FROM steps GROUP BY ALL
+"""
+
+LABEL_DELAYS = f"""
+WITH delays AS (
+    SELECT v.is_fraud, count(DISTINCT l.is_fraud) > 1 AS disputed,
+        greatest(epoch_us(max(labeled_at)) - epoch_us(min(processing_time)), 0) // 86400000000 AS delay_days
+    FROM txn_archive JOIN fraud_labels l USING (txn_id) JOIN {VERDICTS} v USING (txn_id) GROUP BY txn_id, v.is_fraud)
+SELECT is_fraud, delay_days, count(*) AS settled_ids, count(*) FILTER (disputed) AS disputed_ids,
+    sum(count(*)) OVER (PARTITION BY is_fraud ORDER BY delay_days) / sum(count(*)) OVER (PARTITION BY is_fraud)
+        AS share_settled
+FROM delays GROUP BY is_fraud, delay_days
+"""

@@ -1,6 +1,7 @@
 """Preparing, training, evaluating and applying the fraud model."""
 
 import logging
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +16,7 @@ from paywarden.model.classifier import FraudModel
 from paywarden.model.registry import ModelRegistry
 from paywarden.reports import history
 from paywarden.sources.dated import DatedTable
-from paywarden.sources.scratch import materialize, new_folder
+from paywarden.sources.scratch import materialize, new_folder, scratch_scope
 from paywarden.sources.tables import read_table, read_tables, table_path
 from paywarden.streaming.archiver import start_archiver
 from paywarden.streaming.replay import Feed, deliver_in_stretches, replay
@@ -105,13 +106,16 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, out: str | None =
 
 def train_on_confirmed_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train, evaluate and save the model on confirmed outcomes instead of the label from the amount."""
-    archive, labels = read_tables(spark, data_dir, "txn_archive", "fraud_labels")
-    confirmed = features.with_confirmed_label(archive.select("txn_id", "user_id", *features.INPUT_COLUMNS), labels)
-    split = materialize(confirmed.withColumn("is_test", features.key_is_test("txn_id")))
-    run = training.train_and_save(split, out or new_folder(spark, "model"))
+    run = training.train_and_save(_confirmed_split(spark, data_dir), out or new_folder(spark, "model"))
     return run.predictions().select("txn_id", "user_id", "label", "is_test", "probability", "test_auc")
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the probabilities of the model on confirmed outcomes can be taken at face value."""
+    holdout = training.Holdout.of(_confirmed_split(spark, data_dir))
+    return holdout.calibration(holdout.fit())
+
+
 def tune_model_penalty(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Choose the penalty strength by the loss on the latest week of confirmed outcomes, and save the winner."""
     archive, labels = read_tables(spark, data_dir, "txn_archive", "fraud_labels")
@@ -150,24 +154,28 @@ def retrain_and_swap_stream(spark: SparkSession, data_dir: str, out: str | None
     archive = DatedTable(spark, f"{out}/archive")
     registry = ModelRegistry(spark, f"{out}/models")
     scorer = NewestModelScorer(f"{out}/scorer", registry)
-    feed = Feed.of(messages)
-    scoring = None
-    try:
-        for stretch in deliver_in_stretches([feed], periods):
+    with scratch_scope(), ExitStack() as running:
+        feed, scoring = Feed.of(messages), None
+        for period in deliver_in_stretches([feed], periods):
             wait_for(start_archiver(feed.stream(), archive.path, every=None))
             if scoring:
                 scoring.processAllAvailable()
-            if not (scoring and stretch.is_last):
-                training.retrain(archive.read(), labels.where(F.col("labeled_at") < stretch.end), registry)
+                if period.is_last:
+                    break
+            training.retrain(archive.read(), labels.where(F.col("labeled_at") < period.end), registry)
             if not scoring:
                 scoring = scorer.start(feed.stream(), every=timedelta(milliseconds=200))
+                running.callback(scoring.stop)
                 scoring.processAllAvailable()
-    finally:
-        if scoring:
-            scoring.stop()
     return scorer.output.read(spark)
 
 
 def _amount_labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "txn_archive")
     return features.with_amount_label(archive.withColumn("is_test", features.row_is_test()))
+
+
+def _confirmed_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive, labels = read_tables(spark, data_dir, "txn_archive", "fraud_labels")
+    confirmed = features.with_confirmed_label(archive.select("txn_id", "user_id", *features.INPUT_COLUMNS), labels)
+    return materialize(confirmed.withColumn("is_test", features.key_is_test("txn_id")))

@@ -80,9 +80,9 @@ def _strict_value(field: Field) -> str:
 def decoded(table: str, fields: Sequence[Field]) -> str:
     """A subquery: `table` with the typed `fields` of its payloads, and with its `fault` if it has one."""
     values = ", ".join(f"{_strict_value(field)} AS {field.column}" for field in fields)
-    lost = " OR ".join(f"((object ->> '{field.name}') IS NOT NULL AND {field.column} IS NULL)" for field in fields)
-    return f"""(SELECT * EXCLUDE (payload, doc, object),
-        CASE WHEN object IS NULL THEN 'MALFORMED' WHEN {lost} THEN 'BAD_FIELD' END AS fault
+    lost = " ".join(f"WHEN (object ->> '{f.name}') IS NOT NULL AND {f.column} IS NULL THEN '{f.name}'" for f in fields)
+    return f"""(SELECT * EXCLUDE (payload, doc, object), CASE {lost} END AS bad_field,
+        CASE WHEN object IS NULL THEN 'MALFORMED' WHEN bad_field IS NOT NULL THEN 'BAD_FIELD' END AS fault
         FROM (SELECT *, {values} FROM {_objects(table)}))"""
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from paywarden.schemas import TABLE_SCHEMAS
 from paywarden.sources.sizes import on_all_cores
 
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder. It may be one file or a folder of files."""
@@ -25,14 +27,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, **options: int) -> DataFrame:
     """The Parquet files at or under `path` as a stream: those already there, then each new one."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` as a stream, in place and in no particular order."""
-    stream = stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    """The table `name` as a stream, in place and in no particular order, in batches of bounded size."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    stream = stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
     return on_all_cores(stream, read_table(spark, data_dir, name)) if "payload" in stream.columns else stream
 
 

@@ -110,6 +110,7 @@ def any_ansi_mode(request, spark):
 def test_invalid_payloads_get_a_reason_and_no_fields(spark, any_ansi_mode, payloads, reason):
     for row in decoded(spark, payloads):
         assert row["reject_reason"] == reason, row["payload"]
+        assert row["bad_field"] == (row["payload"].split('"')[1] if reason == "BAD_FIELD" else None)
         assert [row[column] for column in TRANSACTION_COLUMNS] == [None] * 8
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -111,6 +112,14 @@ def test_training_on_confirmed_outcomes(spark, data_dir):
     assert_matches_holdout(records(plans.train_on_confirmed_labels(spark, data_dir)), rows)
 
 
+def test_calibration_bands_hold_the_test_rows(spark, data_dir):
+    bands = defaultdict(list)
+    for row in records(plans.train_on_confirmed_labels(spark, data_dir).where("is_test")):
+        bands[min(int(row["probability"] * 20), 19) / 20].append((row["probability"], row["label"]))
+    expected = [(start, len(rows), *np.mean(rows, axis=0)) for start, rows in sorted(bands.items())]
+    assert np.allclose(tuples(plans.model_calibration(spark, data_dir)), expected, atol=1e-6)
+
+
 def test_the_preview_shows_ten_test_rows(spark, awkward_dir):
     shown = tuples(plans.prediction_preview(spark, awkward_dir), "user_id", "amount", "label", "prediction")
     tested = tuples(
