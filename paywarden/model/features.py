@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.money import finite
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
-from paywarden.operators.ordered import OrderedGroups, running_sum
-from paywarden.operators.skew import LookupTable, row_bytes, stored_if_large
+from paywarden.operators.ordered import accumulate_counts, running_sum
+from paywarden.operators.skew import LookupTable, row_bytes
 from paywarden.operators.verdicts import with_verdict
 from paywarden.sources.scratch import materialize
 
@@ -54,9 +54,9 @@ def key_is_test(key: str, share: float = TEST_SHARE, seed: int = SPLIT_SEED) ->
 def rank_categories(rows: DataFrame) -> DataFrame:
     """Number each category's values from 0 by falling `row_count`, and then by code points."""
     values = _with_known_categories(rows).unpivot([], list(INDEX_COLUMNS), "feature", "feature_value")
-    counts = stored_if_large(values.groupBy("feature", "feature_value").agg(F.count("*").alias("row_count")))
+    counts = values.groupBy("feature", "feature_value").agg(F.count("*").alias("row_count"))
     counts = counts.withColumn("rarity", -F.col("row_count"))
-    ranked = OrderedGroups.of(counts, ["feature"], ["rarity", "feature_value"]).add(counts, place=running_sum(F.lit(1)))
+    ranked = accumulate_counts(counts, ["feature"], ["rarity", "feature_value"], place=running_sum(F.lit(1)))
     return ranked.select("feature", "feature_value", "row_count", (F.col("place") - 1).alias("value_index"))
 
 

@@ -10,8 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.operators.ordered import OrderedGroups, overall, running_sum
-from paywarden.operators.skew import stored_if_large
+from paywarden.operators.ordered import accumulate_counts, overall, running_sum
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str, **conditions: Column) -> DataFrame:
@@ -21,10 +20,9 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str, **condit
     it, and `x_in_all` those of the whole group.
     """
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    histogram = stored_if_large(rows.groupBy(*keys, value).agg(*counts))
     figures = {f"{name}_so_far": running_sum(name) for name in conditions}
     figures |= {f"{name}_in_all": overall(F.sum, name) for name in conditions}
-    return OrderedGroups.of(histogram, keys, [value]).add(histogram, **figures)
+    return accumulate_counts(rows.groupBy(*keys, value).agg(*counts), keys, [value], **figures)
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paywarden.operators.skew import CUTS, GROUP, find_cuts, sort_position
+from paywarden.operators.skew import CUTS, GROUP, find_cuts, fits_one_task, sort_position
+from paywarden.sources.scratch import materialize
 
 PIECE = "_piece"
 HEAVY = "_heavy"
@@ -94,7 +95,12 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find out where the groups of `rows` need cutting. This reads their key columns."""
+        """Find out where the groups of `rows` need cutting. Unless they are few, this reads their key columns."""
+        return cls(keys, order) if fits_one_task(rows) else cls.from_sample(rows, keys, order)
+
+    @classmethod
+    def from_sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """As `of`, for narrow rows, of which very many can lie in a small file."""
         cuts = find_cuts(rows, keys, order)
         if cuts is None:
             return cls(keys, order)
@@ -171,6 +177,14 @@ class OrderedGroups:
         )
 
 
+def accumulate_counts(counts: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Running) -> DataFrame:
+    """Add `figures` to the result of an aggregation, which is computed only once however large it is."""
+    if fits_one_task(counts):
+        return OrderedGroups(keys, order).add(counts, **figures)
+    stored = materialize(counts)
+    return OrderedGroups.from_sample(stored, keys, order).add(stored, **figures)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -38,19 +38,12 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _piece_rows(rows.sparkSession) * STORED_ROW_BYTES
 
 
-def stored_if_large(rows: DataFrame) -> DataFrame:
-    """Store costly `rows` if looking for heavy groups would compute them again."""
-    return rows if fits_one_task(rows) else materialize(rows)
-
-
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Positions that cut each heavy group into task-sized pieces, or None if no group is heavy.
 
     The result has one row per heavy group: the hash of its keys in GROUP and its sorted positions in CUTS.
     It holds at most MAX_CUTS positions in all, and is stored so that retried tasks see the same ones.
     """
-    if fits_one_task(rows):
-        return None
     piece_rows = _piece_rows(rows.sparkSession)
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
     rate = per_piece / piece_rows
@@ -77,7 +70,7 @@ class Salting:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """The salting that `rows` need."""
-        return cls(keys, find_cuts(rows, keys, keys))
+        return cls(keys, None if fits_one_task(rows) else find_cuts(rows, keys, keys))
 
     @property
     def join_keys(self) -> list[str]:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.functions.money import currency_or_default, finite
@@ -76,15 +76,18 @@ def daily_user_sketches(archive: DataFrame) -> DataFrame:
 
 
 def distinct_users(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """From `daily_user_sketches`, each merchant's users on a day and over the `days` that end with it."""
-    offered = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    is_own_day = F.col("age") == 0
-    merged = offered.groupBy("merchant_id", F.date_add("date_partition", "age").alias("date_partition")).agg(
-        F.max(F.when(is_own_day, F.col("txn_count"))).alias("txn_count"),
-        F.max(F.when(is_own_day, F.theta_sketch_estimate("users"))).alias("day_users"),
-        F.theta_sketch_estimate(F.theta_union_agg("users", USER_SKETCH_BITS)).alias("week_users"),
+    """From `daily_user_sketches`, each merchant's users on a day and over the `days` that end with it.
+
+    Even the busiest merchant has only one sketch per day, so a plain window serves.
+    """
+    week = Window.partitionBy("merchant_id").orderBy(F.unix_date("date_partition")).rangeBetween(1 - days, 0)
+    return sketches.select(
+        "merchant_id",
+        "date_partition",
+        "txn_count",
+        F.theta_sketch_estimate("users").alias("day_users"),
+        F.theta_sketch_estimate(F.theta_union_agg("users", USER_SKETCH_BITS).over(week)).alias("week_users"),
     )
-    return merged.where(F.isnotnull("txn_count"))
 
 
 def hot_keys(transactions: DataFrame, share: float = 0.005) -> DataFrame:
