@@ -14,11 +14,13 @@ from paywarden.operators.skew import LookupTable, row_bytes
 from paywarden.operators.verdicts import with_verdict
 from paywarden.sources.scratch import materialize
 
+# The category value that stands for null.
 UNKNOWN = "UNKNOWN"
 INDEX_COLUMNS = {"merchant_id": "merchant_index", "location": "location_index", "currency": "currency_index"}
 INPUT_COLUMNS = ["amount", *INDEX_COLUMNS]
 FEATURE_COLUMNS = ["amount", *INDEX_COLUMNS.values()]
 
+# The share of rows that is held out for testing, and the seed that draws them.
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
 _SPLIT_BUCKETS = 1_000_000

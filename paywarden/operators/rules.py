@@ -30,6 +30,9 @@ REASONS = {
 ALL_RULES = (HIGH, CRITICAL, MEDIUM)
 WINDOW_RULES = (CRITICAL, MEDIUM)
 
+RULE_INPUTS = ("seq", "arrived_at", "user_id", "amount")
+MEASURES = ("amount", "window_total", "window_count")
+
 
 def scorable(transactions: DataFrame) -> DataFrame:
     """The transactions that have a user and an amount."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.times import utc_date
 from paywarden.operators.codec import decode_alerts
-from paywarden.operators.rules import ALL_RULES, high_value_alerts
+from paywarden.operators.rules import ALL_RULES, RULE_INPUTS, high_value_alerts
 from paywarden.schemas import ALERT_COLUMNS, MESSAGE_POSITION
 from paywarden.sources.scratch import new_folder
 from paywarden.sources.tables import read_table, stream_table
@@ -57,7 +57,7 @@ def high_value_alerts_stream(spark: SparkSession, data_dir: str, out: str | None
 def tumbling_alerts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Test the window rules once per user and clock minute of arrival."""
     job = FixedWindowAlerts(out or new_folder(spark, "fixed-minutes"))
-    replay(job.start, read_table(spark, data_dir, "txn_events"))
+    replay(job.start, read_table(spark, data_dir, "txn_events").select(*RULE_INPUTS))
     return job.read(spark)
 
 
@@ -71,14 +71,14 @@ def client_time_buckets_stream(spark: SparkSession, data_dir: str, out: str | No
 def late_event_scoring_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep trailing totals on the client's clock, counting late rows at once."""
     job = ClientClockScorer(out or new_folder(spark, "client-clock"))
-    replay(job.start, read_table(spark, data_dir, "txn_events"))
+    replay(job.start, read_table(spark, data_dir, "txn_events").select(*RULE_INPUTS, "event_time"))
     return job.output.read(spark)
 
 
 def user_bursts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Summarise each user's runs of transactions that are less than a minute apart."""
     job = UserBursts(out or new_folder(spark, "bursts"))
-    replay(job.start, read_table(spark, data_dir, "txn_events"))
+    replay(job.start, read_table(spark, data_dir, "txn_events").select(*RULE_INPUTS))
     return job.read(spark)
 
 

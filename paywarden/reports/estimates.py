@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from paywarden.functions.money import currency_or_default, finite
 from paywarden.functions.times import utc_date
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
-from paywarden.operators.rules import with_window_totals
-from paywarden.reports.rule_tuning import MEASURES
+from paywarden.operators.rules import MEASURES, RULE_INPUTS, with_window_totals
 from paywarden.schemas import TOTAL
 from paywarden.sources.scratch import materialize
 
@@ -45,7 +44,7 @@ def rule_limits_by_share(
 
     The sketch works in doubles, so a second pass over the peaks finds the exact decimal behind each estimate.
     """
-    totals = with_window_totals(transactions.select("seq", "arrived_at", "user_id", "amount"), limits.window)
+    totals = with_window_totals(transactions.select(*RULE_INPUTS), limits.window)
     user_days = totals.groupBy("user_id", utc_date("arrived_at"))
     peaks = materialize(user_days.agg(*[F.max(name).cast(TOTAL).alias(name) for name in MEASURES]).select(*MEASURES))
     as_double = {name: F.col(name).cast("double") for name in MEASURES}

@@ -12,7 +12,7 @@ from paywarden.functions.times import DAY, HOUR, MINUTE, micros, period_start
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators.graphs import connected_components, diffuse
 from paywarden.operators.ordered import previous, running_max
-from paywarden.operators.rules import rule_hits, user_timeline, with_window_totals
+from paywarden.operators.rules import RULE_INPUTS, rule_hits, user_timeline, with_window_totals
 from paywarden.operators.skew import lookup
 from paywarden.operators.timeline import CLOCK, Timeline, trailing_count, trailing_distinct, trailing_total
 from paywarden.operators.verdicts import verdicts
@@ -58,7 +58,7 @@ def evidence(transactions: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> Da
     count on the mirrored clock finds them without pairing rows with hits.
     """
     hits = rule_hits(limits)
-    totals = with_window_totals(transactions.select("seq", "arrived_at", "txn_id", "user_id", "amount"), limits.window)
+    totals = with_window_totals(transactions.select(*RULE_INPUTS, "txn_id"), limits.window)
     mirrored = totals.withColumns(
         {"is_critical": hits[CRITICAL], "is_medium": hits[MEDIUM], "mirrored_seq": F.bitwise_not("seq")}
     ).drop("window_total", "window_count")
@@ -84,7 +84,7 @@ def evidence(transactions: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> Da
 
 def velocity(transactions: DataFrame) -> DataFrame:
     """Each transaction with its user's trailing hour and day, and the time since the user's previous one."""
-    narrow = transactions.select("seq", "arrived_at", "user_id", "amount", "merchant_id")
+    narrow = transactions.select(*RULE_INPUTS, "merchant_id")
     figures = {
         "hour_total": trailing_total(F.col("amount"), HOUR),
         "hour_count": trailing_count(HOUR),

@@ -12,16 +12,22 @@ from paywarden.functions.times import period_start
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators.distributions import roc_areas, threshold_curve
 from paywarden.operators.retries import with_previous_attempt
-from paywarden.operators.rules import WINDOW_RULES, row_per_hit, rule_hits, scorable, user_timeline, with_window_totals
+from paywarden.operators.rules import (
+    MEASURES,
+    RULE_INPUTS,
+    WINDOW_RULES,
+    row_per_hit,
+    rule_hits,
+    scorable,
+    user_timeline,
+    with_window_totals,
+)
 from paywarden.operators.timeline import trailing_count, trailing_distinct, trailing_total
 from paywarden.operators.verdicts import with_verdict
 
-MEASURES = ("amount", "window_total", "window_count")
 SWEPT_THRESHOLDS = {HIGH: (2500, 5000, 10000), CRITICAL: (5000, 10000, 20000), MEDIUM: (3, 5, 10)}
 SWEPT_WINDOW_SECONDS = (30, 60, 300, 3600)
 
-_RULE_INPUTS = ("seq", "arrived_at", "user_id", "amount")
-
 
 def threshold_sweep(
     transactions: DataFrame,
@@ -33,7 +39,7 @@ def threshold_sweep(
     for seconds in window_seconds:
         figures[f"{CRITICAL}_{seconds}"] = trailing_total(F.col("amount"), timedelta(seconds=seconds))
         figures[f"{MEDIUM}_{seconds}"] = trailing_count(timedelta(seconds=seconds))
-    timeline = user_timeline(transactions.select(*_RULE_INPUTS), timedelta(seconds=max(window_seconds)))
+    timeline = user_timeline(transactions.select(*RULE_INPUTS), timedelta(seconds=max(window_seconds)))
     measured = timeline.add(**figures).rows().withColumnRenamed("amount", f"{HIGH}_0")
     settings = {
         f"{rule}_{seconds}_{threshold}": (rule, seconds, threshold)
@@ -58,7 +64,7 @@ def threshold_sweep(
 
 def compare_with_fixed_windows(transactions: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
     """Per user, clock minute and rule: the hits of trailing windows, and whether the fixed minute hits."""
-    totals = with_window_totals(transactions.select(*_RULE_INPUTS), limits.window)
+    totals = with_window_totals(transactions.select(*RULE_INPUTS), limits.window)
     minutes = totals.groupBy("user_id", period_start("arrived_at", limits.window).alias("minute_start")).agg(
         F.sum("amount").alias("fixed_total"),
         F.count("*").alias("fixed_count"),
@@ -74,7 +80,7 @@ def compare_with_fixed_windows(transactions: DataFrame, limits: RuleLimits = DEF
 
 def compare_clocks(transactions: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
     """The hits that occur by arrival time but not by the client's timestamp, or the other way."""
-    by_arrival = with_window_totals(transactions.select(*_RULE_INPUTS, "event_time"), limits.window, prefix="arrival")
+    by_arrival = with_window_totals(transactions.select(*RULE_INPUTS, "event_time"), limits.window, prefix="arrival")
     by_both = with_window_totals(by_arrival, limits.window, F.coalesce("event_time", "arrived_at"), prefix="client")
     arrival, client = rule_hits(limits, WINDOW_RULES, "arrival"), rule_hits(limits, WINDOW_RULES, "client")
     on_arrival = F.when(F.col("severity") == CRITICAL, arrival[CRITICAL]).otherwise(arrival[MEDIUM])
@@ -95,8 +101,8 @@ def hits_from_retries(transactions: DataFrame, limits: RuleLimits = DEFAULT_LIMI
 
     Both scorings share one sort: in the clean one a retry simply weighs nothing.
     """
-    attempts = with_previous_attempt(scorable(transactions).select(*_RULE_INPUTS, "txn_id"))
-    marked = attempts.select(*_RULE_INPUTS, F.isnotnull("previous_attempt_at").alias("is_retry"))
+    attempts = with_previous_attempt(scorable(transactions).select(*RULE_INPUTS, "txn_id"))
+    marked = attempts.select(*RULE_INPUTS, F.isnotnull("previous_attempt_at").alias("is_retry"))
     is_first, amount = ~F.col("is_retry"), F.col("amount")
     totals = user_timeline(marked, limits.window, costly=True).add(
         raw_total=trailing_total(amount, limits.window),
@@ -112,7 +118,7 @@ def hits_from_retries(transactions: DataFrame, limits: RuleLimits = DEFAULT_LIMI
 
 def hits_mixing_currencies(transactions: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
     """The spend hits that add up several currencies, and whether the row's own currency would hit alone."""
-    priced = transactions.select(*_RULE_INPUTS, currency_or_default().alias("currency"))
+    priced = transactions.select(*RULE_INPUTS, currency_or_default().alias("currency"))
     spend = trailing_total(F.col("amount"), limits.window)
     totals = (
         user_timeline(priced, limits.window)
@@ -134,7 +140,7 @@ def hits_mixing_currencies(transactions: DataFrame, limits: RuleLimits = DEFAULT
 def precision_and_recall(transactions: DataFrame, labels: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
     """Each rule, and ANY of them, against the verdicts. An id counts once, as flagged if any of its rows hits."""
     hits = rule_hits(limits)
-    totals = with_window_totals(transactions.select(*_RULE_INPUTS, "txn_id"), limits.window)
+    totals = with_window_totals(transactions.select(*RULE_INPUTS, "txn_id"), limits.window)
     judged = with_verdict(totals.select("txn_id", *[hit.alias(rule) for rule, hit in hits.items()]), labels)
     per_id = judged.groupBy("txn_id", "is_fraud").agg(*[F.max(rule).alias(rule) for rule in hits])
     outcomes = F.array(*[_confusion(rule, F.col(rule)) for rule in hits], _confusion("ANY", F.greatest(*hits)))
@@ -149,7 +155,7 @@ def precision_and_recall(transactions: DataFrame, labels: DataFrame, limits: Rul
 
 def ranking_power(transactions: DataFrame, labels: DataFrame, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
     """How well each rule's measure ranks confirmed fraud, as the exact area under the ROC curve."""
-    totals = with_window_totals(transactions.select(*_RULE_INPUTS, "txn_id"), limits.window)
+    totals = with_window_totals(transactions.select(*RULE_INPUTS, "txn_id"), limits.window)
     return roc_areas(with_verdict(totals.select("txn_id", *MEASURES), labels), MEASURES, F.col("is_fraud"))
 
 

@@ -13,7 +13,7 @@ from paywarden.functions.times import HOUR, micros
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators.ordered import OrderedGroups, overall, running_max
 from paywarden.operators.retries import RETRY_KEY, with_previous_attempt
-from paywarden.operators.rules import rule_hits, scorable
+from paywarden.operators.rules import RULE_INPUTS, rule_hits, scorable
 from paywarden.operators.timeline import Timeline, trailing_count, trailing_total
 from paywarden.schemas import AMOUNT, FEED_POSITION, TOTAL
 from paywarden.session import concurrently
@@ -93,10 +93,12 @@ class ClientClockScorer(StreamJob):
         """Each user's last window."""
         return OpenWindows(f"{self.folder}/windows", self.limits.window, "counted_at", ["arrived_at", "seq"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*RULE_INPUTS, "event_time")
+
     def process(self, transactions: DataFrame, batch_id: int) -> None:
         windows, hits = self.windows, rule_hits(self.limits)
-        narrow = transactions.select("seq", "arrived_at", "user_id", "amount", "event_time")
-        rows, handover = windows.open(narrow, batch_id)
+        rows, handover = windows.open(transactions, batch_id)
         rows = rows.withColumn("own_time", F.coalesce("counted_at", "event_time", "arrived_at")).drop("counted_at")
         # Carried rows have no arrival, so they come first, in the order of their own times, which they keep.
         by_arrival = OrderedGroups.of(rows, ["user_id"], [*windows.ties, "own_time"])
