@@ -20,7 +20,7 @@ from paywarden.model.registry import ModelRegistry
 from paywarden.model.training import retrain, train_and_save
 from paywarden.operators.intake import as_submissions
 from paywarden.reports.dashboard import count_alerts, find_alerts
-from paywarden.schemas import ARCHIVE_FIELDS, REQUEST_SCHEMA, schema_of
+from paywarden.schemas import ARCHIVE_FIELDS, MESSAGE_POSITION, REQUEST_SCHEMA, schema_of
 from paywarden.session import build_session
 from paywarden.sources.dated import DatedTable
 from paywarden.sources.tables import stream_files
@@ -79,8 +79,9 @@ def _collect(spark: SparkSession, alert_topic: str, collector_folder: str, every
 
 
 def _alerts(spark: SparkSession, collector_folder: str, user: str, severity: str) -> DataFrame:
-    """Show stored alerts: of a user, else of a severity, else all."""
-    return find_alerts(AlertCollector(collector_folder).store.read(spark), user, severity)
+    """Show stored alerts in order of arrival: of a user, else of a severity, else all."""
+    found = find_alerts(AlertCollector(collector_folder).store.read(spark), user, severity)
+    return found.orderBy("arrived_at", *MESSAGE_POSITION)
 
 
 def _stats(spark: SparkSession, collector_folder: str) -> DataFrame:

@@ -56,17 +56,18 @@ class Ledger:
             lambda: self.rejects.overwrite_days(batch.where(~has_text("txn_id"))),
         )
         entries = self.entries
-        if not entries.days():
-            entries.rewrite_days(entries.evenly_sized(changes), days, finishes=days)
-            return
         known = LookupTable.of(entries.read().select("txn_id", "first_day").join(changes, "txn_id", "semi"))
         touched = {*days, *(day for (day,) in known.rows.select("first_day").distinct().collect())}
-        stored = entries.read(touched)
-        updated = _combined(known.join_to(stored.unionByName(changes), ["txn_id"], "semi"))
+        entries.rewrite_days(self._merged(entries.read(touched), changes, known), touched, finishes=days)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, known: LookupTable) -> DataFrame:
+        """While the `known` ids are few, the other entries go from their old files to the new ones unshuffled."""
+        both = stored.unionByName(changes)
+        if not known.is_small:
+            return self.entries.evenly_sized(_combined(both))
+        updated = _combined(known.join_to(both, ["txn_id"], "semi"))
         inserted, unchanged = (known.join_to(rows, ["txn_id"], "anti") for rows in (changes, stored))
-        # Unchanged entries go straight from their old files to the new ones.
-        merged = unchanged.unionByName(entries.evenly_sized(inserted.unionByName(updated)))
-        entries.rewrite_days(merged, touched, finishes=days)
+        return unchanged.unionByName(self.entries.evenly_sized(inserted.unionByName(updated)))
 
 
 def _as_entries(arrivals: DataFrame) -> DataFrame:

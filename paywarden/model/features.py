@@ -1,5 +1,6 @@
 """Labels, splits and the four features: the amount and the frequency ranks of three categories."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from paywarden.operators.skew import LookupTable, row_bytes
 from paywarden.operators.verdicts import with_verdict
 from paywarden.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The category value that stands for null.
 UNKNOWN = "UNKNOWN"
 INDEX_COLUMNS = {"merchant_id": "merchant_index", "location": "location_index", "currency": "currency_index"}
@@ -53,6 +56,13 @@ def key_is_test(key: str, share: float = TEST_SHARE, seed: int = SPLIT_SEED) ->
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_SPLIT_BUCKETS)) < share * _SPLIT_BUCKETS
 
 
+def count_sides(split: DataFrame) -> tuple[int, int]:
+    """Report and return the numbers of training and test rows."""
+    train_rows, test_rows = split.agg(F.count_if(~F.col("is_test")), F.count_if("is_test")).first()
+    log.info("%d rows loaded: %d to train on, %d to test", train_rows + test_rows, train_rows, test_rows)
+    return train_rows, test_rows
+
+
 def rank_categories(rows: DataFrame) -> DataFrame:
     """Number each category's values from 0 by falling `row_count`, and then by code points."""
     values = _with_known_categories(rows).unpivot([], list(INDEX_COLUMNS), "feature", "feature_value")

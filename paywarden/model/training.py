@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.money import exact_amount
@@ -17,6 +17,7 @@ from paywarden.model.features import (
     FEATURE_COLUMNS,
     INPUT_COLUMNS,
     CategoryIndexes,
+    count_sides,
     with_amount_label,
     with_confirmed_label,
 )
@@ -45,15 +46,11 @@ class Holdout:
     @classmethod
     def of(cls, split: DataFrame, keep: Sequence[str] = ()) -> "Holdout":
         """Prepare rows that have a `label` and `is_test`, carrying the columns in `keep` along."""
-        is_test = F.col("is_test")
         carried = [*keep, "label", "is_test"]
         split = split.select(*INPUT_COLUMNS, *carried)
-        indexes = CategoryIndexes.learn(split.where(~is_test))
-        counts = Observation()
-        featured = indexes.with_features(split).select(*FEATURE_COLUMNS, *carried)
-        sides = F.count_if(~is_test).alias("train_rows"), F.count_if(is_test).alias("test_rows")
-        stored = materialize(featured.observe(counts, *sides))
-        return cls(indexes, stored, **counts.get)
+        indexes = CategoryIndexes.learn(split.where(~F.col("is_test")))
+        featured = materialize(indexes.with_features(split).select(*FEATURE_COLUMNS, *carried))
+        return cls(indexes, featured, *count_sides(featured))
 
     @property
     def loaded_rows(self) -> int:
@@ -120,7 +117,6 @@ class TrainingRun:
 def train_and_save(split: DataFrame, model_path: str, settings: FitSettings = DEFAULT_FIT) -> TrainingRun:
     """Fit, evaluate and save a model on rows that have a `label` and `is_test`. A failed save raises."""
     holdout = Holdout.of(split, keep=["txn_id", "user_id"])
-    log.info("%d rows loaded: %d to train on, %d to test", holdout.loaded_rows, holdout.train_rows, holdout.test_rows)
     model = holdout.fit(settings)
     if not model.weights.saw_both_labels:
         log.warning("the training rows do not hold both labels, so the model predicts a constant")

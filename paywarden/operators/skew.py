@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paywarden.sources.scratch import materialize
@@ -16,10 +16,12 @@ from paywarden.sources.sizes import input_bytes
 
 PIECE_ROWS_SETTING = "spark.paywarden.pieceRows"
 DEFAULT_PIECE_ROWS = 100_000
+# However large the input is, no group of more rows than this counts as a fair share for one core.
 MOST_TOLERATED_ROWS = 5_000_000
 # The bound on everything that is broadcast about heavy groups. On larger inputs the pieces grow instead.
 MAX_CUTS = 40_000
 SAMPLES_PER_PIECE = 16
+# About what a transaction takes in Parquet.
 STORED_ROW_BYTES = 64
 
 GROUP = "_group"
@@ -105,20 +107,27 @@ class LookupTable:
 
     @classmethod
     def of(cls, table: DataFrame) -> "LookupTable":
-        """Store a flat `table`, measuring its bytes on the way."""
-        measured = Observation()
-        stored = materialize(table.observe(measured, F.sum(row_bytes(table)).alias("size")))
-        return cls(stored, measured.get["size"] or 0)
+        """Store a flat `table` and measure it. Small files can unpack to much more, so their rows are measured."""
+        stored = materialize(table)
+        on_disk = cls(stored, input_bytes(stored))
+        if not on_disk.is_small:
+            return on_disk
+        return cls(stored, stored.coalesce(1).agg(F.zeroifnull(F.sum(row_bytes(stored)))).first()[0])
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's broadcast threshold."""
+        return self.size <= _broadcast_threshold(self.rows.sparkSession)
 
     def join_to(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
     ) -> DataFrame:
-        """Join by broadcast if the table is under the session's threshold, else by a salted shuffle.
+        """Join by broadcast if the table is small, else by a salted shuffle.
 
         `how` is inner, left, semi or anti. Heavy keys are sought in `key_source` if that is given, for when
         the same keys are cheaper to read there than from `rows`.
         """
-        if self.size <= _broadcast_threshold(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         salting = Salting.of(rows if key_source is None else key_source, keys)
         return salting.join(salting.spread(rows), self.rows, how)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.times import micros
 from paywarden.operators.ordered import OrderedGroups, overall, previous, running_sum
-from paywarden.operators.skew import LookupTable
+from paywarden.operators.skew import lookup
 from paywarden.sources.batches import AppendTable
 from paywarden.sources.scratch import materialize, temporary_folder
 
@@ -75,10 +75,10 @@ def _fold_in_turns(packs: DataFrame, keys: Sequence[str], wait: timedelta) -> Da
     turns.append(_fold(packs.where(F.isnull("begins_after")), keys, wait, due=F.lit(None)), 0)
     for turn in count(1):
         latest = turns.read_batch(spark, turn - 1)
-        waits = LookupTable.of(latest.groupBy(key).agg((F.max("_at") + micros(wait)).alias("due")))
-        if waits.size == 0:
+        if latest.isEmpty():
             break
+        waits = latest.groupBy(key).agg((F.max("_at") + micros(wait)).alias("due"))
         due = F.col("due")
-        reached = waits.join_to(later_packs, ["_key"]).where((F.col("begins_after") < due) & (due <= F.col("ends_at")))
+        reached = lookup(later_packs, waits, ["_key"]).where((F.col("begins_after") < due) & (due <= F.col("ends_at")))
         turns.append(_fold(reached, keys, wait, due), turn)
     return turns.read(spark)

@@ -1,11 +1,10 @@
 """Preparing, training, evaluating and applying the fraud model."""
 
-import logging
 from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.cli import ONCE, run_job
@@ -23,8 +22,6 @@ from paywarden.streaming.replay import Feed, deliver_in_stretches, replay
 from paywarden.streaming.runner import wait_for
 from paywarden.streaming.scoring import NewestModelScorer, RulesAndModel
 
-log = logging.getLogger(__name__)
-
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with the label from the amount and with missing inputs filled in."""
@@ -49,12 +46,9 @@ def train_test_split(spark: SparkSession, data_dir: str, out: str | None = None)
     """Write the archive's training and test rows apart, all copies of an id on one side, and list the ids."""
     path = f"{out or new_folder(spark, 'split')}/rows"
     split = read_table(spark, data_dir, "txn_archive").withColumn("is_test", features.key_is_test("txn_id"))
-    counts = Observation()
-    counted = split.observe(counts, F.count("*").alias("loaded"), F.count_if("is_test").alias("test"))
-    counted.write.partitionBy("is_test").parquet(path)
-    loaded, test = counts.get["loaded"], counts.get["test"]
-    log.info("%d rows loaded: %d to train on, %d to test", loaded, loaded - test, test)
+    split.write.partitionBy("is_test").parquet(path)
     written = spark.read.schema(split.schema).parquet(path)
+    features.count_sides(written)
     per_id = written.groupBy("txn_id", "is_test").agg(F.count("*").alias("row_count"))
     return per_id.select("txn_id", "row_count", "is_test")
 

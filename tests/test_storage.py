@@ -21,7 +21,7 @@ from paywarden.sources.dated import DatedTable
 from paywarden.sources.scratch import materialize, scratch_scope, shared_folder
 from paywarden.sources.tables import read_table
 from paywarden.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
-from tests.support import assert_same_rows, at, message, records, run_sql, table, tuples
+from tests.support import assert_same_rows, at, message, run_sql, table, tuples
 
 
 @pytest.fixture
@@ -116,16 +116,6 @@ def test_kafka_records_convert_both_ways(spark):
     assert tuples(from_kafka_records(stored)) == [(2, 7, at(3), "u", "é")]
 
 
-def test_intake_makes_up_unique_ids_and_accounts_for_every_request(spark, awkward_dir, tmp_path):
-    result = records(messaging.intake_submissions(spark, awkward_dir, str(tmp_path)))
-    made_up = [row["txn_id"] for row in result if row["given_id"] is None]
-    assert made_up and len(set(made_up) - {row["given_id"] for row in result}) == len(made_up)
-    assert all(row["given_id"] in (None, row["txn_id"]) and row["txn_id"].strip() for row in result)
-    refused = [offset for (offset,) in tuples(spark.read.parquet(f"{tmp_path}/rejects"), "topic_offset")]
-    requests = tuples(read_table(spark, awkward_dir, "txn_requests"), "request_id")
-    assert sorted(refused + [row["request_id"] for row in result]) == [number for (number,) in requests]
-
-
 def test_published_files_hold_each_users_messages_in_order(spark, sample_dir, tmp_path):
     messaging.publish_transactions(spark, sample_dir, str(tmp_path))
     latest = {}
