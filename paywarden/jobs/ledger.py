@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from paywarden.functions.text import has_text
 from paywarden.functions.times import utc_date
 from paywarden.operators.days import arrived_on, spanning
-from paywarden.operators.skew import LookupTable
 from paywarden.schemas import EVENT_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_FIELDS, schema_of
 from paywarden.session import concurrently
 from paywarden.sources.dated import DatedTable
-from paywarden.sources.scratch import materialize
 
 _ENTRY_SCHEMA = (
     f"{schema_of(TRANSACTION_FIELDS)}, last_seq bigint, last_arrived_at timestamp,"
@@ -50,24 +48,19 @@ class Ledger:
         if not days:
             return
         batch = arrived_on(spanning(transactions, days), days)
-        changes, _ = concurrently(
+        arrivals, entries = batch.where(has_text("txn_id")), self.entries
+        days_to_update, _ = concurrently(
             self.spark,
-            lambda: materialize(_combined(_as_entries(batch.where(has_text("txn_id"))))),
+            lambda: self._days_holding(arrivals),
             lambda: self.rejects.overwrite_days(batch.where(~has_text("txn_id"))),
         )
-        entries = self.entries
-        known = LookupTable.of(entries.read().select("txn_id", "first_day").join(changes, "txn_id", "semi"))
-        touched = {*days, *(day for (day,) in known.rows.select("first_day").distinct().collect())}
-        entries.rewrite_days(self._merged(entries.read(touched), changes, known), touched, finishes=days)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, known: LookupTable) -> DataFrame:
-        """While the `known` ids are few, the other entries go from their old files to the new ones unshuffled."""
-        both = stored.unionByName(changes)
-        if not known.is_small:
-            return self.entries.evenly_sized(_combined(both))
-        updated = _combined(known.join_to(both, ["txn_id"], "semi"))
-        inserted, unchanged = (known.join_to(rows, ["txn_id"], "anti") for rows in (changes, stored))
-        return unchanged.unionByName(self.entries.evenly_sized(inserted.unionByName(updated)))
+        touched = {*days, *days_to_update}
+        merged = _combined(entries.read(touched).drop("first_day").unionByName(_as_entries(arrivals)))
+        entries.rewrite_days(entries.evenly_sized(merged), touched, finishes=days)
+
+    def _days_holding(self, arrivals: DataFrame) -> list[date]:
+        known = self.entries.read().join(arrivals.select("txn_id").distinct(), "txn_id", "semi")
+        return [day for (day,) in known.select("first_day").distinct().collect()]
 
 
 def _as_entries(arrivals: DataFrame) -> DataFrame:

@@ -29,14 +29,16 @@ class Handover:
 
     @classmethod
     def to(cls, batch: DataFrame, batch_id: int, table: VersionedTable, keys: Sequence[str]) -> "Handover":
-        """Open `table` for `batch`. Where the state outweighs the batch, other keys bypass its shuffles."""
+        """Open `table` for `batch`. If the batch is small and the state larger, other keys bypass its shuffles."""
         state = table.read(batch.sparkSession, before=batch_id)
-        if input_bytes(state) <= input_bytes(batch):
-            return cls(table, batch_id, state, state.limit(0))
         key = F.xxhash64(*keys).alias("_key")
-        present, keyed = LookupTable.of(batch.select(key).distinct()), state.select("*", key)
-        active, idle = (present.join_to(keyed, ["_key"], how).drop("_key") for how in ("semi", "anti"))
-        return cls(table, batch_id, active, idle)
+        if input_bytes(state) > input_bytes(batch):
+            present = LookupTable.of(batch.select(key).distinct())
+            if present.is_small:
+                keyed = state.select("*", key)
+                active, idle = (present.join_to(keyed, ["_key"], how).drop("_key") for how in ("semi", "anti"))
+                return cls(table, batch_id, active, idle)
+        return cls(table, batch_id, state, state.limit(0))
 
     def with_state(self, batch: DataFrame) -> DataFrame:
         """The rows of `batch` and of the active state. Columns that one side lacks are null there."""

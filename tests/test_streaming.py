@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from paywarden import RuleLimits
 from paywarden.operators.codec import decode_alerts
 from paywarden.operators.intake import as_submissions
-from paywarden.plans import messaging_sql, streams_sql
+from paywarden.plans import messaging_sql, streams, streams_sql
 from paywarden.reports.dashboard import count_alerts
 from paywarden.schemas import TABLE_SCHEMAS
+from paywarden.session import session_settings
 from paywarden.sources.batches import AppendTable, VersionedTable
 from paywarden.sources.dated import DatedTable
-from paywarden.sources.tables import read_table, stream_files, stream_table
+from paywarden.sources.tables import read_table, stream_files, stream_table, table_path
 from paywarden.sources.topics import FolderTopic
+from paywarden.streaming import handover
 from paywarden.streaming.alerts import AlertCollector, LiveCounters, Notifier, UserRisk, alert_latencies
 from paywarden.streaming.archiver import start_archiver
 from paywarden.streaming.detector import Detector
 from paywarden.streaming.handover import Handover
-from paywarden.streaming.replay import Feed, deliver_in_stretches
+from paywarden.streaming.replay import STRETCHES_SETTING, Feed, deliver_in_stretches
 from paywarden.streaming.runner import start_files, wait_for
 from paywarden.streaming.services import Services
 from paywarden.streaming.trailing import ClientClockScorer, RetryFilter
@@ -236,9 +238,9 @@ def test_idle_keys_bypass_a_small_batch_and_stay_in_the_state(spark, folder, tmp
         f"{tmp_path}/batch"
     )
     batch = spark.read.parquet(f"{tmp_path}/batch")
-    handover = Handover.to(batch, 1, state, ["key"])
-    assert tuples(handover.active) == [(None, 1), ("7", 1)]
-    handover.hand_on(handover.with_state(batch).groupBy("key").agg(F.sum("seen").alias("seen")))
+    carried = Handover.to(batch, 1, state, ["key"])
+    assert tuples(carried.active) == [(None, 1), ("7", 1)]
+    carried.hand_on(carried.with_state(batch).groupBy("key").agg(F.sum("seen").alias("seen")))
     assert state.read(spark).count() == 5001
     assert tuples(state.read(spark).where("seen > 1")) == [(None, 2), ("7", 2)]
 
@@ -290,6 +292,29 @@ def test_a_crash_after_any_write_loses_and_repeats_nothing(
     assert_same_rows(read(spark, job).select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (streams.late_event_scoring_stream, streams_sql.CLIENT_CLOCK_TOTALS),
+        (streams.detect_with_raw_sink_stream, streams_sql.DETECTOR_OUTPUTS_BY_DAY),
+        (streams.drop_retries_stream, streams_sql.WITHOUT_RETRIES),
+        (streams.suppress_repeat_alerts_stream, streams_sql.NOTIFICATIONS),
+        (streams.user_risk_upsert_stream, streams_sql.USER_RISK),
+    ],
+    ids=["client clock", "detector", "retries", "notifier", "user risk"],
+)
+def test_batches_cut_inside_a_busy_hour_with_idle_keys_bypassing(spark, awkward_dir, tmp_path, monkeypatch, plan, sql):
+    for name in TABLE_SCHEMAS:
+        rows = read_table(spark, awkward_dir, name)
+        if "arrived_at" in rows.columns:
+            rows = rows.where(F.col("arrived_at").between(at(86400 - 120), at(86400 + 900)))
+        rows.write.parquet(table_path(tmp_path, name))
+    # State has fewer columns than its batch, so this makes it look the larger of the two.
+    monkeypatch.setattr(handover, "input_bytes", lambda rows: -len(rows.columns))
+    with session_settings(spark, {STRETCHES_SETTING: "8"}):
+        assert_same_rows(plan(spark, str(tmp_path)), run_sql(tmp_path, sql))
+
+
 def test_the_services_run_side_by_side(spark, awkward_dir, folder):
     services = Services(folder, FolderTopic(f"{folder}/transactions"), FolderTopic(f"{folder}/alerts"))
     queries = services.start(
