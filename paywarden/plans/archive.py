@@ -16,21 +16,30 @@ from paywarden.streaming.runner import wait_for
 
 
 def archive_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream the transaction topic into an archive filed by the day of processing."""
+    """Stream the transaction topic into an archive filed by the day of processing.
+
+    A topic forgets old messages. The archive keeps one row for each, readable or not, for training and audits.
+    """
     archive = DatedTable(spark, out or new_folder(spark, "archive"))
     wait_for(start_archiver(stream_table(spark, data_dir, "txn_messages"), archive.path, every=None))
     return archive.read()
 
 
 def archive_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the whole transaction topic as one flat snapshot."""
+    """Write the whole transaction topic as one flat snapshot.
+
+    It gives a quick table to analyse or train on where no archiver is running.
+    """
     out = out or new_folder(spark, "snapshot")
     write_snapshot(read_table(spark, data_dir, "txn_messages"), out)
     return spark.read.parquet(out)
 
 
 def archive_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """File the history by day, and rebuild the days that the transaction topic still covers."""
+    """File the history by day, and rebuild the days that the transaction topic still covers.
+
+    This repairs the archive after the archiver was down or wrote twice. Running it again changes nothing.
+    """
     archive = _filed_by_day(spark, data_dir, out)
     backfill(read_table(spark, data_dir, "txn_messages"), archive)
     return archive.read()
@@ -39,7 +48,10 @@ def archive_backfill(spark: SparkSession, data_dir: str, out: str | None = None)
 def archive_compaction(
     spark: SparkSession, data_dir: str, out: str | None = None, commits: int = 3, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """File the history in several `commits`, compact it, and report each day's rows and files."""
+    """File the history in several `commits`, compact it, and report each day's rows and files.
+
+    Frequent commits leave thousands of small files a day, and every later scan pays for opening them.
+    """
     archive = DatedTable(spark, out or new_folder(spark, "archive"))
     rows = read_table(spark, data_dir, "txn_archive")
     for commit in range(commits):
@@ -69,7 +81,10 @@ def daily_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the transactions into a ledger in `batches` of whole days."""
+    """Merge the transactions into a ledger in `batches` of whole days.
+
+    Accounting needs each payment once and in its latest form, however often it was sent.
+    """
     transactions = read_table(spark, data_dir, "txn_events")
     ledger = Ledger(spark, out or new_folder(spark, "ledger"))
     for days in consecutive_groups(arrival_days(transactions), batches):

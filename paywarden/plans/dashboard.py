@@ -28,10 +28,16 @@ def alert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_alerted_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten users with the most serious alerts."""
+    """Each day's ten users with the most serious alerts.
+
+    This is the investigators' work queue: critical alerts weigh most, then high ones, then all together.
+    """
     return dashboard.daily_queue(read_table(spark, data_dir, "stored_alerts"))
 
 
 def alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts, users and transactions by day, severity and location, with every subtotal."""
+    """Alerts, users and transactions by day, severity and location, with every subtotal.
+
+    Distinct counts cannot be added up, so the dashboard needs each level of its drill-down computed here.
+    """
     return dashboard.breakdown(read_table(spark, data_dir, "stored_alerts"))

@@ -12,13 +12,19 @@ from paywarden.sources.tables import read_table
 
 
 def rolling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with its user's exact spend and count over the trailing minute."""
+    """Each transaction with its user's exact spend and count over the trailing minute.
+
+    These are the two figures that the window rules test, and they explain why a rule did or did not hit.
+    """
     totals = rules.with_window_totals(read_table(spark, data_dir, "txn_events"))
     return totals.select("seq", "user_id", "arrived_at", "amount", "window_total", "window_count")
 
 
 def score_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score all transactions with the three rules into an alert table, with a quarantine beside it."""
+    """Score all transactions with the three rules into an alert table, with a quarantine beside it.
+
+    It gives the same alerts as the streaming detector, for backlogs and for trying out new limits.
+    """
     out = out or new_folder(spark, "scoring")
     scoring.score_table(read_table(spark, data_dir, "txn_events"), f"{out}/alerts", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/alerts").select("seq", *ALERT_COLUMNS)
@@ -40,13 +46,20 @@ def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the rules over the archive on the clients' own timestamps."""
+    """Replay the rules over the archive on the clients' own timestamps.
+
+    The archive does not know when a message arrived, only when its batch was written, so the client's time is the
+    best clock it has. There is one row per transaction and rule hit.
+    """
     out = out or new_folder(spark, "rescoring")
     return scoring.rescore_history(read_table(spark, data_dir, "txn_archive"), f"{out}/quarantine")
 
 
 def incremental_daily_scoring(spark: SparkSession, data_dir: str, out: str | None = None, runs: int = 3) -> DataFrame:
-    """Score the transactions in successive `runs` of whole days, as a scheduler would."""
+    """Score the transactions in successive `runs` of whole days, as a scheduler would.
+
+    A run costs only its own days, and the table ends up as if everything had been scored at once.
+    """
     transactions = read_table(spark, data_dir, "txn_events")
     table = scoring.daily_alert_table(spark, out or new_folder(spark, "daily-alerts"))
     for days in consecutive_groups(arrival_days(transactions), runs):

@@ -13,7 +13,10 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rule_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule limits that would flag only a given share of each day's active users."""
+    """The rule limits that would flag only a given share of each day's active users.
+
+    It derives limits from how many users the investigators can look at.
+    """
     return estimates.rule_limits_by_share(read_table(spark, data_dir, "txn_events"))
 
 
@@ -25,5 +28,8 @@ def approx_distinct_users(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and merchants that each make up at least half a percent of the traffic."""
+    """The users and merchants that each make up at least half a percent of the traffic.
+
+    These keys flood the rules with alerts and may deserve limits of their own.
+    """
     return estimates.hot_keys(read_table(spark, data_dir, "txn_events"))

@@ -7,30 +7,48 @@ from paywarden.sources.tables import read_table, read_tables
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's alerts grouped into cases, with the worst severity and the money at stake."""
+    """Each user's alerts grouped into cases, with the worst severity and the money at stake.
+
+    One incident raises many alerts. An investigator wants it as one item, which half an hour of quiet closes.
+    """
     return investigation.cases(read_table(spark, data_dir, "stored_alerts"))
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction that contributed to a window alert, whether or not it raised one itself."""
+    """Every transaction that contributed to a window alert, whether or not it raised one itself.
+
+    An alert names only the payment that crossed the limit, and the ones before it are just as suspect.
+    """
     return investigation.evidence(read_table(spark, data_dir, "txn_events"))
 
 
 def velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with its user's spend, count and merchants over the trailing hour and day."""
+    """Each transaction with its user's spend, count and merchants over the trailing hour and day.
+
+    Someone who knows the rules stays under them by going slowly, which only longer windows reveal.
+    """
     return investigation.velocity(read_table(spark, data_dir, "txn_events"))
 
 
 def merchant_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's share of alerted transactions, and its confirmed and missed fraud."""
+    """Each merchant's share of alerted transactions, and its confirmed and missed fraud.
+
+    The rules watch users, so a compromised merchant shows only when their alerts are put together.
+    """
     return investigation.merchant_rates(*read_tables(spark, data_dir, "txn_archive", "stored_alerts", "fraud_labels"))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of users linked, through chains of any length, by alerts at one merchant in one hour."""
+    """Groups of users linked, through chains of any length, by alerts at one merchant in one hour.
+
+    Accounts that act together are likely to be run together. A ring is named by its smallest user id.
+    """
     return investigation.rings(read_table(spark, data_dir, "stored_alerts"))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's nearness to confirmed fraud, spread over shared merchants."""
+    """Each user's nearness to confirmed fraud, spread over shared merchants.
+
+    It points to users who have raised no alert themselves but shop where the known fraud took place.
+    """
     return investigation.risk_by_association(*read_tables(spark, data_dir, "txn_events", "fraud_labels"))

@@ -22,7 +22,11 @@ BROKER_SETTING = "spark.paywarden.broker"
 
 
 def intake_submissions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Complete and publish the submitted transactions, and show each message next to its receipt."""
+    """Complete and publish the submitted transactions, and show each message next to its receipt.
+
+    Clients may leave out the id, the time and the currency, and everything downstream needs them. There is one row
+    per readable request; the others go to a rejects folder.
+    """
     out = out or new_folder(spark, "intake")
     intake = Intake(out, FolderTopic(f"{out}/transactions"))
     intake.process(as_submissions(read_table(spark, data_dir, "txn_requests")), 0)
@@ -38,7 +42,11 @@ def intake_submissions(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def decode_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Sort the transaction topic into a typed table and a quarantine, and show both."""
+    """Sort the transaction topic into a typed table and a quarantine, and show both.
+
+    One bad producer must not stop detection, so every message gives a row, with a `reject_reason` if it is
+    unusable.
+    """
     out = out or new_folder(spark, "decoding")
     decoded = sort_messages(read_table(spark, data_dir, "txn_messages"), f"{out}/messages")
     return decoded.select(*MESSAGE_POSITION, *TRANSACTION_COLUMNS, "reject_reason")
@@ -58,7 +66,10 @@ def publish_transactions(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def publish_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export the stored alerts as messages without a key, and decode what was written."""
+    """Export the stored alerts as messages without a key, and decode what was written.
+
+    Other systems get their alerts this way. Reading the export back shows that it has lost nothing.
+    """
     topic = FolderTopic(out or new_folder(spark, "alerts"))
     alerts = read_table(spark, data_dir, "stored_alerts").withColumn("arrived_at", F.current_timestamp())
     topic.publish(codec.encode_alerts(codec.numbered_as_messages(alerts, "alert_seq")), 0)
@@ -67,7 +78,10 @@ def publish_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def submit_to_dashboard(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Pass the submissions through intake, detection and the alert store, and count each user's alerts."""
+    """Pass the submissions through intake, detection and the alert store, and count each user's alerts.
+
+    Each stage reads only what the one before it wrote, so this proves that the stages fit together.
+    """
     out = out or new_folder(spark, "services")
     services = Services(out, FolderTopic(f"{out}/transactions"), FolderTopic(f"{out}/alerts"))
     services.intake.process(as_submissions(read_table(spark, data_dir, "txn_requests")), 0)

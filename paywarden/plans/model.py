@@ -24,18 +24,27 @@ from paywarden.streaming.scoring import NewestModelScorer, RulesAndModel
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with the label from the amount and with missing inputs filled in."""
+    """The archive with the label from the amount and with missing inputs filled in.
+
+    This is what the model learns from, row for row, before categories are turned into numbers.
+    """
     labelled = features.with_amount_label(read_table(spark, data_dir, "txn_archive"))
     return labelled.select("txn_id", "user_id", *features.INPUT_COLUMNS, "category", "date_partition", "label")
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's merchants, locations and currencies, numbered by frequency."""
+    """The archive's merchants, locations and currencies, numbered by frequency.
+
+    These numbers are the model's three category features. The most common value gets 0.
+    """
     return features.rank_categories(read_table(spark, data_dir, "txn_archive"))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recent transaction's feature vector, with ranks from the archive, spelled out as four columns."""
+    """Each recent transaction's feature vector, with ranks from the archive, spelled out as four columns.
+
+    The ranks must be those the model was trained with, so new transactions never influence them.
+    """
     archive, transactions = read_tables(spark, data_dir, "txn_archive", "txn_events")
     vectors = features.with_vector(features.CategoryIndexes.learn(archive).with_features(transactions))
     elements = [F.col("vector")[place].alias(name) for place, name in enumerate(features.FEATURE_COLUMNS)]
@@ -43,7 +52,10 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the archive's training and test rows apart, all copies of an id on one side, and list the ids."""
+    """Write the archive's training and test rows apart, all copies of an id on one side, and list the ids.
+
+    A retry on the other side of the split would let the model be tested on a row that it has seen.
+    """
     path = f"{out or new_folder(spark, 'split')}/rows"
     split = read_table(spark, data_dir, "txn_archive").withColumn("is_test", features.key_is_test("txn_id"))
     split.write.partitionBy("is_test").parquet(path)
@@ -54,7 +66,10 @@ def train_test_split(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Train, evaluate and save the model on the archive, and predict every archived row."""
+    """Train, evaluate and save the model on the archive, and predict every archived row.
+
+    A fifth of the rows is held out, and `test_auc` says how well the model ranks those.
+    """
     run = training.train_and_save(_amount_labelled_split(spark, data_dir), out or new_folder(spark, "model"))
     columns = ["txn_id", "user_id", "amount", "label", "is_test", "probability", "prediction", "test_auc"]
     return run.predictions().select(*columns)
@@ -77,7 +92,10 @@ def run_analytics_jobs(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def fit_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the whole archive, and show the weights and the objective that they reach."""
+    """Fit the whole archive, and show the weights and the objective that they reach.
+
+    The penalty sets useless weights to zero, so the one row tells which features the model relies on.
+    """
     labelled = features.with_amount_label(read_table(spark, data_dir, "txn_archive"))
     rows = training.Holdout.of(labelled.withColumn("is_test", F.lit(False)))
     weights = rows.fit().weights
@@ -90,7 +108,10 @@ def fit_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Save a model fitted on the archive, load it again and predict the recent transactions with it."""
+    """Save a model fitted on the archive, load it again and predict the recent transactions with it.
+
+    Scoring needs only the model's folder, so it can run long after training and without the archive.
+    """
     out = out or new_folder(spark, "model")
     archive, transactions = read_tables(spark, data_dir, "txn_archive", "txn_events")
     FraudModel.fit(features.with_amount_label(archive)).save(out)
@@ -99,7 +120,10 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def train_on_confirmed_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Train, evaluate and save the model on confirmed outcomes instead of the label from the amount."""
+    """Train, evaluate and save the model on confirmed outcomes instead of the label from the amount.
+
+    Only such a model can know something that the large-payment rule does not.
+    """
     run = training.train_and_save(_confirmed_split(spark, data_dir), out or new_folder(spark, "model"))
     return run.predictions().select("txn_id", "user_id", "label", "is_test", "probability", "test_auc")
 
@@ -117,17 +141,26 @@ def tune_model_penalty(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loss that weekly retraining would have had in each week of the archive."""
+    """The loss that weekly retraining would have had in each week of the archive.
+
+    It shows how the model would have done in service, where labels come late and the future is unknown.
+    """
     return training.backtest_weekly(*read_tables(spark, data_dir, "txn_archive", "fraud_labels"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature of the recent transactions has moved from the archive."""
+    """How far each feature of the recent transactions has moved from the archive.
+
+    A growing distance, or many values that the model has never seen, means that it is time to retrain.
+    """
     return history.drift(*read_tables(spark, data_dir, "txn_archive", "txn_events"))
 
 
 def rules_and_model_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Train and save a model on confirmed outcomes, and then score the stream with it and with the rules."""
+    """Train and save a model on confirmed outcomes, and then score the stream with it and with the rules.
+
+    Seeing both scores on each transaction lets a model prove itself before it replaces a rule.
+    """
     out = out or new_folder(spark, "rules-and-model")
     transactions, archive, labels = read_tables(spark, data_dir, "txn_events", "txn_archive", "fraud_labels")
     confirmed = features.with_confirmed_label(archive.select("txn_id", *features.INPUT_COLUMNS), labels)

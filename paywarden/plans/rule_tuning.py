@@ -7,40 +7,64 @@ from paywarden.sources.tables import read_table, read_tables
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts and users that each rule would give under other limits and window lengths."""
+    """The alerts and users that each rule would give under other limits and window lengths.
+
+    It tells how much work a change would bring the investigators, before the change is made.
+    """
     return rule_tuning.threshold_sweep(read_table(spark, data_dir, "txn_events"))
 
 
 def rolling_vs_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing-minute rules beside the same rules on fixed minutes."""
+    """The trailing-minute rules beside the same rules on fixed minutes.
+
+    Fixed minutes are cheaper to keep. Rows with rolling hits but no tumbling hit are the bursts they would miss.
+    """
     return rule_tuning.compare_with_fixed_windows(read_table(spark, data_dir, "txn_events"))
 
 
 def clock_choice_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that depend on whether arrival time or the client's timestamp is trusted."""
+    """The alerts that depend on whether arrival time or the client's timestamp is trusted.
+
+    Delayed uploads look like a burst by arrival, and a client can hide a real burst by spacing its timestamps.
+    """
     return rule_tuning.compare_clocks(read_table(spark, data_dir, "txn_events"))
 
 
 def retry_inflated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that fire only because retried transactions count twice."""
+    """The alerts that fire only because retried transactions count twice.
+
+    These are the false alarms that removing retries ahead of the detector would save.
+    """
     return rule_tuning.hits_from_retries(read_table(spark, data_dir, "txn_events"))
 
 
 def mixed_currency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spend alerts whose total adds up different currencies."""
+    """The spend alerts whose total adds up different currencies.
+
+    Amounts are not converted, so such a total may mean nothing. `still_hits` marks the alerts that stand anyway.
+    """
     return rule_tuning.hits_mixing_currencies(read_table(spark, data_dir, "txn_events"))
 
 
 def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule, and all three together, judged against confirmed outcomes."""
+    """Each rule, and all three together, judged against confirmed outcomes.
+
+    It shows which rule finds fraud and which mostly raises false alarms.
+    """
     return rule_tuning.precision_and_recall(*read_tables(spark, data_dir, "txn_events", "fraud_labels"))
 
 
 def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well amount, trailing spend and trailing count each rank confirmed fraud."""
+    """How well amount, trailing spend and trailing count each rank confirmed fraud.
+
+    The ROC area rates a measure whatever limit is put on it: 0.5 is chance, and 1 is perfect.
+    """
     return rule_tuning.ranking_power(*read_tables(spark, data_dir, "txn_events", "fraud_labels"))
 
 
 def amount_limit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and false alarms of the large-payment rule for every possible limit."""
+    """Precision, recall and false alarms of the large-payment rule for every possible limit.
+
+    A limit can be read off it for any tolerable rate of false alarms.
+    """
     return rule_tuning.amount_curve(*read_tables(spark, data_dir, "txn_events", "fraud_labels"))

@@ -23,7 +23,10 @@ from paywarden.streaming.windows import AlertRates, ClientTimeBuckets, FixedWind
 
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the detector over the transaction topic, and decode the alerts that it published."""
+    """Run the detector over the transaction topic, and decode the alerts that it published.
+
+    There is one row per message and rule hit, under the position of the message that raised it.
+    """
     return _published_alerts(spark, _run_detector(spark, data_dir, out))
 
 
@@ -33,7 +36,10 @@ def detect_fraud_wall_clock(spark: SparkSession, data_dir: str, out: str | None
 
 
 def detect_with_raw_sink_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the detector with a copy of every transaction, and count each of its outputs per arrival date."""
+    """Run the detector with a copy of every transaction, and count each of its outputs per arrival date.
+
+    The copy shows what the detector saw when it raised an alert, and a restart never lets the two drift apart.
+    """
     detector = _run_detector(spark, data_dir, out, keep_raw=True)
     written = (
         detector.raw.read(spark)
@@ -55,35 +61,50 @@ def high_value_alerts_stream(spark: SparkSession, data_dir: str, out: str | None
 
 
 def tumbling_alerts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Test the window rules once per user and clock minute of arrival."""
+    """Test the window rules once per user and clock minute of arrival.
+
+    This gives one alert where the trailing rules give a flood, but misses bursts that straddle two minutes.
+    """
     job = FixedWindowAlerts(out or new_folder(spark, "fixed-minutes"))
     replay(job.start, read_table(spark, data_dir, "txn_events").select(*RULE_INPUTS))
     return job.read(spark)
 
 
 def client_time_buckets_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Test the window rules on minutes of the client's clock, setting aside rows over five minutes off."""
+    """Test the window rules on minutes of the client's clock, setting aside rows over five minutes off.
+
+    Payments that were held up on the way then count in the minute in which they were made.
+    """
     job = ClientTimeBuckets(out or new_folder(spark, "client-minutes"))
     replay(lambda rows: [job.start(rows), job.start_setting_aside(rows)], read_table(spark, data_dir, "txn_events"))
     return job.read(spark)
 
 
 def late_event_scoring_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep trailing totals on the client's clock, counting late rows at once."""
+    """Keep trailing totals on the client's clock, counting late rows at once.
+
+    Every scorable transaction gets its row in the batch that brings it, and later arrivals never change it.
+    """
     job = ClientClockScorer(out or new_folder(spark, "client-clock"))
     replay(job.start, read_table(spark, data_dir, "txn_events").select(*RULE_INPUTS, "event_time"))
     return job.output.read(spark)
 
 
 def user_bursts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Summarise each user's runs of transactions that are less than a minute apart."""
+    """Summarise each user's runs of transactions that are less than a minute apart.
+
+    Card testing shows up as one long burst, which is easier to read than its many alerts.
+    """
     job = UserBursts(out or new_folder(spark, "bursts"))
     replay(job.start, read_table(spark, data_dir, "txn_events").select(*RULE_INPUTS))
     return job.read(spark)
 
 
 def drop_retries_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Remove clients' retries from the transactions, remembering each one for an hour."""
+    """Remove clients' retries from the transactions, remembering each one for an hour.
+
+    The rules count a retry like a new payment, so this belongs in front of the detector.
+    """
     job = RetryFilter(out or new_folder(spark, "retries"))
     replay(job.start, read_table(spark, data_dir, "txn_events"))
     return job.output.read(spark)
@@ -104,28 +125,40 @@ def dashboard_stats_stream(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def suppress_repeat_alerts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Notify at most once in ten minutes per user and severity."""
+    """Notify at most once in ten minutes per user and severity.
+
+    The rules alert on every payment of a burst. People are told once, with the number of alerts held back.
+    """
     job = Notifier(out or new_folder(spark, "notifier"))
     replay(job.start, read_table(spark, data_dir, "alert_messages"))
     return job.output.read(spark)
 
 
 def user_risk_upsert_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the alert topic into one risk row per user."""
+    """Merge the alert topic into one risk row per user.
+
+    Other services can then look a user up without scanning the alerts. A redelivered alert counts once.
+    """
     job = UserRisk(out or new_folder(spark, "user-risk"))
     replay(job.start, read_table(spark, data_dir, "alert_messages"))
     return job.output.read(spark)
 
 
 def alert_rate_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Track the last hour's alerts per severity, every quarter of an hour."""
+    """Track the last hour's alerts per severity, every quarter of an hour.
+
+    A jump in alerts with few users points to one account; a jump in both points to an attack or a bad limit.
+    """
     job = AlertRates(out or new_folder(spark, "alert-rates"))
     replay(job.start, read_table(spark, data_dir, "alert_messages"))
     return job.read(spark)
 
 
 def alert_latency_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Join the alert topic to the transaction topic, and measure how long each alert took."""
+    """Join the alert topic to the transaction topic, and measure how long each alert took.
+
+    There is one row per alert and matching transaction of the hour before it. Over five seconds counts as slow.
+    """
     out = out or new_folder(spark, "latencies")
     topics = read_table(spark, data_dir, "alert_messages"), read_table(spark, data_dir, "txn_messages")
     replay(lambda alerts, transactions: start_files(alert_latencies(alerts, transactions), out), *topics)
