@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paywarden.session import available_cores
 from paywarden.sources.scratch import materialize
 from paywarden.sources.sizes import input_bytes
 
@@ -152,7 +153,7 @@ def _tolerated_rows(spark: SparkSession, all_rows: float) -> float:
     """A group within one core's fair share holds no stage up, and is left whole unless a piece size is set."""
     if spark.conf.get(PIECE_ROWS_SETTING, None) is not None:
         return 0
-    return min(all_rows / spark.sparkContext.defaultParallelism, MOST_TOLERATED_ROWS)
+    return min(all_rows / available_cores(spark), MOST_TOLERATED_ROWS)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

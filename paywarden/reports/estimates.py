@@ -13,6 +13,7 @@ from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators.rules import MEASURES, RULE_INPUTS, with_window_totals
 from paywarden.schemas import TOTAL
 from paywarden.sources.scratch import materialize
+from paywarden.sources.sizes import in_few_tasks
 
 AMOUNT_SHARES = (Decimal("0.5"), Decimal("0.9"), Decimal("0.99"), Decimal("0.999"))
 LIMIT_SHARES = AMOUNT_SHARES[1:]
@@ -21,14 +22,13 @@ LIMIT_SHARES = AMOUNT_SHARES[1:]
 QUANTILE_ACCURACY = 10_000
 # 2^14 retained hashes: exact below that many users, a standard error of 0.8% above, and at most 128 KiB.
 USER_SKETCH_BITS = 14
-SKETCHES_PER_CORE = 4
 
 
 def amount_quantiles(archive: DataFrame, shares: Sequence[Decimal] = AMOUNT_SHARES) -> DataFrame:
     """Per currency and share `p`, an amount that about that share of its finite amounts do not exceed."""
     amounts = archive.select(currency_or_default().alias("currency"), finite("amount").alias("amount")).dropna()
     summaries = (
-        _in_few_partitions(amounts)
+        in_few_tasks(amounts)
         .groupBy("currency")
         .agg(F.count("*").alias("row_count"), _quantiles("amount", shares).alias("estimates"))
     )
@@ -48,7 +48,7 @@ def rule_limits_by_share(
     user_days = totals.groupBy("user_id", utc_date("arrived_at"))
     peaks = materialize(user_days.agg(*[F.max(name).cast(TOTAL).alias(name) for name in MEASURES]).select(*MEASURES))
     as_double = {name: F.col(name).cast("double") for name in MEASURES}
-    sketched = _in_few_partitions(peaks).agg(*[_quantiles(as_double[name], shares) for name in MEASURES]).first()
+    sketched = in_few_tasks(peaks).agg(*[_quantiles(as_double[name], shares) for name in MEASURES]).first()
     results = [
         F.struct(
             F.lit(name).alias("measure"),
@@ -104,7 +104,7 @@ def hot_keys(transactions: DataFrame, share: float = 0.005) -> DataFrame:
         )
         for kind, column in kinds.items()
     ]
-    keys = _in_few_partitions(transactions.select(*kinds.values()))
+    keys = in_few_tasks(transactions.select(*kinds.values()))
     summary = keys.agg(F.count("*").alias("total_rows"), F.array(*tops).alias("tops"))
     found = summary.select("total_rows", F.inline("tops")).select("total_rows", "key_kind", F.inline("top"))
     return found.where(F.isnotnull("item") & (F.col("count") >= 0.9 * share * F.col("total_rows"))).select(
@@ -118,8 +118,3 @@ def _quantiles(value: Column | str, shares: Sequence[Decimal]) -> Column:
 
 def _share(share: Decimal) -> Column:
     return F.lit(share).cast("decimal(4,3)")
-
-
-def _in_few_partitions(rows: DataFrame) -> DataFrame:
-    """Tie the number of partial sketches that one task must merge to the cluster's size, not the data's."""
-    return rows.coalesce(SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)

@@ -1,5 +1,6 @@
 """Creating a Spark session and working with one."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +36,17 @@ def build_session(app_name: str = "paywarden", settings: Mapping[str, str] | Non
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def available_cores(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster may still be growing, so its shuffle width is a lower bound."""
+    present = spark.sparkContext.defaultParallelism
+    return present if is_local(spark) else max(present, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block and restore the session afterwards."""

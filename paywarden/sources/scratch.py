@@ -1,6 +1,5 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -9,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paywarden.session import is_local
 from paywarden.sources import files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="paywarden-"))
     return context.getCheckpointDir()

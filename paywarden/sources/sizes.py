@@ -1,9 +1,12 @@
-"""What the size of the input says about how to run a job, without running anything."""
+"""Fitting the number of tasks to the input and the cluster, without running anything."""
 
 from pyspark.sql import DataFrame
 
+from paywarden.session import available_cores
+
 SMALLEST_USEFUL_PARTITION = 256 * 1024
 LARGEST_ROW_GROUP = 128 * 1024 * 1024
+TASKS_PER_CORE = 4
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -19,7 +22,12 @@ def on_all_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """
     stored = rows if stored is None else stored
     size = 0 if stored.isStreaming else input_bytes(stored)
-    tasks = min(size // SMALLEST_USEFUL_PARTITION, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(size // SMALLEST_USEFUL_PARTITION, available_cores(rows.sparkSession))
     if tasks < 2 or size > LARGEST_ROW_GROUP or len(stored.inputFiles()) != 1:
         return rows
     return rows.repartition(tasks)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Tie the number of tasks to the cluster instead of the data, where each task leaves sketches or files."""
+    return rows.coalesce(TASKS_PER_CORE * available_cores(rows.sparkSession))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paywarden.schemas import TABLE_SCHEMAS
+from paywarden.session import available_cores
 from paywarden.sources.sizes import on_all_cores
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -34,7 +35,7 @@ def stream_files(spark: SparkSession, path: str, schema: StructType | str, **opt
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` as a stream, in place and in no particular order, in batches of bounded size."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = BATCH_BYTES_PER_CORE * available_cores(spark)
     stream = stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
     return on_all_cores(stream, read_table(spark, data_dir, name)) if "payload" in stream.columns else stream
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from paywarden.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA
+from paywarden.session import available_cores
 from paywarden.sources import files
 from paywarden.sources.batches import AppendTable
 from paywarden.sources.tables import stream_files
@@ -85,7 +86,7 @@ class KafkaTopic:
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # A topic has few partitions, and a busy user fills one. Offset ranges spread it over all cores.
-        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.reader_options()}
+        options = {"minPartitions": str(available_cores(spark)), **self.reader_options()}
         return from_kafka_records(reader.format("kafka").options(**options).load())
 
 

@@ -11,15 +11,15 @@ from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paywarden.functions.times import EPOCH, MICROSECOND
-from paywarden.session import concurrently
+from paywarden.session import available_cores, concurrently
 from paywarden.sources import files
 from paywarden.sources.scratch import scratch_scope, temporary_folder
-from paywarden.sources.sizes import on_all_cores
+from paywarden.sources.sizes import in_few_tasks, on_all_cores
 from paywarden.sources.tables import stream_files
 from paywarden.streaming.runner import wait_for
 
@@ -53,6 +53,17 @@ class Feed:
         """The delivered rows as a stream."""
         return stream_files(self.rows.sparkSession, f"{self.folder}/delivered", self.rows.schema)
 
+    def split(self, stretch: Column) -> None:
+        """Lay the rows out by the number of their `stretch`, ready to be delivered."""
+        numbered = in_few_tasks(on_all_cores(self.rows)).withColumn("stretch", stretch)
+        numbered.write.partitionBy("stretch").parquet(f"{self.folder}/waiting")
+
+    def deliver(self, number: int) -> None:
+        """Let the stream see one stretch, if the table has rows in it."""
+        waiting = f"{self.folder}/waiting/stretch={number}"
+        if files.exists(self.rows.sparkSession, waiting):
+            files.move(self.rows.sparkSession, waiting, f"{self.folder}/delivered/{number}")
+
 
 def deliver_in_stretches(feeds: Sequence[Feed], fewest: int = FEWEST_STRETCHES) -> Iterator[Stretch]:
     """Deliver one stretch of time after the other to all `feeds`, yielding after each.
@@ -69,17 +80,14 @@ def deliver_in_stretches(feeds: Sequence[Feed], fewest: int = FEWEST_STRETCHES)
             feed.rows.write.parquet(f"{feed.folder}/delivered/nothing")
         yield Stretch(EPOCH, is_last=True)
         return
-    by_size = math.ceil(total / (STRETCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
+    by_size = math.ceil(total / (STRETCH_ROWS_PER_CORE * available_cores(spark)))
     stretches = max(fewest, by_size, int(spark.conf.get(STRETCHES_SETTING, "1")))
     length = (last - first) // stretches + 1
     stretch = F.call_function("div", clock - first, F.lit(length))
-    writers = [on_all_cores(feed.rows).withColumn("stretch", stretch).write.partitionBy("stretch") for feed in feeds]
-    concurrently(spark, *[partial(writer.parquet, f"{feed.folder}/waiting") for writer, feed in zip(writers, feeds)])
+    concurrently(spark, *[partial(feed.split, stretch) for feed in feeds])
     for number in range(stretches):
         for feed in feeds:
-            waiting = f"{feed.folder}/waiting/stretch={number}"
-            if files.exists(spark, waiting):
-                files.move(spark, waiting, f"{feed.folder}/delivered/{number}")
+            feed.deliver(number)
         yield Stretch(EPOCH + (first + (number + 1) * length) * MICROSECOND, number == stretches - 1)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paywarden.functions.times import interval
-from paywarden.session import session_settings
+from paywarden.session import available_cores, session_settings
 from paywarden.sources.scratch import scratch_scope
 
 
@@ -80,7 +80,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every
         # A busy user's rows are merged into sessions before the shuffle, not after it.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # Each state partition costs a commit per batch, and adaptive execution cannot merge idle ones.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(available_cores(spark)),
     }
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, settings):

@@ -14,7 +14,7 @@ from paywarden.jobs.ledger import Ledger
 from paywarden.jobs.scoring import daily_alert_table, score_new_days
 from paywarden.operators.days import arrival_days
 from paywarden.plans import archive, archive_sql, audits, detection, detection_sql, messaging
-from paywarden.session import concurrently
+from paywarden.session import available_cores, concurrently
 from paywarden.sources import files
 from paywarden.sources.batches import KEPT_VERSIONS, AppendTable, VersionedTable
 from paywarden.sources.dated import DatedTable
@@ -83,6 +83,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cluster_that_is_still_growing_is_not_taken_for_a_small_one():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert available_cores(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "4000"}, sparkContext=context)) == 4000
+
+
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     outer = materialize(spark.range(1))
     with scratch_scope():
