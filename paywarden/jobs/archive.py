@@ -3,7 +3,8 @@
 import math
 from collections.abc import Mapping
 from datetime import date
-from itertools import accumulate
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from paywarden.functions.times import utc_date
 from paywarden.operators.codec import decode_for_archive
 from paywarden.schemas import ARCHIVE_COLUMNS
+from paywarden.session import session_settings
 from paywarden.sources.dated import DatedTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+DAYS_PER_COMMIT = 32
 
 
 def archive_rows(messages: DataFrame, processed_at: Column) -> DataFrame:
@@ -50,30 +53,27 @@ def compact(archive: DatedTable, target_bytes: int = TARGET_FILE_BYTES, into: Da
         copied = _rows_per_day(into.read(), into.day_column)
         present = _rows_per_day(archive.read(), archive.day_column)
         expected = {day: rows for day, rows in present.items() if rows != copied.get(day)}
-    if not expected:
-        return []
-
-    def check(rewritten: DataFrame) -> None:
-        found = _rows_per_day(rewritten, archive.day_column)
-        if found != expected:
-            raise RuntimeError(f"compaction wrote {found} rows per day instead of {expected}; nothing was replaced")
-
-    file_counts = {day: wanted.get(day, 1) for day in sorted(expected)}
-    destination.rewrite_days(_one_task_per_file(archive, file_counts), file_counts, check=check)
-    return list(file_counts)
+    for days in batched(sorted(expected), DAYS_PER_COMMIT):
+        rows = _one_task_per_file(archive, {day: wanted.get(day, 1) for day in days})
+        check = partial(_check_row_counts, {day: expected[day] for day in days}, archive.day_column)
+        # Otherwise Spark gives all the days that need just one file to the same task.
+        with session_settings(archive.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            destination.rewrite_days(rows, days, check=check)
+    return sorted(expected)
 
 
 def _rows_per_day(rows: DataFrame, day_column: str) -> dict[date, int]:
     return dict(rows.groupBy(day_column).count().collect())
 
 
-def _one_task_per_file(archive: DatedTable, file_counts: Mapping[date, int]) -> DataFrame:
-    """Deal each day's rows evenly to its files. Dealing by place, not content, also spreads copies."""
+def _check_row_counts(expected: Mapping[date, int], day_column: str, rewritten: DataFrame) -> None:
+    found = _rows_per_day(rewritten, day_column)
+    if found != expected:
+        raise RuntimeError(f"compaction wrote {found} rows instead of {expected}; nothing was replaced in these days")
 
-    def of_day(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(file_counts)), F.lit(values))[F.col(archive.day_column)]
 
-    *first_tasks, tasks = accumulate(file_counts.values(), initial=0)
-    file_of_day = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), of_day(list(file_counts.values())))
-    dealt = archive.read(file_counts).withColumn("_task", (of_day(first_tasks) + file_of_day).cast("int"))
-    return dealt.repartitionById(tasks, "_task").drop("_task")
+def _one_task_per_file(archive: DatedTable, file_counts: Mapping[date, int]) -> DataFrame:
+    """Let each task read several files of one day and write them as one, so that nothing is shuffled."""
+    rows = archive.read(file_counts)
+    days = [rows.where(F.col(archive.day_column) == day).coalesce(files) for day, files in file_counts.items()]
+    return reduce(DataFrame.union, days)
