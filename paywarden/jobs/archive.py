@@ -46,15 +46,14 @@ def compact(archive: DatedTable, target_bytes: int = TARGET_FILE_BYTES, into: Da
     destination.recover()
     sizes = archive.file_sizes().collect()
     wanted = {day: min(files, math.ceil(size / target_bytes)) for day, files, size in sizes}
-    if into is None:
-        days = [day for day, files, _ in sizes if wanted[day] < files]
-        expected = _rows_per_day(archive.read(days), archive.day_column)
-    else:
-        copied = _rows_per_day(into.read(), into.day_column)
-        present = _rows_per_day(archive.read(), archive.day_column)
-        expected = {day: rows for day, rows in present.items() if rows != copied.get(day)}
+    fragmented = [day for day, files, _ in sizes if wanted[day] < files]
+    # Counting and copying share one listing, because a running archiver keeps adding files.
+    snapshot = archive.read(None if into else fragmented)
+    copied = _rows_per_day(into.read(), into.day_column) if into else {}
+    present = _rows_per_day(snapshot, archive.day_column)
+    expected = {day: rows for day, rows in present.items() if rows != copied.get(day)}
     for days in batched(sorted(expected), DAYS_PER_COMMIT):
-        rows = _one_task_per_file(archive, {day: wanted.get(day, 1) for day in days})
+        rows = _one_task_per_file(snapshot, archive.day_column, {day: wanted.get(day, 1) for day in days})
         check = partial(_check_row_counts, {day: expected[day] for day in days}, archive.day_column)
         # Otherwise Spark gives all the days that need just one file to the same task.
         with session_settings(archive.spark, {"spark.sql.unionOutputPartitioning": "false"}):
@@ -72,8 +71,7 @@ def _check_row_counts(expected: Mapping[date, int], day_column: str, rewritten:
         raise RuntimeError(f"compaction wrote {found} rows instead of {expected}; nothing was replaced in these days")
 
 
-def _one_task_per_file(archive: DatedTable, file_counts: Mapping[date, int]) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, day_column: str, file_counts: Mapping[date, int]) -> DataFrame:
     """Let each task read several files of one day and write them as one, so that nothing is shuffled."""
-    rows = archive.read(file_counts)
-    days = [rows.where(F.col(archive.day_column) == day).coalesce(files) for day, files in file_counts.items()]
+    days = [rows.where(F.col(day_column) == day).coalesce(files) for day, files in file_counts.items()]
     return reduce(DataFrame.union, days)

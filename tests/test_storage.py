@@ -176,7 +176,7 @@ def test_a_compaction_that_stopped_can_be_repeated(history, fragmented, monkeypa
 
 def test_a_compaction_that_loses_rows_replaces_nothing(fragmented, monkeypatch):
     before = data_files(fragmented)
-    monkeypatch.setattr(archive_jobs, "_one_task_per_file", lambda stored, _: stored.read().where("amount > 0"))
+    monkeypatch.setattr(archive_jobs, "_one_task_per_file", lambda rows, *_: rows.where("amount > 0"))
     with pytest.raises(RuntimeError, match="nothing was replaced"):
         archive_jobs.compact(fragmented)
     fragmented.recover()
@@ -193,6 +193,21 @@ def test_a_streamed_archive_is_compacted_into_a_copy(spark, awkward_dir, tmp_pat
     assert_same_rows(copy.read(), rows)
 
 
+def test_a_commit_during_a_compaction_is_left_for_the_next_one(spark, history, fragmented, tmp_path, monkeypatch):
+    copy, lay_out = DatedTable(spark, f"{tmp_path}/copy"), archive_jobs._one_task_per_file
+
+    def after_a_commit(*arguments):
+        fragmented.append(history)
+        return lay_out(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(archive_jobs, "_one_task_per_file", after_a_commit)
+        archive_jobs.compact(fragmented, into=copy)
+    assert_same_rows(copy.read(), history)
+    archive_jobs.compact(fragmented, into=copy)
+    assert_same_rows(copy.read(), history.union(history))
+
+
 def test_the_ledger_ignores_grouping_order_repeats_and_crashes(spark, awkward_dir, tmp_path, monkeypatch):
     events, ledger = read_table(spark, awkward_dir, "txn_events"), Ledger(spark, str(tmp_path))
     days = arrival_days(events)
