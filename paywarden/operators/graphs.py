@@ -1,5 +1,7 @@
 """Graph algorithms as joins and aggregations. A hub's edges are aggregated early and salted in joins."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,24 +9,26 @@ from paywarden.operators.skew import LookupTable, Salting, lookup
 from paywarden.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finish: Callable[[DataFrame], DataFrame | None] | None = None) -> DataFrame:
     """For undirected edges (`node`, `peer`), each `node` and a `root` that its whole component shares.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the neighbour with
     the smallest hash, and the graph shrinks by a constant share per pass, however long its chains are.
-    Loops are ignored.
+    Loops are ignored. `finish` is offered the graph before each pass, and may end the work with its components.
     """
     levels = []
     edges = materialize(_simple(edges))
+    roots = None
     while not edges.isEmpty():
+        if finish and (roots := finish(edges)) is not None:
+            break
         leaders = LookupTable.of(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
         half_moved = leaders.join_to(edges, ["node"]).select(F.col("peer").alias("node"), F.col("root").alias("peer"))
         moved = leaders.join_to(half_moved, ["node"], key_source=edges.select(F.col("peer").alias("node")))
         edges = materialize(_simple(moved.select(F.col("root").alias("node"), "peer")))
-    if not levels:
-        return edges.withColumnRenamed("peer", "root")
-    roots = levels.pop().rows
+    if roots is None:
+        roots = levels.pop().rows if levels else edges.withColumnRenamed("peer", "root")
     for level in reversed(levels):
         onward = lookup(level.rows, roots.toDF("root", "final_root"), ["root"], "left")
         roots = onward.select("node", F.coalesce("final_root", "root").alias("root"))
