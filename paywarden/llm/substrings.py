@@ -88,7 +88,8 @@ def _stream_through_automata(automaton_words: int, rows: pa.RecordBatch) -> Iter
             spans = ((last + 1 - size, last + 1) for last, (owner_id, size) in hits if owner_id < doc_ids[row])
             found += [(row, start // width, end // width) for start, end in _merged(spans)]
         places, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
-        yield rows["doc_id"].take(places), rows["text_key"].take(places), starts, ends
+        first = rows["start"].to_numpy()[places]
+        yield rows["doc_id"].take(places), rows["text_key"].take(places), first + starts, first + ends
 
 
 def _spell(words: Words) -> tuple[list[str], int]:
