@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.session import session_settings
-from paywarden.sources.scratch import materialize
+from paywarden.sources.scratch import scratch_scope, temporary_folder
 
 # The most ids that are ever broadcast, which is some 30 MB as a hash table.
 MAX_BROADCAST_IDS = 500_000
@@ -14,8 +14,16 @@ MAX_BROADCAST_IDS = 500_000
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and free their shuffle files at once, as nothing will need them again."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+    return stored_result(rows.sparkSession, lambda: rows)
+
+
+def stored_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """As `stored` for the result of `step`, and also free the tables that it stored on the way."""
+    path = temporary_folder(spark, "step")
+    with scratch_scope(), session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows = step()
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

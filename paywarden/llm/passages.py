@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from paywarden.llm.frames import bind, stored
+from paywarden.llm.frames import bind, stored, stored_result
 from paywarden.llm.tasks import Columns, map_partitions, slices, utf8
 from paywarden.llm.words import RangeHashes, Words, ranges
 from paywarden.operators.skew import lookup
@@ -35,13 +35,7 @@ def repeat_edges(texts: DataFrame, window_words: int) -> DataFrame:
     `texts` has DOCUMENT and `text`. A row of the result has DOCUMENT, OWNER, a `position` in the owner, the `shift`
     from there to the document, and a `step` that is positive where a run begins and negative where it ends.
     """
-    whole = texts.select(*DOCUMENT, F.lit(0).alias("start"), utf8("text").alias("text"))
-    stretches = stored(map_partitions(whole, partial(_units, window_words, True), _UNIT_SCHEMA))
-    anchors = stretches.groupBy("anchor").agg(
-        (F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.min("content") < F.max("content")).alias("varies")
-    )
-    suspects = stored(lookup(stretches, anchors.where("shared").drop("shared"), ["anchor"]))
-    suspects = stored(_with_owners(suspects))
+    suspects = stored_result(texts.sparkSession, lambda: _with_owners(_shared_stretches(texts, window_words)))
     unsettled = suspects.where(F.col("varies") & F.col("owner_id").isNull()).select(*DOCUMENT, "start", "end")
     parts = excerpts(texts, unsettled, window_words)
     windows = stored(map_partitions(parts, partial(_units, window_words, False), _UNIT_SCHEMA))
@@ -50,7 +44,7 @@ def repeat_edges(texts: DataFrame, window_words: int) -> DataFrame:
     edges = repeats.select(*DOCUMENT, *OWNER, (F.col("start") - F.col("owner_start")).alias("shift"), ends)
     # Where one repeat ends and the next begins, the steps cancel.
     summed = edges.groupBy(*DOCUMENT, *OWNER, "shift", "position").agg(F.sum("step").alias("step"))
-    return stored(summed.where(F.col("step") != 0))
+    return summed.where(F.col("step") != 0)
 
 
 def recurring_passages(edges: DataFrame, max_windows: int) -> DataFrame:
@@ -81,6 +75,16 @@ def excerpts(texts: DataFrame, wanted: DataFrame, window_words: int) -> DataFram
     return texts.join(per_document, DOCUMENT).select(*DOCUMENT, F.inline(parts))
 
 
+def _shared_stretches(texts: DataFrame, window_words: int) -> DataFrame:
+    """The stretches whose anchor several documents have, and whether its stretches differ, as `varies`."""
+    whole = texts.select(*DOCUMENT, F.lit(0).alias("start"), utf8("text").alias("text"))
+    stretches = stored(map_partitions(whole, partial(_units, window_words, True), _UNIT_SCHEMA))
+    anchors = stretches.groupBy("anchor").agg(
+        (F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.min("content") < F.max("content")).alias("varies")
+    )
+    return stored(lookup(stretches, anchors.where("shared").drop("shared"), ["anchor"]))
+
+
 def _with_owners(units: DataFrame) -> DataFrame:
     """Add OWNER and `owner_start`: where a document of a smaller id first has the same hashes, else nulls."""
     first = F.min(F.struct(*DOCUMENT, "start")).alias("first")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.llm.frames import stored, text_key
+from paywarden.llm.frames import stored, stored_result, text_key
 from paywarden.llm.passages import DOCUMENT, OWNER, excerpts, recurring_passages, repeat_edges
 from paywarden.llm.tasks import Columns, map_groups, map_partitions, slices, utf8
 from paywarden.llm.words import Words
@@ -50,7 +50,7 @@ def locate_repeats(texts: DataFrame, window_words: int, shard_words: int) -> Dat
     """The ranges of words (DOCUMENT, `start`, `end`) that repeat an earlier document. They may overlap."""
     if window_words < 1:
         raise ValueError("a window needs a word")
-    edges = repeat_edges(texts, window_words)
+    edges = stored_result(texts.sparkSession, lambda: repeat_edges(texts, window_words))
     passages = stored(recurring_passages(edges, PASSAGE_WINDOWS))
     words = F.sum(F.col("end") - F.col("start") + window_words - 1)
     shards = passages.agg(F.zeroifnull(words)).first()[0] // shard_words + 1
