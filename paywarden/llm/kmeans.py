@@ -19,15 +19,19 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int, threshold: float, recall: float, seed: int = 0) -> "Cells":
-        """Fit on unit vectors, with enough probes to find the share `recall` of the pairs right at `threshold`."""
+        """Fit on unit vectors, with enough probes to find the share `recall` of the pairs right at `threshold`.
+
+        Centroids lie close to the vectors that they were fitted on, so a fifth is kept aside to measure recall.
+        """
         random = np.random.default_rng(seed)
-        sample = sample.astype(np.float32)
-        centroids = sample[random.choice(len(sample), min(cells, len(sample)), replace=False)]
+        unseen, sample = np.split(random.permutation(sample.astype(np.float32)), [len(sample) // 5])
+        centroids = sample[:cells]
         for _ in range(ITERATIONS):
             sums = np.zeros_like(centroids)
             np.add.at(sums, cls(centroids, 1).nearest(sample)[:, 0], sample)
             centroids = np.where(sums.any(axis=1, keepdims=True), normalised(sums), centroids)
-        return cls(centroids, _probes_needed(centroids, sample, threshold, recall, random))
+        probes = _probes_needed(centroids, unseen, threshold, recall, random) if len(unseen) > 1 else len(centroids)
+        return cls(centroids, probes)
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector the cells that it visits, its home first."""
