@@ -97,7 +97,7 @@ RECOGNIZERS = (
     ),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, _has_digits(8, 15), base=True, needs="+"),
     # The usual layouts of cards and phones are found even where other digits stand next to them.
-    Recognizer("card", _apart(r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"), 0.6, passes_luhn),
+    Recognizer("card", _apart(r"[0-9]{16}|(?<![0-9]-)[2-6][0-9]{3}(?:[ -][0-9]{4}){3}"), 0.6, passes_luhn),
     Recognizer("phone", r"(?:\+[0-9]{1,3} )?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])", 0.6, needs="("),
     Recognizer("iban", _apart(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), 0.8, passes_mod_97),
     # These shapes are too common to count without a word that speaks for them.
