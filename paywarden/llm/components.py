@@ -32,7 +32,9 @@ class Forest:
 
 
 def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each linked `node`, the smallest `first_id` in `nodes` that `links` (`node`, `peer`) lead to.
+    """For each `node` in `links` (`node`, `peer`): a `root` that its group shares, and the group's `component_id`.
+
+    That is the smallest `first_id` which the group has in `nodes`.
 
     The graph is contracted by joins until what is left of it is counted to fit one task, which ends the work.
     """
@@ -45,7 +47,7 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     members = stored(connected_components(links, finish).join(nodes.select("node", "first_id"), "node"))
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return lookup(members, smallest, ["root"]).select("node", "component_id")
+    return lookup(members, smallest, ["root"]).select("node", "root", "component_id")
 
 
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -65,7 +65,7 @@ def fingerprint(text: Column | str, shingle_words: int) -> Column:
 
 
 def simhash_groups(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """For each row of `documents`: `doc_id`, `text_key`, `fingerprint` and `component_id`.
+    """For each row of `documents`: `doc_id`, `text_key`, `fingerprint`, `group_key` and `component_id`.
 
     The component is the smallest id that links lead to, or null if all of them are null. Documents of equal
     fingerprint enter the join once, however many they are; this includes repeated rows and all empty texts.
@@ -74,28 +74,29 @@ def simhash_groups(documents: DataFrame, settings: SimHash = SimHash()) -> DataF
     prints = stored(documents.select("doc_id", text_key(), fingerprint("text", settings.shingle_words).alias("node")))
     nodes = stored(prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     grouped = nodes.join(smallest_reachable(nodes, near_links(nodes, settings)), "node", "left")
-    shared = grouped.where((F.col("copies") > 1) | F.col("component_id").isNotNull())
-    components = shared.select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    shared = grouped.where((F.col("copies") > 1) | F.col("root").isNotNull())
+    components = shared.select("node", "root", F.coalesce("component_id", "first_id").alias("component_id"))
     return lookup(prints, components, ["node"], "left").select(
         "doc_id",
         "text_key",
         F.col("node").alias("fingerprint"),
+        F.coalesce("root", "node").alias("group_key"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
     )
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row, with all its columns, of each group: that of the smallest id, and of several such any one.
+    """One row, with all its columns, of each group: that of the smallest id, where null counts as the largest.
 
-    A row without an id goes if its group has an id. Among groups without any, only equal fingerprints merge.
+    Of rows that tie, the hash of the text decides, and of repeated rows one stays.
     """
     groups = stored(simhash_groups(documents, settings))
-    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    group = ["doc_id", F.when(F.col("doc_id").isNull(), F.col("fingerprint"))]
-    leaders = groups.where(leads).groupBy(*group).agg(F.min("text_key").alias("text_key"), F.count("*").alias("rows"))
-    alone, tied = leaders.where(F.col("rows") == 1), leaders.where(F.col("rows") > 1)
-    others = groups.select("doc_id", "text_key").subtract(alone.select("doc_id", "text_key"))
-    return without(documents, others).union(only(documents, tied))
+    leading = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    texts = leading.groupBy("group_key", "doc_id", "text_key").count()
+    chosen = texts.groupBy("group_key").agg(F.min(F.struct("text_key", "doc_id", "count")).alias("leader"))
+    leaders = stored(chosen.select("leader.*"))
+    others = groups.select("text_key", "doc_id").subtract(leaders.where(F.col("count") == 1).drop("count"))
+    return without(documents, others).union(only(documents, leaders.where(F.col("count") > 1)))
 
 
 def near_links(nodes: DataFrame, settings: SimHash) -> DataFrame:
