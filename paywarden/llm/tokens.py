@@ -1,12 +1,14 @@
 """Token ids of many texts, with each distinct word going through the tokenizer only once."""
 
 import os
-from array import array
-from itertools import batched
+import re
+from collections.abc import Iterator
+from itertools import batched, chain, pairwise
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -14,6 +16,7 @@ from paywarden.llm.words import cut_bytes, joined_bytes, offsets
 
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS, CACHED_WORD_BYTES = 600_000, 32
+WORDS_PER_CALL = 64
 
 _CLOSING = ".,;:!?"
 # The bytes in which a white-space character can end in UTF-8.
@@ -38,40 +41,58 @@ class CachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _keeps_words_apart(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text."""
+        """The ids of each UTF-8 text. Malformed bytes count as the replacement character."""
+        readable = [text.decode(errors="replace") for text in texts]
+        if not self._cuts_words:
+            return [np.array(ids, ID_TYPE) for ids in self._ids(readable)]
+        texts = [text.encode() for text in readable]
         joined, text_bounds = b"".join(texts), offsets([len(text) for text in texts])
-        is_cut = _word_starts(joined) if self._cuts_words else np.zeros(len(joined) + 1, bool)
+        is_cut = _word_starts(joined)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = cut_bytes(joined, cuts).dictionary_encode()
-        encoded = self._encode_parts(parts.dictionary.to_numpy(zero_copy_only=False))
-        data, bounds = joined_bytes(pa.array(encoded, pa.large_binary()).take(parts.indices))
+        data, bounds = joined_bytes(self._looked_up(parts.dictionary).take(parts.indices))
         ends = bounds[np.searchsorted(cuts, text_bounds[1:])] // ID_TYPE.itemsize
         return np.split(data[: bounds[-1]].view(ID_TYPE), ends)[:-1]
 
-    def _encode_parts(self, parts: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, parts))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], 1000):
-            texts = [parts[place].decode(errors="replace") for place in places]
-            has_room = len(self._known) < CACHED_WORDS
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if has_room and len(parts[place]) <= CACHED_WORD_BYTES:
-                    self._known[parts[place]] = encoded[place]
-        return encoded
+    def _looked_up(self, distinct: pa.Array) -> pa.Array:
+        """Each part's ids. A full cache stays as it is, since the frequent words came early."""
+        parts = distinct.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, parts)), pa.large_binary())
+        missing = parts[known.is_null().to_numpy(zero_copy_only=False)]
+        found = self._tokenized(missing)
+        if len(self._known) < CACHED_WORDS:
+            entries = zip(missing, found.to_numpy(zero_copy_only=False))
+            self._known.update(entry for entry in entries if len(entry[0]) <= CACHED_WORD_BYTES)
+        return pc.replace_with_mask(known, known.is_null(), found)
+
+    def _tokenized(self, parts: np.ndarray) -> pa.Array:
+        """A call per word is slow, so parts are strung together wherever the tokenizer would cut between them."""
+        joined, bounds = b"".join(parts), offsets(list(map(len, parts)))
+        breaks = bounds[~_word_starts(joined)[bounds] | (np.arange(len(bounds)) % WORDS_PER_CALL == 0)]
+        runs = [joined[start:end].decode() for start, end in pairwise(breaks.tolist())]
+        ids = np.fromiter(chain.from_iterable(self._ids(runs)), ID_TYPE)
+        return cut_bytes(ids, np.searchsorted(offsets(self._token_bytes[ids]), bounds) * ID_TYPE.itemsize)
+
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        for some in batched(texts, 256):
+            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     spanning = [
-        token.lstrip or token.rstrip or token.single_word or set(token.content) & set(f" {_CLOSING}")
+        token.lstrip or token.rstrip or token.single_word or re.search(f"[^!-~]|[{_CLOSING}]", token.content)
         for token in tokenizer.get_added_tokens_decoder().values()
     ]
-    return plain and tokenizer.normalizer is None and not any(spanning)
+    spells_every_byte = set("".join(tokenizer.get_vocab())) == set(ByteLevel.alphabet())
+    return plain and spells_every_byte and tokenizer.normalizer is None and not any(spanning)
 
 
 def _word_starts(data: bytes) -> np.ndarray:
