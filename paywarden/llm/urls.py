@@ -1,6 +1,5 @@
 """Judging URLs by host rules and by a weighted vocabulary, in one pass and without a shuffle."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from string import ascii_lowercase, ascii_uppercase
