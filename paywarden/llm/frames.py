@@ -11,6 +11,14 @@ from paywarden.sources.scratch import scratch_scope, temporary_folder
 # The most ids that are ever broadcast, which is some 30 MB as a hash table.
 MAX_BROADCAST_IDS = 500_000
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Documents are long, so the usual 10,000 rows would hold far more memory than a worker needs at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and free their shuffle files at once, as nothing will need them again."""
@@ -20,7 +28,7 @@ def stored(rows: DataFrame) -> DataFrame:
 def stored_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """As `stored` for the result of `step`, and also free the tables that it stored on the way."""
     path = temporary_folder(spark, "step")
-    with scratch_scope(), session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with scratch_scope(), session_settings(spark, _WHILE_STORING):
         rows = step()
         rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
