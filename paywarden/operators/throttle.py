@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.functions.times import micros
-from paywarden.operators.ordered import OrderedGroups, overall, previous, running_sum
-from paywarden.operators.skew import lookup
-from paywarden.sources.batches import AppendTable
-from paywarden.sources.scratch import materialize, temporary_folder
+from paywarden.operators.ordered import OrderedGroups, following, overall, previous, running_sum
+from paywarden.operators.skew import Salting
+from paywarden.sources.scratch import materialize
+
+_INSTANT = ["_key", "_at"]
 
 
 def throttle(
@@ -22,63 +22,50 @@ def throttle(
     `held_before` and `held_after` count the rows held back between a kept row and its kept neighbours. A
     row of `weight` n stands for itself and n - 1 rows that were held back right after it.
 
-    Whether a row is kept depends on the one kept before, so no window function can tell. Rows are packed
-    into arrays of bounded size, one per piece of a group, and each array is folded.
+    A row after a silence of `wait` is kept for certain. From there the kept rows form a chain, in which each
+    instant's successor is the first one at least `wait` later. Chains are followed by pointer doubling, so no
+    group is ever gathered, and a burst of n waiting times takes log n steps however many rows it has.
     """
     rows = rows.withColumn("_at", F.unix_micros(clock))
-    groups = OrderedGroups.of(rows, keys, ["_at", *ties])
-    figures = {"_through": running_sum(weight), "_in_all": overall(F.sum, weight), "_after": previous("_at")}
-    details = rows.drop(*keys).columns
-    member = F.struct((F.col("_through") - weight + 1).alias("_place"), "_in_all", *details)
-    packs = (
-        groups.add_by_piece(rows, figures)
-        .groupBy(*groups.piece_keys)
-        .agg(
-            F.sort_array(F.collect_list(member)).alias("members"),
-            F.min_by("_after", "_through").alias("begins_after"),
-            F.max("_at").alias("ends_at"),
-        )
+    counted = OrderedGroups.of(rows, keys, ["_at", *ties]).add(
+        rows, _through=running_sum(weight), _in_all=overall(F.sum, weight), _after=previous("_at")
+    )
+    silence = F.coalesce(F.col("_at") - F.col("_after"), F.lit(micros(wait)))
+    firsts = counted.where(silence > 0).select(
+        *rows.columns,
+        "_in_all",
+        (F.col("_through") - weight + 1).alias("_place"),
+        (silence >= micros(wait)).alias("_opens"),
+        # Spelled out as text, a null key joins like any other.
+        F.to_json(F.struct(*keys)).alias("_key"),
     )
-    kept = _fold_in_turns(packs, keys, wait) if groups.is_cut else _fold(packs, keys, wait, due=F.lit(None))
+    firsts = materialize(firsts)
+    kept = firsts.join(_reachable(firsts.where("_opens").select(_INSTANT), _successors(firsts, wait)), _INSTANT, "semi")
     # A key has at most one kept row per waiting time, however many rows it has.
-    neighbours = Window.partitionBy(*keys).orderBy("_place")
+    neighbours = Window.partitionBy("_key").orderBy("_place")
     place = F.col("_place")
     held = {
         "held_before": place - F.zeroifnull(F.lag(place).over(neighbours)) - 1,
         "held_after": F.coalesce(F.lead(place).over(neighbours) - 1, "_in_all") - place,
     }
-    return kept.withColumns(held).drop("_at", "_place", "_in_all")
-
+    return kept.withColumns(held).drop(*_INSTANT, "_place", "_in_all", "_opens")
 
-def _fold(packs: DataFrame, keys: Sequence[str], wait: timedelta, due: Column) -> DataFrame:
-    """The members that each pack lets through, given that it may let the first through at `due`."""
 
-    def step(kept: Column, member: Column) -> Column:
-        next_due = F.coalesce(F.try_element_at(kept, F.lit(-1))["_at"] + micros(wait), due)
-        return F.when(member["_at"] < next_due, kept).otherwise(F.concat(kept, F.array(member)))
+def _successors(instants: DataFrame, wait: timedelta) -> DataFrame:
+    """Each instant with the `_next` one that is at least `wait` later, unless that opens a chain of its own."""
+    as_target = F.struct(F.col("_at").alias("_due"), F.struct("_at", "_opens").alias("_target"))
+    as_source = F.struct((F.col("_at") + micros(wait)).alias("_due"), F.lit(None).alias("_target"))
+    events = instants.select(*_INSTANT, F.inline(F.array(as_target, as_source)))
+    linked = OrderedGroups.of(events, ["_key"], ["_due", "_target"]).add(events, _next=following("_target"))
+    sources = linked.where(F.isnull("_target") & ~F.col("_next._opens"))
+    return sources.select(*_INSTANT, F.col("_next._at").alias("_next"))
 
-    return packs.select(*keys, F.inline(F.aggregate("members", F.slice("members", 1, 0), step)))
 
-
-def _fold_in_turns(packs: DataFrame, keys: Sequence[str], wait: timedelta) -> DataFrame:
-    """Fold every key's first pack, then the pack in which its wait ends, and so on.
-
-    Light keys are done after one turn. A heavy key advances by at least one pack and one wait per turn,
-    so input that spans less than the wait, as a live micro-batch does, takes a single turn.
-    """
-    spark = packs.sparkSession
-    packs = materialize(packs)
-    # Spelled out as text, a null key joins like any other.
-    key = F.to_json(F.struct(*keys)).alias("_key")
-    later_packs = packs.where(F.isnotnull("begins_after")).select("*", key)
-    turns = AppendTable(temporary_folder(spark, "throttle"))
-    turns.append(_fold(packs.where(F.isnull("begins_after")), keys, wait, due=F.lit(None)), 0)
-    for turn in count(1):
-        latest = turns.read_batch(spark, turn - 1)
-        if latest.isEmpty():
-            break
-        waits = latest.groupBy(key).agg((F.max("_at") + micros(wait)).alias("due"))
-        due = F.col("due")
-        reached = lookup(later_packs, waits, ["_key"]).where((F.col("begins_after") < due) & (due <= F.col("ends_at")))
-        turns.append(_fold(reached, keys, wait, due), turn)
-    return turns.read(spark)
+def _reachable(reached: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each step follows the jumps from all that is reached, and then doubles their length."""
+    while not (jumps := materialize(jumps)).isEmpty():
+        reached = reached.union(materialize(jumps.join(reached, _INSTANT, "semi").select("_key", "_next")))
+        salting = Salting.of(jumps, ["_key", "_next"])
+        doubled = salting.join(salting.spread(jumps), jumps.toDF("_key", "_next", "_further"), "inner")
+        jumps = doubled.select(*_INSTANT, F.col("_further").alias("_next"))
+    return reached
