@@ -10,6 +10,8 @@ from paywarden.operators.ordered import OrderedGroups, running_sum
 from paywarden.operators.skew import LookupTable
 
 _FILTER = ["filter_by", "filter_value"]
+# The dimensions of the drill-down, each with what it adds to `rolled_up` when it is summed over.
+_DIMENSIONS = {"alert_date": 4, "severity": 2, "location": 1}
 
 
 def find_alerts(alerts: DataFrame, user_id: str | None = None, severity: str | None = None) -> DataFrame:
@@ -62,16 +64,38 @@ def breakdown(alerts: DataFrame) -> DataFrame:
     """Alerts, users and transactions by day, severity and location, with every subtotal.
 
     `rolled_up` adds 4, 2 and 1 for a day, severity and location that are summed over, not merely null.
+
+    Alerts are counted in the finest cells, and those counts are added up. So are the users and ids that lie in
+    a single cell, which nearly all ids do. Only the others are repeated for each subtotal to be counted once.
     """
-    dimensions = ["alert_date", "severity", "location"]
-    classed = alerts.withColumns({"alert_date": utc_date("detected_at"), "severity": severity_class()})
-    counts = classed.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("alert_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.count_distinct("txn_id").alias("txn_count"),
+    cell = F.struct(utc_date("detected_at").alias("alert_date"), severity_class().alias("severity"), "location")
+    placed = alerts.select(cell.alias("cell"), F.col("user_id").alias("user_count"), F.col("txn_id").alias("txn_count"))
+    members = placed.unpivot("cell", ["user_count", "txn_count"], "figure", "member").dropna(subset="member").distinct()
+    reach = members.groupBy("figure", "member").agg(F.min("cell").alias("cell"), F.count("*").alias("cells"))
+    additive = reach.where("cells = 1").select("cell", "figure").union(placed.select("cell", F.lit("alert_count")))
+    scattered = members.join(reach.where("cells > 1"), ["figure", "member"], "semi")
+    counts = (
+        additive.groupBy("cell", "figure")
+        .count()
+        .select(_subtotals(), "figure", "count")
+        .union(scattered.select(_subtotals(), "figure", "member").distinct().withColumn("member", F.lit(1)))
     )
-    return counts.select("rolled_up", *dimensions, "alert_count", "user_count", "txn_count")
+    totals = [
+        F.sum(F.when(F.col("figure") == figure, F.col("count")).otherwise(0)).alias(figure)
+        for figure in ("alert_count", "user_count", "txn_count")
+    ]
+    return counts.groupBy("rolled_up", *_DIMENSIONS).agg(*totals)
+
+
+def _subtotals() -> Column:
+    """A row for each of the eight groups that a `cell` belongs to."""
+    cell = F.col("cell")
+
+    def group(rolled_up: int) -> Column:
+        kept = [F.when(F.lit(not rolled_up & bit), cell[name]).alias(name) for name, bit in _DIMENSIONS.items()]
+        return F.struct(F.lit(rolled_up).alias("rolled_up"), *kept)
+
+    return F.inline(F.array(*map(group, range(2 ** len(_DIMENSIONS)))))
 
 
 def _filter(by: str, value: Column) -> Column:
