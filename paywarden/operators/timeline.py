@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.times import micros, period_number
 from paywarden.operators.ordered import HEAVY, OrderedGroups, Running, following, previous, running_sum
+from paywarden.operators.skew import fits_one_task
 from paywarden.schemas import TOTAL
 from paywarden.sources.scratch import materialize
 
@@ -94,6 +95,8 @@ class Timeline:
         `reach` is how far back any figure looks, if that is limited. `costly` says that the rows are dearer
         to compute twice than to store.
         """
+        if costly and not fits_one_task(rows):
+            rows, costly = materialize(rows), False
         # A microsecond has two ticks: rows leave on the first and enter on the second.
         rows = rows.withColumn(CLOCK, clock_us).withColumn(_TICK, 2 * F.col(CLOCK) + 1)
         if reach is not None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.functions.severity import CRITICAL, MEDIUM
 from paywarden.jobs import scoring
+from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators import rules
 from paywarden.operators.days import arrival_days, consecutive_groups
 from paywarden.schemas import ALERT_COLUMNS
@@ -30,19 +31,20 @@ def score_transactions(spark: SparkSession, data_dir: str, out: str | None = Non
     return spark.read.parquet(f"{out}/alerts").select("seq", *ALERT_COLUMNS)
 
 
-def high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_alerts(spark: SparkSession, data_dir: str, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
     """The alerts of the large-payment rule alone, straight from the scan."""
-    return rules.high_value_alerts(read_table(spark, data_dir, "txn_events")).select("seq", *ALERT_COLUMNS)
+    return rules.high_value_alerts(read_table(spark, data_dir, "txn_events"), limits).select("seq", *ALERT_COLUMNS)
 
 
-def window_total_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of the trailing-spend rule alone."""
-    return rules.score(read_table(spark, data_dir, "txn_events"), rules=[CRITICAL]).select("seq", *ALERT_COLUMNS)
+def window_total_alerts(spark: SparkSession, data_dir: str, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
+    """The alerts of the trailing-spend rule alone, for a rerun under other `limits`."""
+    alerts = rules.score(read_table(spark, data_dir, "txn_events"), limits, rules=[CRITICAL])
+    return alerts.select("seq", *ALERT_COLUMNS)
 
 
-def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of the trailing-count rule alone."""
-    return rules.score(read_table(spark, data_dir, "txn_events"), rules=[MEDIUM]).select("seq", *ALERT_COLUMNS)
+def velocity_alerts(spark: SparkSession, data_dir: str, limits: RuleLimits = DEFAULT_LIMITS) -> DataFrame:
+    """The alerts of the trailing-count rule alone, for a rerun under other `limits`."""
+    return rules.score(read_table(spark, data_dir, "txn_events"), limits, rules=[MEDIUM]).select("seq", *ALERT_COLUMNS)
 
 
 def rescore_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
