@@ -5,18 +5,21 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.functions.times import utc_date
+from paywarden.functions.times import midnight, utc_date
 from paywarden.operators.codec import decode_for_archive
+from paywarden.operators.days import spanning
 from paywarden.schemas import ARCHIVE_COLUMNS
 from paywarden.session import session_settings
 from paywarden.sources.dated import DatedTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 DAYS_PER_COMMIT = 32
+SPLITS_PER_FILE = 8
 
 
 def archive_rows(messages: DataFrame, processed_at: Column) -> DataFrame:
@@ -35,34 +38,70 @@ def backfill(messages: DataFrame, archive: DatedTable) -> None:
     archive.overwrite_days(archive_rows(messages, processed_at=F.col("arrived_at")))
 
 
-def compact(archive: DatedTable, target_bytes: int = TARGET_FILE_BYTES, into: DatedTable | None = None) -> list[date]:
-    """Rewrite days into files of about `target_bytes`, and return the days rewritten.
+def repair(archive: DatedTable, messages: DataFrame, before: date) -> list[date]:
+    """Rebuild the days before `before` that have fewer rows than `messages` arrived on them, and return those days.
 
-    In place, days that already have few enough files are left alone. An archive that a stream owns cannot
-    be changed in place; it is copied `into` another table, where only new or grown days are written.
-    A day's old files are replaced only after the new ones are found to hold as many rows.
+    This suits an archive that is filed by arrival, and days that its stream has passed. A day that the topic has
+    begun to forget is left alone as long as the archive has more of it.
+    """
+    archive.recover()
+    day = utc_date("arrived_at")
+    sent = _rows_per_day(messages.where(F.col("arrived_at") < midnight(before)), day)
+    kept = _rows_per_day(archive.read(sent), archive.day_column)
+    incomplete = sorted(closed for closed, rows in sent.items() if kept.get(closed, 0) < rows)
+    for days in batched(incomplete, DAYS_PER_COMMIT):
+        rows = archive_rows(spanning(messages, days).where(day.isin(*days)), processed_at=F.col("arrived_at"))
+        archive.rewrite_days(archive.evenly_sized(rows), days)
+    return incomplete
+
+
+def compact(
+    archive: DatedTable, target_bytes: int = TARGET_FILE_BYTES, into: DatedTable | None = None, before: date = date.max
+) -> list[date]:
+    """Rewrite the days before `before` into files of about `target_bytes`, and return the days rewritten.
+
+    In place, days that already have few enough files are left alone, and a stream may go on appending. A folder
+    with a sink's file log cannot be changed in place; it is copied `into` another table, where only new or grown
+    days are written. A day's old files are replaced only after the new ones are found to hold as many rows.
     """
     destination = into or archive
     destination.recover()
-    sizes = archive.file_sizes().collect()
+    sizes = archive.file_sizes().where(F.col(archive.day_column) < before).collect()
     wanted = {day: min(files, math.ceil(size / target_bytes)) for day, files, size in sizes}
-    fragmented = [day for day, files, _ in sizes if wanted[day] < files]
-    # Counting and copying share one listing, because a running archiver keeps adding files.
-    snapshot = archive.read(None if into else fragmented)
+    # Counting, copying and replacing share one listing, because a running archiver keeps adding files.
+    snapshot = archive.read([day for day, files, _ in sizes if into or wanted[day] < files])
+    listed = [unquote(address) for address in snapshot.inputFiles()]
     copied = _rows_per_day(into.read(), into.day_column) if into else {}
     present = _rows_per_day(snapshot, archive.day_column)
     expected = {day: rows for day, rows in present.items() if rows != copied.get(day)}
+    settings = {
+        # Otherwise Spark gives all the days that need just one file to the same task.
+        "spark.sql.unionOutputPartitioning": "false",
+        # Splits can be merged into a file but not divided, so they must be well under its size.
+        "spark.sql.files.maxPartitionBytes": str(max(1, target_bytes // SPLITS_PER_FILE)),
+        "spark.sql.files.openCostInBytes": "1",
+    }
     for days in batched(sorted(expected), DAYS_PER_COMMIT):
-        rows = _one_task_per_file(snapshot, archive.day_column, {day: wanted.get(day, 1) for day in days})
+        rows = _one_task_per_file(snapshot, archive.day_column, {day: wanted[day] for day in days})
         check = partial(_check_row_counts, {day: expected[day] for day in days}, archive.day_column)
-        # Otherwise Spark gives all the days that need just one file to the same task.
-        with session_settings(archive.spark, {"spark.sql.unionOutputPartitioning": "false"}):
-            destination.rewrite_days(rows, days, check=check)
+        folders = {f"{archive.day_column}={day}" for day in days}
+        replaced = None if into else [file for file in listed if file.split("/")[-2] in folders]
+        with session_settings(archive.spark, settings):
+            destination.rewrite_days(rows, days, check=check, replaced=replaced)
     return sorted(expected)
 
 
-def _rows_per_day(rows: DataFrame, day_column: str) -> dict[date, int]:
-    return dict(rows.groupBy(day_column).count().collect())
+def maintain(
+    archive: DatedTable, messages: DataFrame, before: date, target_bytes: int = TARGET_FILE_BYTES
+) -> list[date]:
+    """`repair` and then `compact` the days before `before`, and return those rebuilt. A repeat changes no row."""
+    rebuilt = repair(archive, messages, before)
+    compact(archive, target_bytes, before=before)
+    return rebuilt
+
+
+def _rows_per_day(rows: DataFrame, day: Column | str) -> dict[date, int]:
+    return dict(rows.groupBy(day).count().collect())
 
 
 def _check_row_counts(expected: Mapping[date, int], day_column: str, rewritten: DataFrame) -> None:

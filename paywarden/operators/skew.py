@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paywarden.session import available_cores
 from paywarden.sources.scratch import materialize
-from paywarden.sources.sizes import input_bytes
+from paywarden.sources.sizes import STORED_ROW_BYTES, input_bytes
 
 PIECE_ROWS_SETTING = "spark.paywarden.pieceRows"
 DEFAULT_PIECE_ROWS = 100_000
@@ -22,8 +22,6 @@ MOST_TOLERATED_ROWS = 5_000_000
 # The bound on everything that is broadcast about heavy groups. On larger inputs the pieces grow instead.
 MAX_CUTS = 40_000
 SAMPLES_PER_PIECE = 16
-# About what a transaction takes in Parquet.
-STORED_ROW_BYTES = 64
 
 GROUP = "_group"
 CUTS = "_cuts"
@@ -38,7 +36,7 @@ def sort_position(order: Sequence[str]) -> Column:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the whole input of `rows` is about the size of one piece, so that skew cannot matter."""
-    return input_bytes(rows) <= _piece_rows(rows.sparkSession) * STORED_ROW_BYTES
+    return input_bytes(rows) <= piece_rows(rows.sparkSession) * STORED_ROW_BYTES
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -47,9 +45,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     The result has one row per heavy group: the hash of its keys in GROUP and its sorted positions in CUTS.
     It holds at most MAX_CUTS positions in all, and is stored so that retried tasks see the same ones.
     """
-    piece_rows = _piece_rows(rows.sparkSession)
-    per_piece = min(SAMPLES_PER_PIECE, piece_rows)
-    rate = per_piece / piece_rows
+    per_piece = min(SAMPLES_PER_PIECE, piece_rows(rows.sparkSession))
+    rate = per_piece / piece_rows(rows.sparkSession)
     positions = rows.select(F.xxhash64(*keys).alias(GROUP), sort_position(order).alias("position"))
     sizes = positions.sample(rate, seed=0).groupBy(GROUP).count()
     sampled, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
@@ -145,7 +142,8 @@ def row_bytes(table: DataFrame) -> Column:
     return sum(texts, F.lit(16 * len(table.columns)).cast("bigint"))
 
 
-def _piece_rows(spark: SparkSession) -> int:
+def piece_rows(spark: SparkSession) -> int:
+    """How many rows of a heavy group one task gets."""
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 

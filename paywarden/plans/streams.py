@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.functions.times import utc_date
+from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators.codec import decode_alerts
 from paywarden.operators.rules import ALL_RULES, RULE_INPUTS, high_value_alerts
 from paywarden.schemas import ALERT_COLUMNS, MESSAGE_POSITION
 from paywarden.sources.scratch import new_folder
 from paywarden.sources.tables import read_table, stream_table
 from paywarden.sources.topics import FolderTopic
-from paywarden.streaming.alerts import AlertCollector, LiveCounters, Notifier, UserRisk, alert_latencies
+from paywarden.streaming.alerts import AlertCollector, LiveCounters, Notifier, UserRisk, alert_latencies, busy_ids
 from paywarden.streaming.detector import Detector
 from paywarden.streaming.replay import replay
 from paywarden.streaming.runner import start_files, wait_for
@@ -30,9 +31,15 @@ def detect_fraud_stream(spark: SparkSession, data_dir: str, out: str | None = No
     return _published_alerts(spark, _run_detector(spark, data_dir, out))
 
 
-def detect_fraud_wall_clock(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the detector on the machine's clock. Whatever is processed within a minute shares a window."""
-    return _published_alerts(spark, _run_detector(spark, data_dir, out, wall_clock=True))
+def detect_fraud_wall_clock(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RuleLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Run the detector on the machines' clock: a transaction leaves its window a minute after it was read.
+
+    No producer can move that clock. A stored backlog is read far faster than it arrived, so it raises many more
+    window alerts than it did live; `detect_fraud_stream` is the plan for replays.
+    """
+    return _published_alerts(spark, _run_detector(spark, data_dir, out, limits=limits, wall_clock=True))
 
 
 def detect_with_raw_sink_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -161,11 +168,12 @@ def alert_latency_stream(spark: SparkSession, data_dir: str, out: str | None = N
     """
     out = out or new_folder(spark, "latencies")
     topics = read_table(spark, data_dir, "alert_messages"), read_table(spark, data_dir, "txn_messages")
-    replay(lambda alerts, transactions: start_files(alert_latencies(alerts, transactions), out), *topics)
+    lanes = busy_ids(topics[1])
+    replay(lambda alerts, transactions: start_files(alert_latencies(alerts, transactions, lanes=lanes), out), *topics)
     return spark.read.parquet(out)
 
 
-def _run_detector(spark: SparkSession, data_dir: str, out: str | None, **options: bool) -> Detector:
+def _run_detector(spark: SparkSession, data_dir: str, out: str | None, **options: bool | RuleLimits) -> Detector:
     out = out or new_folder(spark, "detector")
     detector = Detector(out, FolderTopic(f"{out}/alerts"), **options)
     replay(detector.start, read_table(spark, data_dir, "txn_messages"))

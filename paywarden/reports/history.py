@@ -1,5 +1,8 @@
 """Summaries of the archive, and how far recent traffic has moved from it."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from paywarden.functions.money import currency_or_default, exact_amount, exact_t
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.model.features import INDEX_COLUMNS, UNKNOWN
 from paywarden.operators.distributions import cumulative_counts
+from paywarden.sources.dated import DatedTable
 
 
 def user_activity(archive: DataFrame) -> DataFrame:
@@ -75,3 +79,15 @@ def drift(trained_on: DataFrame, recent: DataFrame) -> DataFrame:
     amounts = cumulative_counts(amounts, ["feature"], "value", old=~is_new, new=is_new)
     amount = amounts.agg(F.lit("amount").alias("feature"), F.max(gap("old_so_far", "new_so_far")).alias("distance"))
     return amount.unionByName(categories, allowMissingColumns=True)
+
+
+def archive_days(archive: DatedTable, rebuilt: Collection[date] = ()) -> DataFrame:
+    """What each day of a stored archive holds after its upkeep, and whether it is among the `rebuilt` ones."""
+    content = archive.read().groupBy("date_partition").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(finite("amount") > float(DEFAULT_LIMITS.amount)).alias("high_value_rows"),
+        F.min("processing_time").alias("first_processed_at"),
+        F.max("processing_time").alias("last_processed_at"),
+        F.col("date_partition").isin(list(rebuilt)).alias("was_rebuilt"),
+    )
+    return content.join(archive.file_sizes().withColumnRenamed("files", "data_files").drop("bytes"), "date_partition")

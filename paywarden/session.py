@@ -47,6 +47,11 @@ def available_cores(spark: SparkSession) -> int:
     return present if is_local(spark) else max(present, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def running_stream_id(spark: SparkSession) -> str | None:
+    """The id of the stream whose micro-batch this thread works on. It lasts as long as that stream's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block and restore the session afterwards."""

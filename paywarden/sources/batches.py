@@ -4,16 +4,20 @@ After a stop Spark repeats the unfinished micro-batch under the same number and
 these outputs make a `foreachBatch` job exactly-once, however many of them it writes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.sources import files
 from paywarden.sources.tables import no_rows
 
 KEPT_VERSIONS = 3
+BATCHES_PER_FOLD = 100
+# Up to this many keys are handed to the scan, which then skips the pages that hold none of them.
+MAX_PUSHED_KEYS = 2_000
 
 
 @dataclass(frozen=True)
@@ -40,10 +44,6 @@ class AppendTable:
         rows = spark.read.load(self.path, "parquet", self.schema)
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return spark.read.load(f"{self.path}/batch_id={batch_id}", "parquet", self.schema)
-
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -55,14 +55,17 @@ class VersionedTable:
 
     path: str
     schema: str
+    kept_versions: int = KEPT_VERSIONS
+
+    def versions(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """The folder of each version that is still kept, or of those older than batch `before`."""
+        return {version: slot for version, slot in self._slots(spark).items() if before is None or version < before}
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest version, or the newest one older than batch `before`. Empty if there is none."""
-        slots = self._slots(spark)
-        versions = [version for version in slots if before is None or version < before]
-        if not versions:
+        if not (versions := self.versions(spark, before)):
             return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(slots[max(versions)])
+        return spark.read.schema(self.schema).parquet(versions[max(versions)])
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Make `rows` the table's content as of `batch_id`. Return False if that batch is already in."""
@@ -77,8 +80,66 @@ class VersionedTable:
         return True
 
     def _slot_paths(self) -> list[str]:
-        return [f"{self.path}/slot-{number}" for number in range(KEPT_VERSIONS)]
+        return [f"{self.path}/slot-{number}" for number in range(self.kept_versions)]
 
     def _slots(self, spark: SparkSession) -> dict[int, str]:
         markers = [marker.split("/")[-2:] for marker in files.matching(spark, f"{self.path}/slot-*/_version-*")]
         return {int(name.removeprefix("_version-")): f"{self.path}/{slot}" for slot, name in markers}
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in which a batch replaces only the rows of its own keys, for state that outlives many batches.
+
+    A batch writes just its changes. They are folded into a base now and then, and until then the newest rows of
+    each key count. Files are sorted by a hash of the key, so that a small batch reads little of them.
+    """
+
+    path: str
+    schema: str
+    keys: Sequence[str]
+    batches_per_fold: int = BATCHES_PER_FOLD
+
+    def read(self, spark: SparkSession, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before batch `before`; of all keys, or of the keys that occur in `of`."""
+        bases, changes = self._base.versions(spark, before), self._changes.versions(spark, before)
+        folded = max(bases, default=-1)
+        layers = [folder for version, folder in (changes | bases).items() if version >= folded]
+        if not layers:
+            return no_rows(spark, self.schema)
+        rows = spark.read.schema(self._base.schema).parquet(*layers)
+        if of is not None:
+            rows = self._of_keys(rows, self._hashed(of.select(*self.keys)).select("_hash", "_key").distinct())
+        if len(layers) > 1:
+            rows = rows.join(rows.groupBy("_key").agg(F.max("_batch").alias("_batch")), ["_key", "_batch"], "semi")
+        return rows.drop("_hash", "_key", "_batch")
+
+    def write(self, rows: DataFrame, batch_id: int, keep: Column | None = None) -> None:
+        """Make `rows` the content of their keys as of `batch_id`. A fold leaves out the rows not to `keep`."""
+        spark = rows.sparkSession
+        self._changes.write(self._laid_out(rows, batch_id), batch_id)
+        if batch_id - max(self._base.versions(spark), default=-1) >= self.batches_per_fold:
+            current = self.read(spark)
+            self._base.write(self._laid_out(current if keep is None else current.where(keep), batch_id), batch_id)
+
+    @property
+    def _base(self) -> VersionedTable:
+        return VersionedTable(f"{self.path}/base", f"{self.schema}, _key string, _hash bigint, _batch bigint")
+
+    @property
+    def _changes(self) -> VersionedTable:
+        return VersionedTable(f"{self.path}/changes", self._base.schema, self.batches_per_fold + KEPT_VERSIONS)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        """Spelled out as text, a null key joins like any other."""
+        return rows.withColumn("_key", F.to_json(F.struct(*self.keys))).withColumn("_hash", F.xxhash64("_key"))
+
+    def _laid_out(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return self._hashed(rows).withColumn("_batch", F.lit(batch_id).cast("bigint")).sortWithinPartitions("_hash")
+
+    def _of_keys(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        few = wanted.limit(MAX_PUSHED_KEYS + 1).collect()
+        if len(few) > MAX_PUSHED_KEYS:
+            return rows.join(wanted, ["_hash", "_key"], "semi")
+        hashes = ", ".join(str(row[0]) for row in few) or "NULL"
+        return rows.where(f"_hash IN ({hashes})").join(F.broadcast(wanted), ["_hash", "_key"], "semi")

@@ -5,17 +5,22 @@ from dataclasses import dataclass, replace
 from datetime import date
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.schemas import ARCHIVE_SCHEMA
+from paywarden.session import running_stream_id
 from paywarden.sources import files
 from paywarden.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table partitioned by a date column, with one writer at a time. By default it is the archive."""
+    """A table partitioned by a date column. By default it is the archive.
+
+    One stream may append batches while one other job at a time rewrites days.
+    """
 
     spark: SparkSession
     path: str
@@ -47,6 +52,11 @@ class DatedTable:
         by_day = listing.groupBy(F.col(self.day_column).cast("date").alias(self.day_column))
         return by_day.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
+    def data_files(self, days: Collection[date] | None = None) -> list[str]:
+        """The data files of `days`, by default of all."""
+        patterns = ["*"] if days is None else days
+        return [file for day in patterns for file in files.matching(self.spark, f"{self._folder(day)}/[^_.]*")]
+
     def has_commit_log(self) -> bool:
         """Whether a streaming file sink owns the folder. Readers then see only the files in its log."""
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
@@ -60,6 +70,24 @@ class DatedTable:
         self._prepare_write()
         self._write(self.evenly_sized(rows), "append")
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch once, without a shuffle, even if its days are rewritten before it is repeated.
+
+        The batch is written aside and commits by a rename. Its files then move to their days, and the emptied
+        folder stays under `_appended` as the record that it is in.
+        """
+        self._refuse_commit_log()
+        name = f"{running_stream_id(self.spark) or uuid4()}-{batch_id}"
+        incoming, appended = (replace(self, path=f"{self.path}/{kind}/{name}") for kind in ("_incoming", "_appended"))
+        if files.exists(self.spark, appended.path):
+            return
+        if not files.exists(self.spark, incoming.path):
+            staged = replace(self, path=f"{self.path}/_staging/{uuid4().hex}")
+            staged._write(rows, "errorifexists")
+            files.move(self.spark, staged.path, incoming.path)
+        self._move_files(incoming.data_files(), self.path)
+        files.move(self.spark, incoming.path, appended.path)
+
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`. After a stop, repeat the call with the same rows."""
         self._prepare_write()
@@ -71,18 +99,21 @@ class DatedTable:
         days: Collection[date],
         finishes: Collection[date] = (),
         check: Callable[[DataFrame], None] | None = None,
+        replaced: Collection[str] | None = None,
     ) -> None:
         """Replace `days` by `rows`, which may be derived from those very days and keep their file layout.
 
         The new files are written aside and shown to `check`, and only then renamed into place. A run that
         stops during the renames is completed by `recover`. The input days in `finishes` are recorded with
         the same commit. Replaced files are kept under `_history`; when to expire them is the owner's choice.
+
+        Only the files in `replaced` go, by default those that the days hold now. What a stream adds meanwhile stays.
         """
         self._prepare_write()
+        replaced = self.data_files(days) if replaced is None else replaced
         staged = replace(self, path=f"{self.path}/_staging/{uuid4().hex}")
         staged._write(rows, "errorifexists")
-        for day in days:
-            files.make_folder(self.spark, staged._folder(day))
+        files.write_lines(self.spark, f"{staged.path}/_REPLACES", replaced)
         for day in finishes:
             files.touch(self.spark, f"{staged.path}/_finished-{day}")
         if check:
@@ -91,14 +122,13 @@ class DatedTable:
         self.recover()
 
     def recover(self) -> None:
-        """Put every checked rewrite in place. Each step can be repeated, wherever the last run stopped."""
+        """Put every committed batch and checked rewrite in place. Each step can be repeated after a stop."""
+        self._move_files(replace(self, path=f"{self.path}/_incoming/*").data_files(), self.path)
         for marker in files.matching(self.spark, f"{self.path}/_staging/*/_READY"):
             name = marker.split("/")[-2]
             staged = replace(self, path=f"{self.path}/_staging/{name}")
-            for day in staged.days():
-                if files.exists(self.spark, self._folder(day)):
-                    files.move(self.spark, self._folder(day), f"{staged.path}/replaced/{day}")
-                files.move(self.spark, staged._folder(day), self._folder(day))
+            self._move_files(files.read_lines(self.spark, f"{staged.path}/_REPLACES"), f"{staged.path}/replaced")
+            self._move_files(staged.data_files(), self.path)
             files.move(self.spark, staged.path, f"{self.path}/_history/{name}")
 
     def finished_days(self) -> set[date]:
@@ -109,9 +139,22 @@ class DatedTable:
     def _folder(self, day: date | str) -> str:
         return f"{self.path}/{self.day_column}={day}"
 
-    def _prepare_write(self) -> None:
+    def _move_files(self, paths: Collection[str], table: str) -> None:
+        """Move files to their days under `table`. An earlier run, or the other writer, may have moved some."""
+        for path in paths:
+            target = "/".join([table, *path.split("/")[-2:]])
+            try:
+                files.move(self.spark, path, target)
+            except (OSError, Py4JJavaError):
+                if files.exists(self.spark, path) or not files.exists(self.spark, target):
+                    raise
+
+    def _refuse_commit_log(self) -> None:
         if self.has_commit_log():
-            raise ValueError(f"{self.path} belongs to a stream, whose readers would miss the change; write elsewhere")
+            raise ValueError(f"{self.path} belongs to a stream with a file log, whose readers would miss the change")
+
+    def _prepare_write(self) -> None:
+        self._refuse_commit_log()
         self.recover()
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -1,12 +1,27 @@
 """Fitting the number of tasks to the input and the cluster, without running anything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.session import available_cores
 
 SMALLEST_USEFUL_PARTITION = 256 * 1024
 LARGEST_ROW_GROUP = 128 * 1024 * 1024
 TASKS_PER_CORE = 4
+# About what a transaction takes in Parquet.
+STORED_ROW_BYTES = 64
+BATCH_ROWS_SETTING = "spark.paywarden.batchRows"
+# A core scores this many messages in well under a minute, so checkpoints are less than a minute apart.
+BATCH_ROWS_PER_CORE = 200_000
+
+
+def batch_rows(spark: SparkSession) -> int:
+    """About how many rows a micro-batch takes. The rest waits for the next ones."""
+    return int(spark.conf.get(BATCH_ROWS_SETTING, None) or BATCH_ROWS_PER_CORE * available_cores(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The stored size of `batch_rows`."""
+    return batch_rows(spark) * STORED_ROW_BYTES
 
 
 def input_bytes(rows: DataFrame) -> int:

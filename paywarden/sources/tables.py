@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paywarden.schemas import TABLE_SCHEMAS
-from paywarden.session import available_cores
-from paywarden.sources.sizes import on_all_cores
-
-BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+from paywarden.sources.sizes import batch_bytes, on_all_cores
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,15 +25,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType | str, **options: int) -> DataFrame:
-    """The Parquet files at or under `path` as a stream: those already there, then each new one."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, bounded: bool = True) -> DataFrame:
+    """The Parquet files at or under `path` as a stream: those already there, oldest first, then each new one.
+
+    Unless `bounded`, a micro-batch takes all that are waiting.
+    """
+    bound = {"maxBytesPerTrigger": batch_bytes(spark)} if bounded else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **bound).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` as a stream, in place and in no particular order, in batches of bounded size."""
-    batch_bytes = BATCH_BYTES_PER_CORE * available_cores(spark)
-    stream = stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+    stream = stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
     return on_all_cores(stream, read_table(spark, data_dir, name)) if "payload" in stream.columns else stream
 
 

@@ -1,22 +1,29 @@
 """Message topics, on a Kafka cluster or in a folder. Both give the columns of `MESSAGE_SCHEMA`."""
 
+import re
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from paywarden.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA
-from paywarden.session import available_cores
+from paywarden.session import available_cores, running_stream_id
 from paywarden.sources import files
-from paywarden.sources.batches import AppendTable
+from paywarden.sources.scratch import materialize
+from paywarden.sources.sizes import STORED_ROW_BYTES, batch_rows, input_bytes
 from paywarden.sources.tables import stream_files
 
 # Producer settings: wait for every replica, retry failed sends, and never write a retried send twice.
 RELIABLE_PRODUCER = {"kafka.acks": "all", "kafka.retries": "3", "kafka.enable.idempotence": "true"}
+DELIVERY_ORDER = ("file_modification_time", "file_path", "row_index")
+
+_ARRIVAL_ORDER = ("arrived_at", *MESSAGE_POSITION)
 
 
 class Topic(Protocol):
@@ -26,15 +33,19 @@ class Topic(Protocol):
         """All messages from the earliest to the latest."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest or from where the reader's checkpoint stands."""
+        """The messages in batches of bounded size, from the earliest or from where the reader's checkpoint stands."""
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Add a batch of messages, and return once they are durable."""
+        """Add a batch of messages, each key's in order of arrival, and return once they are durable."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, with one publisher. Publishing is exactly-once.
+    """A topic kept as Parquet files, with one publisher at a time. Publishing is exactly-once.
+
+    A batch is known by its number and its stream, or outside a stream by its content. So a repeated batch is
+    written once, while a job with a new checkpoint appends. A batch's files hold its messages in order of arrival
+    and are dated in that order, after all earlier ones, which is the order in which readers get them.
 
     A message keeps the position and arrival time of the record it was made from, so it can be traced
     back, and a rerun over old data scores as the first run did.
@@ -43,15 +54,39 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
+        self._create(spark)
         return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        if not files.exists(spark, self.path):
-            files.make_folder(spark, self.path)
+        self._create(spark)
         return stream_files(spark, self.path, MESSAGE_SCHEMA)
 
+    def read_in_order(self, spark: SparkSession) -> DataFrame:
+        """All messages with the columns of DELIVERY_ORDER, which say where each lies in the topic."""
+        return self.read(spark).select("*", *[f"_metadata.{name}" for name in DELIVERY_ORDER])
+
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        AppendTable(self.path).append(messages, batch_id)
+        spark = messages.sparkSession
+        published = [folder.split("_")[-3:] for folder in files.matching(spark, f"{self.path}/batch_*_*_*")]
+        known = {(publisher, int(number)) for _, publisher, number in published}
+        publisher = running_stream_id(spark)
+        if (publisher, batch_id) in known:
+            return
+        hidden = f"{self.path}/_pending-{uuid4().hex}"
+        discard = files.make_temporary_folder(spark, hidden)
+        _write_in_order(messages, hidden)
+        parts = sorted(files.matching(spark, f"{hidden}/part-*"), key=_file_number)
+        publisher = publisher or _content_id(spark.read.schema(MESSAGE_SCHEMA).parquet(*parts))
+        if (publisher, batch_id) not in known:
+            dated = max([time.time_ns() // 1_000_000, *[int(newest) for newest, _, _ in published]])
+            for dated, file in enumerate(parts, dated + 1):
+                files.set_modified(spark, file, dated)
+            files.move(spark, hidden, f"{self.path}/batch_{dated}_{publisher}_{batch_id}")
+        discard()
+
+    def _create(self, spark: SparkSession) -> None:
+        if not files.exists(spark, self.path):
+            files.make_folder(spark, self.path)
 
 
 @dataclass(frozen=True)
@@ -79,7 +114,7 @@ class KafkaTopic:
         return self._load(spark, spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.readStream)
+        return self._load(spark, spark.readStream.option("maxOffsetsPerTrigger", batch_rows(spark)))
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
@@ -102,8 +137,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as the connector's records. Each task sends its share in arrival order."""
-    ordered = messages.sortWithinPartitions("arrived_at", *MESSAGE_POSITION)
+    """Messages as the connector's records. One task sends all of a key, in order; those without one go anywhere.
+
+    A broker keeps only the order of a single sender, so a busy key cannot be split. The size of a batch bounds it.
+    """
+    sender = F.coalesce("msg_key", F.concat_ws("-", *MESSAGE_POSITION))
+    ordered = messages.repartition(sender).sortWithinPartitions(*_ARRIVAL_ORDER)
     return ordered.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
@@ -116,3 +155,24 @@ def open_topic(address: str) -> Topic:
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/topic, not {address}")
     return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
+
+
+def _write_in_order(messages: DataFrame, folder: str) -> None:
+    """A file is one core's share of a batch. A sort over several reads its input twice, so that is stored first."""
+    spark = messages.sparkSession
+    file_rows = -(-batch_rows(spark) // available_cores(spark))
+    if input_bytes(messages) <= file_rows * STORED_ROW_BYTES:
+        ordered = messages.repartition(1).sortWithinPartitions(*_ARRIVAL_ORDER)
+    else:
+        ordered = materialize(messages).orderBy(*_ARRIVAL_ORDER)
+    ordered.write.mode("append").option("maxRecordsPerFile", file_rows).parquet(folder)
+
+
+def _content_id(messages: DataFrame) -> str:
+    hashes = F.xxhash64(*MESSAGE_POSITION, "msg_key", "payload").cast("decimal(38)")
+    return str(messages.agg(F.zeroifnull(F.sum(hashes))).first()[0])
+
+
+def _file_number(path: str) -> tuple[int, ...]:
+    """The task that wrote a file, and the file's place among that task's."""
+    return tuple(map(int, re.search(r"/part-(\d+)-[^/]*c(\d+)\.[^/]*$", path).groups()))

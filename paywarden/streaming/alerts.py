@@ -1,35 +1,60 @@
 """Consumers of the alert stream: the store, live counters, notifications, user risk and latency."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.functions.severity import CRITICAL, has_severity, severity_class
 from paywarden.functions.text import has_text
-from paywarden.functions.times import HOUR, MINUTE, SECOND, interval, micros, period_number
+from paywarden.functions.times import HOUR, MINUTE, SECOND, interval, micros, period_number, utc_date
 from paywarden.operators.codec import accepted, decode, decode_alerts, rejected, slimmed
-from paywarden.operators.skew import lookup
+from paywarden.operators.skew import piece_rows
 from paywarden.operators.throttle import throttle
 from paywarden.reports.dashboard import count_alerts
 from paywarden.schemas import ALERT_COLUMNS, ALERT_SCHEMA, ARRIVAL_SCHEMA, MESSAGE_POSITION, TRANSACTION_FIELDS
 from paywarden.session import concurrently
-from paywarden.sources.batches import AppendTable, VersionedTable
+from paywarden.sources.batches import AppendTable, KeyedTable, VersionedTable
 from paywarden.sources.cache import cached
+from paywarden.sources.dated import DatedTable
 from paywarden.sources.scratch import materialize
-from paywarden.streaming.handover import Handover
+from paywarden.streaming.handover import Handover, is_recent, stream_time
 from paywarden.streaming.runner import StreamJob, drain
 
+# The most ids that get several lanes in the latency join. Any others are paired just as exactly, in one.
+MAX_BUSY_IDS = 1_000
+
+
+@dataclass(frozen=True)
+class AlertStore:
+    """Alerts with the position and arrival of their messages, in day folders that can be compacted."""
+
+    path: str
+
+    def by_day(self, spark: SparkSession) -> DatedTable:
+        """The table behind the store."""
+        return DatedTable(spark, self.path, f"{ARRIVAL_SCHEMA}, {ALERT_SCHEMA}, arrival_date date", "arrival_date")
+
+    def append(self, alerts: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch once."""
+        dated = alerts.withColumn("arrival_date", utc_date("arrived_at"))
+        self.by_day(alerts.sparkSession).append_batch(dated, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All alerts."""
+        return self.by_day(spark).read().drop("arrival_date")
+
 
 @dataclass(frozen=True)
 class AlertCollector(StreamJob):
     """Appends every readable alert to a lasting store under `folder`, repeats included."""
 
     @property
-    def store(self) -> AppendTable:
-        """The alerts, each with the position and arrival of its message."""
-        return AppendTable(f"{self.folder}/alerts", f"{ARRIVAL_SCHEMA}, {ALERT_SCHEMA}")
+    def store(self) -> AlertStore:
+        """The alerts."""
+        return AlertStore(f"{self.folder}/alerts")
 
     @property
     def skipped(self) -> AppendTable:
@@ -78,54 +103,62 @@ class Notifier(StreamJob):
         return AppendTable(f"{self.folder}/notifications")
 
     @property
-    def waits(self) -> VersionedTable:
+    def waits(self) -> KeyedTable:
         """Per user and severity, the arrival of the last notified alert and the number of alerts from it on."""
         schema = "user_id string, severity string, arrived_at timestamp, alerts bigint"
-        return VersionedTable(f"{self.folder}/waits", schema)
+        return KeyedTable(f"{self.folder}/waits", schema, ["user_id", "severity"])
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        keys = ["user_id", "severity"]
+        keys = self.waits.keys
         shown = [*MESSAGE_POSITION, "arrived_at", "alert_id", *keys]
         classed = _alerts_of_users(messages).withColumn("severity", severity_class())
         with cached(classed.select(*shown, F.lit(1).alias("alerts"))) as alerts:
             # The last notification goes in again as its key's first row, so its wait applies to this batch.
-            handover = Handover.to(alerts, batch_id, self.waits, keys)
-            rows = handover.with_state(alerts)
+            rows = Handover.of_keys(alerts, batch_id, self.waits).with_state(alerts)
             notified = materialize(throttle(rows, keys, "arrived_at", MESSAGE_POSITION, self.wait, F.col("alerts")))
         new = notified.where(F.isnotnull("topic_offset")).withColumnRenamed("held_before", "suppressed_before")
         waits = notified.groupBy(*keys).agg(
             F.max("arrived_at").alias("arrived_at"), (F.max_by("held_after", "arrived_at") + 1).alias("alerts")
         )
+        matters = (F.col("alerts") > 1) | is_recent("arrived_at", self.wait, stream_time(new, "arrived_at"))
         concurrently(
             messages.sparkSession,
             lambda: self.output.append(new.select(*shown, "suppressed_before"), batch_id),
-            lambda: handover.hand_on(waits),
+            lambda: self.waits.write(waits, batch_id, keep=matters),
         )
 
 
 @dataclass(frozen=True)
 class UserRisk(StreamJob):
-    """Keeps one row of alert figures per user, counting an alert once however often it is delivered."""
+    """Keeps one row of alert figures per user, counting an alert once however often it is delivered.
+
+    Redeliveries can come at any time, so Spark's state store remembers every alert. A batch looks up only its
+    own alerts there, and rewrites only its own users.
+    """
+
+    output_mode = "update"
 
     @property
-    def output(self) -> VersionedTable:
+    def output(self) -> KeyedTable:
         """The current row of each user."""
-        return VersionedTable(
+        return KeyedTable(
             f"{self.folder}/users",
             "user_id string, alert_count bigint, critical_count bigint, max_score double,"
             " first_detected_at timestamp, last_detected_at timestamp, last_severity string",
+            ["user_id"],
         )
 
-    @property
-    def counted(self) -> AppendTable:
-        """The first delivery of every alert. Redeliveries can come at any time, so none is forgotten."""
-        return AppendTable(f"{self.folder}/counted")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        arrival = F.struct("arrived_at", *MESSAGE_POSITION)
+        # An alert without an id repeats nothing, so it forms a group of its own.
+        marks = {"unnamed": F.when(F.isnull("alert_id"), F.to_json(arrival)), "batch_time": F.current_timestamp()}
+        return _alerts_of_users(stream).withColumns(marks).groupBy("user_id", "alert_id", "unnamed").agg(
+            F.min(F.struct(arrival.alias("arrival"), "severity", "score", "detected_at")).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        spark = messages.sparkSession
-        with cached(_alerts_of_users(messages)) as alerts:
-            self.counted.append(self._first_deliveries(alerts, batch_id), batch_id)
-        additions = self.counted.read_batch(spark, batch_id).select(
+    def process(self, delivered: DataFrame, batch_id: int) -> None:
+        additions = materialize(delivered.where("is_new").select("user_id", "first.*")).select(
             "user_id",
             F.lit(1).alias("alert_count"),
             F.when(has_severity(CRITICAL), 1).otherwise(0).alias("critical_count"),
@@ -135,7 +168,7 @@ class UserRisk(StreamJob):
             F.col("severity").alias("last_severity"),
             "arrival",
         )
-        handover = Handover.to(additions, batch_id, self.output, ["user_id"])
+        handover = Handover.of_keys(additions, batch_id, self.output)
         per_user = handover.with_state(additions).groupBy("user_id")
         merged = per_user.agg(
             F.sum("alert_count").alias("alert_count"),
@@ -147,18 +180,14 @@ class UserRisk(StreamJob):
         )
         handover.hand_on(merged)
 
-    def _first_deliveries(self, alerts: DataFrame, batch_id: int) -> DataFrame:
-        keys = ["user_id", "alert_id"]
-        arrival = F.struct("arrived_at", *MESSAGE_POSITION).alias("arrival")
-        delivery = F.struct(arrival, "severity", "score", "detected_at")
-        # An alert without an id repeats nothing, so it forms a group of its own.
-        deliveries = alerts.groupBy(*keys, F.when(F.isnull("alert_id"), delivery))
-        firsts = deliveries.agg(F.min(delivery).alias("first")).select(*keys, "first.*")
-        if batch_id == 0:
-            return firsts
-        # The batch is looked up in the history, not the other way, so a small batch leaves the history unshuffled.
-        history = self.counted.read(alerts.sparkSession, before=batch_id).select(*keys)
-        return firsts.join(lookup(history, firsts.select(*keys).dropna(), keys, "semi"), keys, "anti")
+
+def busy_ids(txn_messages: DataFrame, within: timedelta = HOUR) -> dict[str, int]:
+    """The ids of stored messages that are reused too often for one task, with the lanes that each needs."""
+    named = accepted(decode(txn_messages, TRANSACTION_FIELDS)).where(has_text("txn_id"))
+    uses = named.groupBy("txn_id", period_number(F.unix_micros("arrived_at"), within)).count()
+    limit = piece_rows(txn_messages.sparkSession)
+    busy = uses.where(F.col("count") > limit).groupBy("txn_id").agg(F.ceil(F.max("count") / limit).alias("lanes"))
+    return dict(busy.orderBy(F.desc("lanes"), "txn_id").limit(MAX_BUSY_IDS).collect())
 
 
 def alert_latencies(
@@ -167,13 +196,16 @@ def alert_latencies(
     within: timedelta = HOUR,
     slow_after: timedelta = 5 * SECOND,
     grace: timedelta = SECOND,
-    lanes: int = 4,
+    lanes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Pair each alert with the transactions of its id that arrived at most `within` before it.
 
-    The time bounds let Spark forget what can no longer match. A much reused id is split by period, and its
-    transactions also over `lanes`; the alerts, which are far fewer, visit each lane of both periods.
+    The time bounds let Spark forget what can no longer match. An ordinary message enters the state once. An id
+    in `lanes` is split by period and over that many lanes; its alerts, which are far fewer than its transactions,
+    visit each lane of both periods. `lanes` must stay the same for as long as a checkpoint is used.
     """
+    busy = F.create_map(*[F.lit(part) for entry in (lanes or {}).items() for part in entry]).cast("map<string, int>")
+    ways = F.coalesce(busy[F.col("txn_id")], F.lit(1))
     period = period_number(F.unix_micros("arrived_at"), within)
     transactions = accepted(decode(txn_messages, TRANSACTION_FIELDS)).where(has_text("txn_id")).select(
         F.col("topic_partition").alias("txn_partition"),
@@ -182,8 +214,8 @@ def alert_latencies(
         "txn_id",
         "user_id",
         "amount",
-        period.alias("period"),
-        F.pmod(F.hash(*MESSAGE_POSITION), F.lit(lanes)).alias("lane"),
+        F.when(ways > 1, period).otherwise(0).alias("period"),
+        F.pmod(F.hash(*MESSAGE_POSITION), ways).alias("lane"),
     )
     alerts = accepted(decode_alerts(alert_messages)).where(has_text("txn_id")).select(
         F.col("topic_partition").alias("alert_partition"),
@@ -191,9 +223,10 @@ def alert_latencies(
         F.col("arrived_at").alias("alert_at"),
         "txn_id",
         "severity",
-        F.explode(F.array(period - 1, period)).alias("period"),
+        F.explode(F.when(ways > 1, F.array(period - 1, period)).otherwise(F.lit([0]))).alias("period"),
     )
-    alerts = alerts.withColumn("lane", F.explode(F.lit(list(range(lanes))))).withWatermark("alert_at", interval(grace))
+    lane = F.explode(F.sequence(F.lit(0), ways - 1))
+    alerts = alerts.withColumn("lane", lane).withWatermark("alert_at", interval(grace))
     pairs = alerts.join(transactions.withWatermark("txn_at", interval(grace)), ["txn_id", "period", "lane"])
     latency = F.unix_micros("alert_at") - F.unix_micros("txn_at")
     return pairs.where(F.col("alert_at").between(F.col("txn_at"), F.col("txn_at") + F.lit(within))).select(

@@ -1,5 +1,6 @@
 """The archiver: every transaction message, readable or not, into the day's folder of the history."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paywarden.jobs.archive import archive_rows
-from paywarden.streaming.runner import start_files
+from paywarden.sources.dated import DatedTable
+from paywarden.streaming.runner import StreamJob
 
 COMMIT_INTERVAL = timedelta(seconds=30)
 
 
-def start_archiver(messages: DataFrame, path: str, every: timedelta | None = COMMIT_INTERVAL) -> StreamingQuery:
-    """Append `messages` to the archive at `path`, filed by the day of processing. Nothing is shuffled."""
-    return start_files(archive_rows(messages, F.current_timestamp()), path, every, partition_by="date_partition")
+@dataclass(frozen=True)
+class Archiver(StreamJob):
+    """Appends messages to the archive in `folder` exactly once, stamped when processed or else `by_arrival`.
+
+    The archive is plain day folders without a sink's file log, so it can be compacted and repaired in place.
+    """
+
+    by_arrival: bool = False
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.folder}/_checkpoint"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return archive_rows(stream, F.col("arrived_at") if self.by_arrival else F.current_timestamp())
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        DatedTable(rows.sparkSession, self.folder).append_batch(rows, batch_id)
+
+
+def start_archiver(
+    messages: DataFrame, path: str, every: timedelta | None = COMMIT_INTERVAL, by_arrival: bool = False
+) -> StreamingQuery:
+    """Start or resume an `Archiver` on the archive at `path`. Nothing is shuffled."""
+    return Archiver(path, by_arrival).start(messages, every)

@@ -2,7 +2,8 @@
 
 Keyed state in Python would send all of a busy user's rows through one task. Instead, a batch is united with
 the state of its keys and runs the same operators as the batch jobs. So streams and tables give the same
-results, and busy keys are spread in the same way. The price is that every batch writes the state anew.
+results, and busy keys are spread in the same way. State that expires soon is small, and every batch writes it
+anew. State that lasts is a `KeyedTable`, of which a batch touches only its own keys.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.times import micros
 from paywarden.operators.skew import LookupTable
-from paywarden.sources.batches import VersionedTable
+from paywarden.sources.batches import KeyedTable, VersionedTable
 from paywarden.sources.sizes import input_bytes
 
 
@@ -22,7 +23,7 @@ from paywarden.sources.sizes import input_bytes
 class Handover:
     """The state before a batch: the `active` part that the batch needs, and the `idle` rest."""
 
-    table: VersionedTable
+    table: VersionedTable | KeyedTable
     batch_id: int
     active: DataFrame
     idle: DataFrame
@@ -40,6 +41,12 @@ class Handover:
                 return cls(table, batch_id, active, idle)
         return cls(table, batch_id, state, state.limit(0))
 
+    @classmethod
+    def of_keys(cls, batch: DataFrame, batch_id: int, table: KeyedTable) -> "Handover":
+        """Open the part of `table` that belongs to the keys of `batch`. The rest stays where it is."""
+        state = table.read(batch.sparkSession, before=batch_id, of=batch)
+        return cls(table, batch_id, state, state.limit(0))
+
     def with_state(self, batch: DataFrame) -> DataFrame:
         """The rows of `batch` and of the active state. Columns that one side lacks are null there."""
         return batch.unionByName(self.active, allowMissingColumns=True)
@@ -50,7 +57,16 @@ class Handover:
         self.table.write(state if keep is None else state.where(keep), self.batch_id)
 
 
-def is_recent(clock: str, span: timedelta, batch: DataFrame) -> Column:
-    """Whether a row's `clock` is less than `span` before the newest in `batch`. An empty batch ages nothing."""
-    newest = batch.agg(F.max(F.unix_micros(clock))).scalar()
-    return F.coalesce(F.unix_micros(clock) > newest - micros(span), F.lit(True))
+def stream_time(batch: DataFrame, clock: str) -> Column:
+    """How far a stream in the order of `clock` has surely come with `batch`. Null if that is empty.
+
+    Producers can set record times. So this is the batch's median, which a few wrong clocks do not move, and
+    never later than the time of processing.
+    """
+    median = F.percentile_approx(clock, 0.5, 100)
+    return batch.agg(F.when(F.count(clock) > 0, F.least(median, F.current_timestamp()))).scalar()
+
+
+def is_recent(clock: str, span: timedelta, now: Column) -> Column:
+    """Whether a row's `clock` is less than `span` before `now`. If that is null, nothing has aged."""
+    return F.coalesce(F.unix_micros(clock) > F.unix_micros(now) - micros(span), F.lit(True))

@@ -5,7 +5,7 @@ state. A replay cuts it into consecutive stretches of time and hands them over o
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -15,22 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paywarden.functions.times import EPOCH, MICROSECOND
-from paywarden.session import available_cores, concurrently
+from paywarden.functions.times import EPOCH, MICROSECOND, micros
+from paywarden.session import concurrently
 from paywarden.sources import files
 from paywarden.sources.scratch import scratch_scope, temporary_folder
-from paywarden.sources.sizes import in_few_tasks, on_all_cores
+from paywarden.sources.sizes import batch_rows, in_few_tasks, on_all_cores
 from paywarden.sources.tables import stream_files
 from paywarden.streaming.runner import wait_for
 
 STRETCHES_SETTING = "spark.paywarden.replayStretches"
 FEWEST_STRETCHES = 2
-STRETCH_ROWS_PER_CORE = 2_000_000
 
 
 class Stretch(NamedTuple):
     """A delivered stretch: every row that arrived before `end` is now in its feed."""
 
+    number: int
     end: datetime
     is_last: bool
 
@@ -49,9 +49,13 @@ class Feed:
         files.make_folder(rows.sparkSession, f"{feed.folder}/delivered")
         return feed
 
-    def stream(self) -> DataFrame:
-        """The delivered rows as a stream."""
-        return stream_files(self.rows.sparkSession, f"{self.folder}/delivered", self.rows.schema)
+    def stream(self, only: Stretch | None = None, any_order: bool = False) -> DataFrame:
+        """The delivered rows as a stream, or those of `only` one stretch.
+
+        A stretch's files are in no order, so a batch takes whole stretches, unless `any_order` will do.
+        """
+        folder = f"{self.folder}/delivered/{only.number}" if only else f"{self.folder}/delivered"
+        return stream_files(self.rows.sparkSession, folder, self.rows.schema, bounded=any_order)
 
     def split(self, stretch: Column) -> None:
         """Lay the rows out by the number of their `stretch`, ready to be delivered."""
@@ -65,39 +69,60 @@ class Feed:
             files.move(self.rows.sparkSession, waiting, f"{self.folder}/delivered/{number}")
 
 
-def deliver_in_stretches(feeds: Sequence[Feed], fewest: int = FEWEST_STRETCHES) -> Iterator[Stretch]:
+def deliver_in_stretches(
+    feeds: Sequence[Feed], fewest: int = FEWEST_STRETCHES, stops: Collection[datetime] = ()
+) -> Iterator[Stretch]:
     """Deliver one stretch of time after the other to all `feeds`, yielding after each.
 
-    The tables are split in one pass, and a stretch appears all at once, by a rename. Rows that arrived at
-    the same instant stay together. The number of stretches grows with the data, which bounds a micro-batch.
+    Stretches end at quantiles of the arrival time, so each holds about one micro-batch of rows wherever the
+    times lie, and also at each of `stops`. Rows that arrived at the same instant stay together. The tables are
+    split in one pass, and a stretch appears all at once, by a rename.
     """
     spark = feeds[0].rows.sparkSession
     clock = F.unix_micros("arrived_at")
     clocks = reduce(DataFrame.union, [feed.rows.select(clock.alias("clock")) for feed in feeds])
-    total, first, last = clocks.agg(F.count("*"), F.min("clock"), F.max("clock")).first()
+    total, last = clocks.agg(F.count("*"), F.max("clock")).first()
     if total == 0:
         for feed in feeds:
-            feed.rows.write.parquet(f"{feed.folder}/delivered/nothing")
-        yield Stretch(EPOCH, is_last=True)
+            feed.rows.write.parquet(f"{feed.folder}/delivered/0")
+        yield Stretch(0, EPOCH, is_last=True)
         return
-    by_size = math.ceil(total / (STRETCH_ROWS_PER_CORE * available_cores(spark)))
-    stretches = max(fewest, by_size, int(spark.conf.get(STRETCHES_SETTING, "1")))
-    length = (last - first) // stretches + 1
-    stretch = F.call_function("div", clock - first, F.lit(length))
-    concurrently(spark, *[partial(feed.split, stretch) for feed in feeds])
-    for number in range(stretches):
+    stretches = max(fewest, math.ceil(total / batch_rows(spark)), int(spark.conf.get(STRETCHES_SETTING, "1")))
+    edges = sorted({*_even_cuts(clocks, stretches), *(micros(stop - EPOCH) for stop in stops)})
+    concurrently(spark, *[partial(feed.split, _edges_passed(clock, edges, 0, len(edges))) for feed in feeds])
+    for number, end in enumerate([*edges, last + 1]):
         for feed in feeds:
             feed.deliver(number)
-        yield Stretch(EPOCH + (first + (number + 1) * length) * MICROSECOND, number == stretches - 1)
+        yield Stretch(number, EPOCH + end * MICROSECOND, number == len(edges))
 
 
-def replay(start_job: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *tables: DataFrame) -> None:
-    """Run a job over `tables`, restarting it from its checkpoint for each stretch.
+def replay(
+    start_job: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
+    *tables: DataFrame,
+    fewest: int = FEWEST_STRETCHES,
+) -> None:
+    """Run a job over `tables`, restarting it from its checkpoint for each of at least `fewest` stretches.
 
     `start_job` gets one stream per table, and must start queries that stop once they have caught up.
     """
     with scratch_scope():
         feeds = [Feed.of(table) for table in tables]
-        for _ in deliver_in_stretches(feeds):
+        for _ in deliver_in_stretches(feeds, fewest):
             started = start_job(*[feed.stream() for feed in feeds])
             wait_for(*(started if isinstance(started, Sequence) else [started]))
+
+
+def _even_cuts(clocks: DataFrame, parts: int) -> list[int]:
+    if parts == 1:
+        return []
+    shares = [part / parts for part in range(1, parts)]
+    return in_few_tasks(clocks).agg(F.percentile_approx("clock", shares, 50 * parts)).first()[0]
+
+
+def _edges_passed(clock: Column, edges: Sequence[int], low: int, high: int) -> Column:
+    """How many of the sorted `edges` are at or before `clock`, by binary search between `low` and `high`."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    fewer, more = _edges_passed(clock, edges, low, middle), _edges_passed(clock, edges, middle + 1, high)
+    return F.when(clock < edges[middle], fewer).otherwise(more)

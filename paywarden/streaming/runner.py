@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paywarden.functions.times import interval
-from paywarden.session import available_cores, session_settings
+from paywarden.session import available_cores, running_stream_id, session_settings
+from paywarden.sources import files
 from paywarden.sources.scratch import scratch_scope
 
 
@@ -44,9 +45,18 @@ class StreamJob(ABC):
         return _start(stream.sparkSession, writer, self.checkpoint, every)
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            self._claim_folder(rows.sparkSession)
         with scratch_scope():
             self.process(rows, batch_id)
 
+    def _claim_folder(self, spark: SparkSession) -> None:
+        """A new checkpoint counts its batches from 0 again, and they would pass for repeats of the old ones."""
+        own = f"_stream-{running_stream_id(spark)}"
+        if any(not claim.endswith(own) for claim in files.matching(spark, f"{self.folder}/_stream-*")):
+            raise RuntimeError(f"{self.folder} was written under another checkpoint; restore it or use a new folder")
+        files.touch(spark, f"{self.folder}/{own}")
+
 
 def start_files(
     stream: DataFrame, path: str, every: timedelta | None = None, partition_by: str | None = None

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.money import exact_total
@@ -17,9 +18,9 @@ from paywarden.operators.rules import RULE_INPUTS, rule_hits, scorable
 from paywarden.operators.timeline import Timeline, trailing_count, trailing_total
 from paywarden.schemas import AMOUNT, FEED_POSITION, TOTAL
 from paywarden.session import concurrently
-from paywarden.sources.batches import AppendTable, VersionedTable
+from paywarden.sources.batches import AppendTable, KeyedTable, VersionedTable
 from paywarden.sources.cache import cached
-from paywarden.streaming.handover import Handover, is_recent
+from paywarden.streaming.handover import Handover, is_recent, stream_time
 from paywarden.streaming.runner import StreamJob
 
 
@@ -36,26 +37,43 @@ class OpenWindows:
     clock: str = "arrived_at"
     ties: Sequence[str] = FEED_POSITION
     grace: timedelta = timedelta(0)
+    keeps_idle_users: bool = False
 
     @property
-    def table(self) -> VersionedTable:
+    def table(self) -> VersionedTable | KeyedTable:
         """The stored spending."""
-        return VersionedTable(self.path, f"user_id string, {self.clock} timestamp, spend {TOTAL}, payments bigint")
-
-    def advance(self, transactions: DataFrame, batch_id: int) -> tuple[DataFrame, Callable[[], None]]:
+        schema = f"user_id string, {self.clock} timestamp, spend {TOTAL}, payments bigint"
+        if self.keeps_idle_users:
+            return KeyedTable(self.path, schema, ["user_id"])
+        return VersionedTable(self.path, schema)
+
+    def advance(
+        self, transactions: DataFrame, batch_id: int, now: Column | None = None
+    ) -> tuple[DataFrame, Callable[[], None]]:
         """A batch's scorable transactions with their window totals, and the action that saves the windows.
 
-        Spending that no later window can hold is not saved, so idle users drop out.
+        Spending that no later window can hold is not saved, so idle users drop out. Pass `now` if the clock can
+        be trusted. Otherwise a user's spending ages by that user's own clock, and by the others' only as far as
+        two batches agree on it, so one wrong record time empties nobody else's window.
         """
         rows, handover = self.open(transactions, batch_id)
-        unexpired = is_recent(self.clock, self.window + self.grace, transactions)
-        return self.totals(rows), lambda: handover.hand_on(self.per_instant(rows), keep=unexpired)
+        spending, span = self.per_instant(rows), self.window + self.grace
+        if now is not None:
+            return self.totals(rows), lambda: handover.hand_on(spending, keep=is_recent(self.clock, span, now))
+        own_times = spending.groupBy("user_id").agg(F.least(F.max(self.clock), F.current_timestamp()).alias("own_time"))
+        still_open = spending.join(own_times, "user_id").where(is_recent(self.clock, span, F.col("own_time")))
+        earlier = self.table.read(transactions.sparkSession, before=batch_id).agg(F.max(self.clock)).scalar()
+        unexpired = [is_recent(self.clock, span, time) for time in (earlier, stream_time(transactions, self.clock))]
+        return self.totals(rows), lambda: handover.hand_on(still_open.drop("own_time"), keep=or_(*unexpired))
 
     def open(self, transactions: DataFrame, batch_id: int) -> tuple[DataFrame, Handover]:
         """A batch's scorable transactions, marked `is_new`, together with their users' earlier spending."""
         spending = {"spend": F.col("amount"), "payments": F.lit(1), "is_new": F.lit(True)}
         new = scorable(transactions).withColumns(spending)
-        handover = Handover.to(new, batch_id, self.table, ["user_id"])
+        if self.keeps_idle_users:
+            handover = Handover.of_keys(new, batch_id, self.table)
+        else:
+            handover = Handover.to(new, batch_id, self.table, ["user_id"])
         return handover.with_state(new), handover
 
     def totals(self, rows: DataFrame) -> DataFrame:
@@ -91,7 +109,8 @@ class ClientClockScorer(StreamJob):
     @property
     def windows(self) -> OpenWindows:
         """Each user's last window."""
-        return OpenWindows(f"{self.folder}/windows", self.limits.window, "counted_at", ["arrived_at", "seq"])
+        ties = ["arrived_at", "seq"]
+        return OpenWindows(f"{self.folder}/windows", self.limits.window, "counted_at", ties, keeps_idle_users=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*RULE_INPUTS, "event_time")
@@ -147,7 +166,7 @@ class RetryFilter(StreamJob):
         rows = handover.with_state(transactions)
         silence = F.unix_micros("arrived_at") - F.unix_micros("previous_attempt_at")
         is_kept = F.isnotnull("seq") & (silence.isNull() | (silence >= micros(self.memory)))
-        unexpired = is_recent("arrived_at", self.memory, transactions)
+        unexpired = is_recent("arrived_at", self.memory, stream_time(transactions, "arrived_at"))
         last_arrivals = rows.where(unexpired).groupBy(*RETRY_KEY).agg(F.max("arrived_at").alias("arrived_at"))
         concurrently(
             transactions.sparkSession,
