@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
@@ -11,9 +11,10 @@ from paywarden.operators.codec import accepted, decode_transactions, encode_aler
 from paywarden.operators.rules import raise_alerts
 from paywarden.schemas import MESSAGE_POSITION, TRANSACTION_COLUMNS
 from paywarden.session import concurrently
-from paywarden.sources.batches import AppendTable
+from paywarden.sources.batches import AppendTable, VersionedTable
 from paywarden.sources.cache import cached
 from paywarden.sources.topics import Topic
+from paywarden.streaming.handover import is_recent
 from paywarden.streaming.runner import StreamJob
 from paywarden.streaming.trailing import OpenWindows
 
@@ -25,9 +26,9 @@ class Detector(StreamJob):
     Progress and open windows are saved with every micro-batch. With `keep_raw`, each message's transaction
     is also copied to a table, in step with the alerts.
 
-    Windows run on the arrival time, which no client can set. With `wall_clock` they run on the machine's
-    clock: a transaction counts from the moment its micro-batch began. A backlog then looks like one burst,
-    so that suits only a stream that keeps up.
+    Windows run on the record time. With `wall_clock` they run on the machines' clock: each transaction counts
+    from the moment a task reads it, however long its batch is, and idle users are forgotten even while nothing
+    arrives. A backlog then looks like a burst, so that suits only a stream that keeps up.
     """
 
     alerts: Topic
@@ -53,11 +54,33 @@ class Detector(StreamJob):
         return OpenWindows(f"{self.folder}/windows", self.limits.window, "counted_at", ties, self.grace)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("counted_at", F.current_timestamp() if self.wall_clock else F.col("arrived_at"))
+        if not self.wall_clock:
+            return stream
+        # This source adds no row, but has news at every trigger, so batches also run on a quiet stream.
+        pulse = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return stream.unionByName(pulse.where(F.lit(False)).select(), allowMissingColumns=True)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
+        if not self.wall_clock:
+            self._score(messages.withColumn("counted_at", F.col("arrived_at")), batch_id)
+        elif (stamped := self._stamped(messages, batch_id)).isEmpty():
+            windows = self.windows.table
+            unexpired = is_recent("counted_at", self.limits.window + self.grace, F.current_timestamp())
+            windows.write(windows.read(messages.sparkSession, before=batch_id).where(unexpired), batch_id)
+        else:
+            self._score(stamped, batch_id, now=stamped.agg(F.max("counted_at")).scalar())
+
+    def _stamped(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The messages with the moment each was read. They are stored, so that a repeated batch sees the same."""
+        moment = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+        rows = messages.withColumn("counted_at", F.timestamp_millis(moment))
+        stored = VersionedTable(f"{self.folder}/stamped", rows.schema.toDDL())
+        stored.write(rows, batch_id)
+        return stored.read(messages.sparkSession)
+
+    def _score(self, messages: DataFrame, batch_id: int, now: Column | None = None) -> None:
         with cached(slimmed(decode_transactions(messages.drop("msg_key")))) as decoded:
-            totals, save_windows = self.windows.advance(accepted(decoded), batch_id)
+            totals, save_windows = self.windows.advance(accepted(decoded), batch_id, now)
             alerts = raise_alerts(totals, self.limits, MESSAGE_POSITION)
             writes = [
                 lambda: self.alerts.publish(encode_alerts(alerts), batch_id),
