@@ -1,11 +1,12 @@
 """Streaming aggregations over fixed, sliding and session windows, kept in Spark's state store.
 
 A window is written once, when the watermark has passed it, and is then forgotten. The newest windows stay
-open until later rows arrive, so `read` adds them from the checkpoint as they stand. No artificial row has to
-close them, and the stream can go on afterwards.
+open until later rows arrive. When a run ends they are added to the table as they stand, and the next run
+takes them back. No artificial row has to close them, and the stream can go on afterwards.
 """
 
 from abc import abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
@@ -20,7 +21,9 @@ from paywarden.functions.times import HOUR, MICROSECOND, MINUTE, interval, micro
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators.codec import accepted, decode_alerts
 from paywarden.operators.rules import WINDOW_RULES, alert_score, row_per_hit, rule_hits, scorable
+from paywarden.sources import files
 from paywarden.sources.batches import AppendTable
+from paywarden.sources.tables import no_rows
 from paywarden.streaming.runner import StreamJob, drain, start_files
 
 # Watermarks move in whole milliseconds.
@@ -33,26 +36,46 @@ class WindowedJob(StreamJob):
 
     grace: timedelta = timedelta(0)
 
-    # Names for the state's key and value fields, in order. A decimal sum keeps a flag after its value.
-    state_columns: ClassVar[tuple[str, ...]]
+    # The field of Spark's state data source that holds each column of `prepare`.
+    state_fields: ClassVar[Mapping[str, str]]
 
     @abstractmethod
     def report(self, windows: DataFrame) -> DataFrame:
         """The output rows for a batch of aggregated windows."""
 
+    @property
+    def table_path(self) -> str:
+        """The Parquet table of all windows, partitioned by whether they are closed or open."""
+        return f"{self.folder}/windows"
+
     @property
     def closed(self) -> AppendTable:
-        """The output for the windows that are complete."""
-        return AppendTable(f"{self.folder}/closed")
+        """The part of the table for the windows that are complete."""
+        return AppendTable(f"{self.table_path}/state=closed")
+
+    @property
+    def _open_path(self) -> str:
+        return f"{self.table_path}/state=open/batch_id=0"
 
     def open_windows(self, spark: SparkSession) -> DataFrame:
         """The aggregated windows that the last micro-batch left open."""
         state = spark.read.format("statestore").load(self.checkpoint)
-        return state.select("key.*", "value.*").toDF(*self.state_columns)
+        return state.select(*[F.col(field).alias(column) for column, field in self.state_fields.items()])
+
+    def finish_run(self, spark: SparkSession) -> None:
+        """Write the open windows to the table, once the job has stopped."""
+        self.report(self.open_windows(spark)).write.mode("overwrite").parquet(self._open_path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The output for all windows, closed and open, between two runs of the job."""
-        return self.closed.read(spark).unionByName(self.report(self.open_windows(spark)))
+        """Finish the last run, and read back the table of all windows."""
+        self.finish_run(spark)
+        return spark.read.parquet(self.table_path).drop("state", "batch_id")
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        spark = stream.sparkSession
+        if files.matching(spark, f"{self._open_path}/part-*"):
+            no_rows(spark, spark.read.parquet(self._open_path).schema).write.mode("overwrite").parquet(self._open_path)
+        return super().start(stream, every)
 
     def process(self, windows: DataFrame, batch_id: int) -> None:
         if not self.closed.append(self.report(windows), batch_id):
@@ -65,7 +88,12 @@ class FixedWindowAlerts(WindowedJob):
 
     limits: RuleLimits = DEFAULT_LIMITS
 
-    state_columns = ("user_id", "window", "window_total", "is_empty", "window_count")
+    state_fields = {
+        "user_id": "key.user_id",
+        "window": "key.window",
+        "window_total": "value.sum",
+        "window_count": "value.count",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _totals_per_period(scorable(stream), "arrived_at", self.limits.window, self.grace)
@@ -91,7 +119,7 @@ class ClientTimeBuckets(WindowedJob):
     limits: RuleLimits = DEFAULT_LIMITS
     tolerance: timedelta = 5 * MINUTE
 
-    state_columns = FixedWindowAlerts.state_columns
+    state_fields = FixedWindowAlerts.state_fields
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # One row may be a tolerance ahead of its arrival and the next a tolerance behind.
@@ -132,10 +160,14 @@ class UserBursts(WindowedJob):
 
     gap: timedelta = DEFAULT_LIMITS.window
 
-    state_columns = (
-        *("key_user", "key_start", "user_id", "session_window"),
-        *("first", "txn_count", "total_amount", "is_empty", "max_amount"),
-    )
+    state_fields = {
+        "user_id": "value.user_id",
+        "session_window": "value.session_window",
+        "first": "value.min",
+        "txn_count": "value.count",
+        "total_amount": "value.sum",
+        "max_amount": "value.max",
+    }
 
     @property
     def longest_pause(self) -> timedelta:
@@ -169,7 +201,13 @@ class AlertRates(WindowedJob):
     length: timedelta = HOUR
     step: timedelta = 15 * MINUTE
 
-    state_columns = ("window", "severity", "user_id", "alerts", "max_window_total")
+    state_fields = {
+        "window": "key.window",
+        "severity": "key.severity",
+        "user_id": "key.user_id",
+        "alerts": "value.count",
+        "max_window_total": "value.max",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         alerts = accepted(decode_alerts(stream)).withColumn("severity", severity_class())
