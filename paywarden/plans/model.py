@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paywarden.cli import ONCE, run_job
 from paywarden.functions.money import finite
+from paywarden.functions.times import DAY, EPOCH, period_number
 from paywarden.limits import DEFAULT_LIMITS
 from paywarden.model import features, training
 from paywarden.model.classifier import FraudModel
@@ -170,31 +171,36 @@ def rules_and_model_stream(spark: SparkSession, data_dir: str, out: str | None =
     return job.output.read(spark)
 
 
-def retrain_and_swap_stream(spark: SparkSession, data_dir: str, out: str | None = None, periods: int = 3) -> DataFrame:
-    """Archive the transaction topic period by period and retrain between periods, while one stream scores.
+def retrain_and_swap_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: timedelta = 3 * DAY
+) -> DataFrame:
+    """Archive the transaction topic and retrain after each period of `every` with arrivals, while one stream scores.
 
-    The scoring stream starts with the first model and is never restarted. Each message is scored once, by
-    the model that was newest then.
+    The scoring stream starts with the first model and is never restarted. Each message is scored once, by the
+    model that was newest when it arrived. Those of the first period wait for the first model, which has learnt
+    from them, and are marked `in_sample`.
     """
     out = out or new_folder(spark, "retraining")
     messages, labels = read_tables(spark, data_dir, "txn_messages", "fraud_labels")
+    periods = sorted(messages.select(period_number(F.unix_micros("arrived_at"), every)).distinct().collect())
+    schedule = [EPOCH + (period + 1) * every for (period,) in periods[:-1]]
     archive = DatedTable(spark, f"{out}/archive")
     registry = ModelRegistry(spark, f"{out}/models")
     scorer = NewestModelScorer(f"{out}/scorer", registry)
     with scratch_scope(), ExitStack() as running:
         feed, scoring = Feed.of(messages), None
-        for period in deliver_in_stretches([feed], periods):
+        for stretch in deliver_in_stretches([feed], fewest=1, stops=schedule):
             wait_for(start_archiver(feed.stream(), archive.path, every=None))
             if scoring:
                 scoring.processAllAvailable()
-                if period.is_last:
-                    break
-            training.retrain(archive.read(), labels.where(F.col("labeled_at") < period.end), registry)
-            if not scoring:
-                scoring = scorer.start(feed.stream(), every=timedelta(milliseconds=200))
-                running.callback(scoring.stop)
-                scoring.processAllAvailable()
-    return scorer.output.read(spark)
+            if stretch.end in schedule or (stretch.is_last and not scoring):
+                training.retrain(archive.read(), labels.where(F.col("labeled_at") < stretch.end), registry)
+                if not scoring:
+                    scoring = scorer.start(feed.stream(any_order=True), every=timedelta(milliseconds=200))
+                    running.callback(scoring.stop)
+                    scoring.processAllAvailable()
+    in_sample = F.col("arrived_at") < schedule[0] if schedule else F.lit(True)
+    return scorer.output.read(spark).withColumn("in_sample", in_sample)
 
 
 def _amount_labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:

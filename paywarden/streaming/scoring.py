@@ -59,7 +59,9 @@ class NewestModelScorer(StreamJob):
         version, model = self._newest()
         with cached(slimmed(decode_transactions(messages))) as decoded:
             scored = model.predict(accepted(decoded)).withColumn("model_version", F.lit(version))
-            scored = scored.select(*MESSAGE_POSITION, "txn_id", "user_id", "model_version", "probability", "prediction")
+            scored = scored.select(
+                *MESSAGE_POSITION, "arrived_at", "txn_id", "user_id", "model_version", "probability", "prediction"
+            )
             concurrently(
                 messages.sparkSession,
                 lambda: self.output.append(scored, batch_id),
