@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from paywarden.jobs.scoring import sort_messages
 from paywarden.operators import codec
 from paywarden.operators.intake import as_submissions
+from paywarden.operators.ordered import OrderedGroups, running_sum
 from paywarden.reports.dashboard import count_alerts
 from paywarden.schemas import ALERT_COLUMNS, MESSAGE_POSITION, TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 from paywarden.sources.dated import DatedTable
-from paywarden.sources.scratch import new_folder
+from paywarden.sources.scratch import materialize, new_folder, scratch_scope
 from paywarden.sources.tables import read_table, stream_table
-from paywarden.sources.topics import FolderTopic, open_topic
+from paywarden.sources.topics import DELIVERY_ORDER, FolderTopic, open_topic
 from paywarden.streaming.intake import Intake
+from paywarden.streaming.replay import Feed, deliver_in_stretches, replay
 from paywarden.streaming.runner import wait_for
 from paywarden.streaming.services import Services
 
@@ -29,7 +31,7 @@ def intake_submissions(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     out = out or new_folder(spark, "intake")
     intake = Intake(out, FolderTopic(f"{out}/transactions"))
-    intake.process(as_submissions(read_table(spark, data_dir, "txn_requests")), 0)
+    wait_for(intake.start(as_submissions(stream_table(spark, data_dir, "txn_requests"))))
     published = codec.decode(intake.topic.read(spark), TRANSACTION_FIELDS)
     return published.join(intake.receipts.read(spark), [*MESSAGE_POSITION, "txn_id"]).select(
         F.col("topic_offset").alias("request_id"),
@@ -41,6 +43,26 @@ def intake_submissions(spark: SparkSession, data_dir: str, out: str | None = Non
     )
 
 
+def publish_in_user_order(spark: SparkSession, data_dir: str, out: str | None = None, runs: int = 2) -> DataFrame:
+    """Feed one topic from at least `runs` intake runs, each with a new checkpoint, and number each user's messages.
+
+    `key_position` is a message's place among its user's as the topic hands them out. The trailing rules depend on
+    that being the order of submission, also after intake was deployed anew.
+    """
+    out = out or new_folder(spark, "intake-runs")
+    topic = FolderTopic(f"{out}/transactions")
+    with scratch_scope():
+        feed = Feed.of(as_submissions(read_table(spark, data_dir, "txn_requests")))
+        for stretch in deliver_in_stretches([feed], runs):
+            wait_for(Intake(f"{out}/run-{stretch.number}", topic).start(feed.stream(only=stretch)))
+    decoded = codec.decode(topic.read_in_order(spark), TRANSACTION_FIELDS)
+    messages = materialize(decoded.select("topic_offset", "msg_key", "amount", *DELIVERY_ORDER))
+    keyed = messages.where(F.isnotnull("msg_key"))
+    numbered = OrderedGroups.of(keyed, ["msg_key"], DELIVERY_ORDER).add(keyed, key_position=running_sum(F.lit(1)))
+    both = numbered.unionByName(messages.where(F.isnull("msg_key")), allowMissingColumns=True)
+    return both.select(F.col("topic_offset").alias("request_id"), "msg_key", "key_position", "amount")
+
+
 def decode_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sort the transaction topic into a typed table and a quarantine, and show both.
 
@@ -59,8 +81,8 @@ def publish_transactions(spark: SparkSession, data_dir: str, out: str | None = N
     spans several files.
     """
     topic = FolderTopic(out or new_folder(spark, "transactions"))
-    in_order = read_table(spark, data_dir, "txn_events").orderBy("user_id", "arrived_at", "seq")
-    topic.publish(codec.encode_transactions(codec.numbered_as_messages(in_order, "seq")), 0)
+    events = codec.numbered_as_messages(read_table(spark, data_dir, "txn_events"), "seq")
+    topic.publish(codec.encode_transactions(events), 0)
     decoded = codec.decode(topic.read(spark), TRANSACTION_FIELDS)
     return decoded.select(F.col("topic_offset").alias("seq"), "msg_key", "payload", *TRANSACTION_COLUMNS)
 
@@ -84,7 +106,7 @@ def submit_to_dashboard(spark: SparkSession, data_dir: str, out: str | None = No
     """
     out = out or new_folder(spark, "services")
     services = Services(out, FolderTopic(f"{out}/transactions"), FolderTopic(f"{out}/alerts"))
-    services.intake.process(as_submissions(read_table(spark, data_dir, "txn_requests")), 0)
+    replay(services.intake.start, as_submissions(read_table(spark, data_dir, "txn_requests")), fewest=1)
     wait_for(services.detector.start(services.transactions.stream(spark)))
     wait_for(services.collector.start(services.alerts.stream(spark)))
     return count_alerts(services.collector.store.read(spark), "user_id")
@@ -99,7 +121,10 @@ def broker_delivery(spark: SparkSession, data_dir: str, out: str | None = None)
     out = out or new_folder(spark, "services")
     broker = spark.conf.get(BROKER_SETTING, None) or f"{out}/topics"
     services = Services(out, open_topic(f"{broker}/transactions"), open_topic(f"{broker}/alerts"))
-    services.catch_up(as_submissions(stream_table(spark, data_dir, "txn_requests")))
+    with scratch_scope():
+        feed = Feed.of(as_submissions(read_table(spark, data_dir, "txn_requests")))
+        for _ in deliver_in_stretches([feed], fewest=1):
+            services.catch_up(feed.stream())
     stages = {
         "submitted": read_table(spark, data_dir, "txn_requests"),
         "refused": services.intake.rejects.read(spark),

@@ -11,6 +11,12 @@ SELECT request_id, user_id AS msg_key, CASE WHEN NOT {blank("txn_id")} THEN txn_
 FROM {VALID_REQUESTS}
 """
 
+PLACES_AMONG_USERS_REQUESTS = f"""
+SELECT request_id, user_id AS msg_key, CASE WHEN user_id IS NOT NULL
+    THEN row_number() OVER (PARTITION BY user_id ORDER BY received_at, request_id) END AS key_position, amount
+FROM {VALID_REQUESTS}
+"""
+
 DECODED_TRANSACTIONS = f"""
 SELECT topic_partition, topic_offset,
     {", ".join(f"CASE WHEN fault IS NULL THEN {column} END AS {column}" for column in TRANSACTION_COLUMNS)},
