@@ -1,28 +1,32 @@
 """The entry point: `python -m paywarden JOB [SETTING ...]`.
 
 A setting comes from its argument, else from the environment variable `PAYWARDEN_<SETTING>` unless that is
-blank, else from its default.
+blank, else from its default. A job's report is written whole to a new folder under `PAYWARDEN_REPORTS`.
 """
 
 import logging
 import os
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from inspect import signature
 from itertools import zip_longest
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywarden.jobs.archive import compact, write_snapshot
+from paywarden.jobs.archive import compact, maintain, write_snapshot
 from paywarden.model.features import row_is_test, with_amount_label
 from paywarden.model.registry import ModelRegistry
 from paywarden.model.training import retrain, train_and_save
 from paywarden.operators.intake import as_submissions
 from paywarden.reports.dashboard import count_alerts, find_alerts
-from paywarden.schemas import ARCHIVE_FIELDS, MESSAGE_POSITION, REQUEST_SCHEMA, schema_of
-from paywarden.session import build_session
+from paywarden.reports.history import archive_days
+from paywarden.schemas import ARCHIVE_COLUMNS, MESSAGE_POSITION, REQUEST_SCHEMA
+from paywarden.session import build_session, is_local
+from paywarden.sources import files
 from paywarden.sources.dated import DatedTable
+from paywarden.sources.history import read_history
 from paywarden.sources.tables import stream_files
 from paywarden.sources.topics import open_topic
 from paywarden.streaming.alerts import AlertCollector
@@ -33,7 +37,7 @@ from paywarden.streaming.runner import wait_for
 from paywarden.streaming.scoring import NewestModelScorer
 
 ONCE = "once"
-DEFAULTS = {
+PLACES = {
     "requests": "paywarden-data/requests",
     "transaction_topic": "kafka://localhost:9092/transactions",
     "alert_topic": "kafka://localhost:9092/alerts",
@@ -41,12 +45,17 @@ DEFAULTS = {
     "detector_folder": "paywarden-data/detector",
     "collector_folder": "paywarden-data/collector",
     "archive": "paywarden-data/archive",
-    "compacted": "paywarden-data/compacted",
+    "compacted": "",
     "snapshot": "paywarden-data/snapshot",
     "model": "paywarden-data/model",
     "labels": "paywarden-data/labels",
     "registry": "paywarden-data/models",
     "scorer_folder": "paywarden-data/scorer",
+    "reports": "paywarden-data/reports",
+}
+DEFAULTS = {
+    **PLACES,
+    "filed_by": "processing",
     "every": "1",
     "commit_every": str(COMMIT_INTERVAL.seconds),
     "grace": "60",
@@ -56,7 +65,7 @@ DEFAULTS = {
 
 
 class UsageError(ValueError):
-    """The command line names no known job, or has too many settings."""
+    """The command line names no known job, or has too many or unusable settings."""
 
 
 def _intake(spark: SparkSession, requests: str, transaction_topic: str, intake_folder: str, every: str) -> None:
@@ -79,7 +88,7 @@ def _collect(spark: SparkSession, alert_topic: str, collector_folder: str, every
 
 
 def _alerts(spark: SparkSession, collector_folder: str, user: str, severity: str) -> DataFrame:
-    """Show stored alerts in order of arrival: of a user, else of a severity, else all."""
+    """List stored alerts in order of arrival: of a user, else of a severity, else all."""
     found = find_alerts(AlertCollector(collector_folder).store.read(spark), user, severity)
     return found.orderBy("arrived_at", *MESSAGE_POSITION)
 
@@ -90,8 +99,18 @@ def _stats(spark: SparkSession, collector_folder: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, transaction_topic: str, archive: str, commit_every: str) -> None:
-    """Append the transaction topic to the archive."""
-    wait_for(start_archiver(open_topic(transaction_topic).stream(spark), archive, _pause(commit_every)))
+    """Append the transaction topic to the archive, filed by the day of processing or as PAYWARDEN_FILED_BY says."""
+    if (clock := _fallback("filed_by")) not in ("processing", "arrival"):
+        raise UsageError(f"an archive is filed by processing or by arrival, not by {clock}")
+    messages = open_topic(transaction_topic).stream(spark)
+    wait_for(start_archiver(messages, archive, _pause(commit_every), by_arrival=clock == "arrival"))
+
+
+def _backfill(spark: SparkSession, transaction_topic: str, archive: str) -> DataFrame:
+    """In an archive filed by arrival, rebuild incomplete days from the topic and compact all days but the newest."""
+    table = DatedTable(spark, archive)
+    days = table.days()
+    return archive_days(table, maintain(table, open_topic(transaction_topic).read(spark), days[-1]) if days else [])
 
 
 def _snapshot(spark: SparkSession, transaction_topic: str, snapshot: str) -> None:
@@ -100,22 +119,29 @@ def _snapshot(spark: SparkSession, transaction_topic: str, snapshot: str) -> Non
 
 
 def _compact(spark: SparkSession, archive: str, compacted: str) -> DataFrame:
-    """Rewrite the archive into large files, in place if both folders are the same."""
-    source, target = DatedTable(spark, archive), DatedTable(spark, compacted)
+    """Rewrite the archive into large files, in place unless another folder is named."""
+    source, target = DatedTable(spark, archive), DatedTable(spark, compacted or archive)
     compact(source, into=None if target == source else target)
     return target.file_sizes()
 
 
+def _compact_alerts(spark: SparkSession, collector_folder: str) -> DataFrame:
+    """Rewrite the alert store into large files."""
+    store = AlertCollector(collector_folder).store.by_day(spark)
+    compact(store)
+    return store.file_sizes()
+
+
 def _train(spark: SparkSession, archive: str, model: str) -> DataFrame:
     """Train, evaluate and save the model on an archive or a snapshot."""
-    history = spark.read.schema(schema_of(ARCHIVE_FIELDS)).parquet(archive)
+    history = read_history(spark, archive).select(*ARCHIVE_COLUMNS)
     split = with_amount_label(history.withColumn("is_test", row_is_test()))
     return train_and_save(split, model).summary()
 
 
 def _retrain(spark: SparkSession, archive: str, labels: str, registry: str) -> None:
     """Publish a new model version from the archive and the labels so far. Run it on a schedule."""
-    retrain(DatedTable(spark, archive).read(), spark.read.parquet(labels), ModelRegistry(spark, registry))
+    retrain(read_history(spark, archive), spark.read.parquet(labels), ModelRegistry(spark, registry))
 
 
 def _predict(spark: SparkSession, transaction_topic: str, registry: str, scorer_folder: str, every: str) -> None:
@@ -132,7 +158,9 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "stats": _stats,
     "archive": _archive,
     "snapshot": _snapshot,
+    "backfill": _backfill,
     "compact": _compact,
+    "compact-alerts": _compact_alerts,
     "train": _train,
     "retrain": _retrain,
     "predict": _predict,
@@ -152,35 +180,57 @@ def resolve(arguments: Sequence[str], environment: Mapping[str, str] = os.enviro
     name, *given = arguments
     if len(given) > len(_settings(name)):
         raise UsageError(f"too many settings for {name}\n{usage()}")
-
-    def fallback(setting: str) -> str:
-        inherited = environment.get(f"PAYWARDEN_{setting.upper()}", "")
-        return inherited if inherited.strip() else DEFAULTS[setting]
-
-    return name, {key: fallback(key) if value is None else value for key, value in zip_longest(_settings(name), given)}
+    settings = zip_longest(_settings(name), given)
+    return name, {key: _fallback(key, environment) if value is None else value for key, value in settings}
 
 
 def run_job(spark: SparkSession, arguments: Sequence[str]) -> DataFrame | None:
     """Run the job that `arguments` name, and return its report if it has one."""
     name, settings = resolve(arguments)
+    for setting in settings.keys() & PLACES.keys():
+        _require_shared(spark, setting, settings[setting])
     return JOBS[name](spark, **settings)
 
 
+def write_report(report: DataFrame, job: str) -> str:
+    """Write all of a report as Parquet, in its order from file to file, and return the new folder."""
+    _require_shared(report.sparkSession, "reports", _fallback("reports"))
+    folder = f"{_fallback('reports')}/{job}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    report.write.parquet(folder)
+    return folder
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job from the command line and return the exit status."""
+    arguments = sys.argv[1:] if arguments is None else arguments
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("paywarden").setLevel(logging.INFO)
     try:
-        name, settings = resolve(sys.argv[1:] if arguments is None else arguments)
+        name, _ = resolve(arguments)
+        spark = build_session(f"paywarden-{name}")
+        if (report := run_job(spark, arguments)) is not None:
+            written = spark.read.parquet(folder := write_report(report, name))
+            if (rows := written.count()) == 1:
+                written.show(truncate=False)
+            print(f"{rows} rows written to {folder}")
     except UsageError as error:
         print(error, file=sys.stderr)
         return 2
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("paywarden").setLevel(logging.INFO)
-    report = JOBS[name](build_session(f"paywarden-{name}"), **settings)
-    if report is not None:
-        report.show(100, truncate=False)
     return 0
 
 
+def _fallback(setting: str, environment: Mapping[str, str] = os.environ) -> str:
+    inherited = environment.get(f"PAYWARDEN_{setting.upper()}", "")
+    return inherited if inherited.strip() else DEFAULTS[setting]
+
+
+def _require_shared(spark: SparkSession, setting: str, place: str) -> None:
+    """On a cluster, a relative path on the local file system names another folder on every machine."""
+    is_relative = place and not place.startswith("/") and not urlsplit(place).scheme
+    if is_relative and not is_local(spark) and files.qualified(spark, place).startswith("file:"):
+        raise UsageError(f"{setting} must be a place that all machines share, not {place}")
+
+
 def _settings(name: str) -> list[str]:
     return list(signature(JOBS[name]).parameters)[1:]
 
