@@ -1,13 +1,16 @@
 """The command line. The submissions are made up for these tests."""
 
 import json
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from paywarden import cli
 from paywarden.model.classifier import FraudModel
+from paywarden.schemas import ARCHIVE_FIELDS
 from paywarden.sources.tables import table_path
-from tests.support import at, records, table, tuples
+from tests.support import at, message, records, table, tuples
 
 
 @pytest.mark.parametrize("arguments", [[], ["bake"], ["train", "a", "b", "c"]])
@@ -55,6 +58,38 @@ def test_a_snapshot_can_be_trained_on(spark, awkward_dir, tmp_path):
     assert summary["train_rows"] + summary["test_rows"] == summary["loaded_rows"] == 400
     assert summary["test_auc"] > 0.8
     assert FraudModel.load(spark, f"{tmp_path}/model").weights.amount_weight > 0
+    names = {field.column: field.name for field in ARCHIVE_FIELDS}
+    spark.read.parquet(f"{tmp_path}/snapshot").withColumnsRenamed(names).write.parquet(f"{tmp_path}/foreign")
+    assert records(cli.run_job(spark, ["train", f"{tmp_path}/foreign", f"{tmp_path}/same"])) == [summary]
+
+
+def test_every_alert_is_listed_also_after_compaction(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv("PAYWARDEN_REPORTS", f"{tmp_path}/reports")
+    raised = table(spark, "alert_messages", [message(n, 600 - n, {"userId": "u"}) for n in range(590)])
+    raised.repartition(4).write.parquet(f"{tmp_path}/topic")
+    cli.run_job(spark, ["collect", f"{tmp_path}/topic", f"{tmp_path}/store", cli.ONCE])
+    assert tuples(cli.run_job(spark, ["compact-alerts", f"{tmp_path}/store"]), "files") == [(1,)]
+    assert cli.main(["alerts", f"{tmp_path}/store"]) == 0
+    listed = pq.read_table(capsys.readouterr().out.split()[-1])
+    assert listed["topic_offset"].to_pylist() == list(reversed(range(590)))
+
+
+def test_a_lost_day_is_filled_in_from_the_topic(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("PAYWARDEN_FILED_BY", "arrival")
+    table(spark, "txn_messages", [message(0, 0, {}), message(1, 86400, {})]).write.parquet(f"{tmp_path}/topic")
+    cli.run_job(spark, ["archive", f"{tmp_path}/topic", f"{tmp_path}/archive", cli.ONCE])
+    min(tmp_path.glob("archive/date_partition=*/*.parquet")).unlink()
+    report = cli.run_job(spark, ["backfill", f"{tmp_path}/topic", f"{tmp_path}/archive"])
+    assert tuples(report, "date_partition", "row_count", "was_rebuilt") == [
+        (date(2024, 1, 1), 1, True), (date(2024, 1, 2), 1, False)
+    ]
+
+
+def test_a_cluster_refuses_folders_that_each_machine_has_for_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "is_local", lambda _: False)
+    with pytest.raises(cli.UsageError, match="collector_folder"):
+        cli.run_job(spark, ["stats"])
+    assert cli.run_job(spark, ["stats", str(tmp_path)]).count() == 1
 
 
 def test_an_empty_store_counts_zero(spark, tmp_path):

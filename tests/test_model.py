@@ -19,7 +19,9 @@ from paywarden.operators.codec import accepted, decode_transactions
 from paywarden.operators.distributions import roc_areas
 from paywarden.plans import model as plans
 from paywarden.schemas import MESSAGE_POSITION
+from paywarden.session import session_settings
 from paywarden.sources.tables import read_table
+from paywarden.streaming.replay import STRETCHES_SETTING
 from tests.exact_model import ExactModel
 from tests.support import assert_same_rows, records, table, tuples
 
@@ -213,6 +215,10 @@ def test_the_running_stream_switches_to_each_new_model(spark, sample_dir, tmp_pa
             messages.join(own, [*MESSAGE_POSITION], "semi")
         )
         assert_same_rows(own, expected.select(*own.columns))
+    assert tuples(scored.select("model_version", "in_sample").distinct()) == [(1, False), (1, True), (2, False)]
+    with session_settings(spark, {STRETCHES_SETTING: "8"}):
+        finer = plans.retrain_and_swap_stream(spark, sample_dir)
+    assert tuples(finer, *MESSAGE_POSITION, "model_version") == tuples(scored, *MESSAGE_POSITION, "model_version")
     unseen = scored.where("model_version = 2").join(messages, [*MESSAGE_POSITION])
     assert roc_areas(unseen, ["probability"], F.col("amount") > 5000).first().auc > 0.99
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from paywarden.functions.times import MINUTE
 from paywarden.operators import codec, skew
 from paywarden.operators.ordered import OrderedGroups, running_sum
+from paywarden.operators.throttle import throttle
 from paywarden.operators.timeline import Timeline, trailing_count
 from paywarden.plans import dashboard, detection, investigation, rule_tuning
 from paywarden.session import session_settings
+from paywarden.sources.batches import KeyedTable
 from paywarden.sources.tables import read_table
 
 ROWS, PIECE_ROWS = 300_000, 2_000
@@ -125,3 +127,32 @@ def test_only_tables_under_the_threshold_are_broadcast(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert "BroadcastHashJoin" in plan_of(skew.lookup(rows, rows.where("id < 10"), ["id"], "left"))
         assert "BroadcastHashJoin" not in plan_of(skew.lookup(rows, rows, ["id"], "left"))
+
+
+def test_the_drill_down_repeats_no_raw_row_for_its_subtotals(spark, sample_dir):
+    expansions = re.findall(r"Expand \[(.*)\], \[", plan_of(dashboard.alert_breakdown(spark, sample_dir)))
+    assert {projections.count("[") for projections in expansions} == {2}
+
+
+def test_an_endless_burst_is_throttled_in_logarithmically_many_steps(spark):
+    def jobs(seconds: int) -> int:
+        rows = spark.range(seconds).select(F.lit("hot").alias("key"), "id", F.timestamp_seconds("id").alias("time"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"burst-{seconds}")
+        try:
+            assert throttle(rows, ["key"], "time", ["id"], MINUTE, F.lit(1)).count() == seconds // 60
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    with session_settings(spark, {skew.PIECE_ROWS_SETTING: "50"}):
+        assert jobs(60 * 16**2) <= 2.5 * jobs(60 * 16)
+
+
+def test_a_one_row_batch_reads_a_small_part_of_lasting_state(spark, tmp_path):
+    state = KeyedTable(str(tmp_path), "id bigint", ["id"])
+    state.write(spark.range(ROWS, numPartitions=1), 0)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = state.read(spark, of=spark.range(7, 8))
+        assert found.collect() == [(7,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < ROWS / 10

@@ -14,14 +14,18 @@ from paywarden.jobs.ledger import Ledger
 from paywarden.jobs.scoring import daily_alert_table, score_new_days
 from paywarden.operators.days import arrival_days
 from paywarden.plans import archive, archive_sql, audits, detection, detection_sql, messaging
-from paywarden.session import available_cores, concurrently
+from paywarden.schemas import ARCHIVE_COLUMNS, ARCHIVE_FIELDS
+from paywarden.session import available_cores, concurrently, session_settings
 from paywarden.sources import files
-from paywarden.sources.batches import KEPT_VERSIONS, AppendTable, VersionedTable
+from paywarden.sources.batches import KEPT_VERSIONS, AppendTable, KeyedTable, VersionedTable
 from paywarden.sources.dated import DatedTable
+from paywarden.sources.history import read_history
 from paywarden.sources.scratch import materialize, scratch_scope, shared_folder
-from paywarden.sources.tables import read_table
+from paywarden.sources.tables import read_table, stream_table
 from paywarden.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
-from tests.support import assert_same_rows, at, message, run_sql, table, tuples
+from paywarden.streaming.archiver import start_archiver
+from paywarden.streaming.runner import start_files, wait_for
+from tests.support import assert_same_rows, at, message, records, run_sql, table, tuples
 
 
 @pytest.fixture
@@ -47,7 +51,7 @@ def stopped_at_rename(monkeypatch, number: int, job) -> None:
             raise ConnectionError("staged crash")
         move(*arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="staged crash"):
         patch.setattr(files, "move", failing)
         job()
 
@@ -76,6 +80,16 @@ def test_versions_take_turns_in_a_few_slots(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == KEPT_VERSIONS
 
 
+def test_changes_are_folded_in_and_storage_does_not_grow(spark, tmp_path):
+    state = KeyedTable(str(tmp_path), "key string, seen bigint", ["key"], batches_per_fold=2)
+    for batch_id, key in [(0, "old"), (1, None), (1, None), (2, "a"), (3, None), (4, "a"), (5, "b"), (6, "a")]:
+        batch = spark.range(1, 2).select(F.lit(key).cast("string").alias("key"), F.col("id").alias("seen"))
+        merged = batch.union(state.read(spark, batch_id, of=batch)).groupBy("key").agg(F.sum("seen").alias("seen"))
+        state.write(merged, batch_id, keep=~F.col("key").eqNullSafe("old"))
+    assert tuples(state.read(spark)) == [(None, 2), ("a", 3), ("b", 1)]
+    assert len(list(tmp_path.glob("changes/*"))) == 2 + KEPT_VERSIONS
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
@@ -121,6 +135,22 @@ def test_kafka_records_convert_both_ways(spark):
     assert tuples(from_kafka_records(stored)) == [(2, 7, at(3), "u", "é")]
 
 
+def test_one_task_sends_each_key_to_the_broker_in_order(spark):
+    mixed = [{**message(n, n * 37 % 100, str(n * 37 % 100)), "msg_key": "abc"[n % 3]} for n in range(100)]
+    sent = to_kafka_records(table(spark, "txn_messages", mixed).repartition(5))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = records(sent.withColumn("task", F.spark_partition_id()))
+    for own in ([row for row in rows if row["key"] == key] for key in "abc"):
+        assert len({row["task"] for row in own}) == 1 and own == sorted(own, key=lambda row: int(row["value"]))
+
+
+def test_outside_a_stream_a_batch_is_known_by_its_content(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    for payload in ("first", "first", "second"):
+        topic.publish(table(spark, "txn_messages", [message(0, 0, payload)]), 0)
+    assert tuples(topic.read(spark), "payload") == [("first",), ("second",)]
+
+
 def test_published_files_hold_each_users_messages_in_order(spark, sample_dir, tmp_path):
     messaging.publish_transactions(spark, sample_dir, str(tmp_path))
     latest = {}
@@ -166,6 +196,16 @@ def test_compaction_aims_at_the_target_size(fragmented):
     assert dict(tuples(fragmented.file_sizes(), "date_partition", "files"))[day] == 3
 
 
+def test_a_small_target_is_met_too(spark, tmp_path):
+    stored = DatedTable(spark, str(tmp_path), "txn_id string, date_partition date")
+    rows = spark.range(80_000, numPartitions=40).selectExpr("md5(string(id)) txn_id", "current_date date_partition")
+    rows.write.mode("append").partitionBy("date_partition").parquet(stored.path)
+    ((size,),) = tuples(stored.file_sizes(), "bytes")
+    archive_jobs.compact(stored, target_bytes=size // 20 + 1)
+    sizes = [file.stat().st_size for file in data_files(stored)]
+    assert 18 <= len(sizes) <= 20 and max(sizes) < 1.6 * size / 20
+
+
 @pytest.mark.parametrize("rename", [1, 2, 5])
 def test_a_compaction_that_stopped_can_be_repeated(history, fragmented, monkeypatch, rename):
     stopped_at_rename(monkeypatch, rename, lambda: archive_jobs.compact(fragmented))
@@ -183,9 +223,11 @@ def test_a_compaction_that_loses_rows_replaces_nothing(fragmented, monkeypatch):
     assert data_files(fragmented) == before
 
 
-def test_a_streamed_archive_is_compacted_into_a_copy(spark, awkward_dir, tmp_path):
+def test_an_archive_with_a_file_log_is_compacted_into_a_copy(spark, awkward_dir, tmp_path):
     streamed, copy = DatedTable(spark, f"{tmp_path}/streamed"), DatedTable(spark, f"{tmp_path}/copy")
-    rows = archive.archive_stream(spark, awkward_dir, streamed.path)
+    stream = archive_jobs.archive_rows(stream_table(spark, awkward_dir, "txn_messages"), F.current_timestamp())
+    wait_for(start_files(stream, streamed.path, partition_by="date_partition"))
+    rows = streamed.read()
     with pytest.raises(ValueError, match="belongs to a stream"):
         archive_jobs.compact(streamed)
     assert archive_jobs.compact(streamed, into=copy) == streamed.days()
@@ -208,6 +250,51 @@ def test_a_commit_during_a_compaction_is_left_for_the_next_one(spark, history, f
     assert_same_rows(copy.read(), history.union(history))
 
 
+def test_a_batch_that_arrives_during_a_compaction_in_place_stays(history, fragmented, monkeypatch):
+    lay_out = archive_jobs._one_task_per_file
+    monkeypatch.setattr(
+        archive_jobs, "_one_task_per_file", lambda *given: fragmented.append_batch(history, 0) or lay_out(*given)
+    )
+    archive_jobs.compact(fragmented)
+    assert_same_rows(fragmented.read(), history.union(history))
+
+
+@pytest.mark.parametrize("rename", [2, 3])
+def test_stream_upkeep_and_resume_share_one_folder_through_crashes(spark, tmp_path, monkeypatch, rename):
+    topic, stored = FolderTopic(f"{tmp_path}/topic"), DatedTable(spark, f"{tmp_path}/the archive")
+
+    def send(*offsets):
+        topic.publish(table(spark, "txn_messages", [message(n, n * 30000, {"id": f"t{n}"}) for n in offsets]), 0)
+
+    def stream():
+        wait_for(start_archiver(topic.stream(spark), stored.path, every=None, by_arrival=True))
+
+    def upkeep():
+        return archive_jobs.maintain(stored, topic.read(spark), before=date(2024, 1, 3))
+
+    send(0, 3)
+    stream()
+    min(data_files(stored)).unlink()
+    send(1, 2, 4, 5)
+    stopped_at_rename(monkeypatch, rename, stream)
+    stopped_at_rename(monkeypatch, rename, upkeep)
+    assert upkeep() == [] and tuples(stored.file_sizes(), "files") == [(1,), (1,)]
+    send(6)
+    stream()
+    assert tuples(stored.read(), "txn_id") == [(f"t{n}",) for n in range(7)]
+
+
+def test_history_is_read_under_either_spelling_and_never_as_nulls(spark, history, tmp_path):
+    flat = history.select(*ARCHIVE_COLUMNS).withColumn("category", F.lit(None).cast("string"))
+    renamed = flat.withColumnsRenamed({field.column: field.name for field in ARCHIVE_FIELDS})
+    for rows in (flat, renamed.select(*reversed(renamed.columns))):
+        rows.write.mode("append").parquet(f"{tmp_path}/mixed")
+    assert_same_rows(read_history(spark, f"{tmp_path}/mixed").select(*ARCHIVE_COLUMNS), flat.union(flat))
+    renamed.drop("merchantId", "currency").write.parquet(f"{tmp_path}/lacking")
+    with pytest.raises(ValueError, match="merchantId or merchant_id, currency"):
+        read_history(spark, f"{tmp_path}/lacking")
+
+
 def test_the_ledger_ignores_grouping_order_repeats_and_crashes(spark, awkward_dir, tmp_path, monkeypatch):
     events, ledger = read_table(spark, awkward_dir, "txn_events"), Ledger(spark, str(tmp_path))
     days = arrival_days(events)

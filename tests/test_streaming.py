@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from paywarden import RuleLimits
 from paywarden.operators.codec import decode_alerts
 from paywarden.operators.intake import as_submissions
-from paywarden.plans import messaging_sql, streams, streams_sql
+from paywarden.operators.skew import PIECE_ROWS_SETTING
+from paywarden.plans import messaging, messaging_sql, streams, streams_sql
 from paywarden.reports.dashboard import count_alerts
 from paywarden.schemas import TABLE_SCHEMAS
 from paywarden.session import session_settings
 from paywarden.sources.batches import AppendTable, VersionedTable
 from paywarden.sources.dated import DatedTable
+from paywarden.sources.sizes import BATCH_ROWS_SETTING
 from paywarden.sources.tables import read_table, stream_files, stream_table, table_path
 from paywarden.sources.topics import FolderTopic
 from paywarden.streaming import handover
-from paywarden.streaming.alerts import AlertCollector, LiveCounters, Notifier, UserRisk, alert_latencies
+from paywarden.streaming.alerts import AlertCollector, LiveCounters, Notifier, UserRisk, alert_latencies, busy_ids
 from paywarden.streaming.archiver import start_archiver
 from paywarden.streaming.detector import Detector
 from paywarden.streaming.handover import Handover
+from paywarden.streaming.intake import Intake
 from paywarden.streaming.replay import STRETCHES_SETTING, Feed, deliver_in_stretches
 from paywarden.streaming.runner import start_files, wait_for
 from paywarden.streaming.services import Services
@@ -123,6 +126,93 @@ def test_on_the_wall_clock_windows_end_with_real_time(spark, folder, transaction
     assert tuples(job.windows.table.read(spark), "user_id", "payments") == [("u", 1)]
 
 
+def test_the_wall_clock_plan_expires_payments_inside_a_backlog(spark, tmp_path):
+    backlog = [payment(offset, offset // 2, "u", 4000) for offset in range(4)]
+    table(spark, "txn_messages", backlog).write.parquet(table_path(tmp_path, "txn_messages"))
+    with session_settings(spark, {STRETCHES_SETTING: "3"}):
+        brief, long = (
+            streams.detect_fraud_wall_clock(spark, str(tmp_path), limits=RuleLimits(window=window)).count()
+            for window in (timedelta(milliseconds=100), timedelta(hours=1))
+        )
+    assert (brief, long) == (0, 2)
+
+
+def test_on_the_wall_clock_a_quiet_stream_forgets_idle_users(spark, folder, transactions):
+    job = detector(folder, limits=RuleLimits(window=timedelta(milliseconds=100)), wall_clock=True)
+    feed(job, transactions, [payment(0, 0, "idle", 1)])
+    assert tuples(job.windows.table.read(spark), "user_id") == [("idle",)]
+    feed(job, transactions, [])
+    assert job.windows.table.read(spark).isEmpty()
+
+
+@pytest.mark.parametrize("ahead", [3600, 10**9])
+def test_one_wrong_record_time_empties_no_other_window(spark, folder, transactions, ahead):
+    job = detector(folder)
+    first = [payment(0, -500, "idle", 1), payment(1, 0, "u", 4000), payment(2, 1, "u", 4000)]
+    feed(job, transactions, first, [payment(3, ahead, "wrong", 1)], [payment(4, 2, "u", 4000)])
+    assert tuples(published(spark, job), "topic_offset", "window_total") == [(4, 12000)]
+    assert set(tuples(job.windows.table.read(spark), "user_id")) == {("u",), ("wrong",)}
+
+
+def test_an_outlying_time_leaves_the_stretches_even(spark):
+    rows = spark.range(8001).select(F.timestamp_seconds(F.col("id") + 10**9 * F.sign("id")).alias("arrived_at"))
+    replayed = Feed.of(rows)
+    with session_settings(spark, {BATCH_ROWS_SETTING: "1001"}):
+        assert len(list(deliver_in_stretches([replayed]))) == 8
+    assert all(900 < spark.read.parquet(f"{replayed.folder}/delivered/{n}").count() < 1100 for n in range(8))
+
+
+def test_a_backlog_drains_in_several_batches_with_the_same_alerts(spark, awkward_dir, folder):
+    topic, job = FolderTopic(f"{folder}/transactions"), detector(folder)
+    with session_settings(spark, {BATCH_ROWS_SETTING: "250"}):
+        topic.publish(read_table(spark, awkward_dir, "txn_messages"), 0)
+        wait_for(query := job.start(topic.stream(spark)))
+        counts = messaging.submit_to_dashboard(spark, awkward_dir, f"{folder}/services")
+    expected = run_sql(awkward_dir, streams_sql.DETECTED_ALERTS)
+    assert len(query.recentProgress) >= 3
+    assert_same_rows(published(spark, job).select(*expected.column_names), expected)
+    assert Path(folder, "services/intake/receipts/batch_id=1").is_dir()
+    assert_same_rows(counts, run_sql(awkward_dir, messaging_sql.ALERT_COUNTS_OF_SUBMISSIONS))
+
+
+def test_under_a_new_checkpoint_every_receipt_has_its_message(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    runs = [Intake(f"{tmp_path}/run-{run}", topic) for run in range(2)]
+    for run, job in enumerate(runs):
+        (home := tmp_path / f"inbox-{run}").mkdir()
+        feed(job, Inbox(spark, home, "txn_messages"), [payment(run, 9 - run, "u", 1)])
+    receipts = runs[0].receipts.read(spark).union(runs[1].receipts.read(spark))
+    assert tuples(topic.read(spark), "topic_offset") == tuples(receipts, "topic_offset") == [(0,), (1,)]
+    assert [row[-1] for row in tuples(topic.read_in_order(spark), "file_modification_time", "topic_offset")] == [0, 1]
+
+
+def test_a_new_checkpoint_is_refused_on_old_outputs(folder, alerts, monkeypatch):
+    feed(LiveCounters(folder), alerts, [message(0, 0, {})])
+    monkeypatch.setattr(LiveCounters, "checkpoint", f"{folder}/another")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed(LiveCounters(folder), alerts, [])
+
+
+def test_a_small_batch_of_alerts_touches_only_its_own_state(spark, folder, alerts):
+    job = UserRisk(folder)
+    feed(job, alerts, [message(n, 0, {"alertId": f"a{n}", "userId": f"u{n}"}) for n in range(3000)])
+    wait_for(query := job.start(alerts.after([message(3000, 1, {"alertId": "new", "userId": "u7"})])))
+    state = query.lastProgress.stateOperators[0]
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 3001)
+    assert tuples(spark.read.parquet(f"{job.output.path}/changes/slot-1"), "user_id", "alert_count") == [("u7", 2)]
+    assert job.output.read(spark).count() == 3000
+
+
+def test_only_the_alerts_of_a_busy_id_enter_the_latency_join_several_times(spark, folder, alerts, transactions):
+    sent = [message(n, n, {"id": "busy" if n else "plain"}) for n in range(10)]
+    raised = [message(n, 20, {"transactionId": txn_id}) for n, txn_id in enumerate(["plain", "busy"])]
+    with session_settings(spark, {PIECE_ROWS_SETTING: "3"}):
+        lanes = busy_ids(table(spark, "txn_messages", sent))
+    wait_for(query := start_files(alert_latencies(alerts.after(raised), transactions.after(sent), lanes=lanes), folder))
+    assert lanes == {"busy": 3} and spark.read.parquet(folder).count() == len(sent)
+    assert query.recentProgress[0].stateOperators[0].numRowsTotal == len(sent) + 1 + 2 * 3
+
+
 def test_a_late_row_counts_at_the_newest_time_and_state_stays_small(spark, folder, events):
     job = ClientClockScorer(folder)
     feed(job, events, [event(seq, "u", seq, 4000, event_time=at(own)) for seq, own in enumerate([50, 55, 65])])
@@ -182,6 +272,9 @@ def test_alert_rates_forget_closed_windows(spark, folder, alerts):
     feed(job, alerts, [message(0, 0, {"userId": "u"})], [message(1, 0, {"userId": "u"}), message(2, 7200, {})])
     assert tuples(job.closed.read(spark), "alert_count", "user_count") == [(2, 1)] * 4
     assert job.open_windows(spark).count() == 4
+    assert job.read(spark).count() == spark.read.parquet(job.table_path).count() == 8
+    feed(job, alerts, [message(3, 14400, {})])
+    assert tuples(spark.read.parquet(job.table_path), "state") == [("closed",)] * 8
 
 
 def test_counters_are_published_after_each_batch(spark, folder, alerts):
@@ -209,9 +302,7 @@ def test_latency_pairs_survive_the_lead_of_either_stream(spark, folder, alerts,
     alert_steps = [(raised[:2], []), (raised[2:], [])]
     steps = [*alert_steps, ([], sent)] if alerts_lead else [([], sent), *alert_steps]
     for new_alerts, new_transactions in [*steps, both_move_on]:
-        query = start_files(
-            alert_latencies(alerts.after(new_alerts), transactions.after(new_transactions), lanes=1), folder
-        )
+        query = start_files(alert_latencies(alerts.after(new_alerts), transactions.after(new_transactions)), folder)
         wait_for(query)
     assert tuples(spark.read.parquet(folder), "alert_offset", "latency_us", "is_slow") == [
         (1, 0, False), (2, 3600 * 10**6, True)
@@ -278,6 +369,7 @@ def test_a_crash_after_any_write_loses_and_repeats_nothing(
         return replacement
 
     monkeypatch.setattr(AppendTable, "append", crashing_once(AppendTable.append))
+    monkeypatch.setattr(FolderTopic, "publish", crashing_once(FolderTopic.publish))
     monkeypatch.setattr(VersionedTable, "write", crashing_once(VersionedTable.write))
     job, replayed = make_job(folder), Feed.of(read_table(spark, awkward_dir, source))
     for _ in deliver_in_stretches([replayed]):
