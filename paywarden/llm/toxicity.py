@@ -43,7 +43,8 @@ class ToxicitySettings:
     steps_per_epoch: int = 80
     batch_windows: int = 64
     learning_rate: float = 0.02
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.03
+    unexplained: float = 0.05
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -174,7 +175,7 @@ def _train(words: Words, targets: np.ndarray, toxic_share: float, settings: Toxi
             batch = np.concatenate([random.choice(own, settings.batch_windows // 2) for own in by_class])
             read, present = windows.codes(batch)
             logits, backward = gru.forward(network, _inputs(ratios[:, read], buckets[:, read], embeddings), present)
-            errors = gru.sigmoid(logits) - targets[windows.owners[batch]].astype(np.float32)
+            errors = _errors(gru.sigmoid(logits), targets[windows.owners[batch]], settings.unexplained)
             gradients, d_inputs = backward(errors / len(batch))
             optimiser.step(gradients, settings.learning_rate / (1 + epoch))
             d_word, d_characters = np.split(settings.embedding_rate * d_inputs[..., FEATURES:], 2, axis=-1)
@@ -185,6 +186,15 @@ def _train(words: Words, targets: np.ndarray, toxic_share: float, settings: Toxi
     return ToxicityModel(settings, network, embeddings, known_ratios)
 
 
+def _errors(predicted: np.ndarray, targets: np.ndarray, unexplained: float) -> np.ndarray:
+    """The log loss's gradient by logit, if a harmless window still has a toxic label with chance `unexplained`.
+
+    A few wrong labels then cannot teach the network to distrust whatever their texts happen to look like.
+    """
+    explained = (1 - unexplained) * predicted
+    return np.where(targets, (predicted - 1) * explained / (explained + unexplained), predicted)
+
+
 def _count_ratios(words: Words, features: np.ndarray, targets: np.ndarray) -> tuple[pd.Series, np.ndarray]:
     """The ratios above 0 by feature, and for training each word's ratios in a clean and then in a toxic text.
 
