@@ -278,6 +278,7 @@ def test_stream_upkeep_and_resume_share_one_folder_through_crashes(spark, tmp_pa
     send(1, 2, 4, 5)
     stopped_at_rename(monkeypatch, rename, stream)
     stopped_at_rename(monkeypatch, rename, upkeep)
+    upkeep()
     assert upkeep() == [] and tuples(stored.file_sizes(), "files") == [(1,), (1,)]
     send(6)
     stream()
