@@ -25,6 +25,8 @@ from paywarden.operators.skew import lookup
 from paywarden.sources.tables import no_rows
 
 ROWS_PER_PRODUCT = 256
+# However long vectors are, the sample, and so the centroids that are broadcast, hold no more numbers than this.
+MAX_SAMPLE_NUMBERS = 8_000_000
 
 # 128 bits of hash stand for a label and a vector.
 _CONTENT = ["content_a", "content_b"]
@@ -93,11 +95,13 @@ def _is_direction(vector: Column) -> Column:
 
 
 def _near_links(nodes: DataFrame, settings: CosineSettings) -> DataFrame:
-    total, largest = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    labels = nodes.groupBy("label").agg(F.count("*").alias("count"), F.max(F.size("embedding")).alias("width"))
+    total, largest, widest = labels.agg(F.sum("count"), F.max("count"), F.max("width")).first()
     if not total:
         return no_rows(nodes.sparkSession, _LINK_SCHEMA)
-    thinned = nodes.where(F.pmod(_CONTENT[0], F.lit(max(1, total // (2 * settings.sample_vectors + 64)))) == 0)
-    sample = thinned.orderBy(_CONTENT[1]).limit(settings.sample_vectors).select("embedding").toArrow()
+    drawn = min(settings.sample_vectors, MAX_SAMPLE_NUMBERS // widest + 1)
+    thinned = nodes.where(F.pmod(_CONTENT[0], F.lit(max(1, total // (2 * drawn + 64)))) == 0)
+    sample = thinned.orderBy(_CONTENT[1]).limit(drawn).select("embedding").toArrow()
     vectors = sample["embedding"].combine_chunks()
     dimensions = pc.mode(vectors.value_lengths())[0]["mode"].as_py()
     count = min(-(-largest // settings.cell_vectors), settings.max_cells)
