@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
 from paywarden.operators.codec import accepted, decode_transactions, encode_alerts, rejected, slimmed
+from paywarden.operators.ordered import OrderedGroups, running_max
 from paywarden.operators.rules import raise_alerts
 from paywarden.schemas import MESSAGE_POSITION, TRANSACTION_COLUMNS
 from paywarden.session import concurrently
@@ -78,9 +79,16 @@ class Detector(StreamJob):
         stored.write(rows, batch_id)
         return stored.read(messages.sparkSession)
 
+    def _in_turn(self, transactions: DataFrame) -> DataFrame:
+        """Tasks read side by side, but no transaction may count before an earlier one of its user."""
+        if not self.wall_clock:
+            return transactions
+        read = transactions.withColumnRenamed("counted_at", "read_at")
+        return OrderedGroups.of(read, ["user_id"], self.windows.ties).add(read, counted_at=running_max("read_at"))
+
     def _score(self, messages: DataFrame, batch_id: int, now: Column | None = None) -> None:
         with cached(slimmed(decode_transactions(messages.drop("msg_key")))) as decoded:
-            totals, save_windows = self.windows.advance(accepted(decoded), batch_id, now)
+            totals, save_windows = self.windows.advance(self._in_turn(accepted(decoded)), batch_id, now)
             alerts = raise_alerts(totals, self.limits, MESSAGE_POSITION)
             writes = [
                 lambda: self.alerts.publish(encode_alerts(alerts), batch_id),
