@@ -55,7 +55,8 @@ def test_a_graph_too_large_for_a_task_is_contracted_first(spark):
     nodes = spark.range(120).selectExpr("id AS node", "nullif(1000 - id, 941) AS first_id")
     chains = spark.range(120).where("id % 60 > 0").selectExpr("id AS node", "id - 1 AS peer")
     with session_settings(spark, {TASK_LINKS_SETTING: "60"}):
-        assert tuples(smallest_reachable(nodes, chains)) == [(node, 942 if node < 60 else 881) for node in range(120)]
+        found = tuples(smallest_reachable(nodes, chains), "node", "component_id")
+    assert found == [(node, 942 if node < 60 else 881) for node in range(120)]
 
 
 def test_odd_rows_are_grouped_as_defined(spark, odd_rows):
