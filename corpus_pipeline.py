@@ -5,12 +5,14 @@ All but the last return the columns that they were given. Null and empty texts g
 rows in the second; on their own, later stages pass them on. No documents give no pieces.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.llm import plans
 from paywarden.llm.decontamination import drop_contaminated
-from paywarden.llm.frames import stored
+from paywarden.llm.frames import stored_result
 from paywarden.llm.pii import mask_personal_data
 from paywarden.llm.quality import keep_good
 from paywarden.llm.simhash import drop_near_duplicates
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read again."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

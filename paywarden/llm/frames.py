@@ -28,9 +28,10 @@ def stored(rows: DataFrame) -> DataFrame:
 def stored_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """As `stored` for the result of `step`, and also free the tables that it stored on the way."""
     path = temporary_folder(spark, "step")
-    with scratch_scope(), session_settings(spark, _WHILE_STORING):
+    with scratch_scope():
         rows = step()
-        rows.write.mode("append").parquet(path)
+        with session_settings(spark, _WHILE_STORING):
+            rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
