@@ -64,7 +64,8 @@ def recurring_passages(edges: DataFrame, max_windows: int) -> DataFrame:
 def excerpts(texts: DataFrame, wanted: DataFrame, window_words: int) -> DataFrame:
     """The rows of `wanted` (DOCUMENT, `start`, `end` and any more) with the words of those windows as `text`."""
     details = [name for name in wanted.columns if name not in DOCUMENT]
-    per_document = wanted.groupBy(DOCUMENT).agg(F.collect_set(F.struct(*details)).alias("wanted"))
+    # Spark splits a skewed join, as on a much repeated row, only if no aggregation shares its shuffle.
+    per_document = stored(wanted.groupBy(DOCUMENT).agg(F.collect_set(F.struct(*details)).alias("wanted")))
 
     def cut(words: Column, one: Column) -> Column:
         own = F.slice(words, one["start"] + 1, one["end"] - one["start"] + window_words - 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paywarden.llm.labels import usable_labels
 from paywarden.llm.tasks import over_column, over_texts
 from paywarden.llm.words import Words, offsets
+from paywarden.operators.skew import lookup
 
 # Each share among the statistics, with its usual value in prose.
 USUAL_SHARES = {
@@ -94,7 +95,7 @@ def fit_quality(measured: DataFrame, labels: DataFrame, pooling: float = 0.05, s
     means = ", ".join(f"avg(statistics[{row}])" for row in range(size))
     lower = np.tril_indices(size)
     products = ", ".join(f"avg(statistics[{row}] * statistics[{column}])" for row, column in zip(*lower))
-    by_label = measured.select("doc_id", "statistics").join(usable_labels(labels), "doc_id").groupBy("label")
+    by_label = lookup(measured.select("doc_id", "statistics"), usable_labels(labels), ["doc_id"]).groupBy("label")
     moments = by_label.agg(F.count("*"), F.expr(f"array({means})"), F.expr(f"array({products})")).collect()
     if len(moments) < 2:
         return QualityModel()

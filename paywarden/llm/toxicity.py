@@ -19,6 +19,7 @@ from paywarden.llm.frames import stored, text_key
 from paywarden.llm.labels import usable_labels
 from paywarden.llm.tasks import over_texts, utf8
 from paywarden.llm.words import RangeHashes, Words, joined_bytes, ranges
+from paywarden.operators.skew import lookup
 
 PREFIX_BYTES, SUFFIX_BYTES = (3, 4, 5, 6, 7, 8, 10), (3, 5)
 FEATURES = 1 + len(PREFIX_BYTES) + len(SUFFIX_BYTES)
@@ -129,7 +130,7 @@ def fit_toxicity(
     both classes have a text with words, the model has no network.
     """
     sizes = documents.select("doc_id", text_key(), F.length(utf8("text")).alias("bytes"))
-    labelled = sizes.join(usable_labels(labels), "doc_id").groupBy("text_key", "bytes")
+    labelled = lookup(sizes, usable_labels(labels), ["doc_id"]).groupBy("text_key", "bytes")
     texts = stored(labelled.agg(F.max("label").alias("label")))
     drawn = {}
     for label in (0, 1):
