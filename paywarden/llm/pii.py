@@ -7,6 +7,7 @@ lower their score. Patterns are written so that long runs of letters or digits c
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,7 @@ def personal_spans(text: Column | str, recognizers: Sequence[Recognizer] = RECOG
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """The `doc_id` and `personal_spans` of each row, whether ids are null or repeated. Other columns are ignored."""
-    return documents.select("doc_id", personal_spans("text").alias("spans"))
+    return documents.select("doc_id", _spans_of_text().alias("spans"))
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
@@ -135,10 +136,16 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     stay as they are.
     """
     text = F.col("text")
-    masked = bind(personal_spans(text), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)))
+    masked = bind(_spans_of_text(), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)))
     return documents.withColumn("text", F.coalesce(masked, text))
 
 
+@cache
+def _spans_of_text() -> Column:
+    """The expression takes thousands of calls to build, so it is built once."""
+    return personal_spans("text")
+
+
 def _proposals(text: Column, recognizer: Recognizer) -> Column:
     """Null without a match. Else each match's length, the length of the gap before it, and its score if valid."""
     supporting, contrary = (rf"(?i)\b(?:{words})\b" for words in CONTEXT_WORDS[recognizer.kind])
