@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from paywarden.functions.money import exact_total
 from paywarden.functions.severity import CRITICAL, MEDIUM
 from paywarden.functions.times import HOUR, micros
 from paywarden.limits import DEFAULT_LIMITS, RuleLimits
-from paywarden.operators.ordered import OrderedGroups, overall, running_max
+from paywarden.operators.ordered import OrderedGroups, accumulate_counts, overall, running_max
 from paywarden.operators.retries import RETRY_KEY, with_previous_attempt
 from paywarden.operators.rules import RULE_INPUTS, rule_hits, scorable
 from paywarden.operators.timeline import Timeline, trailing_count, trailing_total
@@ -57,14 +56,21 @@ class OpenWindows:
         two batches agree on it, so one wrong record time empties nobody else's window.
         """
         rows, handover = self.open(transactions, batch_id)
-        spending, span = self.per_instant(rows), self.window + self.grace
-        if now is not None:
-            return self.totals(rows), lambda: handover.hand_on(spending, keep=is_recent(self.clock, span, now))
-        own_times = spending.groupBy("user_id").agg(F.least(F.max(self.clock), F.current_timestamp()).alias("own_time"))
-        still_open = spending.join(own_times, "user_id").where(is_recent(self.clock, span, F.col("own_time")))
-        earlier = self.table.read(transactions.sparkSession, before=batch_id).agg(F.max(self.clock)).scalar()
-        unexpired = [is_recent(self.clock, span, time) for time in (earlier, stream_time(transactions, self.clock))]
-        return self.totals(rows), lambda: handover.hand_on(still_open.drop("own_time"), keep=or_(*unexpired))
+        span = self.window + self.grace
+
+        def save() -> None:
+            spending = self.per_instant(rows)
+            if now is not None:
+                handover.hand_on(spending, keep=is_recent(self.clock, span, now))
+                return
+            timed = accumulate_counts(spending, ["user_id"], [self.clock], newest=overall(F.max, self.clock))
+            still_open = timed.where(is_recent(self.clock, span, F.least("newest", F.current_timestamp())))
+            earlier = self.table.read(rows.sparkSession, before=batch_id).agg(F.max(self.clock)).scalar()
+            current = stream_time(transactions, self.clock)
+            unexpired = is_recent(self.clock, span, earlier) | is_recent(self.clock, span, current)
+            handover.hand_on(still_open.drop("newest"), keep=unexpired)
+
+        return self.totals(rows), save
 
     def open(self, transactions: DataFrame, batch_id: int) -> tuple[DataFrame, Handover]:
         """A batch's scorable transactions, marked `is_new`, together with their users' earlier spending."""
