@@ -73,20 +73,16 @@ class DatedTable:
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch once, without a shuffle, even if its days are rewritten before it is repeated.
 
-        The batch is written aside and commits by a rename. Its files then move to their days, and the emptied
-        folder stays under `_appended` as the record that it is in.
+        The batch is written to the stream's own folder under `_incoming` and commits by a marker there. Its files
+        then move to their days. Only a stream's last batch can be repeated, so the next one reuses that folder.
         """
         self._refuse_commit_log()
-        name = f"{running_stream_id(self.spark) or uuid4()}-{batch_id}"
-        incoming, appended = (replace(self, path=f"{self.path}/{kind}/{name}") for kind in ("_incoming", "_appended"))
-        if files.exists(self.spark, appended.path):
-            return
-        if not files.exists(self.spark, incoming.path):
-            staged = replace(self, path=f"{self.path}/_staging/{uuid4().hex}")
-            staged._write(rows, "errorifexists")
-            files.move(self.spark, staged.path, incoming.path)
+        incoming = replace(self, path=f"{self.path}/_incoming/{running_stream_id(self.spark) or uuid4()}")
+        marker = f"{incoming.path}/_batch-{batch_id}"
+        if not files.exists(self.spark, marker):
+            incoming._write(rows, "overwrite", overwritten="static")
+            files.touch(self.spark, marker)
         self._move_files(incoming.data_files(), self.path)
-        files.move(self.spark, incoming.path, appended.path)
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`. After a stop, repeat the call with the same rows."""
@@ -123,7 +119,11 @@ class DatedTable:
 
     def recover(self) -> None:
         """Put every committed batch and checked rewrite in place. Each step can be repeated after a stop."""
-        self._move_files(replace(self, path=f"{self.path}/_incoming/*").data_files(), self.path)
+        for incoming in files.matching(self.spark, f"{self.path}/_incoming/*"):
+            # Listing comes first, so that the marker of one batch cannot vouch for the files of the next.
+            waiting = replace(self, path=incoming).data_files()
+            if files.matching(self.spark, f"{incoming}/_batch-*"):
+                self._move_files(waiting, self.path)
         for marker in files.matching(self.spark, f"{self.path}/_staging/*/_READY"):
             name = marker.split("/")[-2]
             staged = replace(self, path=f"{self.path}/_staging/{name}")
@@ -157,8 +157,8 @@ class DatedTable:
         self._refuse_commit_log()
         self.recover()
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    def _write(self, rows: DataFrame, mode: str, overwritten: str = "dynamic") -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwritten)
         writer.partitionBy(self.day_column).parquet(self.path)
 
 

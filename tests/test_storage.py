@@ -259,7 +259,7 @@ def test_a_batch_that_arrives_during_a_compaction_in_place_stays(history, fragme
     assert_same_rows(fragmented.read(), history.union(history))
 
 
-@pytest.mark.parametrize("rename", [2, 3])
+@pytest.mark.parametrize("rename", [1, 2])
 def test_stream_upkeep_and_resume_share_one_folder_through_crashes(spark, tmp_path, monkeypatch, rename):
     topic, stored = FolderTopic(f"{tmp_path}/topic"), DatedTable(spark, f"{tmp_path}/the archive")
 
@@ -277,7 +277,7 @@ def test_stream_upkeep_and_resume_share_one_folder_through_crashes(spark, tmp_pa
     min(data_files(stored)).unlink()
     send(1, 2, 4, 5)
     stopped_at_rename(monkeypatch, rename, stream)
-    stopped_at_rename(monkeypatch, rename, upkeep)
+    stopped_at_rename(monkeypatch, 3, upkeep)
     upkeep()
     assert upkeep() == [] and tuples(stored.file_sizes(), "files") == [(1,), (1,)]
     send(6)
