@@ -54,11 +54,11 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        self._create(spark)
         return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        self._create(spark)
+        if not files.exists(spark, self.path):
+            files.make_folder(spark, self.path)
         return stream_files(spark, self.path, MESSAGE_SCHEMA)
 
     def read_in_order(self, spark: SparkSession) -> DataFrame:
@@ -68,7 +68,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
         published = [folder.split("_")[-3:] for folder in files.matching(spark, f"{self.path}/batch_*_*_*")]
-        known = {(publisher, int(number)) for _, publisher, number in published}
+        known = {(origin, int(number)) for _, origin, number in published}
         publisher = running_stream_id(spark)
         if (publisher, batch_id) in known:
             return
@@ -78,16 +78,12 @@ class FolderTopic:
         parts = sorted(files.matching(spark, f"{hidden}/part-*"), key=_file_number)
         publisher = publisher or _content_id(spark.read.schema(MESSAGE_SCHEMA).parquet(*parts))
         if (publisher, batch_id) not in known:
-            dated = max([time.time_ns() // 1_000_000, *[int(newest) for newest, _, _ in published]])
-            for dated, file in enumerate(parts, dated + 1):
-                files.set_modified(spark, file, dated)
-            files.move(spark, hidden, f"{self.path}/batch_{dated}_{publisher}_{batch_id}")
+            after_ms = max([time.time_ns() // 1_000_000, *[int(last_ms) for last_ms, _, _ in published]])
+            for place, file in enumerate(parts, 1):
+                files.set_modified(spark, file, after_ms + place)
+            files.move(spark, hidden, f"{self.path}/batch_{after_ms + len(parts)}_{publisher}_{batch_id}")
         discard()
 
-    def _create(self, spark: SparkSession) -> None:
-        if not files.exists(spark, self.path):
-            files.make_folder(spark, self.path)
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -64,7 +64,7 @@ class Detector(StreamJob):
     def process(self, messages: DataFrame, batch_id: int) -> None:
         if not self.wall_clock:
             self._score(messages.withColumn("counted_at", F.col("arrived_at")), batch_id)
-        elif (stamped := self._stamped(messages, batch_id)).isEmpty():
+        elif (stamped := self._stamped(messages, batch_id)).isEmpty() and batch_id > 0:
             windows = self.windows.table
             unexpired = is_recent("counted_at", self.limits.window + self.grace, F.current_timestamp())
             windows.write(windows.read(messages.sparkSession, before=batch_id).where(unexpired), batch_id)
