@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for each expression slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job repeats more than the default 100 generated classes, and every restarted stream would compile its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streaming state lives on disk instead of the heap, and a checkpoint uploads only what has changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
