@@ -13,8 +13,6 @@ MAX_BROADCAST_IDS = 500_000
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Documents are long, so the usual 10,000 rows would hold far more memory than a worker needs at a time.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }

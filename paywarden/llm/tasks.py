@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on a bounded amount of data at a time."""
 
+import ctypes
 import os
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from paywarden.session import available_cores
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
 
 # One batch of output: the values of each column of the stated schema, in its order.
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -27,7 +30,7 @@ def utf8(text: Column | str) -> Column:
 
 def over_column(function: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str) -> Column:
     """A column computed from another one, a batch at a time."""
-    _make_importable(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         return function(values)
@@ -49,13 +52,14 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into rows of `schema`."""
-    _make_importable(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
+        _return_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -119,8 +123,18 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield pa.concat_batches(held)
 
 
-def _make_importable(spark: SparkSession) -> None:
-    """Let workers find the package in a source checkout. On a cluster it is installed or sent with --py-files."""
+def _return_memory() -> None:
+    """Workers are reused, and each allocator would keep the most that any earlier task asked of it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    # Documents are long, so the usual 10,000 rows would hold far more memory than a worker needs at a time.
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    # This finds the package in a source checkout. On a cluster it is installed or sent with --py-files.
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
