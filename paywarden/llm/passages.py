@@ -64,16 +64,25 @@ def recurring_passages(edges: DataFrame, max_windows: int) -> DataFrame:
 def excerpts(texts: DataFrame, wanted: DataFrame, window_words: int) -> DataFrame:
     """The rows of `wanted` (DOCUMENT, `start`, `end` and any more) with the words of those windows as `text`."""
     details = [name for name in wanted.columns if name not in DOCUMENT]
-    # Spark splits a skewed join, as on a much repeated row, only if no aggregation shares its shuffle.
-    per_document = stored(wanted.groupBy(DOCUMENT).agg(F.collect_set(F.struct(*details)).alias("wanted")))
 
     def cut(words: Column, one: Column) -> Column:
         own = F.slice(words, one["start"] + 1, one["end"] - one["start"] + window_words - 1)
         return one.withField("text", utf8(F.array_join(own, " ")))
 
     words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    parts = bind(words, lambda bound: F.transform("wanted", lambda one: cut(bound, one)))
-    return texts.join(per_document, DOCUMENT).select(*DOCUMENT, F.inline(parts))
+    parts = bind(words, lambda bound: F.transform("ranges", lambda one: cut(bound, one)))
+    return with_ranges(texts, wanted, F.struct(*details), "inner").select(*DOCUMENT, F.inline(parts))
+
+
+def with_ranges(texts: DataFrame, rows: DataFrame, one_range: Column, how: str) -> DataFrame:
+    """Join each text with the sorted `ranges` that `rows` name for it, which its length bounds.
+
+    The lists are stored first, since Spark splits a skewed join only if no aggregation shares its shuffle. They
+    grow with the corpus and compress too well for their file size to justify a broadcast, and a hash join spares
+    sorting the texts.
+    """
+    lists = stored(rows.groupBy(DOCUMENT).agg(F.sort_array(F.collect_set(one_range)).alias("ranges")))
+    return texts.join(lists.hint("shuffle_hash"), DOCUMENT, how)
 
 
 def _shared_stretches(texts: DataFrame, window_words: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.llm.frames import stored, stored_result, text_key
-from paywarden.llm.passages import DOCUMENT, OWNER, excerpts, recurring_passages, repeat_edges
+from paywarden.llm.passages import DOCUMENT, OWNER, excerpts, recurring_passages, repeat_edges, with_ranges
 from paywarden.llm.tasks import Columns, map_groups, map_partitions, slices, utf8
 from paywarden.llm.words import Words
 from paywarden.operators.skew import lookup
@@ -41,8 +41,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50, shard
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_key(), "text")
     found = locate_repeats(texts.where(F.col("doc_id").isNotNull()), window_words, shard_words)
-    spans = stored(found.groupBy(DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
-    marked = texts.join(spans, DOCUMENT, "left").select("doc_id", utf8("text").alias("text"), "spans")
+    marked = with_ranges(texts, found, F.array("start", "end"), "left").withColumn("text", utf8("text"))
     return map_partitions(marked, _cut_out, _RESULT_SCHEMA).withColumn("text", F.col("text").cast("string"))
 
 
@@ -119,7 +118,7 @@ def _merged(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for rows in slices(batches):
         results = []
-        for text, spans in zip(rows["text"].to_pylist(), rows["spans"].to_pylist()):
+        for text, spans in zip(rows["text"].to_pylist(), rows["ranges"].to_pylist()):
             words, removed, kept, done = text.split(), _merged(spans or ()), [], 0
             for start, end in [*removed, (len(words), None)]:
                 kept += words[done:start]
