@@ -33,7 +33,10 @@ _BYTE_HASHES = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The network's shape and training. The sample it learns from is bounded in documents and in bytes."""
+    """The network's shape and training. The sample it learns from is bounded in documents and in bytes.
+
+    `unexplained` is the assumed chance that a harmless text has a toxic label.
+    """
 
     sample_documents: int = 6_000
     sample_bytes: int = 16_000_000

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import unquote
 
@@ -48,11 +49,7 @@ class Vocabulary:
         Case and percent-encoding are ignored. A term counts only with no letter on either side, so `sex` is
         not found in `essex`.
         """
-        automaton = ahocorasick.Automaton()
-        for term in (*self.strict, *self.soft):
-            automaton.add_word(term, term)
-        automaton.make_automaton()
-        strict, rows = set(self.strict), []
+        automaton, strict, rows = self._automaton, set(self.strict), []
         for url in urls:
             text = f" {unquote(url).lower()} "
             matches = automaton.iter(text) if len(automaton) else ()
@@ -68,13 +65,21 @@ class Vocabulary:
         several = (F.size(hits["terms"]) >= self.min_soft_terms) & (weight >= self.min_soft_weight)
         return (hits["strict_hits"] > 0) | several
 
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for term in (*self.strict, *self.soft):
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        return automaton
+
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
     """For each row of `pages` (`page_id`, `url`): its host, path, fitting rule, verdict and vocabulary hits.
 
     `rules` maps `host/path` to `allow` or `block`. A rule fits its host and all subdomains where the URL's path
     starts with the rule's. The longest rule decides, and of equally long ones that with the longer host. Where
-    no rule fits, the vocabulary decides.
+    no rule fits, the vocabulary decides. Each URL is tested against every rule, so they suit a list of exceptions.
 
     A null URL, or one without `://`, has an empty host and path and fits no rule. Repeated rows are judged
     alike, a null id is passed on, other columns are ignored, and no rows give no rows.
