@@ -12,7 +12,7 @@ from tests.support import tuples
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
 
-def test_odd_rows_and_a_crowd_over_many_tiles(spark):
+def test_odd_rows_and_a_crowd_over_many_tiles(spark, largest_group):
     random = np.random.default_rng(0)
     rows = [(number, (np.ones(8) + random.normal(0, 0.4, 8)).tolist(), number % 2) for number in range(300)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
@@ -21,6 +21,7 @@ def test_odd_rows_and_a_crowd_over_many_tiles(spark):
     rows += [rows[0], rows[0], (None, rows[1][1], 1), (None, [1.0], 7), (-1, rows[2][1], 0)]
     found = embedding_groups(frame(spark, rows, SCHEMA), CosineSettings(tile_vectors=40))
     assert tuples(found) == in_order(brute_force.embedding_groups(rows))
+    assert largest_group() < 3 * 40
 
 
 def test_many_cells_find_pairs_near_the_threshold_and_count_each_once(spark):

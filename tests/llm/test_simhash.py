@@ -3,9 +3,8 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from paywarden.llm import plans, simhash
+from paywarden.llm import plans
 from paywarden.llm.components import TASK_LINKS_SETTING, smallest_reachable
 from paywarden.llm.simhash import SimHash, drop_near_duplicates, near_links, simhash_groups
 from paywarden.session import session_settings
@@ -36,19 +35,13 @@ def clustered_fingerprints(seed: int) -> list[int]:
 @pytest.mark.parametrize(
     "settings", [SimHash(max_distance=0), SimHash(), SimHash(max_distance=5), SimHash(task_fingerprints=70)]
 )
-def test_the_trie_join_connects_what_all_pairs_connect(spark, monkeypatch, settings):
-    prints, largest, run = clustered_fingerprints(settings.max_distance), [], simhash.map_groups
-
-    def measured(rows, keys, *arguments, **options):
-        largest.append(rows.groupBy(keys).count().agg(F.max("count")).first()[0])
-        return run(rows, keys, *arguments, **options)
-
-    monkeypatch.setattr(simhash, "map_groups", measured)
+def test_the_trie_join_connects_what_all_pairs_connect(spark, largest_group, settings):
+    prints = clustered_fingerprints(settings.max_distance)
     nodes = frame(spark, [((value ^ 2**63) - 2**63,) for value in prints], "node bigint")
     links = [[prints.index(end % 2**64) for end in link] for link in tuples(near_links(nodes, settings))]
     expected = brute_force.near_pairs(prints, settings.max_distance)
     assert brute_force.smallest_ids(prints, links) == brute_force.smallest_ids(prints, expected)
-    assert largest[0] <= settings.task_fingerprints
+    assert largest_group() <= settings.task_fingerprints
 
 
 def test_a_graph_too_large_for_a_task_is_contracted_first(spark):

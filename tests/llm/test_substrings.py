@@ -35,6 +35,14 @@ def test_odd_rows_in_one_shard_or_many(spark, window, shard_words):
     assert tuples(found, *RESULT) == in_order(brute_force.without_repeats(rows, window))
 
 
+def test_the_readers_of_a_much_copied_passage_are_split_over_tasks(spark, largest_group):
+    passage = " ".join(words(random.Random(0), 50))
+    rows = [(doc_id, f"start{doc_id} {passage} end{doc_id}") for doc_id in range(600)]
+    found = remove_repeated_passages(documents(spark, rows), shard_words=500)
+    assert tuples(found, *RESULT) == brute_force.without_repeats(rows, 50)
+    assert largest_group() < 80
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing  recurs")]])
 def test_a_corpus_without_repeats(spark, rows):
     assert tuples(remove_repeated_passages(documents(spark, rows)), *RESULT) == brute_force.without_repeats(rows, 50)
