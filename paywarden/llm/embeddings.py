@@ -1,9 +1,10 @@
 """Near-duplicate detection among embeddings, by cosine within the cells of a spherical k-means.
 
 Equal vectors are compared once, however many they are. Each vector lives in its nearest cell and also visits the
-next nearest ones, so that a pair is not lost to a boundary between them. A cell compares its residents with all
-who are present, in tiles of bounded size: a crowded cell becomes many tiles, and none of its pairs is skipped. A
-tile gives a count and one link per vector, never the pairs themselves.
+next nearest ones, so that a pair is not lost to a boundary between them. Crowded cells are divided by a k-means
+of their own (see `cell_tree`). A cell compares its residents with all who are present, in tiles of bounded size: one
+that is still large becomes many tiles, and none of its pairs is skipped. A tile gives a count and one link per
+vector, never the pairs themselves.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paywarden.llm.cell_tree import CELL, CellDivider, members
 from paywarden.llm.components import Forest, smallest_reachable
 from paywarden.llm.frames import stored
 from paywarden.llm.kmeans import Cells, unit_vectors
@@ -30,7 +32,6 @@ MAX_SAMPLE_NUMBERS = 8_000_000
 
 # 128 bits of hash stand for a label and a vector.
 _CONTENT = ["content_a", "content_b"]
-_CELL = ["label", "dimensions", "cell"]
 _LINK_SCHEMA = "node bigint, peer bigint, links bigint"
 
 
@@ -38,14 +39,16 @@ _LINK_SCHEMA = "node bigint, peer bigint, links bigint"
 class CosineSettings:
     """When vectors link, and how they are indexed.
 
-    The centroids are fitted on at most `sample_vectors` and are at most `max_cells`; within that, the largest
-    label gets about `cell_vectors` per cell. Vectors visit enough cells to find the share `recall` of the pairs
-    right at the threshold, and more of the closer ones. A tile holds about `tile_vectors` on each side.
+    The first level of centroids is fitted on at most `sample_vectors` and has at most `max_cells`; within that,
+    the largest label gets about `cell_vectors` per cell. A cell of over `crowded_vectors` gets a further level. On
+    each level, vectors visit enough cells to find the share `recall` of the pairs right at the threshold, and more
+    of the closer ones. A tile holds about `tile_vectors` on each side.
     """
 
     threshold: float = 0.93
     recall: float = 0.99
     cell_vectors: int = 512
+    crowded_vectors: int = 16_384
     max_cells: int = 8192
     sample_vectors: int = 65_536
     tile_vectors: int = 2048
@@ -107,21 +110,20 @@ def _near_links(nodes: DataFrame, settings: CosineSettings) -> DataFrame:
     count = min(-(-largest // settings.cell_vectors), settings.max_cells)
     cells = Cells.fit(unit_vectors(vectors, dimensions), count, settings.threshold, settings.recall)
     shared = nodes.sparkSession.sparkContext.broadcast(cells)
-
-    def visited(lists: pa.Array) -> pa.Array:
-        nearest = shared.value.nearest(unit_vectors(lists, dimensions))
-        return pa.ListArray.from_arrays(offsets([nearest.shape[1]] * len(nearest)), nearest.ravel())
-
+    visited = over_column(lambda lists: shared.value.visited(lists), "embedding", "array<bigint>")
     placed = nodes.select("node", "copies", "label", "embedding", F.size("embedding").alias("dimensions"))
-    placed = stored(placed.withColumn("cells", over_column(visited, "embedding", "array<int>")))
-    tiles = _tiles(placed.select("*", F.explode("cells").alias("cell")), settings.tile_vectors)
-    return map_groups(tiles, [*_CELL, "row", "column"], partial(_compare, settings.threshold), _LINK_SCHEMA)
+    placed = stored(placed.withColumn("cells", visited))
+    if largest > settings.crowded_vectors:
+        divider = CellDivider(settings.cell_vectors, settings.crowded_vectors, settings.threshold, settings.recall)
+        placed = divider.divide(placed)
+    tiles = _tiles(members(placed), settings.tile_vectors)
+    return map_groups(tiles, [*CELL, "row", "column"], partial(_compare, settings.threshold), _LINK_SCHEMA)
 
 
-def _tiles(members: DataFrame, tile_vectors: int) -> DataFrame:
+def _tiles(visits: DataFrame, tile_vectors: int) -> DataFrame:
     """Lay a grid over each cell. A resident fills one `row` of it, and everyone present one `column`."""
-    resident = F.col("cell") == F.col("cells")[0]
-    grids = members.groupBy(_CELL).agg(
+    resident = F.col("resident")
+    grids = visits.groupBy(CELL).agg(
         F.ceil(F.count_if(resident) / tile_vectors).alias("rows"), F.ceil(F.count("*") / tile_vectors).alias("columns")
     )
     row, column = (F.pmod(F.xxhash64("node"), F.col(size)) for size in ("rows", "columns"))
@@ -131,7 +133,7 @@ def _tiles(members: DataFrame, tile_vectors: int) -> DataFrame:
 
     down = line("rows", lambda other: F.struct(other.alias("row"), column.alias("column")))
     across = line("columns", lambda other: F.struct(row.alias("row"), other.alias("column")))
-    gridded = lookup(members, grids.where(F.col("rows") > 0), _CELL)
+    gridded = lookup(visits, grids.where(F.col("rows") > 0), CELL)
     dealt = gridded.select("*", F.inline(F.when(resident, F.array_union(down, across)).otherwise(down)))
     return dealt.withColumns({"in_row": resident & (F.col("row") == row), "in_column": F.col("column") == column})
 
@@ -139,7 +141,7 @@ def _tiles(members: DataFrame, tile_vectors: int) -> DataFrame:
 def _compare(threshold: float, tile: pa.RecordBatch) -> Iterator[Columns]:
     vectors = unit_vectors(tile["embedding"], tile["dimensions"][0].as_py())
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
+    homes, visits = _visits_to_homes(tile["cells"])
     residents, present = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("in_row", "in_column"))
     others, links, forest = vectors[present].T, np.zeros(len(tile), np.int64), Forest(len(tile))
     for first in range(0, len(residents), ROWS_PER_PRODUCT):
@@ -147,10 +149,20 @@ def _compare(threshold: float, tile: pa.RecordBatch) -> Iterator[Columns]:
         rows, columns = np.nonzero(vectors[block] @ others >= threshold)
         left, right = block[rows], present[columns]
         # If the resident also visits the other's home, the two meet twice, and count in one of the meetings.
-        counts = (nodes[left] < nodes[right]) | (cells[left] != cells[right, :1]).all(axis=1)
+        counts = (nodes[left] < nodes[right]) | ~visits[left, homes[right]]
         left, right = left[counts], right[counts]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         forest.link(left, right)
     linked = np.flatnonzero(links)
     yield nodes[linked], nodes[forest.roots[linked]], links[linked]
+
+
+def _visits_to_homes(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's home, numbered within the tile, and by (vector, home) whether the one visits the other."""
+    sizes, visited = cells.value_lengths().to_numpy(), cells.flatten().to_numpy()
+    distinct, homes = np.unique(visited[offsets(sizes)[:-1]], return_inverse=True)
+    visitors, is_home = np.repeat(np.arange(len(cells)), sizes), np.isin(visited, distinct)
+    visits = np.zeros((len(cells), len(distinct)), bool)
+    visits[visitors[is_home], np.searchsorted(distinct, visited[is_home])] = True
+    return homes, visits

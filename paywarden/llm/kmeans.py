@@ -18,10 +18,13 @@ class Cells:
     probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, cells: int, threshold: float, recall: float, seed: int = 0) -> "Cells":
+    def fit(
+        cls, sample: np.ndarray, cells: int, threshold: float, recall: float, mutual: bool = True, seed: int = 0
+    ) -> "Cells":
         """Fit on unit vectors, with enough probes to find the share `recall` of the pairs right at `threshold`.
 
         Centroids lie close to the vectors that they were fitted on, so a fifth is kept aside to measure recall.
+        If visits are `mutual`, a pair is found when either vector visits the other's home; else a given one must.
         """
         random = np.random.default_rng(seed)
         unseen, sample = np.split(random.permutation(sample.astype(np.float32)), [len(sample) // 5])
@@ -30,8 +33,10 @@ class Cells:
             sums = np.zeros_like(centroids)
             np.add.at(sums, cls(centroids, 1).nearest(sample)[:, 0], sample)
             centroids = np.where(sums.any(axis=1, keepdims=True), normalised(sums), centroids)
-        probes = _probes_needed(centroids, unseen, threshold, recall, random) if len(unseen) > 1 else len(centroids)
-        return cls(centroids, probes)
+        if len(unseen) < 2:
+            return cls(centroids, len(centroids))
+        ranks = _ranks_of_homes(centroids, unseen, threshold, random)
+        return cls(centroids, int(np.quantile(ranks.min(axis=1) if mutual else ranks, recall, method="higher")) + 1)
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector the cells that it visits, its home first."""
@@ -41,6 +46,17 @@ class Cells:
             found.append(np.argpartition(distances, [0, self.probes - 1], axis=1)[:, : self.probes].astype(np.int32))
         return np.concatenate(found)
 
+    def visited(self, lists: pa.Array) -> pa.Array:
+        """As `nearest`, from lists of numbers to lists of cells."""
+        nearest = self.nearest(unit_vectors(lists, self.centroids.shape[1]))
+        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * self.probes, nearest.ravel().astype(np.int64))
+
+    def share_compared(self, vectors: np.ndarray) -> float:
+        """The share of all ordered pairs of `vectors` in which the first visits the home of the second."""
+        nearest, cells = self.nearest(vectors), len(self.centroids)
+        residents, present = np.bincount(nearest[:, 0], minlength=cells), np.bincount(nearest.ravel(), minlength=cells)
+        return float(residents @ present) / len(vectors) ** 2
+
 
 def normalised(vectors: np.ndarray) -> np.ndarray:
     """Each row at length 1, without overflow for huge or tiny ones. Zero rows stay zero."""
@@ -58,15 +74,15 @@ def unit_vectors(lists: pa.Array, dimensions: int) -> np.ndarray:
     return normalised(np.where(np.arange(dimensions) < sizes[:, None], values.take(places, mode="clip"), 0))
 
 
-def _probes_needed(
-    centroids: np.ndarray, sample: np.ndarray, threshold: float, recall: float, random: np.random.Generator
-) -> int:
-    """Turn sampled vectors towards others until their cosine is `threshold`, and see how far apart their cells are."""
+def _ranks_of_homes(
+    centroids: np.ndarray, sample: np.ndarray, threshold: float, random: np.random.Generator
+) -> np.ndarray:
+    """For pairs made to have the cosine `threshold`: how many cells each vector prefers to the other's home."""
     own, others = sample[random.integers(len(sample), size=(2, TRIAL_PAIRS))]
     aside = normalised(others - own * (own * others).sum(axis=1, keepdims=True))
     turned = threshold * own + float(np.sqrt(1 - threshold**2)) * aside
     ranks = []
     for left, right in zip(own, turned):
         left, right = centroids @ left, centroids @ right
-        ranks.append(min((left > left[right.argmax()]).sum(), (right > right[left.argmax()]).sum()))
-    return int(np.quantile(ranks, recall, method="higher")) + 1
+        ranks.append([(left > left[right.argmax()]).sum(), (right > right[left.argmax()]).sum()])
+    return np.array(ranks)

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from paywarden.llm import plans
+from paywarden.llm import cell_tree, plans
+from paywarden.llm.cell_tree import CellDivider
 from paywarden.llm.embeddings import CosineSettings, embedding_groups
 from tests.llm import brute_force
 from tests.llm.corpora import frame, in_order, stored_rows
@@ -34,6 +36,31 @@ def test_many_cells_find_pairs_near_the_threshold_and_count_each_once(spark):
     assert (links <= exact).all() and links.sum() >= 0.97 * exact.sum() > 2000
 
 
+def test_divided_cells_find_pairs_near_the_threshold_and_count_each_once(spark, largest_group, monkeypatch):
+    monkeypatch.setattr(cell_tree, "PIECE_VECTORS", 500)
+    random = np.random.default_rng(2)
+    vectors = np.repeat(random.normal(size=(1000, 64)), 4, axis=0) + random.normal(0, 0.27, (4000, 64))
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    settings = CosineSettings(max_cells=2, cell_vectors=20, crowded_vectors=600)
+    links = np.array(tuples(embedding_groups(frame(spark, rows, SCHEMA), settings), "vec_id", "n_links"))[:, 1]
+    exact = np.array([row[1] for row in brute_force.embedding_groups(rows)])
+    assert (links <= exact).all() and links.sum() >= 0.97 * exact.sum() > 4000
+    assert largest_group() < len(rows) / 3
+
+
+def test_a_spread_cell_is_divided_and_a_crowd_of_near_vectors_keeps_its_own(spark):
+    random = np.random.default_rng(3)
+    kinds = {"spread": random.normal(size=(2000, 32)), "near": 1 + random.normal(0, 0.01, (2000, 32))}
+    labelled = [(label, vector.tolist()) for label, vectors in kinds.items() for vector in vectors]
+    rows = [(node, 1, label, 32, vector, [7]) for node, (label, vector) in enumerate(labelled)]
+    schema = "node bigint, copies bigint, label string, dimensions int, embedding array<double>, cells array<bigint>"
+    divided = CellDivider(20, 600, 0.93, 0.99).divide(frame(spark, rows, schema))
+    sizes = divided.groupBy("label", F.col("cells")[0]).count().groupBy("label").agg(F.sum("count"), F.max("count"))
+    near, spread = tuples(sizes)
+    assert near == ("near", 2000, 2000)
+    assert spread[1] == 2000 and spread[2] <= 600
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)], [(1, [2.0], 1)]])
 def test_tables_without_a_pair(spark, rows):
     assert tuples(embedding_groups(frame(spark, rows, SCHEMA))) == brute_force.embedding_groups(rows)
