@@ -6,7 +6,7 @@ demands point most in the direction of the room that is left. Each task packs bo
 nothing is shuffled and no source or group of copies can become a hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from paywarden.llm.tasks import Columns, map_partitions, slices, utf8
 from paywarden.llm.tokens import ID_TYPE, CachingTokenizer
+from paywarden.operators.skew import lookup
 
 POOL_EXAMPLES = 1024
 PIECE_SCHEMA = (
-    "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids binary"
+    "start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
 
 
@@ -71,8 +71,9 @@ def pack_examples(
     limits: SequenceLimits = SequenceLimits(),
     prompt: str | None = None,
     end_id: int = 0,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Place every token of `examples` (`doc_id`, `text`) in a sequence. The result has the PIECE_SCHEMA.
+    """Place every token of `examples` (whole-number `keys`, `text`) in a sequence, as the keys and the PIECE_SCHEMA.
 
     An example is the ids of its `prompt` column, if one is named, then those of its text and `end_id`. Only the
     prompt bears no loss, so the last `loss_tokens` of a piece do. `ids` are little-endian 32-bit numbers.
@@ -91,18 +92,33 @@ def pack_examples(
             prompts, texts = (tokenizer.encode(pool[name].to_pylist()) for name in ("prompt", "text"))
             ids = [np.concatenate([*parts, ending]) for parts in zip(prompts, texts)]
             wholes = [Piece(row, 0, len(ids[row]), len(prompts[row])) for row in range(len(pool))]
-            doc_ids, rows = pool["doc_id"].to_pylist(), []
+            rows = []
             for sequence in fill_sequences(wholes, limits):
                 sequence_id, offset = next(sequence_ids), 0
                 for piece in sequence:
                     own, (length, _, loss_tokens) = ids[piece.example], piece.demand
-                    where = doc_ids[piece.example], piece.start, length, loss_tokens, len(own), sequence_id, offset
+                    where = piece.example, piece.start, length, loss_tokens, len(own), sequence_id, offset
                     rows.append((*where, own[piece.start : piece.end].tobytes()))
                     offset += length
-            yield list(zip(*rows))
+            owners, *columns = zip(*rows)
+            yield *pool.select(keys).take(list(owners)).columns, *columns
 
     parts = utf8(prompt or F.lit("")).alias("prompt"), utf8("text").alias("text")
-    return map_partitions(examples.select("doc_id", *parts), pack, PIECE_SCHEMA)
+    schema = ", ".join([*[f"{key} bigint" for key in keys], PIECE_SCHEMA])
+    return map_partitions(examples.select(*[F.col(key).cast("bigint") for key in keys], *parts), pack, schema)
+
+
+def instruction_examples(conversations: DataFrame, answering_role: str = "assistant") -> DataFrame:
+    """Each answer in `conversations` (`conv_id`, `turn`, `role`, `text`), with the turn before it as its `prompt`.
+
+    Turns meet by conversation and number, so a very long conversation is spread like any others. The prompt is
+    null if that turn is missing or is an answer itself, or if `conv_id` or `turn` is null. Of several rows for that
+    turn the smallest text counts, while repeated answers all stay. Other columns are ignored.
+    """
+    is_answer = F.col("role").eqNullSafe(answering_role)
+    questions = conversations.where(~is_answer).groupBy("conv_id", F.try_add("turn", F.lit(1)).alias("turn"))
+    answers = conversations.where(is_answer).select("conv_id", "turn", "text")
+    return lookup(answers, questions.agg(F.min("text").alias("prompt")), ["conv_id", "turn"], "left")
 
 
 def fill_sequences(examples: list[Piece], limits: SequenceLimits) -> Iterator[list[Piece]]:

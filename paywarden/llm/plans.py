@@ -7,7 +7,7 @@ from paywarden.llm.decontamination import ContaminationRule, contamination
 from paywarden.llm.embeddings import CosineSettings, embedding_groups
 from paywarden.llm.frames import stored
 from paywarden.llm.labels import Holdout
-from paywarden.llm.packing import SequenceLimits, pack_examples
+from paywarden.llm.packing import SequenceLimits, instruction_examples, pack_examples
 from paywarden.llm.phrase_index import PhraseIndex
 from paywarden.llm.pii import find_personal_data
 from paywarden.llm.quality import fit_quality, text_statistics
@@ -26,6 +26,7 @@ TOXICITY_HOLDOUT, TOXICITY_THRESHOLD = Holdout(folds=5, remainder=0), 0.5
 QUALITY_HOLDOUT, QUALITY_THRESHOLD = Holdout(folds=4, remainder=2), 0.7
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LIMITS = SequenceLimits(tokens=1024, segments=128, loss_tokens=1024, max_padding=8)
+INSTRUCTION_LIMITS = SequenceLimits(tokens=2048, segments=8, loss_tokens=1792)
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=3)
 CONTAMINATION = ContaminationRule(window_words=13)
 REPEAT_WORDS = 50
@@ -76,6 +77,12 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
+def packed_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of all conversations with their prompts, in sequences that each bear about the same loss."""
+    examples = instruction_examples(read_corpus_table(spark, data_dir, "conversations"))
+    return pack_examples(examples, tokenizer_file(TOKENIZER), INSTRUCTION_LIMITS, "prompt", keys=["conv_id", "turn"])
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies, of which one document is enough for training."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"), NEAR_COPIES)

@@ -12,9 +12,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from paywarden.llm import plans
-from paywarden.llm.packing import Piece, SequenceLimits, assemble_sequences, fill_sequences, pack_examples
+from paywarden.llm.packing import (
+    Piece,
+    SequenceLimits,
+    assemble_sequences,
+    fill_sequences,
+    instruction_examples,
+    pack_examples,
+)
 from paywarden.llm.tokens import ID_TYPE, CachingTokenizer, tokenizer_file
-from tests.llm.corpora import documents, frame, prose, stored_rows
+from tests.llm.corpora import documents, frame, in_order, prose, stored_rows
 from tests.support import records, tuples
 
 FRAGMENTS = [*"aZ1 .,!'\n\t\r\x00\x1c\x85\xa0\u2003\u3000éà😀", "'s", "'ll", "  ", " the", "<|endoftext|>"]
@@ -107,3 +114,25 @@ def test_the_plan_packs_all_documents_with_little_padding(spark, sample_dir, ids
             assert (piece["doc_tokens"], piece["ids_crc32"]) == (len(ids), crc32(own))
     lengths = [sum(piece["length"] for piece in own) for own in grouped(pieces, "sequence_id", "offset").values()]
     assert max(lengths) == 1024 and np.mean(lengths) > 0.99 * 1024
+
+
+def test_each_answer_gets_the_turn_before_it_as_its_prompt(spark):
+    schema = "conv_id bigint, turn bigint, role string, text string, prompt string"
+    turns = [(1, 0, "user", "b"), (1, 0, None, "a"), (1, 1, "assistant", "c"), (1, 1, "assistant", "c")]
+    turns += [(1, 2, "assistant", None), (2, 1, "assistant", ""), (2, 2**63 - 1, "user", "d")]
+    turns += [(None, 0, "user", "e"), (None, 1, "assistant", "f"), (3, None, "assistant", "g")]
+    examples = instruction_examples(frame(spark, [(*turn, "clashing") for turn in turns], schema))
+    unprompted = [(1, 2, None, None), (2, 1, "", None), (None, 1, "f", None), (3, None, "g", None)]
+    assert tuples(examples) == in_order([(1, 1, "c", "a"), (1, 1, "c", "a"), *unprompted])
+    assert instruction_examples(frame(spark, [], schema)).isEmpty()
+
+
+def test_the_instruction_plan_packs_every_answer_within_all_three_limits(spark, sample_dir, ids_of):
+    pieces, limits = plans.packed_instructions(spark, sample_dir), plans.INSTRUCTION_LIMITS
+    turns = stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    answers = [(conv_id, turn, len(ids_of(text)) + 1) for conv_id, turn, role, text in turns if role == "assistant"]
+    assert tuples(pieces.groupBy("conv_id", "turn").sum("loss_tokens")) == sorted(answers)
+    sequences = grouped(records(pieces), "sequence_id", "offset").values()
+    used = np.array([np.sum([(p["length"], 1, p["loss_tokens"]) for p in own], axis=0) for own in sequences])
+    shares = used / [limits.tokens, limits.segments, limits.loss_tokens]
+    assert (shares <= 1).all() and (shares.max(axis=0) > 0.95).all() and shares.max(axis=1).mean() > 0.85
