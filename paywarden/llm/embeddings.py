@@ -4,7 +4,8 @@ Equal vectors are compared once, however many they are. Each vector lives in its
 next nearest ones, so that a pair is not lost to a boundary between them. Crowded cells are divided by a k-means
 of their own (see `cell_tree`). A cell compares its residents with all who are present, in tiles of bounded size: one
 that is still large becomes many tiles, and none of its pairs is skipped. A tile gives a count and one link per
-vector, never the pairs themselves.
+vector, never the pairs themselves. Within a tight crowd of near copies the links are counted without any product
+(see `cliques`), so that only its pairs with other vectors reach the tiles.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.llm.cell_tree import CELL, CellDivider, members
+from paywarden.llm.cliques import NO_CLIQUE, Cliques, links_within_cliques
 from paywarden.llm.components import Forest, smallest_reachable
 from paywarden.llm.frames import stored
 from paywarden.llm.kmeans import Cells, unit_vectors
@@ -42,7 +44,8 @@ class CosineSettings:
     The first level of centroids is fitted on at most `sample_vectors` and has at most `max_cells`; within that,
     the largest label gets about `cell_vectors` per cell. A cell of over `crowded_vectors` gets a further level. On
     each level, vectors visit enough cells to find the share `recall` of the pairs right at the threshold, and more
-    of the closer ones. A tile holds about `tile_vectors` on each side.
+    of the closer ones. A tile holds about `tile_vectors` on each side. The sample is also searched for tight crowds
+    of about `clique_vectors` or more.
     """
 
     threshold: float = 0.93
@@ -52,6 +55,7 @@ class CosineSettings:
     max_cells: int = 8192
     sample_vectors: int = 65_536
     tile_vectors: int = 2048
+    clique_vectors: int = 512
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall <= 1):
@@ -108,7 +112,9 @@ def _near_links(nodes: DataFrame, settings: CosineSettings) -> DataFrame:
     vectors = sample["embedding"].combine_chunks()
     dimensions = pc.mode(vectors.value_lengths())[0]["mode"].as_py()
     count = min(-(-largest // settings.cell_vectors), settings.max_cells)
-    cells = Cells.fit(unit_vectors(vectors, dimensions), count, settings.threshold, settings.recall)
+    directions = unit_vectors(vectors, dimensions)
+    cliques = Cliques.fit(directions, settings.threshold, max(2, settings.clique_vectors * len(vectors) // total))
+    cells = Cells.fit(cliques.collapsed(directions), count, settings.threshold, settings.recall)
     shared = nodes.sparkSession.sparkContext.broadcast(cells)
     visited = over_column(lambda lists: shared.value.visited(lists), "embedding", "array<bigint>")
     placed = nodes.select("node", "copies", "label", "embedding", F.size("embedding").alias("dimensions"))
@@ -116,31 +122,59 @@ def _near_links(nodes: DataFrame, settings: CosineSettings) -> DataFrame:
     if largest > settings.crowded_vectors:
         divider = CellDivider(settings.cell_vectors, settings.crowded_vectors, settings.threshold, settings.recall)
         placed = divider.divide(placed)
+    placed = _with_cliques(placed, cliques)
     tiles = _tiles(members(placed), settings.tile_vectors)
-    return map_groups(tiles, [*CELL, "row", "column"], partial(_compare, settings.threshold), _LINK_SCHEMA)
+    compared = map_groups(tiles, [*CELL, "row", "column"], partial(_compare, settings.threshold), _LINK_SCHEMA)
+    return compared.unionByName(links_within_cliques(placed)) if len(cliques.centres) else compared
+
+
+def _with_cliques(placed: DataFrame, cliques: Cliques) -> DataFrame:
+    if not len(cliques.centres):
+        return placed.withColumn("clique", F.lit(NO_CLIQUE))
+    shared = placed.sparkSession.sparkContext.broadcast(cliques)
+    clique = over_column(lambda lists: shared.value.assigned(lists), "embedding", "int")
+    return stored(placed.withColumn("clique", clique))
 
 
 def _tiles(visits: DataFrame, tile_vectors: int) -> DataFrame:
-    """Lay a grid over each cell. A resident fills one `row` of it, and everyone present one `column`."""
-    resident = F.col("resident")
-    grids = visits.groupBy(CELL).agg(
-        F.ceil(F.count_if(resident) / tile_vectors).alias("rows"), F.ceil(F.count("*") / tile_vectors).alias("columns")
-    )
-    row, column = (F.pmod(F.xxhash64("node"), F.col(size)) for size in ("rows", "columns"))
+    """Lay a grid over each cell. A resident fills one `row` of it, and everyone present one `column`.
+
+    The cell's largest clique, its core, has the last rows and columns to itself. Where those cross there is no tile.
+    """
+    resident, in_core = F.col("resident"), F.col("clique").eqNullSafe(F.col("core"))
+
+    def own(axis: str) -> Column:
+        among_core, among_rest = (F.pmod(F.xxhash64("node"), F.nullifzero(size)) for size in (f"core_{axis}", axis))
+        return F.when(in_core, F.col(axis) + among_core).otherwise(among_rest)
 
-    def line(size: str, tile: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.col(size) - 1), tile)
+    def line(axis: str, tile: Callable[[Column], Column]) -> Column:
+        length = F.col(axis) + F.when(in_core, 0).otherwise(F.col(f"core_{axis}"))
+        return F.transform(F.array_repeat(F.lit(0), length.cast("int")), lambda _, at: tile(at.cast("bigint")))
 
+    row, column = own("rows"), own("columns")
     down = line("rows", lambda other: F.struct(other.alias("row"), column.alias("column")))
     across = line("columns", lambda other: F.struct(row.alias("row"), other.alias("column")))
-    gridded = lookup(visits, grids.where(F.col("rows") > 0), CELL)
+    gridded = lookup(visits, _grids(visits, tile_vectors), CELL)
     dealt = gridded.select("*", F.inline(F.when(resident, F.array_union(down, across)).otherwise(down)))
-    return dealt.withColumns({"in_row": resident & (F.col("row") == row), "in_column": F.col("column") == column})
+    sides = (resident & (F.col("row") == row)).alias("in_row"), (F.col("column") == column).alias("in_column")
+    return dealt.select(*visits.columns, "row", "column", *sides)
+
+
+def _grids(visits: DataFrame, tile_vectors: int) -> DataFrame:
+    """Each cell's `core` or null, that one's `core_rows` and `core_columns`, and the others' `rows` and `columns`."""
+    sizes = visits.groupBy(*CELL, "clique").agg(F.count_if("resident").alias("rows"), F.count("*").alias("columns"))
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("columns", "rows", "clique")))
+    lengths = []
+    for axis in ("rows", "columns"):
+        core = F.zeroifnull(largest[axis])
+        lengths.append(F.ceil(core / tile_vectors).alias(f"core_{axis}"))
+        lengths.append(F.ceil((F.sum(axis) - core) / tile_vectors).alias(axis))
+    return sizes.groupBy(CELL).agg(largest["clique"].alias("core"), *lengths)
 
 
 def _compare(threshold: float, tile: pa.RecordBatch) -> Iterator[Columns]:
     vectors = unit_vectors(tile["embedding"], tile["dimensions"][0].as_py())
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    nodes, copies, cliques = (tile[name].to_numpy() for name in ("node", "copies", "clique"))
     homes, visits = _visits_to_homes(tile["cells"])
     residents, present = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("in_row", "in_column"))
     others, links, forest = vectors[present].T, np.zeros(len(tile), np.int64), Forest(len(tile))
@@ -150,6 +184,7 @@ def _compare(threshold: float, tile: pa.RecordBatch) -> Iterator[Columns]:
         left, right = block[rows], present[columns]
         # If the resident also visits the other's home, the two meet twice, and count in one of the meetings.
         counts = (nodes[left] < nodes[right]) | ~visits[left, homes[right]]
+        counts &= (cliques[left] == NO_CLIQUE) | (cliques[left] != cliques[right])
         left, right = left[counts], right[counts]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from paywarden.llm import cell_tree, plans
 from paywarden.llm.cell_tree import CellDivider
+from paywarden.llm.cliques import NO_CLIQUE, Cliques
 from paywarden.llm.embeddings import CosineSettings, embedding_groups
 from tests.llm import brute_force
 from tests.llm.corpora import frame, in_order, stored_rows
@@ -61,6 +62,33 @@ def test_a_spread_cell_is_divided_and_a_crowd_of_near_vectors_keeps_its_own(spar
     assert spread[1] == 2000 and spread[2] <= 600
 
 
+def test_cliques_link_with_their_fringe_and_with_each_other_exactly(spark):
+    random = np.random.default_rng(4)
+    centres = np.ones(8), np.r_[2.2, np.ones(7)]
+    vectors = [centre + random.normal(0, noise, 8) for centre in centres for noise in (0.03, 0.03, 0.3) * 70]
+    rows = [(number, vector.tolist(), number % 2) for number, vector in enumerate(vectors)]
+    rows += [rows[0], rows[0], (None, rows[1][1], 1), (900, [*rows[0][1], 9.0], 0), (901, rows[0][1], 5)]
+    found = embedding_groups(frame(spark, rows, SCHEMA), CosineSettings(tile_vectors=30, clique_vectors=50))
+    assert tuples(found) == in_order(brute_force.embedding_groups(rows))
+
+
+def test_a_tight_crowd_is_counted_without_reaching_a_tile(spark, largest_group):
+    vectors = 1 + np.random.default_rng(5).normal(0, 0.02, (3000, 16))
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)] + [(3000, [-1.0] * 16, 1)]
+    expected = [(number, 2999, 0, number == 0) for number in range(3000)] + [(3000, 0, 3000, True)]
+    assert tuples(embedding_groups(frame(spark, rows, SCHEMA))) == expected
+    assert largest_group() == 1
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.93, 0.999])
+def test_a_clique_is_as_wide_as_the_threshold_allows_and_no_wider(threshold):
+    angles = np.random.default_rng(6).uniform(0, 2 * np.pi, 4000)
+    circle = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = Cliques.fit(circle, threshold, 20).holding(circle)
+    cliques = [circle[found == number] for number in set(found) - {NO_CLIQUE}]
+    assert threshold <= min((own @ own.T).min() for own in cliques) < threshold + (1 - threshold) / 10
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)], [(1, [2.0], 1)]])
 def test_tables_without_a_pair(spark, rows):
     assert tuples(embedding_groups(frame(spark, rows, SCHEMA))) == brute_force.embedding_groups(rows)
