@@ -25,6 +25,14 @@ CONTEXT_WORDS = {
     "iban": ("iban|account|bank|transfer", "serial|tracking"),
     "ssn": ("ssn|social security|taxpayer", "order|part|serial"),
 }
+# The countries whose account numbers fill their last group of four characters, by length (ISO 13616).
+IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 _SCAN_BLOCK = 128
 
 
@@ -80,6 +88,13 @@ def _apart(pattern: str) -> str:
     return rf"(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])"
 
 
+def _iban_pattern() -> str:
+    """A short last group ends a number. After a full one, only the country tells that `BIC` or `2024` is no group."""
+    known = [rf"(?:{codes})..(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, codes in IBAN_COUNTRIES.items()]
+    unspaced, grouped = r"[A-Z0-9]{15,34}", r".{4}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return _apart(rf"(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, unspaced, grouped])})")
+
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -100,7 +115,7 @@ RECOGNIZERS = (
     # The usual layouts of cards and phones are found even where other digits stand next to them.
     Recognizer("card", _apart(r"[0-9]{16}|(?<![0-9]-)[2-6][0-9]{3}(?:[ -][0-9]{4}){3}"), 0.6, passes_luhn),
     Recognizer("phone", r"(?:\+[0-9]{1,3} )?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])", 0.6, needs="("),
-    Recognizer("iban", _apart(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), 0.8, passes_mod_97),
+    Recognizer("iban", _iban_pattern(), 0.8, passes_mod_97),
     # These shapes are too common to count without a word that speaks for them.
     Recognizer("card", _apart(r"[0-9]{13,15}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"), 0.3, passes_luhn),
     Recognizer("phone", _apart(r"[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}"), 0.3),

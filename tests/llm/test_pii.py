@@ -59,6 +59,24 @@ def test_masks_replace_spans_and_nothing_else(spark):
     assert masked(spark, list(expected)) == list(expected.values())
 
 
+def test_an_account_number_ends_before_a_word_that_looks_like_another_group(spark):
+    grouped = [
+        "BE68 5390 0754 7034",
+        "AT61 1904 3002 3457 3201",
+        "ES91 2100 0418 4502 0005 1332",
+        "PL61 1090 1014 0000 0712 1981 2874",
+        "DE89 3704 0044 0532 0130 00",
+        "NO93 8601 1117 947",
+    ]
+    numbers = [*grouped, *(number.replace(" ", "") for number in grouped)]
+    endings = ["", " BIC ABCDEFGH", " EUR 20", " 2024"]
+    texts = [number + ending for number in numbers for ending in endings]
+    assert masked(spark, [*texts, " ".join(numbers)]) == [
+        *(f"[IBAN]{ending}" for _ in numbers for ending in endings),
+        " ".join(["[IBAN]"] * len(numbers)),
+    ]
+
+
 def test_long_texts_cost_neither_stack_nor_quadratic_time(spark):
     runs = ["1" * 300_000, "a" * 300_000 + " @", "1 " * 100_000, "+1" + "(" * 300_000]
     assert masked(spark, [*runs, "a@b" + ".c" * 100_000, "é a@b.c " * 20_000]) == [
