Keep stored entries out of ledger_upsert's regrouping

Symptom: Each ledger merge scanned its batch three times and regrouped every stored entry of the days it touched, so later batches cost more than earlier ones.
Evidence: On 1,000,000 events the third merge sent 908,000 entries through two shuffles of about 100 MB each, although only 93 stored ids had arrived again.
Fix: Arrivals are combined once and matched to the stored ids in the same shuffle. New ids go straight to their final files, known ids are joined onto their days, and both commit together.
Effect: at 1 GB of input CPU 616 -> 541 s, shuffle 4.90 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2256 -> 1667 s, shuffle 29.77 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 19.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 654 -> 532 s, shuffle 4.83 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.14 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 185 MB.

@@ -1,18 +1,22 @@
 """The ledger: one current row per transaction id, which absorbs retries and corrections."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.functions.text import has_text
 from paywarden.functions.times import utc_date
 from paywarden.operators.days import arrived_on, spanning
+from paywarden.operators.skew import LookupTable
 from paywarden.schemas import EVENT_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_FIELDS, schema_of
 from paywarden.session import concurrently
+from paywarden.sources import files
 from paywarden.sources.dated import DatedTable
+from paywarden.sources.sizes import input_bytes
 
 _ENTRY_SCHEMA = (
     f"{schema_of(TRANSACTION_FIELDS)}, last_seq bigint, last_arrived_at timestamp,"
@@ -48,19 +52,39 @@ class Ledger:
         if not days:
             return
         batch = arrived_on(spanning(transactions, days), days)
-        arrivals, entries = batch.where(has_text("txn_id")), self.entries
-        days_to_update, _ = concurrently(
-            self.spark,
-            lambda: self._days_holding(arrivals),
-            lambda: self.rejects.overwrite_days(batch.where(~has_text("txn_id"))),
-        )
-        touched = {*days, *days_to_update}
-        merged = _combined(entries.read(touched).drop("first_day").unionByName(_as_entries(arrivals)))
-        entries.rewrite_days(entries.evenly_sized(merged), touched, finishes=days)
-
-    def _days_holding(self, arrivals: DataFrame) -> list[date]:
-        known = self.entries.read().join(arrivals.select("txn_id").distinct(), "txn_id", "semi")
-        return [day for (day,) in known.select("first_day").distinct().collect()]
+        pending = f"{self.folder}/_pending-{uuid4().hex}"
+        discard = files.make_temporary_folder(self.spark, pending)
+        try:
+            (inserts, updates), _ = concurrently(
+                self.spark,
+                lambda: self._split_by_known_id(batch.where(has_text("txn_id")), pending),
+                lambda: self.rejects.overwrite_days(batch.where(~has_text("txn_id"))),
+            )
+            self.entries.rewrite_days(self._updated(updates), updates.days(), finishes=days, added=inserts.data_files())
+        finally:
+            discard()
+
+    def _split_by_known_id(self, arrivals: DataFrame, folder: str) -> tuple[DatedTable, DatedTable]:
+        """Write one entry per arriving id under `folder`, and return those of the new and of the known ids.
+
+        The files of the new ids are ready to join the ledger. A known id is filed under the day that holds it.
+        """
+        entries = self.entries
+        # Combining leaves the arrivals sorted by id, so a merge join adds no shuffle or sort on their side.
+        stored = entries.read().select("txn_id", F.col("first_day").alias("stored_day")).hint("merge")
+        matched = _combined(_as_entries(arrivals)).join(stored, "txn_id", "left")
+        place = {"is_known": F.isnotnull("stored_day"), "first_day": F.coalesce("stored_day", "first_day")}
+        filed = entries.evenly_sized(matched.withColumns(place).drop("stored_day"))
+        filed.write.mode("append").partitionBy(*place).parquet(folder)
+        return replace(entries, path=f"{folder}/is_known=false"), replace(entries, path=f"{folder}/is_known=true")
+
+    def _updated(self, updates: DatedTable) -> DataFrame:
+        """The entries of the days that `updates` change, with those applied."""
+        changes = updates.read()
+        updated = _with_updates(self.entries.read(updates.days()), changes)
+        # Few changes are broadcast, which leaves the entries laid out by day as they were read.
+        is_broadcast = LookupTable(changes, input_bytes(changes)).is_small
+        return updated if is_broadcast else self.entries.evenly_sized(updated)
 
 
 def _as_entries(arrivals: DataFrame) -> DataFrame:
@@ -74,11 +98,36 @@ def _as_entries(arrivals: DataFrame) -> DataFrame:
 
 
 def _combined(entries: DataFrame) -> DataFrame:
-    content = [column for column in TRANSACTION_COLUMNS if column != "txn_id"]
     per_id = entries.groupBy("txn_id").agg(
-        F.max(F.struct("last_arrived_at", "last_seq", *content)).alias("latest"),
+        F.max(_version()).alias("latest"),
         F.min("first_arrived_at").alias("first_arrived_at"),
         F.sum("deliveries").alias("deliveries"),
     )
+    return _in_stored_form(per_id)
+
+
+def _with_updates(entries: DataFrame, updates: DataFrame) -> DataFrame:
+    """Combine each entry with the update of its id, if there is one. Each side holds an id only once."""
+    news = updates.select(
+        "txn_id",
+        _version().alias("new_version"),
+        F.col("first_arrived_at").alias("new_first_arrived_at"),
+        F.col("deliveries").alias("new_deliveries"),
+    )
+    per_id = entries.join(news, "txn_id", "left").select(
+        "txn_id",
+        F.greatest(_version(), "new_version").alias("latest"),
+        F.least("first_arrived_at", "new_first_arrived_at").alias("first_arrived_at"),
+        (F.col("deliveries") + F.zeroifnull("new_deliveries")).alias("deliveries"),
+    )
+    return _in_stored_form(per_id)
+
+
+def _version() -> Column:
+    """An entry's content as one value that is greater for a later arrival."""
+    return F.struct("last_arrived_at", "last_seq", *[column for column in TRANSACTION_COLUMNS if column != "txn_id"])
+
+
+def _in_stored_form(per_id: DataFrame) -> DataFrame:
     first_day = utc_date("first_arrived_at").alias("first_day")
     return per_id.select("txn_id", "latest.*", "first_arrived_at", "deliveries", first_day)

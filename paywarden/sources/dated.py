@@ -96,6 +96,7 @@ class DatedTable:
         finishes: Collection[date] = (),
         check: Callable[[DataFrame], None] | None = None,
         replaced: Collection[str] | None = None,
+        added: Collection[str] = (),
     ) -> None:
         """Replace `days` by `rows`, which may be derived from those very days and keep their file layout.
 
@@ -104,11 +105,13 @@ class DatedTable:
         the same commit. Replaced files are kept under `_history`; when to expire them is the owner's choice.
 
         Only the files in `replaced` go, by default those that the days hold now. What a stream adds meanwhile stays.
+        The files in `added`, which lie in day folders on the same file system, move in with the same commit.
         """
         self._prepare_write()
         replaced = self.data_files(days) if replaced is None else replaced
         staged = replace(self, path=f"{self.path}/_staging/{uuid4().hex}")
         staged._write(rows, "errorifexists")
+        self._move_files(added, staged.path)
         files.write_lines(self.spark, f"{staged.path}/_REPLACES", replaced)
         for day in finishes:
             files.touch(self.spark, f"{staged.path}/_finished-{day}")

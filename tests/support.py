@@ -2,9 +2,13 @@
 
 import json
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -71,6 +75,33 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_same, left, right)), f"{exact_first}:\n{left}\n{right}"
 
 
+@contextmanager
+def counted_work(spark, folder: Path) -> Iterator[Counter]:
+    """After the block: how many rows its tasks `read`, `shuffled` and `wrote`, by an event log in `folder`.
+
+    Spark counts a cached block of rows as one row read.
+    """
+    context, jvm, work, log = spark._jsc.sc(), spark._jvm, Counter(), folder / f"events-{uuid4().hex}"
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        log.name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield work
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in log.read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            work["read"] += task["Input Metrics"]["Records Read"]
+            work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["wrote"] += task["Output Metrics"]["Records Written"]
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))

@@ -21,11 +21,11 @@ from paywarden.sources.batches import KEPT_VERSIONS, AppendTable, KeyedTable, Ve
 from paywarden.sources.dated import DatedTable
 from paywarden.sources.history import read_history
 from paywarden.sources.scratch import materialize, scratch_scope, shared_folder
-from paywarden.sources.tables import read_table, stream_table
+from paywarden.sources.tables import read_table, stream_table, table_path
 from paywarden.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from paywarden.streaming.archiver import start_archiver
 from paywarden.streaming.runner import start_files, wait_for
-from tests.support import assert_same_rows, at, message, records, run_sql, table, tuples
+from tests.support import assert_same_rows, at, counted_work, event, message, records, run_sql, table, tuples
 
 
 @pytest.fixture
@@ -308,6 +308,62 @@ def test_the_ledger_ignores_grouping_order_repeats_and_crashes(spark, awkward_di
     assert entries.agg(F.sum("deliveries")).first()[0] + ledger.rejects.read().count() == events.count()
 
 
+def stored_events(spark, folder, rows):
+    table(spark, "txn_events", rows).coalesce(1).write.parquet(table_path(folder, "txn_events"))
+    return read_table(spark, folder, "txn_events")
+
+
+def test_a_merge_matches_ids_without_an_extra_scan_and_shuffles_only_the_ledgers_ids(spark, tmp_path):
+    ledger, stored, arriving = Ledger(spark, f"{tmp_path}/ledger"), 3000, 1000
+    first = stored_events(spark, tmp_path / "first", [event(seq, "u", 0, 1) for seq in range(stored)])
+    rows = [event(stored + n, "u", 86400, 2) for n in range(1, arriving)] + [event(stored, "u", 86400, 2, txn_id="t7")]
+    second = stored_events(spark, tmp_path / "second", rows)
+    ledger.merge(first, [at(0).date()])
+    with counted_work(spark, tmp_path) as work:
+        ledger.merge(second, [at(86400).date()])
+    assert tuples(ledger.entries.read().where("deliveries > 1"), "txn_id", "amount") == [("t7", 2)]
+    assert ledger.entries.read().count() == stored + arriving - 1
+    assert stored < work["read"] < 2 * stored + 2 * arriving + 10
+    assert work["shuffled"] <= stored + 2 * arriving
+
+
+def test_the_ledger_keeps_nulls_copies_and_corrections_in_any_order_of_days(spark, tmp_path, any_layout):
+    day = 86400
+    rows = [
+        *[event(seq, "u", seq * day, 1, txn_id=blank) for seq, blank in enumerate([None, "", " \t"])] * 2,
+        *[event(3, None, day, None)] * 2,
+        event(4, "u", day, 1, txn_id="emptied", location="Oslo"),
+        event(5, None, 2 * day, None, txn_id="emptied"),
+        event(6, "new", day, 2, txn_id="earlier"),
+        event(7, "old", 0, 1, txn_id="earlier"),
+        *[event(8 + n, "u", n * day, n, txn_id="daily") for n in range(3)] * 2,
+    ]
+    events, ledger = stored_events(spark, tmp_path, rows), Ledger(spark, f"{tmp_path}/ledger")
+    for number in (1, 2, 9, 0):
+        ledger.merge(events, [at(number * day).date()])
+    shown = "txn_id", "user_id", "amount", "location", "last_seq", "last_arrived_at", "first_arrived_at", "deliveries"
+    assert tuples(ledger.entries.read(), *shown) == [
+        ("daily", "u", 2, None, 10, at(2 * day), at(0), 6),
+        ("earlier", "new", 2, None, 6, at(day), at(0), 2),
+        ("emptied", None, None, None, 5, at(2 * day), at(day), 2),
+        ("t3", None, None, None, 3, at(day), at(day), 2),
+    ]
+    assert ledger.entries.read().where("first_day <> date(first_arrived_at)").isEmpty()
+    assert_same_rows(ledger.rejects.read().drop("arrival_date"), events.where("seq < 3"))
+    assert {folder.name for folder in Path(ledger.folder).iterdir()} == {"entries", "rejects"}
+
+
+@pytest.mark.parametrize("rename", range(1, 6))
+def test_new_and_corrected_entries_commit_together(spark, tmp_path, monkeypatch, rename):
+    rows = [event(0, "u", 0, 1), event(1, "u", 86400, 2), event(2, "u", 86400, 3, txn_id="t0")]
+    events, ledger = stored_events(spark, tmp_path, rows), Ledger(spark, f"{tmp_path}/ledger")
+    days = arrival_days(events)
+    ledger.merge(events, days[:1])
+    stopped_at_rename(monkeypatch, rename, lambda: ledger.merge(events, days))
+    ledger.merge(events, days)
+    assert tuples(ledger.entries.read(), "txn_id", "amount", "deliveries") == [("t0", 3, 2), ("t1", 2, 1)]
+
+
 def test_daily_scoring_crosses_midnight_and_skips_finished_days(spark, awkward_dir, tmp_path, monkeypatch):
     events, alerts = read_table(spark, awkward_dir, "txn_events"), daily_alert_table(spark, str(tmp_path))
     days = arrival_days(events)
