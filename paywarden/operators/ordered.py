@@ -177,8 +177,20 @@ class OrderedGroups:
         )
 
 
-def accumulate_counts(counts: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Running) -> DataFrame:
-    """Add `figures` to the result of an aggregation, which is computed only once however large it is."""
+def accumulate_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    groups: OrderedGroups | None = None,
+    **figures: Running,
+) -> DataFrame:
+    """Add `figures` to the result of an aggregation, which is computed only once however large it is.
+
+    Aggregating only shrinks groups, so the `groups` of its input, by the same keys and order, serve for the result.
+    With them it is not sampled, and is stored only if one is cut.
+    """
+    if groups is not None:
+        return groups.add(materialize(counts) if groups.is_cut else counts, **figures)
     if fits_one_task(counts):
         return OrderedGroups(keys, order).add(counts, **figures)
     stored = materialize(counts)

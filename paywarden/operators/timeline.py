@@ -89,11 +89,12 @@ class Timeline:
         ties: Sequence[str],
         reach: timedelta | None = None,
         costly: bool = False,
+        light: bool = False,
     ) -> "Timeline":
         """Order each key's `rows` by `clock_us`, in microseconds, and then by `ties`.
 
         `reach` is how far back any figure looks, if that is limited. `costly` says that the rows are dearer
-        to compute twice than to store.
+        to compute twice than to store. `light` says that no key is heavy, which spares the search for heavy slabs.
         """
         if costly and not fits_one_task(rows):
             rows, costly = materialize(rows), False
@@ -106,7 +107,8 @@ class Timeline:
             rows = rows.select("*", F.posexplode(slabs).alias(_LEAD_IN, _SLAB))
             # The slab goes first: numbers sort faster than ids, which mostly begin alike.
             keys = [_SLAB, *keys]
-        return cls(rows, OrderedGroups.of(rows, keys, [_TICK, *ties]), reach, costly)
+        order = [_TICK, *ties]
+        return cls(rows, OrderedGroups(keys, order) if light else OrderedGroups.of(rows, keys, order), reach, costly)
 
     def add(self, **figures: Figure) -> "Timeline":
         """Add a column for each of `figures`."""

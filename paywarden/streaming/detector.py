@@ -88,13 +88,11 @@ class Detector(StreamJob):
 
     def _score(self, messages: DataFrame, batch_id: int, now: Column | None = None) -> None:
         with cached(slimmed(decode_transactions(messages.drop("msg_key")))) as decoded:
+            # This write fills the cache. Writes that start together on an empty one each decode the messages.
+            self.quarantine.append(rejected(decoded), batch_id)
             totals, save_windows = self.windows.advance(self._in_turn(accepted(decoded)), batch_id, now)
             alerts = raise_alerts(totals, self.limits, MESSAGE_POSITION)
-            writes = [
-                lambda: self.alerts.publish(encode_alerts(alerts), batch_id),
-                lambda: self.quarantine.append(rejected(decoded), batch_id),
-                save_windows,
-            ]
+            writes = [lambda: self.alerts.publish(encode_alerts(alerts), batch_id), save_windows]
             if self.keep_raw:
                 copies = decoded.select(*MESSAGE_POSITION, "arrived_at", *TRANSACTION_COLUMNS)
                 writes.append(lambda: self.raw.append(copies, batch_id))

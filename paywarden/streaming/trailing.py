@@ -56,21 +56,21 @@ class OpenWindows:
         two batches agree on it, so one wrong record time empties nobody else's window.
         """
         rows, handover = self.open(transactions, batch_id)
-        span = self.window + self.grace
+        spending, span = self.per_instant(rows), self.window + self.grace
+        if now is not None:
+            return self.totals(rows), lambda: handover.hand_on(spending, keep=is_recent(self.clock, span, now))
+        # One search for busy users serves the totals and the saved windows.
+        users = OrderedGroups.of(rows, ["user_id"], [self.clock])
 
         def save() -> None:
-            spending = self.per_instant(rows)
-            if now is not None:
-                handover.hand_on(spending, keep=is_recent(self.clock, span, now))
-                return
-            timed = accumulate_counts(spending, ["user_id"], [self.clock], newest=overall(F.max, self.clock))
+            timed = accumulate_counts(spending, users.keys, users.order, users, newest=overall(F.max, self.clock))
             still_open = timed.where(is_recent(self.clock, span, F.least("newest", F.current_timestamp())))
             earlier = self.table.read(rows.sparkSession, before=batch_id).agg(F.max(self.clock)).scalar()
             current = stream_time(transactions, self.clock)
             unexpired = is_recent(self.clock, span, earlier) | is_recent(self.clock, span, current)
             handover.hand_on(still_open.drop("newest"), keep=unexpired)
 
-        return self.totals(rows), save
+        return self.totals(rows, light=not users.is_cut), save
 
     def open(self, transactions: DataFrame, batch_id: int) -> tuple[DataFrame, Handover]:
         """A batch's scorable transactions, marked `is_new`, together with their users' earlier spending."""
@@ -82,9 +82,12 @@ class OpenWindows:
             handover = Handover.to(new, batch_id, self.table, ["user_id"])
         return handover.with_state(new), handover
 
-    def totals(self, rows: DataFrame) -> DataFrame:
-        """The new ones among rows from `open`, with `window_total` and `window_count`."""
-        timeline = Timeline.of(rows, ["user_id"], F.unix_micros(self.clock), self.ties, self.window).add(
+    def totals(self, rows: DataFrame, light: bool = False) -> DataFrame:
+        """The new ones among rows from `open`, with `window_total` and `window_count`.
+
+        `light` says that no user has too many rows for one task.
+        """
+        timeline = Timeline.of(rows, ["user_id"], F.unix_micros(self.clock), self.ties, self.window, light=light).add(
             window_total=trailing_total(F.col("spend"), self.window),
             window_count=trailing_count(self.window, F.col("payments")),
         )

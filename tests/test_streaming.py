@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paywarden import RuleLimits
+from paywarden.operators import ordered
 from paywarden.operators.codec import decode_alerts
 from paywarden.operators.intake import as_submissions
 from paywarden.operators.skew import PIECE_ROWS_SETTING
@@ -33,7 +34,7 @@ from paywarden.streaming.runner import start_files, wait_for
 from paywarden.streaming.services import Services
 from paywarden.streaming.trailing import ClientClockScorer, RetryFilter
 from paywarden.streaming.windows import AlertRates, ClientTimeBuckets, FixedWindowAlerts, UserBursts
-from tests.support import assert_same_rows, at, event, message, records, run_sql, table, tuples
+from tests.support import assert_same_rows, at, counted_work, event, message, records, run_sql, table, tuples
 
 
 class Inbox:
@@ -69,6 +70,20 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
+@pytest.fixture
+def searches(spark, monkeypatch):
+    """The keys of each search for heavy groups, with pieces so small that a few thousand rows call for one."""
+    sought, find_cuts = [], ordered.find_cuts
+
+    def recording(rows, keys, order):
+        sought.append(list(keys))
+        return find_cuts(rows, keys, order)
+
+    monkeypatch.setattr(ordered, "find_cuts", recording)
+    with session_settings(spark, {PIECE_ROWS_SETTING: "100"}):
+        yield sought
+
+
 def feed(job, inbox, *batches):
     for rows in batches:
         wait_for(job.start(inbox.after(rows)))
@@ -106,6 +121,42 @@ def test_the_detector_keeps_open_windows_and_forgets_the_rest(spark, folder, tra
     assert tuples(job.windows.table.read(spark)) == [("u", at(130), 8000, 2), ("u", at(160), 1, 1)]
 
 
+def test_without_busy_users_the_detector_samples_once_and_writes_only_its_outputs(
+    spark, folder, transactions, searches, tmp_path
+):
+    job, users = detector(folder), 1000
+    stream = transactions.after([payment(n, n, f"u{n % users}", 1) for n in range(3 * users)])
+    with counted_work(spark, tmp_path) as work:
+        wait_for(job.start(stream))
+    assert work["wrote"] == job.windows.table.read(spark).count() == users
+    assert 3 * users <= work["read"] < 4 * users
+    assert searches == [["user_id"]]
+
+
+def test_the_detector_still_cuts_a_busy_user(spark, folder, transactions, searches, monkeypatch):
+    were_cut, add = [], ordered.OrderedGroups.add
+
+    def recording(groups, rows, **figures):
+        were_cut.append(groups.is_cut)
+        return add(groups, rows, **figures)
+
+    monkeypatch.setattr(ordered.OrderedGroups, "add", recording)
+    job = detector(folder)
+    feed(job, transactions, [payment(n, n // 2 / 10, "busy", 1) for n in range(3000)])
+    assert were_cut == [True, True]
+    assert tuples(job.windows.table.read(spark)) == [("busy", at(tenth / 10), 2, 2) for tenth in range(900, 1500)]
+    assert tuples(published(spark, job), "topic_offset") == [(n,) for n in range(5, 3000)]
+
+
+def test_the_detector_counts_copies_and_outlasts_a_batch_of_rejects(spark, folder, transactions, any_layout):
+    job = detector(folder)
+    first = [payment(0, 0, "u", 4000), payment(1, 0, "", 1), payment(2, 0, None, 9000)]
+    feed(job, transactions, first * 2, [message(3, 1, None), payment(4, 1, "u", None)], [payment(5, 2, "u", 4000)])
+    assert tuples(published(spark, job), "topic_offset", "window_total") == [(5, 12000)]
+    assert tuples(job.quarantine.read(spark), "topic_offset") == [(2,), (2,), (3,), (4,)]
+    assert tuples(job.windows.table.read(spark)) == [("", at(0), 2, 2), ("u", at(0), 8000, 2), ("u", at(2), 4000, 1)]
+
+
 def test_grace_keeps_the_window_of_a_lagging_partition(spark, folder, transactions):
     job = detector(folder, grace=timedelta(minutes=5))
     feed(job, transactions, [payment(0, 0, "slow", 5000), payment(1, 1, "slow", 5000), payment(2, 300, "fast", 1)])
