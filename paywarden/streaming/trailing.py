@@ -125,15 +125,23 @@ class ClientClockScorer(StreamJob):
         return stream.select(*RULE_INPUTS, "event_time")
 
     def process(self, transactions: DataFrame, batch_id: int) -> None:
+        # Finding the users' windows, seeking busy users and scoring would each read the source and the state again.
+        with cached(scorable(transactions)) as batch:
+            rows, handover = self.windows.open(batch, batch_id)
+            with cached(handover.active):
+                self._score(rows, handover, batch_id)
+
+    def _score(self, rows: DataFrame, handover: Handover, batch_id: int) -> None:
         windows, hits = self.windows, rule_hits(self.limits)
-        rows, handover = windows.open(transactions, batch_id)
-        rows = rows.withColumn("own_time", F.coalesce("counted_at", "event_time", "arrived_at")).drop("counted_at")
+        own_time = F.coalesce("counted_at", "event_time", "arrived_at")
+        # Spark prunes no column ahead of a cache, so those that have served are dropped here.
+        rows = rows.withColumn("own_time", own_time).drop("counted_at", "event_time", "amount")
         # Carried rows have no arrival, so they come first, in the order of their own times, which they keep.
         by_arrival = OrderedGroups.of(rows, ["user_id"], [*windows.ties, "own_time"])
         counted = by_arrival.add(rows, counted_at=running_max("own_time"), newest=overall(F.max, "own_time"))
         is_open = F.unix_micros("newest") - F.unix_micros("counted_at") < micros(windows.window)
         with cached(counted):
-            totals = windows.totals(counted).select(
+            totals = windows.totals(counted, light=not by_arrival.is_cut).select(
                 "seq",
                 "user_id",
                 "counted_at",
@@ -143,11 +151,9 @@ class ClientClockScorer(StreamJob):
                 hits[CRITICAL].alias("is_critical"),
                 hits[MEDIUM].alias("is_medium"),
             )
-            concurrently(
-                rows.sparkSession,
-                lambda: self.output.append(totals, batch_id),
-                lambda: handover.hand_on(windows.per_instant(counted.where(is_open))),
-            )
+            # The first write fills the cache. Started together, each could order the batch for itself.
+            self.output.append(totals, batch_id)
+            handover.hand_on(windows.per_instant(counted.where(is_open)))
 
 
 @dataclass(frozen=True)

@@ -278,6 +278,36 @@ def test_a_late_row_counts_at_the_newest_time_and_state_stays_small(spark, folde
     assert job.windows.table.read(spark).count() == 1
 
 
+@pytest.mark.parametrize("busy_rows", [0, 1000])
+def test_the_client_clock_reads_a_batch_and_its_state_once(spark, folder, events, searches, tmp_path, busy_rows):
+    job, users = ClientClockScorer(folder), [f"u{n}" for n in range(3000)]
+    feed(job, events, [event(seq, user, 0, 1) for seq, user in enumerate(users)])
+    batch = [event(seq, user, 1, 1) for seq, user in enumerate(users + ["busy"] * busy_rows, len(users))]
+    stream, held = events.after(batch), set(spark._jsc.getPersistentRDDs())
+    searches.clear()
+    with counted_work(spark, tmp_path) as work:
+        wait_for(job.start(stream))
+    assert len(batch) + len(users) <= work["read"] < 1.1 * (len(batch) + len(users))
+    assert len(searches) == (2 if busy_rows else 1)
+    assert set(spark._jsc.getPersistentRDDs()) <= held
+    counts = [count for _, count in tuples(job.output.read(spark), "seq", "window_count")]
+    assert counts == [1] * len(users) + [2] * len(users) + list(range(1, busy_rows + 1))
+
+
+def test_the_client_clock_counts_copies_and_outlasts_an_unscorable_batch(spark, folder, events, any_layout):
+    job = ClientClockScorer(folder)
+    unscorable = [event(0, None, 0, 1), event(1, "u", 0, None, event_time=at(9000))]
+    copies = [event(2, "u", 1, 5, event_time=at(30))] * 2
+    feed(job, events, unscorable, [*copies, event(3, "", 1, 1)], unscorable, [event(4, "u", 2, 1)])
+    assert tuples(job.output.read(spark), "seq", "counted_at", "is_late", "window_total", "window_count") == [
+        (2, at(30), False, 5, 1),
+        (2, at(30), False, 10, 2),
+        (3, at(1), False, 1, 1),
+        (4, at(30), True, 11, 3),
+    ]
+    assert tuples(job.windows.table.read(spark)) == [("", at(1), 1, 1), ("u", at(30), 11, 3)]
+
+
 def test_each_retry_renews_the_memory(spark, folder, events):
     job = RetryFilter(folder)
     attempts = [event(seq, "u", second, 5, txn_id="same") for seq, second in enumerate([0, 0, 3000, 6000, 9600])]
